@@ -1,0 +1,42 @@
+"""Scratch space in the cluster's shared folder, so that losing an executor never loses an intermediate result."""
+
+import tempfile
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SETTING, None) or in_use
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="marginbook-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with some aggregates (SQL) of the rows taken in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
+    return stored, seen.get
