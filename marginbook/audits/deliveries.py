@@ -42,7 +42,7 @@ def load_lag(transactions: DataFrame) -> DataFrame:
         "load_day",
         "deliveries",
         "copies",
-        "zeroifnull(deliveries - count) AS redeliveries",
+        "IF(load_day IS NULL, 0, deliveries - zeroifnull(count)) AS redeliveries",
         "late_rows",
         "median_lag",
         "max_lag",

@@ -78,7 +78,7 @@ def vat_factors(sources: Sources, clock: datetime = REPORTING_CLOCK) -> DataFram
     """The book lines by the factor between their totals after and before VAT."""
     factor = f"CAST(try_divide(after_vat, before_vat) AS {CENTS_TOTAL}) AS factor"
     return (
-        line_totals(BOOKS, sources, clock)
+        line_totals(BOOKS, sources, clock, "txntype")
         .groupBy("book", "txntype", F.expr(factor))
         .agg(
             F.count("*").alias("book_rows"),

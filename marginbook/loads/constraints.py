@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginbook.operators.joins import join_on_values
+from marginbook.operators.joins import matching
 from marginbook.plans.fact import TOTALS
 from marginbook.plans.keys import CALENDAR_KEYS, TIME_ROLES
 from marginbook.sources.catalog import TRANSACTIONS
@@ -33,12 +33,15 @@ FOREIGN_KEYS = {
     "txn_key": (TRANSACTIONS, "id"),
 }
 
+# Below this share of the table's files, looking up a batch's ids is cheaper than counting all ids.
+_SMALL_BATCH = 0.1
+
 
 def check_primary_key(draft: Snapshot) -> None:
     """Refuse a draft that adds a null id, or an id that the table then holds more than once."""
     ids = draft.rows().select("id")
-    if len(draft.live_files) > len(draft.added_files):
-        ids = join_on_values(ids, draft.added().select("id"), ["id"], "left_semi")
+    if len(draft.added_files) < _SMALL_BATCH * len(draft.live_files):
+        ids = matching(ids, draft.added().select("id"))
     offenders = ids.groupBy("id").count().where("id IS NULL OR count > 1")
     found = offenders.agg(F.sum("count").alias("rows"), F.min("id").alias("example")).first()
     if found.rows:

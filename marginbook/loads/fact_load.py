@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marginbook.functions.times import local_time
+from marginbook.functions.transactions import COMMITTED, MODIFIED, SETTLED
 from marginbook.loads.constraints import FACT_SCHEMA, check_primary_key
+from marginbook.operators.joins import matching
 from marginbook.plans.fact import build_fact
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.schemas import conform
@@ -23,6 +25,8 @@ from marginbook.storage.table import Snapshot, open_table
 
 NO_WATERMARK = datetime(1900, 1, 1)
 
+_UNREAD_BY_RULES = ("clientdetails", "walletdetailsid", MODIFIED, COMMITTED)
+
 # Called with the written draft before it is published. Raising stops the publication.
 Audit = Callable[[Snapshot], object]
 
@@ -65,18 +69,18 @@ def publish_audited(draft: Snapshot, audit: Audit | None) -> Snapshot:
 
 def siblings_of(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """The transaction rows that share a details id with one of ``rows``."""
-    return transactions.join(rows.select("txndetailsid"), "txndetailsid", "left_semi")
+    return matching(transactions.where("txndetailsid IS NOT NULL"), rows.select("txndetailsid"))
 
 
 def build_batch(sources: Sources, clock: datetime, batch: DataFrame) -> DataFrame:
     """The fact rows of some transaction rows. Only their siblings are priced, found in one scan of the source."""
-    priced = materialize(siblings_of(batch, sources.transactions.drop("clientdetails")))
+    priced = materialize(siblings_of(batch, sources.transactions.where(SETTLED).drop(*_UNREAD_BY_RULES)))
     return build_fact(sources.having(**{TRANSACTIONS: priced}), clock, batch)
 
 
 def rebuild(sources: Sources, clock: datetime, ids: DataFrame) -> DataFrame:
     """The rows that a full build would give for these transaction ids, from all their deliveries."""
-    return build_batch(sources, clock, materialize(sources.transactions.join(ids.select("id"), "id", "left_semi")))
+    return build_batch(sources, clock, materialize(matching(sources.transactions, ids.select("id"))))
 
 
 def rebuild_with_siblings(sources: Sources, clock: datetime, new: DataFrame) -> DataFrame:

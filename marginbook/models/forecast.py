@@ -31,15 +31,18 @@ def _daily_fees(transactions: DataFrame, start: date, days: int) -> DataFrame:
         "service_fees",
         where=f"{SETTLED} AND {of_type(*FORECAST_TYPES)}",
     ).where(f"ahead < {days}")
-    fees, seen = materialize_measured(fees.drop("id"), first="least(min(ahead), 0)")
-    ceilings = fees.where("ahead < 0").groupBy("txntype").agg(F.percentile_approx("service_fees", 0.99).alias("ceiling"))
+    # History starts at a low quantile, so that a few misdated rows do not add years of empty days to it.
+    first_day = "zeroifnull(percentile_approx(IF(ahead < 0, ahead, NULL), 0.002))"
+    fees, seen = materialize_measured(fees.drop("id"), first=first_day)
+    ceilings = fees.where("ahead < 0").groupBy("txntype").agg(F.expr("percentile_approx(service_fees, 0.99) ceiling"))
     calendar = transactions.sparkSession.range(seen["first"], days, numPartitions=1).select(
         F.col("id").cast("int").alias("ahead"),
         F.explode(F.lit([type_name(name) for name in FORECAST_TYPES])).alias("txntype"),
     )
     # One ceiling per forecast type is broadcast.
     return (
-        fees.join(F.broadcast(ceilings), "txntype", "left")
+        fees.where(F.col("ahead") >= seen["first"])
+        .join(F.broadcast(ceilings), "txntype", "left")
         .unionByName(calendar, allowMissingColumns=True)
         .groupBy("txntype", "ahead")
         .agg(
@@ -66,10 +69,14 @@ def forecast_fees(transactions: DataFrame, start: date, days: int) -> DataFrame:
         .selectExpr("*", f"IF(ahead < 0, pow(2, ahead / {_HALF_LIFE_DAYS}), 0) AS weight")
         .selectExpr("*", f"ahead - {mean('ahead')} AS distance")
         .selectExpr("*", f"greatest({mean('usual')} + distance * {slope}, 0) AS trend")
-        .selectExpr("txntype", f"DATE '{start}' + ahead AS day", "actual", f"greatest(trend * {pattern}, 0) AS forecast")
+        .selectExpr("*", f"greatest(trend * {pattern}, 0) AS forecast")
+        .where("ahead >= 0")
+        .selectExpr("txntype", f"DATE '{start}' + ahead AS day", "actual", "forecast")
     )
 
 
-def fee_revenue_forecast(spark: SparkSession, source_dir: str, start: date = date(2024, 6, 17), days: int = 14) -> DataFrame:
+def fee_revenue_forecast(
+    spark: SparkSession, source_dir: str, start: date = date(2024, 6, 17), days: int = 14
+) -> DataFrame:
     """Two weeks of daily service-fee revenue from bill payments and top-ups, forecast and actual."""
     return forecast_fees(Sources.from_folder(spark, source_dir).transactions, start, days)

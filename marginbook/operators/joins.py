@@ -1,11 +1,15 @@
-"""Join helpers."""
+"""Joins that hold up when a key is hot, is null on many rows, or selects a sliver of a huge table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 << 20
+from marginbook.storage.scratch import materialize_measured
+
+# Compressed files grow several times over when they are read, hence the two limits.
+BROADCAST_FILE_BYTES = 8 << 20
+BROADCAST_MEMORY_BYTES = 32 << 20
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -14,7 +18,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     For tariffs and calendars, whose few keys would make a poor shuffle. The check reads no rows.
     """
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table
+    return F.broadcast(table) if size <= BROADCAST_FILE_BYTES else table
+
+
+def bytes_in_memory(columns: Sequence[str]) -> str:
+    """An aggregate (SQL): about how large a hash table of these columns would be."""
+    values = " + ".join(f"16 + zeroifnull(octet_length(string({name})))" for name in columns)
+    return f"zeroifnull(sum(32 + {values}))"
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, salt: str, condition: str = "true") -> DataFrame:
+    """Left join on ``key``, and on a further ``condition``. Null matches nothing.
+
+    In a shuffle, the rows without a key are spread by their ``salt`` column instead of meeting in one task, and
+    adaptive execution splits the partition of a hot key.
+    """
+    theirs = f"_right_{key}"
+    on = f"xxhash64(ifnull({key}, {salt})) = xxhash64({theirs}) AND {key} = {theirs} AND ({condition})"
+    return rows.join(table.withColumnRenamed(key, theirs), F.expr(on), "left").drop(theirs)
 
 
 def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,3 +48,21 @@ def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     theirs = {name: f"_right_{name}" for name in on}
     condition = " AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items())
     return left.join(right.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal some row of ``keys`` in all of its columns, where null equals null.
+
+    A plain semi join starts to shuffle all of ``rows`` before it learns how few the keys are. Here the keys are
+    computed first: their range goes to the scan, which skips the files outside it, and if they prove small they
+    are broadcast.
+    """
+    names = keys.columns
+    bounds = {f"{end}_{name}": f"string({end}({name}))" for name in names for end in ("min", "max")}
+    keys, found = materialize_measured(keys.distinct(), size=bytes_in_memory(names), **bounds)
+    for name, dtype in keys.dtypes:
+        low, high = (F.lit(found[f"{end}_{name}"]).cast(dtype) for end in ("min", "max"))
+        rows = rows.where(F.col(name).between(low, high) | F.isnull(name))
+    if found["size"] <= BROADCAST_MEMORY_BYTES:
+        keys = F.broadcast(keys)
+    return join_on_values(rows, keys, names, "left_semi")

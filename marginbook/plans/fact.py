@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import CENTS
 from marginbook.functions.times import local_time
+from marginbook.operators.joins import look_up
 from marginbook.plans.clock import REPORTING_CLOCK, load_stamp
 from marginbook.plans.costs import COSTS
 from marginbook.plans.keys import CALENDAR_KEYS, PARTY_KEYS, resolve_keys
@@ -31,13 +32,16 @@ _NUMBERS = (*CALENDAR_KEYS, "amount", *TOTALS)
 
 def booked_totals(sources: Sources, clock: datetime) -> DataFrame:
     """Per details id, each combination of cost and revenue totals, and how many pairs of lines give it."""
-    lines = line_totals(BOOKS, sources, clock).where("txndetailsid IS NOT NULL")
+    lines = line_totals(BOOKS, sources, clock, "txndetailsid").where("txndetailsid IS NOT NULL")
+    # A filter on ``book`` would be pushed down to the scans and double them. One on an aggregate cannot be, so both
+    # books read the same shuffle.
+    counted = lines.groupBy("txndetailsid", "book", "before_vat", "after_vat").agg(
+        F.expr("count(*) AS lines"), F.expr("any(book = 'cost') AS is_cost")
+    )
 
     def totals_of(measure: str) -> DataFrame:
-        # Counting by book, where a filter would do, lets both books read one shuffle of the lines.
-        counted = lines.groupBy("txndetailsid", "before_vat", "after_vat").agg(F.expr(f"count_if(book = '{measure}')"))
-        named = counted.toDF("txndetailsid", f"{measure}_before_vat", f"{measure}_after_vat", f"{measure}_lines")
-        return named.where(f"{measure}_lines > 0")
+        renamed = (f"{name} AS {measure}_{name}" for name in ("before_vat", "after_vat", "lines"))
+        return counted.where(f"is_cost = {measure == 'cost'}").selectExpr("txndetailsid", *renamed)
 
     both = totals_of("cost").join(totals_of("revenue"), "txndetailsid", "full")
     return both.selectExpr("txndetailsid", *TOTALS, "ifnull(cost_lines, 1) * ifnull(revenue_lines, 1) AS line_pairs")
@@ -45,7 +49,7 @@ def booked_totals(sources: Sources, clock: datetime) -> DataFrame:
 
 def count_pairings(keys: DataFrame, totals: DataFrame) -> DataFrame:
     """The grain of the fact: distinct keys, amount and unrounded totals, with their number of ``pairings``."""
-    paired = keys.join(totals, "txndetailsid", "left")
+    paired = look_up(keys, totals, "txndetailsid", salt="txn_key")
     return paired.groupBy(*_TEXT_KEYS, *_NUMBERS).agg(F.expr("sum(ifnull(line_pairs, 1)) AS pairings"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.transactions import CLIENT_ID, COMMITTED, CREATED, MODIFIED
-from marginbook.operators.joins import broadcast_if_small
+from marginbook.operators.joins import broadcast_if_small, look_up
 from marginbook.sources.catalog import Sources
 
 TIME_ROLES = {"modified": MODIFIED, "created": CREATED, "commit": COMMITTED}
@@ -35,27 +35,25 @@ def _with_calendar_keys(rows: DataFrame, sources: Sources) -> DataFrame:
 
 
 def _with_party_keys(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Wallets, jobs and clients grow with the business, so Spark picks broadcast or shuffle by their size.
-
-    In a shuffle, adaptive execution splits the partitions of the busiest wallet, the biggest client and null.
-    """
+    """Wallets, jobs and clients grow with the business, so Spark picks broadcast or shuffle by their size."""
     profiles = sources.current("profiles_dimension").selectExpr(
         "walletprofileid AS profileid", "partnerid", "id AS profile_key"
     )
-    wallets = (
-        sources.current("wallets_dimension")
-        .selectExpr("walletid", "walletnumber", "profileid", "partnerid", "id AS wallet_key")
-        .join(broadcast_if_small(profiles), ["profileid", "partnerid"], "left")
+    wallets = sources.current("wallets_dimension").selectExpr(
+        "walletid", "walletnumber", "profileid", "partnerid", "id AS wallet_key"
     )
     jobs = sources.current("employees_dimension").selectExpr(
-        "employee_mobile", "employee_createdat_local AS hired", "employee_deletedat_local AS gone", "id AS employee_key"
+        "employee_mobile AS walletnumber",
+        "employee_createdat_local AS hired",
+        "employee_deletedat_local AS gone",
+        "id AS employee_key",
     )
     clients = sources.current("clients_dimension").selectExpr("clientid", "id AS client_key")
-    return (
-        rows.join(wallets, "walletid", "left")
-        .join(jobs, F.expr(f"walletnumber = employee_mobile AND {CREATED} BETWEEN hired AND gone"), "left")
-        .join(clients, "clientid", "left")
-    )
+
+    rows = look_up(rows, clients, "clientid", salt="txn_key")
+    rows = look_up(rows, wallets, "walletid", salt="txn_key")
+    rows = rows.join(broadcast_if_small(profiles), ["profileid", "partnerid"], "left")
+    return look_up(rows, jobs, "walletnumber", salt="txn_key", condition=f"{CREATED} BETWEEN hired AND gone")
 
 
 def resolve_keys(transactions: DataFrame, sources: Sources) -> DataFrame:

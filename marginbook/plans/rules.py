@@ -4,14 +4,14 @@ A rule is data: which settled transactions it prices, which terms it needs, and
 same fee feed are evaluated in one pass over the transactions, so a new rule costs no further scan.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from marginbook.functions.hashing import fingerprint
 from marginbook.functions.money import LINE_AMOUNT
 from marginbook.functions.transactions import SETTLED
 from marginbook.plans.clock import REPORTING_CLOCK
@@ -51,20 +51,29 @@ class Rule:
             f"CAST({self.after_vat or self.before_vat} AS {LINE_AMOUNT}) AS {prefix}after_vat"
         )
 
-    def guard(self, line: str) -> str:
-        """``line`` where the rule applies, else null. Junk raises only here, where a line would be built on it."""
-        if self.fees:
-            texts = ", ".join(f"{name}_text AS {name}" for name in self.fees)
-            message = f"concat('fee text of transaction ', id, ' is not a number: ', to_json(struct({texts})))"
-            line = f"IF({has_junk(*self.fees)}, raise_error({message}), {line})"
-        return f"IF(({self.applies}) AND ({self.requires}), {line}, NULL)"
+
+def priced_line(rules: Iterable[Rule], layout: Callable[[Rule], str]) -> str:
+    """A struct of the columns that ``layout`` gives for whichever of ``rules`` applies; null if none does.
+
+    Junk in a fee raises only here, where a line would be built on it.
+    """
+    cases = []
+    for rule in rules:
+        line = f"struct({layout(rule)})"
+        if rule.fees:
+            texts = ", ".join(f"'{name}=' || {name}_text" for name in rule.fees)
+            message = f"concat('fee text of transaction ', id, ' is not a number: ', concat_ws(', ', {texts}))"
+            line = f"IF({has_junk(*rule.fees)}, raise_error({message}), {line})"
+        cases.append(f"WHEN ({rule.applies}) AND ({rule.requires}) THEN {line}")
+    return f"CASE {' '.join(cases)} END" if cases else "NULL"
 
 
 @dataclass(frozen=True)
 class Book:
     """The rules for one ``measure``, cost or revenue, and the line ``items`` that their lines have in common.
 
-    An item that a rule lacks is 0, or null if it is one of the ``labels``, which are text.
+    No two rules may apply to the same transaction. An item that a rule lacks is 0, or null if it is one of the
+    ``labels``, which are text.
     """
 
     measure: str
@@ -83,39 +92,43 @@ class Book:
 
     def lines(self, sources: Sources, clock: datetime = REPORTING_CLOCK) -> DataFrame:
         """One row per delivery of a settled transaction and distinct way of pricing it."""
-        layouts = []
-        for rule in self.rules:
-            items = "".join(f"{self.item(rule, name)} AS {name}, " for name in self.items)
-            layouts.append((rule, f"struct({items}{rule.totals(f'{self.measure}_')})"))
-        return _price(layouts, sources, clock)
 
+        def layout(book: Book, rule: Rule) -> str:
+            items = "".join(f"{book.item(rule, name)} AS {name}, " for name in book.items)
+            return items + rule.totals(f"{book.measure}_")
 
-def line_totals(books: Sequence[Book], sources: Sources, clock: datetime = REPORTING_CLOCK) -> DataFrame:
-    """The lines of several books from the same passes, as ``book``, ``before_vat`` and ``after_vat``.
+        return _price([self], layout, DELIVERY, sources, clock)
 
-    Lines that differ only in an item still count separately, so the items are packed into one column until copies
-    have been removed.
+
+def line_totals(books: Sequence[Book], sources: Sources, clock: datetime, *columns: str) -> DataFrame:
+    """The lines of several books from the same passes: ``id``, ``loaddate``, ``columns``, ``book`` and the totals.
+
+    Lines that differ only in an item still count separately. The items are not wanted here, so only a 64-bit hash
+    of them is shuffled, which has to tell apart just the few lines of one delivery that agree in both totals.
     """
-    layouts = []
-    for book in books:
-        for rule in book.rules:
-            items = ", ".join(f"string({book.item(rule, name)})" for name in rule.items)
-            packed = f"CAST(array({items}) AS array<string>)"
-            layouts.append((rule, f"struct('{book.measure}' AS book, {packed} AS items, {rule.totals()})"))
-    return _price(layouts, sources, clock).drop("items")
 
+    def layout(book: Book, rule: Rule) -> str:
+        items = fingerprint(book.item(rule, name) for name in rule.items)
+        return f"'{book.measure}' AS book, {items} AS items, {rule.totals()}"
+
+    return _price(books, layout, ("id", "loaddate", *columns), sources, clock).drop("items")
 
-def _price(layouts: Sequence[tuple[Rule, str]], sources: Sources, clock: datetime) -> DataFrame:
-    by_feed = defaultdict(list)
-    for rule, line in layouts:
-        by_feed[rule.feed].append((rule, line))
 
+def _price(
+    books: Sequence[Book],
+    layout: Callable[[Book, Rule], str],
+    columns: Sequence[str],
+    sources: Sources,
+    clock: datetime,
+) -> DataFrame:
+    rules = [rule for book in books for rule in book.rules]
     passes = []
-    for feed, group in by_feed.items():
-        priced_here = " OR ".join(f"({rule.applies})" for rule, _ in group)
+    for feed in dict.fromkeys(rule.feed for rule in rules):
+        fed = [rule for rule in rules if rule.feed is feed]
+        priced_here = " OR ".join(f"({rule.applies})" for rule in fed)
         rows = sources.transactions.where(f"{SETTLED} AND ({priced_here})")
-        for lookup in filter(None, dict.fromkeys([feed, *(lookup for rule, _ in group for lookup in rule.lookups)])):
+        for lookup in filter(None, dict.fromkeys([feed, *(lookup for rule in fed for lookup in rule.lookups)])):
             rows = lookup(rows, sources, clock)
-        lines = ", ".join(rule.guard(line) for rule, line in group)
-        passes.append(rows.selectExpr(*DELIVERY, f"explode(array({lines})) AS line"))
-    return reduce(DataFrame.union, passes).where("line IS NOT NULL").selectExpr(*DELIVERY, "line.*").distinct()
+        lines = (priced_line((rule for rule in book.rules if rule in fed), partial(layout, book)) for book in books)
+        passes.append(rows.selectExpr(*columns, f"explode(array({', '.join(lines)})) AS line"))
+    return reduce(DataFrame.union, passes).where("line IS NOT NULL").selectExpr(*columns, "line.*").distinct()

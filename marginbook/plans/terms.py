@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.times import local_time
 from marginbook.functions.transactions import CREATED
-from marginbook.operators.joins import broadcast_if_small
+from marginbook.operators.joins import broadcast_if_small, look_up
 from marginbook.sources.catalog import Sources
 from marginbook.sources.fee_feeds import FEE_COLUMNS, parse_fees
 
@@ -43,13 +43,14 @@ def bank_fees(transactions: DataFrame, sources: Sources, clock: datetime) -> Dat
     own, batch = FEE_COLUMNS["bankpaymenttransactions"], FEE_COLUMNS["bankpayments"]
     payments = sources["bankpaymenttransactions"].selectExpr("originaltransactionid", "bankpaymentid", *own)
     batches = sources["bankpayments"].selectExpr("bankpaymentid", *batch)
-    records = payments.distinct().join(batches.distinct(), "bankpaymentid", "left")
+    records = look_up(payments, batches.distinct(), "bankpaymentid", salt="originaltransactionid")
     fees = records.selectExpr("originaltransactionid AS txndetailsid", *own, *batch).distinct()
-    return parse_fees(transactions.join(fees, "txndetailsid", "left"), own + batch)
+    return parse_fees(look_up(transactions, fees, "txndetailsid", salt="id"), own + batch)
 
 
 def disbursement_fees(transactions: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
     """The fees, VAT factors and discounts of a business or payroll deposit."""
     columns = FEE_COLUMNS["disbursementtransactions"]
-    fees = sources["disbursementtransactions"].selectExpr("wallettransactionreference AS transactionreference", *columns)
-    return parse_fees(transactions.join(fees.distinct(), "transactionreference", "left"), columns)
+    records = sources["disbursementtransactions"]
+    fees = records.selectExpr("wallettransactionreference AS transactionreference", *columns).distinct()
+    return parse_fees(look_up(transactions, fees, "transactionreference", salt="id"), columns)

@@ -13,7 +13,9 @@ from marginbook.functions.times import seconds_between
 from marginbook.functions.transactions import COMMITTED, CREATED, CREDIT, DEBIT, OFF_US, SETTLED
 from marginbook.operators.latest import latest
 from marginbook.operators.ordered import cumulate, quantile
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.costs import COSTS
+from marginbook.plans.rules import line_totals
 from marginbook.plans.terms import network_tariff
 from marginbook.sources.catalog import Sources
 
@@ -52,15 +54,10 @@ def repriced_costs(sources: Sources, factors: Sequence[Decimal]) -> DataFrame:
         rows = network_tariff(rows, sources, clock).selectExpr("*", f"explode(array({scenarios})) AS factor")
         return rows.withColumn("tariff", F.expr("round(tariff * factor, 4)"))
 
-    rules = (
-        replace(rule, lookups=(scaled_tariff,), items={**rule.items, "factor": "factor"})
-        for rule in COSTS.rules
-        if rule.lookups == (network_tariff,)
-    )
+    rules = (replace(rule, lookups=(scaled_tariff,)) for rule in COSTS.rules if rule.lookups == (network_tariff,))
     costs = (
-        COSTS.only(*rules)
-        .lines(sources)
-        .groupBy(F.expr("CAST(factor AS decimal(3,2)) AS factor"), "txntype")
+        line_totals([COSTS.only(*rules)], sources, REPORTING_CLOCK, "factor", "txntype")
+        .groupBy("factor", "txntype")
         .agg(
             F.count("*").alias("book_rows"),
             total("cost_before_vat", LINE_TOTAL).alias("cost_before_vat"),

@@ -8,6 +8,7 @@ from marginbook.functions.transactions import CREATED_MONTH
 from marginbook.operators.joins import broadcast_if_small, join_on_values
 from marginbook.operators.latest import latest
 from marginbook.operators.ordered import top_rows
+from marginbook.operators.rollup import rollup_distinct
 from marginbook.plans.fact import build_fact
 from marginbook.reports.attributes import with_calendar, with_transaction
 from marginbook.sources.catalog import Sources
@@ -34,19 +35,11 @@ def daily_profit(fact: DataFrame, sources: Sources) -> DataFrame:
 def partner_rollup(fact: DataFrame, sources: Sources) -> DataFrame:
     """Profit by partner, wallet tier and month of creation. ``level`` is the number of these that a row is split by."""
     profiles = sources["profiles_dimension"].selectExpr("id AS profile_key", "partnerid", "profilename")
-    split = ["partnerid", "profilename", "month"]
-    return (
-        with_calendar(fact, sources)
-        .join(broadcast_if_small(profiles), "profile_key", "left")
-        .rollup(*split)
-        .agg(
-            F.expr(f"{len(split)} - bit_count(grouping_id()) AS level"),
-            F.count_distinct("txn_key").alias("transactions"),
-            F.count_distinct("wallet_key").alias("wallets"),
-            total("total_revenue_before_vat").alias("revenue"),
-            total("total_profit").alias("profit"),
-        )
-        .select("level", *split, "transactions", "wallets", "revenue", "profit")
+    return rollup_distinct(
+        with_calendar(fact, sources).join(broadcast_if_small(profiles), "profile_key", "left"),
+        split=["partnerid", "profilename", "month"],
+        distinct={"transactions": "txn_key", "wallets": "wallet_key"},
+        sums={"revenue": "total_revenue_before_vat", "profit": "total_profit"},
     )
 
 

@@ -11,6 +11,13 @@ DEFAULTS = {
     # Adaptive execution sizes shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side fits in memory, partition by partition, needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One build of the fact generates about as many classes as Spark keeps by default. With room for more, and one
+    # class loader for all sessions, repeated loads and stream batches reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Checkpoints that no DataFrame refers to any more are deleted by Spark.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state never expires here, so it has to live on disk rather than on the heap.

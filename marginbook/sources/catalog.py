@@ -66,6 +66,11 @@ class Sources:
         """Parquet tables in one folder, read with their declared schemas."""
         return cls(spark, lambda table: spark.read.schema(SCHEMAS[table]).parquet(locate(spark, folder, table)))
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, folder: str) -> "Sources":
+        """Parquet tables in one folder, with whatever columns and types their files have."""
+        return cls(spark, lambda table: spark.read.parquet(locate(spark, folder, table)))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> "Sources":
         """Tables of the session's catalog. ``names`` maps a source to its qualified name, where that differs."""

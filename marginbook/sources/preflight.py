@@ -1,13 +1,13 @@
 """The check of all sources ahead of a load."""
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marginbook.sources.catalog import SCHEMAS, Sources, locate
+from marginbook.functions.hashing import fingerprint
+from marginbook.operators.unions import stack_rows
+from marginbook.sources.catalog import SCHEMAS, Sources
 from marginbook.storage.schemas import ContractViolation, schema_faults
 
 
@@ -30,18 +30,20 @@ def verify_sources(stored: Sources) -> None:
 
 
 def key_health(sources: Sources) -> DataFrame:
-    """One row per source, empty ones too, with its size, its copies, and the nulls and repeats of its key."""
-    distinct_rows = []
+    """One row per source, empty ones too, with its size, its copies, and the nulls and repeats of its key.
+
+    Rows of one key are told apart by 128 bits of hash, so that wide rows stay out of the shuffle.
+    """
+    # A row of no weight keeps an empty table in the report.
+    marked = [sources.spark.range(1).select(F.explode(F.lit(list(SCHEMAS))).alias("table_name"))]
     for table, declared in SCHEMAS.items():
         rows, key = sources[table], declared.split()[0]
-        counted = rows.groupBy(*(f"`{name}`" for name in rows.columns)).agg(F.count("*").alias("_copies"))
-        distinct_rows.append(counted.selectExpr(f"'{table}' AS table_name", f"string({key}) AS key", "_copies"))
-    tables = sources.spark.range(1).select(F.explode(F.lit(list(SCHEMAS))).alias("table_name"))
+        hashes = (f"{fingerprint((f'`{name}`' for name in rows.columns), seed)} AS hash_{seed}" for seed in (1, 2))
+        marked.append(rows.selectExpr(f"'{table}' AS table_name", f"string({key}) AS key", *hashes))
     per_key = (
-        reduce(DataFrame.union, distinct_rows)
-        .unionByName(tables, allowMissingColumns=True)
+        stack_rows(*marked)
         .groupBy("table_name", "key")
-        .agg(F.expr("coalesce(sum(_copies), 0) AS key_rows"), F.count("_copies").alias("distinct_rows"))
+        .agg(F.count("hash_1").alias("key_rows"), F.count_distinct("hash_1", "hash_2").alias("distinct_rows"))
     )
     return per_key.groupBy("table_name").agg(
         F.sum("key_rows").alias("row_count"),
@@ -54,6 +56,6 @@ def key_health(sources: Sources) -> DataFrame:
 
 def source_preflight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verify the stored columns and types of the twelve sources, and report their size and key health."""
-    stored = Sources(spark, lambda table: spark.read.parquet(locate(spark, source_dir, table)))
+    stored = Sources.as_stored(spark, source_dir)
     verify_sources(stored)
     return key_health(stored)

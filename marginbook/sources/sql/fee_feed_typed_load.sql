@@ -15,12 +15,11 @@ cells AS (
     SELECT feed, line, unnest(map_keys(fees)) AS column_name, unnest(map_values(fees)) AS text
     FROM (SELECT *, row_number() OVER () AS line FROM feed_rows)
 ),
-parsed AS (
-    SELECT *,
-           CASE WHEN regexp_full_match(text, ${fee_grammar}) THEN try_cast(trim(text) AS DECIMAL(20, 6)) END AS value,
-           text IS NOT NULL AND value IS NULL AS junk
+numbers AS (
+    SELECT *, CASE WHEN regexp_full_match(text, ${fee_grammar}) THEN try_cast(trim(text) AS DECIMAL(20, 6)) END AS value
     FROM cells
 ),
+parsed AS (SELECT *, text IS NOT NULL AND value IS NULL AS junk FROM numbers),
 judged AS (SELECT *, bool_or(junk) OVER (PARTITION BY line) AS quarantined FROM parsed)
 SELECT feed,
        column_name,

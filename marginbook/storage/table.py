@@ -12,6 +12,7 @@ deletes a file. The file system must rename folders atomically.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from posixpath import basename
 from typing import Any
 from uuid import uuid4
 
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marginbook.operators.joins import join_on_values
+from marginbook.operators import joins
 from marginbook.storage import files
 from marginbook.storage.schemas import conform
+from marginbook.storage.scratch import materialize_measured
 
 _RECORD = "version.json"
+_FILE = "_file"
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -150,23 +153,33 @@ class Snapshot:
 
         Only the key columns of the table are scanned, and only the files that hold one of the keys are rewritten.
         """
-        touched = self._files_holding(keys)
-        untouched = [name for name in self.live_files if name not in touched]
+        if not self.live_files:
+            return [], []
+        place = [*keys.columns, _FILE]
+        hits, found = materialize_measured(
+            joins.matching(_with_file(self.rows()).select(*place), keys).distinct(),
+            files=f"concat_ws('/', collect_set({_FILE}))",
+            size=joins.bytes_in_memory(place),
+        )
+        holders = set(found["files"].split("/"))
+        touched = [name for name in self.live_files if basename(name) in holders]
+        untouched = [name for name in self.live_files if basename(name) not in holders]
         if not touched:
             return untouched, []
+
+        stored, marks = _with_file(self._read(touched)), hits.withColumn("taken", F.lit(True))
+        if found["size"] <= joins.BROADCAST_MEMORY_BYTES:
+            marked = joins.join_on_values(stored, F.broadcast(marks), place, "left")
+        else:
+            # The shuffle mixes the files. Left so, every later change would touch all of them.
+            marked = joins.join_on_values(stored, marks, place, "left").hint("rebalance", _FILE)
         folder = f"data/{uuid4().hex}"
-        marks = keys.distinct().withColumn("taken", F.lit(True))
-        marked = join_on_values(self._read(sorted(touched)), marks, keys.columns, "left").fillna({"taken": False})
-        marked.write.partitionBy("taken").parquet(f"{self.root}/{folder}")
+        marked.drop(_FILE).fillna({"taken": False}).write.partitionBy("taken").parquet(f"{self.root}/{folder}")
         return untouched + self._files_in(f"{folder}/taken=false"), self._files_in(f"{folder}/taken=true")
 
-    def _files_holding(self, keys: DataFrame) -> set[str]:
-        if len(self.live_files) <= 1:
-            return set(self.live_files)
-        stored = self.rows().select(*keys.columns, "_metadata.file_name")
-        hits = join_on_values(stored, keys.distinct(), keys.columns, "left_semi").select("file_name").distinct()
-        found = {row.file_name for row in hits.collect()}
-        return {name for name in self.live_files if name.rpartition("/")[2] in found}
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_FILE, F.col("_metadata.file_name"))
 
 
 def _version_folder(root: str, version: int) -> str:

@@ -1,15 +1,15 @@
 """Live revenue: hourly totals of the rules that need only the transaction, and the lines of bank payments."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import LINE_TOTAL
 from marginbook.functions.times import hour_of
 from marginbook.functions.transactions import CREATED, SETTLED
+from marginbook.operators.joins import matching
+from marginbook.operators.unions import stack_rows
 from marginbook.plans.revenues import BANK_PAYMENTS, DIRECT_FEES, INTERCHANGE, REVENUES
-from marginbook.plans.rules import DELIVERY
+from marginbook.plans.rules import DELIVERY, Rule, priced_line
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot
@@ -33,9 +33,9 @@ _HOURLY = Totals(
 
 def hourly_revenue_job(streams: Sources, store: str) -> StreamJob:
     """Keep revenue by hour of creation and type. A correction withdraws what the superseded delivery had added."""
-    lines = ", ".join(rule.guard(f"struct({rule.totals()})") for rule in (*INTERCHANGE, *DIRECT_FEES))
+    line = priced_line((*INTERCHANGE, *DIRECT_FEES), Rule.totals)
     priced = streams.transactions.selectExpr(
-        "id", "loaddate", "txntype", f"{hour_of(CREATED)} AS hour_start", f"IF({SETTLED}, coalesce({lines}), NULL) line"
+        "id", "loaddate", "txntype", f"{hour_of(CREATED)} AS hour_start", f"IF({SETTLED}, {line}, NULL) AS line"
     )
     return incremental_job(priced, store, keep_latest, _HOURLY.apply)
 
@@ -52,19 +52,18 @@ def bank_revenue_job(streams: Sources, store: str) -> StreamJob:
         _LINKS: streams[_LINKS],
         _BATCHES: streams[_BATCHES],
     }
-    tagged = (rows.withColumn("source", F.lit(table)) for table, rows in inputs.items())
-    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    merged = stack_rows(*(rows.withColumn("source", F.lit(table)) for table, rows in inputs.items()))
 
     def apart(rows: DataFrame) -> Sources:
         return Sources(streams.spark, lambda table: rows.where(f"source = '{table}'").select(*inputs[table].columns))
 
     def derive(result: Snapshot, change: Snapshot) -> Snapshot:
         new, known = apart(change.added()), apart(change.rows())
-        news = new[_LINKS].unionByName(known[_LINKS].join(new[_BATCHES], "bankpaymentid", "left_semi"))
-        belongs = F.expr("txndetailsid = originaltransactionid")
-        affected = materialize(new.transactions.union(known.transactions.join(news, belongs, "left_semi")))
-        links = known[_LINKS].join(affected, belongs, "left_semi")
-        batches = known[_BATCHES].join(links, "bankpaymentid", "left_semi")
+        news = new[_LINKS].union(matching(known[_LINKS], new[_BATCHES].select("bankpaymentid").dropna()))
+        concerned = news.selectExpr("originaltransactionid AS txndetailsid").dropna()
+        affected = materialize(new.transactions.union(matching(known.transactions, concerned)))
+        links = matching(known[_LINKS], affected.selectExpr("txndetailsid AS originaltransactionid").dropna())
+        batches = matching(known[_BATCHES], links.select("bankpaymentid").dropna())
         relevant = known.having(**{TRANSACTIONS: affected, _LINKS: links, _BATCHES: batches})
         return result.replace_keys(REVENUES.only(BANK_PAYMENTS).lines(relevant), ["id", "loaddate"])
 
