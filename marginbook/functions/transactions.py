@@ -39,13 +39,13 @@ TRANSFER_RECEIVED = of_type("RECEIVE_P2P")
 def client_detail(member: str) -> str:
     """A top-level member of ``clientdetails`` as text; null if it is absent or null, or the JSON is invalid.
 
-    Spark stops reading at the end of the first value. Parsing the document inside brackets makes it read on,
+    Spark stops reading at the end of the first value. Parsing the document as the first of a pair makes it read on,
     and so refuse trailing garbage. A document that neither spells the name nor could have escaped it is not parsed.
     """
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    documents = f"from_json(concat('[', clientdetails, ']'), 'array<struct<{member}:string>>', {strict})"
-    may_have_it = rf"contains(clientdetails, '{member}') OR contains(clientdetails, r'\u00')"
-    return f"IF({may_have_it}, get({documents}, 0).{member}, NULL)"
+    pair = f"from_json(concat('[', clientdetails, ',null]'), 'array<struct<{member}:string>>', {strict})"
+    value = f"transform(array({pair}), pair -> IF(size(pair) = 2, pair[0].{member}, NULL))[0]"
+    return rf"IF(contains(clientdetails, '{member}') OR contains(clientdetails, r'\u00'), {value}, NULL)"
 
 
 CLIENT_ID = client_detail("clientId")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.transactions import PAYROLL_DEPOSIT, SETTLED, TRANSFER_RECEIVED, TRANSFER_SENT
-from marginbook.operators.joins import join_on_values
+from marginbook.operators.joins import broadcast_if_fits, bytes_in_memory, join_on_values
 from marginbook.operators.latest import latest
+from marginbook.operators.unions import stack_rows
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize, materialize_measured
+from marginbook.storage.scratch import materialize, materialize_measured, materialize_step
 
 # A reference is crowded if both its sides have more wallets than this, so expansion at most multiplies legs by it.
 CROWD = 4
@@ -83,13 +84,13 @@ def payroll_reach(transactions: DataFrame) -> DataFrame:
     graph = transfer_graph(activity)
     paid = activity.where(PAYROLL_DEPOSIT).selectExpr("wallet", "wallet AS source_wallet").distinct()
 
-    hops = 0
-    frontier, found = materialize_measured(paid, wallets="count(*)")
+    hops, size = 0, bytes_in_memory(paid.columns)
+    frontier, found = materialize_measured(paid, size=size)
     reached = frontier.withColumn("hops", F.lit(hops))
-    while found["wallets"]:
+    while found["size"]:
         hops += 1
-        unseen = _next_hop(graph, frontier).join(reached, "wallet", "left_anti")
-        frontier, found = materialize_measured(unseen, wallets="count(*)")
+        unseen = _next_hop(graph, broadcast_if_fits(frontier, found["size"])).join(reached, "wallet", "left_anti")
+        frontier, found = materialize_step(unseen, hops, size=size)
         reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
         if hops % _HOPS_PER_CHECKPOINT == 0:
             reached = materialize(reached.hint("rebalance"))
@@ -123,17 +124,20 @@ def wallet_rank(transactions: DataFrame, iterations: int = 20, damping: float =
     wallets that send nothing, is the same for all wallets, and is added when the score is read.
     """
     graph = transfer_graph(wallet_activity(transactions))
-    degrees, found = materialize_measured(_degrees(graph).withColumn("inflow", F.lit(0.0)), wallets="count(*)")
+    degrees, found = materialize_measured(
+        _degrees(graph).withColumn("inflow", F.lit(0.0)), wallets="count(*)", size=bytes_in_memory(["wallet", "inflow"])
+    )
 
     def score(handed_on: float) -> str:
         return f"({damping!r}D * inflow + {(1 - damping * handed_on) / max(found['wallets'], 1)!r}D)"
 
     state, handed_on = degrees, 0.0
     sums = [F.sum(name).alias(name) for name in ("sent", "received", "inflow")]
-    for _ in range(iterations):
+    for step in range(1, iterations + 1):
         shares = state.where("sent > 0").selectExpr("wallet", f"{score(handed_on)} / sent AS share")
-        gathered = degrees.unionByName(_inflows(graph, shares), allowMissingColumns=True).groupBy("wallet").agg(*sums)
-        state, measured = materialize_measured(gathered, inflow="sum(inflow)")
+        inflows = _inflows(graph, broadcast_if_fits(shares, found["size"]))
+        gathered = stack_rows(degrees, inflows).groupBy("wallet").agg(*sums)
+        state, measured = materialize_step(gathered, step, inflow="sum(inflow)")
         handed_on = measured["inflow"] or 0.0
     return state.selectExpr("wallet AS walletdetailsid", "sent", "received", f"{score(handed_on)} AS score")
 

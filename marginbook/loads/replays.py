@@ -15,6 +15,7 @@ from marginbook.functions.money import total
 from marginbook.functions.times import local_time, month_of
 from marginbook.loads.corrections import backfill_month, fact_differences, repair_late_wallets
 from marginbook.loads.fact_load import Load, load_fact
+from marginbook.loads.restatements import restatements
 from marginbook.loads.summary import refresh_summary
 from marginbook.plans.clock import REPORTING_CLOCK, load_stamp
 from marginbook.sources.catalog import TRANSACTIONS, Sources
@@ -51,6 +52,12 @@ def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return two_loads(Sources.from_folder(spark, source_dir)).rows()
 
 
+def fact_restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What an incremental load changes in the months that were closed at the first load."""
+    sources = Sources.from_folder(spark, source_dir)
+    return restatements(load_fact(sources, first_load(sources).root, REPORTING_CLOCK), sources)
+
+
 def fact_sibling_safe_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored fact after a first load and an incremental one that revisits the siblings of new rows."""
     sources = Sources.from_folder(spark, source_dir).delivered_by(datetime.max, TRANSACTIONS)

@@ -1,0 +1,31 @@
+"""What a load changed in months that finance had already closed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marginbook.functions.money import total
+from marginbook.functions.times import local_time, month_of
+from marginbook.loads.fact_load import NO_WATERMARK, Load
+from marginbook.reports.attributes import with_calendar
+from marginbook.sources.catalog import Sources
+
+
+def restatements(load: Load, sources: Sources) -> DataFrame:
+    """The rows and profit that a load removed and added, for each month of creation that ended before its watermark.
+
+    Only the load's own change is read, not the fact.
+    """
+    removed, added = load.table.removed(), load.table.added()
+    change = removed.withColumn("added", F.lit(False)).union(added.withColumn("added", F.lit(True)))
+    return (
+        with_calendar(change, sources, how="inner")
+        .where(f"month < {month_of(local_time(load.watermark or NO_WATERMARK))}")
+        .groupBy("month")
+        .agg(
+            F.expr("count_if(NOT added) AS rows_removed"),
+            F.count_if("added").alias("rows_added"),
+            total("IF(added, NULL, total_profit)").alias("profit_removed"),
+            total("IF(added, total_profit, NULL)").alias("profit_added"),
+            total("IF(added, total_profit, -total_profit)").alias("profit_change"),
+        )
+    )

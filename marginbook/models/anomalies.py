@@ -111,13 +111,13 @@ def unusual_days(results: DataFrame) -> DataFrame:
     return _flag(scored, "day", DAY_THRESHOLD)
 
 
-def profit_anomalies(fact: DataFrame, transactions: DataFrame) -> DataFrame:
+def profit_anomalies(fact: DataFrame, sources: Sources) -> DataFrame:
     """One row per flagged transaction or day and measure, with its ``value``, the ``expected`` one and a signed score."""
-    results = materialize(transaction_results(fact, transactions))
+    results = materialize(transaction_results(fact, sources.transactions))
     return unusual_transactions(results).union(unusual_days(results))
 
 
 def profit_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transactions and days that are unusual for their type, client and season."""
     sources = Sources.from_folder(spark, source_dir)
-    return profit_anomalies(build_fact(sources), sources.transactions)
+    return profit_anomalies(build_fact(sources), sources)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.joins import join_on_values
-from marginbook.storage.scratch import materialize, materialize_measured
+from marginbook.storage.scratch import materialize, materialize_step
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while True:
         passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges, remaining = materialize_measured(_contract(edges, passes[-1]), edges="count(*)")
+        edges, remaining = materialize_step(_contract(edges, passes[-1]), len(passes), edges="count(*)")
         if not remaining["edges"]:
             break
 

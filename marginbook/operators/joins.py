@@ -27,6 +27,11 @@ def bytes_in_memory(columns: Sequence[str]) -> str:
     return f"zeroifnull(sum(32 + {values}))"
 
 
+def broadcast_if_fits(table: DataFrame, size: int) -> DataFrame:
+    """Mark a table for broadcast if its measured ``bytes_in_memory`` are within the limit."""
+    return F.broadcast(table) if size <= BROADCAST_MEMORY_BYTES else table
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, salt: str, condition: str = "true") -> DataFrame:
     """Left join on ``key``, and on a further ``condition``. Null matches nothing.
 
@@ -63,6 +68,4 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     for name, dtype in keys.dtypes:
         low, high = (F.lit(found[f"{end}_{name}"]).cast(dtype) for end in ("min", "max"))
         rows = rows.where(F.col(name).between(low, high) | F.isnull(name))
-    if found["size"] <= BROADCAST_MEMORY_BYTES:
-        keys = F.broadcast(keys)
-    return join_on_values(rows, keys, names, "left_semi")
+    return join_on_values(rows, broadcast_if_fits(keys, found["size"]), names, "left_semi")

@@ -60,8 +60,8 @@ def repriced_costs(sources: Sources, factors: Sequence[Decimal]) -> DataFrame:
         .groupBy("factor", "txntype")
         .agg(
             F.count("*").alias("book_rows"),
-            total("cost_before_vat", LINE_TOTAL).alias("cost_before_vat"),
-            total("cost_after_vat", LINE_TOTAL).alias("cost_after_vat"),
+            total("before_vat", LINE_TOTAL).alias("cost_before_vat"),
+            total("after_vat", LINE_TOTAL).alias("cost_after_vat"),
         )
     )
     today = "max(IF(factor = 1, cost_before_vat, NULL)) OVER (PARTITION BY txntype)"

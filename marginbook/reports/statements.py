@@ -61,7 +61,7 @@ def vat_statement(fact: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def worst_losses(fact: DataFrame, sources: Sources, limit: int) -> DataFrame:
+def worst_losses(fact: DataFrame, sources: Sources, limit: int = 10) -> DataFrame:
     """The ``limit`` transactions that lose most in each month and type, next to all losses of that month and type."""
     group = ["month", "txntype"]
     profits = fact.groupBy("txn_key").agg(total("total_profit").alias("profit"))
@@ -90,7 +90,7 @@ def vat_statement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return vat_statement(build_fact(sources), sources)
 
 
-def worst_loss_transactions(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
-    """The transactions that lose the most in each month and type."""
+def worst_loss_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten transactions that lose the most in each month and type."""
     sources = Sources.from_folder(spark, source_dir)
-    return worst_losses(build_fact(sources), sources, limit)
+    return worst_losses(build_fact(sources), sources)

@@ -28,11 +28,15 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark keeps the plans of past queries on the heap even without its web page, and those of the fact are large.
+    "spark.sql.ui.retainedExecutions": "10",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """The running session, or a new one. Without ``master``, the one given to ``spark-submit`` applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("marginbook").config(map={**DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)

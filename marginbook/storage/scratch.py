@@ -1,6 +1,7 @@
 """Scratch space in the cluster's shared folder, so that losing an executor never loses an intermediate result."""
 
 import tempfile
+from collections.abc import Callable, Mapping
 from typing import Any
 from uuid import uuid4
 
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 SETTING = "spark.checkpoint.dir"
 
+_STEPS_PER_TABLE = 5
+
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back on a temporary one."""
@@ -35,8 +40,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, with some aggregates (SQL) of the rows taken in the same pass."""
+def _through_table(rows: DataFrame) -> DataFrame:
+    folder = new_folder(rows.sparkSession, "loop")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _measured(store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: Mapping[str, str]) -> Measured:
     seen = Observation()
-    stored = materialize(rows.observe(seen, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
+    stored = store(rows.observe(seen, *(F.expr(f"{value} AS {name}") for name, value in measures.items())))
     return stored, seen.get
+
+
+def materialize_measured(rows: DataFrame, **measures: str) -> Measured:
+    """``materialize``, with some aggregates (SQL) of the rows taken in the same pass."""
+    return _measured(materialize, rows, measures)
+
+
+def materialize_step(rows: DataFrame, step: int, **measures: str) -> Measured:
+    """``materialize_measured`` for what one ``step`` of a loop hands to the next.
+
+    A checkpoint keeps the size estimate of its plan, and joins multiply estimates. In a loop their digits would
+    grow exponentially, until planning took longer than the work. So every few steps the rows are written as a
+    table, whose size is known.
+    """
+    return _measured(materialize if step % _STEPS_PER_TABLE else _through_table, rows, measures)

@@ -97,6 +97,8 @@ class Snapshot:
 
     def restore(self, version: int) -> "Snapshot":
         """Draft a version with the rows and properties of an earlier one. No data is copied."""
+        if not 0 < version <= self.version:
+            raise FileNotFoundError(f"{self.root} has no version {version}")
         earlier = open_table(self.spark, self.root, version)
         now, then = set(self.live_files), set(earlier.live_files)
         return replace(

@@ -1,7 +1,5 @@
 """The trailing seven-day volume of business clients."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
-from marginbook.streaming.runner import StreamJob, incremental_job, keep_latest, stored_result
+from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result
 
 PERIOD_DAYS = 7
 
@@ -19,13 +17,13 @@ _PERIOD = ["clientid", "period_start"]
 _PERIODS_OF_DAY = f"explode(sequence(day - {PERIOD_DAYS - 1}, day)) AS period_start"
 
 
-def client_volume_job(streams: Sources, store: str, static: Sources) -> StreamJob:
+def client_volume_job(landing: Landing, store: str) -> StreamJob:
     """Keep the settled volume of each current client for the seven days from every midnight.
 
     Distinct wallets cannot be corrected by subtraction, so a batch recomputes the periods that it touches, reading
     only their days of the state.
     """
-    activity = streams.transactions.selectExpr(
+    activity = landing.stream().selectExpr(
         "id",
         "loaddate",
         f"IF({SETTLED}, {CLIENT_ID}, NULL) AS clientid",
@@ -38,7 +36,7 @@ def client_volume_job(streams: Sources, store: str, static: Sources) -> StreamJo
         changed = change.added().union(change.removed()).where("clientid IS NOT NULL")
         touched = changed.selectExpr("clientid", _PERIODS_OF_DAY).distinct()
         periods, span = materialize_measured(
-            touched.join(static.current("clients_dimension"), "clientid", "left_semi"),
+            touched.join(landing.static.current("clients_dimension"), "clientid", "left_semi"),
             first="min(period_start)",
             last=f"max(period_start) + {PERIOD_DAYS - 1}",
         )
@@ -61,5 +59,4 @@ def client_volume_job(streams: Sources, store: str, static: Sources) -> StreamJo
 
 def stream_client_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the client volume, and return the stored periods."""
-    sources = Sources.from_folder(spark, source_dir)
-    return stored_result(spark, replay(sources, partial(client_volume_job, static=sources))).rows()
+    return stored_result(spark, replay(Sources.from_folder(spark, source_dir), client_volume_job)).rows()

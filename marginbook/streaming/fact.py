@@ -12,10 +12,10 @@ from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
-from marginbook.streaming.runner import StreamJob, incremental_job, keep_latest, stored_result
+from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result
 
 
-def fact_job(streams: Sources, store: str, static: Sources, clock: datetime | None = None) -> StreamJob:
+def fact_job(landing: Landing, store: str, clock: datetime | None = None) -> StreamJob:
     """Keep the fact of each transaction's latest delivery. Without a ``clock``, each batch uses the time of day.
 
     A batch rebuilds its own transactions and those that share a details id with a new row or with a superseded one.
@@ -27,12 +27,12 @@ def fact_job(streams: Sources, store: str, static: Sources, clock: datetime | No
         if fact.exists:
             siblings = siblings_of(change.added().union(change.removed()), change.rows())
             affected = materialize(siblings.unionByName(affected.where("txndetailsid IS NULL")))
-        return draft_batch(fact, build_fact(static.having(**{TRANSACTIONS: affected}), clock or utc_now()))
+        return draft_batch(fact, build_fact(landing.static.having(**{TRANSACTIONS: affected}), clock or utc_now()))
 
-    return incremental_job(streams.transactions, store, keep_latest, derive)
+    return incremental_job(landing.stream(), store, keep_latest, derive)
 
 
 def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the streaming fact, and return the stored fact."""
     sources = Sources.from_folder(spark, source_dir)
-    return stored_result(spark, replay(sources, partial(fact_job, static=sources, clock=REPORTING_CLOCK))).rows()
+    return stored_result(spark, replay(sources, partial(fact_job, clock=REPORTING_CLOCK))).rows()

@@ -14,7 +14,7 @@ from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot, open_table
 from marginbook.streaming.replay import replay
-from marginbook.streaming.runner import StreamJob, once_per_batch, stored_result
+from marginbook.streaming.runner import Landing, StreamJob, once_per_batch, stored_result
 
 # Why a row is set aside: the first of these columns that is null.
 _REQUIRED = {
@@ -26,16 +26,16 @@ _REQUIRED = {
 }
 
 
-def intake_job(streams: Sources, store: str) -> StreamJob:
+def intake_job(landing: Landing, store: str) -> StreamJob:
     """Append each distinct delivery to ``accepted``, or, if a load would skip or fail to key it, to ``quarantine``."""
     faults = " ".join(f"WHEN {column} IS NULL THEN '{outcome}'" for column, outcome in _REQUIRED.items())
-    deliveries = streams.transactions.dropDuplicates(["id", "loaddate"])
+    deliveries = landing.stream().dropDuplicates(["id", "loaddate"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch).withColumn("outcome", F.expr(f"CASE {faults} END"))
         accepted, refused = rows.where("outcome IS NULL").drop("outcome"), rows.where("outcome IS NOT NULL")
-        once_per_batch(streams.spark, f"{store}/accepted", batch_id, lambda table: table.append(accepted))
-        once_per_batch(streams.spark, f"{store}/quarantine", batch_id, lambda table: table.append(refused))
+        once_per_batch(landing.spark, f"{store}/accepted", batch_id, lambda table: table.append(accepted))
+        once_per_batch(landing.spark, f"{store}/quarantine", batch_id, lambda table: table.append(refused))
 
     return StreamJob(deliveries, store, process)
 
@@ -47,11 +47,11 @@ def intake_outcomes(spark: SparkSession, store: str) -> DataFrame:
     return seen.selectExpr("id", "loaddate", "outcome", f"{CLIENT_ID} AS clientid")
 
 
-def open_transactions_job(streams: Sources, store: str) -> StreamJob:
+def open_transactions_job(landing: Landing, store: str) -> StreamJob:
     """Keep a table of the transactions whose latest delivery is still pending. Closed ones keep no payload."""
     pending = f"IF({OPEN}, struct(txntype, transactionstatus, txn_amount, {CREATED}), NULL) AS pending"
     states = (
-        streams.transactions.selectExpr("id", "loaddate", pending)
+        landing.stream().selectExpr("id", "loaddate", pending)
         .dropDuplicates(["id", "loaddate"])
         .groupBy("id")
         .agg(
@@ -71,7 +71,7 @@ def open_transactions_job(streams: Sources, store: str) -> StreamJob:
             loads = (table.properties.get("last_load"), changed.selectExpr("string(max(last_loaddate))").first()[0])
             return draft.noting(last_load=max(filter(None, loads), default=None))
 
-        once_per_batch(streams.spark, f"{store}/result", batch_id, update)
+        once_per_batch(landing.spark, f"{store}/result", batch_id, update)
 
     return StreamJob(states, store, process, output_mode="update")
 

@@ -9,7 +9,7 @@ from marginbook.functions.times import slot_of
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage import files
 from marginbook.storage.scratch import new_folder
-from marginbook.streaming.runner import StreamJob, landing_streams
+from marginbook.streaming.runner import Landing, StreamJob
 
 
 def _part_of(rows: DataFrame, parts: int) -> Column:
@@ -23,7 +23,7 @@ def _part_of(rows: DataFrame, parts: int) -> Column:
 
 def replay(
     sources: Sources,
-    make_job: Callable[[Sources, str], StreamJob],
+    make_job: Callable[[Landing, str], StreamJob],
     tables: Sequence[str] = (TRANSACTIONS,),
     parts: int = 3,
 ) -> str:
@@ -38,7 +38,7 @@ def replay(
         rows.withColumn("part", _part_of(rows, parts)).write.partitionBy("part").parquet(f"{folder}/waiting/{table}")
         rows.limit(0).write.parquet(f"{folder}/landing/{table}")
 
-    job = make_job(landing_streams(spark, f"{folder}/landing"), f"{folder}/store")
+    job = make_job(Landing(f"{folder}/landing", sources), f"{folder}/store")
     for part in range(parts):
         for table in tables:
             waiting = f"{folder}/waiting/{table}/part={part}"

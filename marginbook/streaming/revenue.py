@@ -15,7 +15,7 @@ from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot
 from marginbook.storage.totals import Totals
 from marginbook.streaming.replay import replay
-from marginbook.streaming.runner import StreamJob, incremental_job, keep_latest, stored_result
+from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result
 
 _LINKS, _BATCHES = "bankpaymenttransactions", "bankpayments"
 BANK_TABLES = (TRANSACTIONS, _LINKS, _BATCHES)
@@ -31,31 +31,31 @@ _HOURLY = Totals(
 )
 
 
-def hourly_revenue_job(streams: Sources, store: str) -> StreamJob:
+def hourly_revenue_job(landing: Landing, store: str) -> StreamJob:
     """Keep revenue by hour of creation and type. A correction withdraws what the superseded delivery had added."""
     line = priced_line((*INTERCHANGE, *DIRECT_FEES), Rule.totals)
-    priced = streams.transactions.selectExpr(
+    priced = landing.stream().selectExpr(
         "id", "loaddate", "txntype", f"{hour_of(CREATED)} AS hour_start", f"IF({SETTLED}, {line}, NULL) AS line"
     )
     return incremental_job(priced, store, keep_latest, _HOURLY.apply)
 
 
-def bank_revenue_job(streams: Sources, store: str) -> StreamJob:
+def bank_revenue_job(landing: Landing, store: str) -> StreamJob:
     """Keep the revenue lines of bank payments, whichever of the three streams runs ahead.
 
     A payment is priced on arrival, at zero if its fees are not known yet, and again whenever a record of its own or
     of its batch arrives. The three streams make one query, so that one checkpoint covers them.
     """
-    payments = streams.transactions.where(f"{SETTLED} AND {BANK_PAYMENTS.applies}")
+    payments = landing.stream().where(f"{SETTLED} AND {BANK_PAYMENTS.applies}")
     inputs = {
         TRANSACTIONS: payments.select(*DELIVERY, "transactionstatus", "isreversedflag"),
-        _LINKS: streams[_LINKS],
-        _BATCHES: streams[_BATCHES],
+        _LINKS: landing.stream(_LINKS),
+        _BATCHES: landing.stream(_BATCHES),
     }
     merged = stack_rows(*(rows.withColumn("source", F.lit(table)) for table, rows in inputs.items()))
 
     def apart(rows: DataFrame) -> Sources:
-        return Sources(streams.spark, lambda table: rows.where(f"source = '{table}'").select(*inputs[table].columns))
+        return Sources(landing.spark, lambda table: rows.where(f"source = '{table}'").select(*inputs[table].columns))
 
     def derive(result: Snapshot, change: Snapshot) -> Snapshot:
         new, known = apart(change.added()), apart(change.rows())

@@ -7,20 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.operators.latest import latest
-from marginbook.sources.catalog import SCHEMAS, Sources
+from marginbook.sources.catalog import SCHEMAS, TRANSACTIONS, Sources
 from marginbook.storage.table import Snapshot, follow, open_table
 
 
-def landing_streams(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> Sources:
-    """The sources as streams of the Parquet files that land anywhere under ``<landing_dir>/<table>``."""
-
-    def open_stream(table: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(f"{landing_dir}/{table}")
-
-    return Sources(spark, open_stream)
+@dataclass(frozen=True)
+class Landing:
+    """The inputs of a job: Parquet files that land anywhere under ``<folder>/<table>``, and the ``static`` tables."""
+
+    folder: str
+    static: Sources
+    max_files_per_batch: int | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.static.spark
+
+    def stream(self, table: str = TRANSACTIONS) -> DataFrame:
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+        if self.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader.parquet(f"{self.folder}/{table}")
 
 
 @dataclass(frozen=True)

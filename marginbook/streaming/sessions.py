@@ -15,7 +15,7 @@ from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize, materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
-from marginbook.streaming.runner import StreamJob, incremental_job, keep_latest, stored_result
+from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result
 
 GAP_SECONDS = 30 * 60
 
@@ -71,9 +71,9 @@ def _update_sessions(result: Snapshot, change: Snapshot) -> Snapshot:
     return result.replace_keys(_sessions(pieces), [_WALLET, "session_start"], stale=stale)
 
 
-def wallet_sessions_job(streams: Sources, store: str) -> StreamJob:
+def wallet_sessions_job(landing: Landing, store: str) -> StreamJob:
     """Keep each wallet's sessions, with their failures and the service fees of their settled transactions."""
-    activity = streams.transactions.selectExpr(
+    activity = landing.stream().selectExpr(
         "id",
         "loaddate",
         _WALLET,

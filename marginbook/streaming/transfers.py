@@ -11,7 +11,7 @@ from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
-from marginbook.streaming.runner import StreamJob, incremental_job, stored_result
+from marginbook.streaming.runner import Landing, StreamJob, incremental_job, stored_result
 
 WAIT_SECONDS = 3600
 
@@ -45,12 +45,12 @@ def _pair_touched_cells(result: Snapshot, change: Snapshot) -> Snapshot:
     return result.replace_keys(pairs, _CELL)
 
 
-def transfer_legs_job(streams: Sources, store: str) -> StreamJob:
+def transfer_legs_job(landing: Landing, store: str) -> StreamJob:
     """Keep each settled sending leg within the provider, with the legs that received its reference within an hour.
 
     A sending leg has a row without a partner until one arrives, however late that is delivered.
     """
-    legs = streams.transactions.where(
+    legs = landing.stream().where(
         f"{SETTLED} AND {ON_US} AND ({TRANSFER_SENT} OR {TRANSFER_RECEIVED}) AND {CREATED} IS NOT NULL"
     ).selectExpr(
         "id",
@@ -63,6 +63,11 @@ def transfer_legs_job(streams: Sources, store: str) -> StreamJob:
     return incremental_job(legs, store, Snapshot.append, _pair_touched_cells)
 
 
+def transfer_legs(spark: SparkSession, store: str) -> DataFrame:
+    """The stored pairs, and the sending legs that have no partner."""
+    return stored_result(spark, store).rows().drop(*_CELL)
+
+
 def stream_transfer_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the pairing of transfers, and return the stored pairs and unanswered legs."""
-    return stored_result(spark, replay(Sources.from_folder(spark, source_dir), transfer_legs_job)).rows().drop(*_CELL)
+    return transfer_legs(spark, replay(Sources.from_folder(spark, source_dir), transfer_legs_job))
