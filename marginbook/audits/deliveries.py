@@ -60,7 +60,8 @@ def status_changes(transactions: DataFrame) -> DataFrame:
     )
     return (
         steps.where("earlier IS NOT NULL")
-        .groupBy("txntype", F.expr("earlier.transactionstatus AS old_status"), F.expr("transactionstatus AS new_status"))
+        .selectExpr("*", "earlier.transactionstatus AS old_status", "transactionstatus AS new_status")
+        .groupBy("txntype", "old_status", "new_status")
         .agg(
             F.count("*").alias("changes"),
             F.expr("count_if(isreversedflag AND earlier.isreversedflag IS NOT TRUE) AS newly_reversed"),

@@ -1,4 +1,4 @@
-"""Active wallets, amount quantiles and dominant keys. Each task sends one small sketch per group through the shuffle."""
+"""Active wallets, amount quantiles and dominant keys. Each task shuffles one small sketch per group."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,28 +24,29 @@ HEAVY_SHARE = 0.015
 
 def daily_wallet_sketches(transactions: DataFrame) -> DataFrame:
     """Per day of creation and type, the settled rows and a sketch of their wallets."""
+    sketch = F.hll_sketch_agg(F.xxhash64("walletdetailsid"), _HLL_BITS)
     return (
         transactions.where(f"{SETTLED} AND walletdetailsid IS NOT NULL AND {CREATED} IS NOT NULL")
         .groupBy(F.expr(f"date({CREATED}) AS day"), "txntype")
-        .agg(F.count("*").alias("source_rows"), F.hll_sketch_agg(F.xxhash64("walletdetailsid"), _HLL_BITS).alias("sketch"))
+        .agg(F.count("*").alias("source_rows"), sketch.alias("sketch"))
     )
 
 
 def active_wallets(sketches: DataFrame) -> DataFrame:
     """Active wallets per type by day, by month and in all. Sketches of later deliveries can simply be appended."""
     periods = f"stack(3, 'day', day, 'month', {month_of('day')}, 'all', NULL) AS (grain, period_start)"
+    wallets = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.selectExpr(periods, "txntype", "source_rows", "sketch")
         .groupBy("grain", "period_start", "txntype")
-        .agg(F.sum("source_rows").alias("source_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("wallets"))
+        .agg(F.sum("source_rows").alias("source_rows"), wallets.alias("wallets"))
     )
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Quantiles of the settled amounts per type and month of creation."""
-    amounts = latest(
-        transactions, "txntype", f"{CREATED_MONTH} AS month", "txn_amount", where=f"{SETTLED} AND txn_amount IS NOT NULL"
-    )
+    known = f"{SETTLED} AND txn_amount IS NOT NULL"
+    amounts = latest(transactions, "txntype", f"{CREATED_MONTH} AS month", "txn_amount", where=known)
     quantiles = F.percentile_approx("txn_amount", [percent / 100 for percent in PERCENTS], _QUANTILE_ACCURACY)
     return (
         amounts.groupBy("txntype", "month")

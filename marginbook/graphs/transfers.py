@@ -99,7 +99,8 @@ def payroll_reach(transactions: DataFrame) -> DataFrame:
 
 
 def _degrees(graph: TransferGraph) -> DataFrame:
-    ends = graph.edges.selectExpr("stack(2, wallet, transfers, 0L, receiver, 0L, transfers) AS (wallet, sent, received)")
+    both_ends = "stack(2, wallet, transfers, 0L, receiver, 0L, transfers)"
+    ends = graph.edges.selectExpr(f"{both_ends} AS (wallet, sent, received)")
     if graph.hub_legs is not None:
         ends = ends.union(
             graph.hub_legs.selectExpr("wallet", "sends * (all_receipts - receipts)", "receipts * (all_sends - sends)")

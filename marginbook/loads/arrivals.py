@@ -12,8 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from marginbook.loads.fact_load import Audit, draft_batch, publish_audited, rebuild_with_siblings
-from marginbook.plans.fact import build_fact
+from marginbook.loads.fact_load import Audit, build_all, draft_batch, publish_audited, rebuild_with_siblings
 from marginbook.sources.catalog import Sources
 from marginbook.storage.table import ConcurrentUpdate, Snapshot, open_table
 
@@ -26,7 +25,7 @@ def _load_once(table: Snapshot, sources: Sources, clock: datetime, audit: Audit
 
     whole = not reflected or not reflected <= present
     if whole:
-        batch = build_fact(sources, clock)
+        batch = build_all(sources, clock)
     elif arrived := sorted(present - reflected):
         new = sources.spark.read.schema(sources.transactions.schema).parquet(*arrived)
         batch = rebuild_with_siblings(sources, clock, new)

@@ -8,6 +8,7 @@ from marginbook.plans.fact import TOTALS
 from marginbook.plans.keys import CALENDAR_KEYS, TIME_ROLES
 from marginbook.sources.catalog import TRANSACTIONS
 from marginbook.storage.schemas import ContractViolation
+from marginbook.storage.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 
 FACT_SCHEMA = T.StructType(
@@ -38,11 +39,19 @@ _SMALL_BATCH = 0.1
 
 
 def check_primary_key(draft: Snapshot) -> None:
-    """Refuse a draft that adds a null id, or an id that the table then holds more than once."""
-    ids = draft.rows().select("id")
+    """Refuse a draft that adds a null id, or an id that the table then holds more than once.
+
+    Only hashes of the ids are shuffled. The ids themselves are compared where a hash repeats.
+    """
+    hashed = ("id", "IF(id IS NULL, NULL, xxhash64(id)) AS hash")
+    ids = draft.rows().selectExpr(*hashed)
     if len(draft.added_files) < _SMALL_BATCH * len(draft.live_files):
-        ids = matching(ids, draft.added().select("id"))
-    offenders = ids.groupBy("id").count().where("id IS NULL OR count > 1")
+        ids = matching(ids, draft.added().selectExpr(*hashed).select("hash"))
+    repeated = ids.groupBy("hash").count().where("hash IS NULL OR count > 1")
+    suspects, seen = materialize_measured(repeated.select("hash"), hashes="count(*)")
+    if not seen["hashes"]:
+        return
+    offenders = matching(ids, suspects).groupBy("id").count().where("id IS NULL OR count > 1")
     found = offenders.agg(F.sum("count").alias("rows"), F.min("id").alias("example")).first()
     if found.rows:
         raise ContractViolation({"id": f"is null or repeated on {found.rows} rows, such as {found.example!r}"})

@@ -17,6 +17,7 @@ from marginbook.functions.times import local_time
 from marginbook.functions.transactions import COMMITTED, MODIFIED, SETTLED
 from marginbook.loads.constraints import FACT_SCHEMA, check_primary_key
 from marginbook.operators.joins import matching
+from marginbook.operators.sizes import is_large
 from marginbook.plans.fact import build_fact
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.schemas import conform
@@ -25,6 +26,8 @@ from marginbook.storage.table import Snapshot, open_table
 
 NO_WATERMARK = datetime(1900, 1, 1)
 
+# Beyond this share of all deliveries, finding a batch's siblings costs more than pricing everything.
+_BULK_SHARE = 1 / 3
 _UNREAD_BY_RULES = ("clientdetails", "walletdetailsid", MODIFIED, COMMITTED)
 
 # Called with the written draft before it is published. Raising stops the publication.
@@ -47,12 +50,10 @@ def watermark_of(table: Snapshot) -> datetime:
 def draft_batch(table: Snapshot, batch: DataFrame, *, whole: bool = False, scheduled: bool = True) -> Snapshot:
     """Write fact rows in place of the stored rows of their ``txn_key``, or of the ``whole`` table, and check them.
 
-    A batch that breaks the column contract or the primary key raises ``ContractViolation``. Files are filled by day
-    of creation: redeliveries concern recent days, so later loads rewrite few of them.
+    A batch that breaks the column contract or the primary key raises ``ContractViolation``.
     """
     seen = Observation()
-    rows = conform(batch, FACT_SCHEMA).hint("rebalance", "date_txn_created_key")
-    rows = rows.observe(seen, F.max("loaddate").alias("stamp"))
+    rows = conform(batch, FACT_SCHEMA).observe(seen, F.max("loaddate").alias("stamp"))
     draft = table.overwrite(rows) if whole else table.replace_keys(rows, ["txn_key"])
     check_primary_key(draft)
     if not scheduled:
@@ -72,20 +73,32 @@ def siblings_of(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     return matching(transactions.where("txndetailsid IS NOT NULL"), rows.select("txndetailsid"))
 
 
-def build_batch(sources: Sources, clock: datetime, batch: DataFrame) -> DataFrame:
-    """The fact rows of some transaction rows. Only their siblings are priced, found in one scan of the source."""
-    priced = materialize(siblings_of(batch, sources.transactions.where(SETTLED).drop(*_UNREAD_BY_RULES)))
-    return build_fact(sources.having(**{TRANSACTIONS: priced}), clock, batch)
+def laid_out(fact_rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Fill the files of a large fact by day of creation. Redeliveries concern recent days, so loads rewrite few."""
+    return fact_rows.hint("rebalance", "date_txn_created_key") if is_large(transactions) else fact_rows
 
 
-def rebuild(sources: Sources, clock: datetime, ids: DataFrame) -> DataFrame:
+def build_all(sources: Sources, clock: datetime) -> DataFrame:
+    """The fact rows of all transactions, laid out for storage."""
+    return laid_out(build_fact(sources, clock), sources.transactions)
+
+
+def build_batch(sources: Sources, clock: datetime, batch: DataFrame, bulk: bool = False) -> DataFrame:
+    """The fact rows of some transaction rows. Unless they are the ``bulk`` of all, only their siblings are priced."""
+    priced = sources.transactions
+    if not bulk:
+        priced = materialize(siblings_of(batch, priced.where(SETTLED).drop(*_UNREAD_BY_RULES)))
+    return laid_out(build_fact(sources.having(**{TRANSACTIONS: priced}), clock, batch), sources.transactions)
+
+
+def rebuild(sources: Sources, clock: datetime, ids: DataFrame, bulk: bool = False) -> DataFrame:
     """The rows that a full build would give for these transaction ids, from all their deliveries."""
-    return build_batch(sources, clock, materialize(matching(sources.transactions, ids.select("id"))))
+    return build_batch(sources, clock, materialize(matching(sources.transactions, ids.select("id"))), bulk)
 
 
-def rebuild_with_siblings(sources: Sources, clock: datetime, new: DataFrame) -> DataFrame:
+def rebuild_with_siblings(sources: Sources, clock: datetime, new: DataFrame, bulk: bool = False) -> DataFrame:
     """``rebuild`` for every transaction whose fact rows the ``new`` transaction rows can change."""
-    return rebuild(sources, clock, new.select("id").union(siblings_of(new, sources.transactions).select("id")))
+    return rebuild(sources, clock, new.select("id").union(siblings_of(new, sources.transactions).select("id")), bulk)
 
 
 def load_fact(
@@ -105,12 +118,14 @@ def load_fact(
     """
     table = open_table(sources.spark, target)
     if full_refresh or not table.exists:
-        return Load("full", None, publish_audited(draft_batch(table, build_fact(sources, clock), whole=True), audit))
+        return Load("full", None, publish_audited(draft_batch(table, build_all(sources, clock), whole=True), audit))
 
     conform(table.rows(), FACT_SCHEMA)
     watermark = watermark_of(table)
-    new = sources.transactions.where(f"loaddate > {local_time(watermark)}")
-    if new.isEmpty():
+    is_new = f"loaddate > {local_time(watermark)}"
+    new_rows, all_rows = sources.transactions.selectExpr(f"count_if({is_new})", "count(*)").first()
+    if not new_rows:
         return Load("incremental", watermark, replace(table, added_files=(), removed_files=()))
     build = rebuild_with_siblings if revisit_siblings else build_batch
-    return Load("incremental", watermark, publish_audited(draft_batch(table, build(sources, clock, new)), audit))
+    batch = build(sources, clock, sources.transactions.where(is_new), bulk=new_rows > _BULK_SHARE * all_rows)
+    return Load("incremental", watermark, publish_audited(draft_batch(table, batch), audit))

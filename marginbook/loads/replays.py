@@ -5,6 +5,7 @@ runs the real loads over such views, on a target in the shared folder, and shows
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date, datetime
 from functools import reduce
 
@@ -88,6 +89,36 @@ def fact_late_wallet_repair(
     return repair_late_wallets(sources, built.root, CORRECTION_CLOCK, arrived_after).rows()
 
 
+def _interrupt(draft: Snapshot) -> None:
+    raise InterruptedError(f"stopped with {len(draft.added_files)} files written and none published")
+
+
+def fact_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rehearse a crash: stop an incremental load between writing and publishing, start it again, then repeat it.
+
+    One row per stage describes the target as a new reader finds it.
+    """
+    target = first_load(Sources.from_folder(spark, sf_dir)).root
+
+    def as_found(stage: str) -> DataFrame:
+        rows = open_table(spark, target).rows()
+        return rows.select(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("txn_key").alias("transactions"),
+            F.count_distinct("id").alias("distinct_ids"),
+            total("total_profit").alias("total_profit"),
+            F.max("loaddate").alias("watermark"),
+        )
+
+    stages = [as_found("first")]
+    for stage, audit in (("stopped", _interrupt), ("restarted", None), ("repeated", None)):
+        with suppress(InterruptedError):
+            load_fact(Sources.from_folder(spark, sf_dir), target, REPORTING_CLOCK, audit=audit)
+        stages.append(as_found(stage))
+    return reduce(DataFrame.union, stages)
+
+
 def _run_report(runs: Sequence[tuple[datetime, Load]]) -> DataFrame:
     parts = []
     for clock, load in runs:

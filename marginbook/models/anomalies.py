@@ -94,7 +94,8 @@ def unusual_days(results: DataFrame) -> DataFrame:
         .unpivot(["txntype", "day"], list(MEASURES), "measure", "value")
     )
     series = Window.partitionBy("txntype", "measure")
-    season = Window.partitionBy("txntype", "measure", F.weekday("day")).orderBy(F.unix_date("day")).rangeBetween(-28, 28)
+    same_weekday = Window.partitionBy("txntype", "measure", F.weekday("day"))
+    season = same_weekday.orderBy(F.unix_date("day")).rangeBetween(-28, 28)
     scored = (
         days.withColumn("nearby", F.sort_array(F.collect_list("value").over(season)))
         .where(f"size(nearby) >= {_MIN_PEER_DAYS}")
@@ -112,7 +113,7 @@ def unusual_days(results: DataFrame) -> DataFrame:
 
 
 def profit_anomalies(fact: DataFrame, sources: Sources) -> DataFrame:
-    """One row per flagged transaction or day and measure, with its ``value``, the ``expected`` one and a signed score."""
+    """One row per flagged transaction or day and measure: its ``value``, the ``expected`` one and a signed score."""
     results = materialize(transaction_results(fact, sources.transactions))
     return unusual_transactions(results).union(unusual_days(results))
 

@@ -54,7 +54,8 @@ def churn_risk(transactions: DataFrame, model_path: str, month: date) -> DataFra
     months = materialize(wallet_months(transactions))
     start = F.lit(month.replace(day=1))
     examples = months.where(F.col("month") < start).selectExpr(*_FEATURES, "double(churned) AS label", "1D AS weight")
-    train_risk_model(examples, VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), model_path, penalty=0.01)
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    train_risk_model(examples, assembler, model_path, penalty=0.01)
     scored = with_risk(months.where(F.col("month") == start), model_path)
     return scored.select("walletdetailsid", "transactions", "churned", "risk")
 

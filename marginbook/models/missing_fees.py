@@ -26,7 +26,7 @@ _SCOPES = ("domain", "type", "flat")
 
 
 def fit_fee_curves(examples: DataFrame) -> DataFrame:
-    """The stretches of all curves: within [``low``, ``high``), the fee is ``fee`` + ``slope`` * (amount - ``amount``)."""
+    """The stretches of all curves: from ``low`` to ``high``, a line of ``slope`` through (``amount``, ``fee``)."""
     scope = "CASE 0 WHEN grouping(transactiondomain) THEN 'domain' WHEN grouping(band) THEN 'type' ELSE 'flat' END"
     columns = ["txntype", "band", "transactiondomain"]
     knots = (
@@ -70,7 +70,8 @@ def with_fee_estimate(rows: DataFrame, curves: DataFrame) -> DataFrame:
 
 def estimate_fees(transactions: DataFrame, model_table: str, holdout_from: date) -> DataFrame:
     """Estimate the ``missing`` fees, and, to show how good that is, the known ``holdout`` fees from a date on."""
-    role = f"CASE WHEN service_fees IS NULL THEN 'missing' WHEN {CREATED} >= {local_time(holdout_from)} THEN 'holdout' END"
+    held_out = f"{CREATED} >= {local_time(holdout_from)}"
+    role = f"CASE WHEN service_fees IS NULL THEN 'missing' WHEN {held_out} THEN 'holdout' END"
     due = latest(
         transactions,
         f"{role} AS role",

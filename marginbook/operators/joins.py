@@ -5,31 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_small
 from marginbook.storage.scratch import materialize_measured
 
-# Compressed files grow several times over when they are read, hence the two limits.
-BROADCAST_FILE_BYTES = 8 << 20
-BROADCAST_MEMORY_BYTES = 32 << 20
-
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are within the limit; a larger one is joined by shuffle.
+    """Mark a lookup table for broadcast if its files are small; a larger one is joined by shuffle.
 
-    For tariffs and calendars, whose few keys would make a poor shuffle. The check reads no rows.
+    For tariffs and calendars, whose few keys would make a poor shuffle.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= BROADCAST_FILE_BYTES else table
-
-
-def bytes_in_memory(columns: Sequence[str]) -> str:
-    """An aggregate (SQL): about how large a hash table of these columns would be."""
-    values = " + ".join(f"16 + zeroifnull(octet_length(string({name})))" for name in columns)
-    return f"zeroifnull(sum(32 + {values}))"
+    return F.broadcast(table) if is_small(table) else table
 
 
-def broadcast_if_fits(table: DataFrame, size: int) -> DataFrame:
-    """Mark a table for broadcast if its measured ``bytes_in_memory`` are within the limit."""
-    return F.broadcast(table) if size <= BROADCAST_MEMORY_BYTES else table
+def broadcast_if_fits(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark computed rows for broadcast if their ``bytes_in_memory`` allow it."""
+    return F.broadcast(table) if fits_broadcast(measured_bytes) else table
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, salt: str, condition: str = "true") -> DataFrame:
@@ -63,6 +53,8 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     are broadcast.
     """
     names = keys.columns
+    if is_small(rows):
+        return join_on_values(rows, keys.distinct(), names, "left_semi")
     bounds = {f"{end}_{name}": f"string({end}({name}))" for name in names for end in ("min", "max")}
     keys, found = materialize_measured(keys.distinct(), size=bytes_in_memory(names), **bounds)
     for name, dtype in keys.dtypes:

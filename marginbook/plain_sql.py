@@ -18,6 +18,7 @@ def statement(name: str, *more_folders: Path) -> str:
     paths = {path.stem: path for folder in (*_FOLDERS, *more_folders) for path in folder.glob("*.sql")}
 
     def expand(part: str) -> str:
-        return "(\n{}\n)".format(re.sub(r"\$\{(\w+)\}", lambda found: expand(found[1]), paths[part].read_text().strip()))
+        text = re.sub(r"\$\{(\w+)\}", lambda found: expand(found[1]), paths[part].read_text().strip())
+        return f"(\n{text}\n)"
 
     return f"WITH run AS (SELECT TIMESTAMP '{REPORTING_CLOCK}' AS clock)\nSELECT * FROM {expand(name)}"

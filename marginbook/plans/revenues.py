@@ -73,7 +73,15 @@ DIRECT_FEES = (
 REVENUES = Book(
     measure="revenue",
     rules=(BANK_PAYMENTS, SME_DEPOSITS, PAYROLL_DEPOSITS, *INTERCHANGE, *DIRECT_FEES),
-    items=("employee_vat", "transaction_vat", "bank_vat", "total_vat", "employee_fees", "transaction_fees", "bank_fees"),
+    items=(
+        "employee_vat",
+        "transaction_vat",
+        "bank_vat",
+        "total_vat",
+        "employee_fees",
+        "transaction_fees",
+        "bank_fees",
+    ),
 )
 
 

@@ -1,4 +1,4 @@
-"""Profit by wallet. Rows are summed per wallet and period before any window, so a busy wallet is no bigger than others."""
+"""Profit by wallet. Rows are summed per wallet and period before any window, so a busy wallet makes no big task."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

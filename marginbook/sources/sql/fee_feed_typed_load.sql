@@ -20,7 +20,16 @@ numbers AS (
     FROM cells
 ),
 parsed AS (SELECT *, text IS NOT NULL AND value IS NULL AS junk FROM numbers),
-judged AS (SELECT *, bool_or(junk) OVER (PARTITION BY line) AS quarantined FROM parsed)
+judged AS (SELECT *, bool_or(junk) OVER (PARTITION BY line) AS quarantined FROM parsed),
+declared (feed, column_name) AS (
+    SELECT 'bankpaymenttransactions', unnest(['processorfees', 'platformfees'])
+    UNION ALL
+    SELECT 'bankpayments', unnest(['discount', 'vat', 'fees'])
+    UNION ALL
+    SELECT 'disbursementtransactions',
+           unnest(['employeefees', 'fees', 'employeefeesvat', 'transactionfeesvat',
+                   'employeefeesdiscount', 'transactionfeesdiscount'])
+)
 SELECT feed,
        column_name,
        count(*) FILTER (NOT quarantined) AS accepted_rows,
@@ -28,5 +37,6 @@ SELECT feed,
        count(*) FILTER (junk) AS junk_values,
        count(*) FILTER (NOT quarantined AND text IS NULL) AS null_values,
        coalesce(sum(value) FILTER (NOT quarantined), 0)::DECIMAL(30, 6) AS total
-FROM judged
+FROM declared
+LEFT JOIN judged USING (feed, column_name)
 GROUP BY ALL

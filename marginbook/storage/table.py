@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marginbook.operators import joins
+from marginbook.operators.joins import broadcast_if_fits, join_on_values, matching
+from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_small
 from marginbook.storage import files
 from marginbook.storage.schemas import conform
 from marginbook.storage.scratch import materialize_measured
@@ -151,33 +152,40 @@ class Snapshot:
         return self._files_in(folder)
 
     def _take_out(self, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """Split the table into the files of the rows that stay and the files of the rows that have these keys.
+        """Split the table into the files of the rows that stay and the files of the rows that have these keys."""
+        if is_small(self.rows()):
+            touched, marked = set(self.live_files), _mark(self.rows(), keys.distinct())
+        else:
+            touched, marked = self._mark_files_holding(keys)
+        untouched = [name for name in self.live_files if name not in touched]
+        if not touched:
+            return untouched, []
+        folder = f"data/{uuid4().hex}"
+        marked.write.partitionBy("taken").parquet(f"{self.root}/{folder}")
+        return untouched + self._files_in(f"{folder}/taken=false"), self._files_in(f"{folder}/taken=true")
 
-        Only the key columns of the table are scanned, and only the files that hold one of the keys are rewritten.
-        """
-        if not self.live_files:
-            return [], []
+    def _mark_files_holding(self, keys: DataFrame) -> tuple[set[str], DataFrame]:
+        """The files that hold one of the keys, found by scanning just the key columns, and their marked rows."""
         place = [*keys.columns, _FILE]
         hits, found = materialize_measured(
-            joins.matching(_with_file(self.rows()).select(*place), keys).distinct(),
+            matching(_with_file(self.rows()).select(*place), keys).distinct(),
             files=f"concat_ws('/', collect_set({_FILE}))",
-            size=joins.bytes_in_memory(place),
+            size=bytes_in_memory(place),
         )
         holders = set(found["files"].split("/"))
-        touched = [name for name in self.live_files if basename(name) in holders]
-        untouched = [name for name in self.live_files if basename(name) not in holders]
+        touched = {name for name in self.live_files if basename(name) in holders}
         if not touched:
-            return untouched, []
+            return touched, self._read([])
+        marked = _mark(_with_file(self._read(sorted(touched))), broadcast_if_fits(hits, found["size"]))
+        if not fits_broadcast(found["size"]):
+            # The shuffle has mixed the files. Left so, every later change would touch all of them.
+            marked = marked.hint("rebalance", _FILE)
+        return touched, marked.drop(_FILE)
 
-        stored, marks = _with_file(self._read(touched)), hits.withColumn("taken", F.lit(True))
-        if found["size"] <= joins.BROADCAST_MEMORY_BYTES:
-            marked = joins.join_on_values(stored, F.broadcast(marks), place, "left")
-        else:
-            # The shuffle mixes the files. Left so, every later change would touch all of them.
-            marked = joins.join_on_values(stored, marks, place, "left").hint("rebalance", _FILE)
-        folder = f"data/{uuid4().hex}"
-        marked.drop(_FILE).fillna({"taken": False}).write.partitionBy("taken").parquet(f"{self.root}/{folder}")
-        return untouched + self._files_in(f"{folder}/taken=false"), self._files_in(f"{folder}/taken=true")
+
+def _mark(rows: DataFrame, distinct_keys: DataFrame) -> DataFrame:
+    marks = distinct_keys.withColumn("taken", F.lit(True))
+    return join_on_values(rows, marks, distinct_keys.columns, "left").fillna({"taken": False})
 
 
 def _with_file(rows: DataFrame) -> DataFrame:

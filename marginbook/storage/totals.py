@@ -22,9 +22,7 @@ class Totals:
     def apply(self, stored: Snapshot, change: Snapshot) -> Snapshot:
         """Draft the totals after one change of their table. Groups that it empties disappear."""
         delta = self._add_up(self._signed(change.added(), 1).union(self._signed(change.removed(), -1)))
-        return stored.merge(
-            materialize(delta), self.keys, lambda rows: self._add_up(rows).where(f"{self.count} > 0")
-        )
+        return stored.merge(materialize(delta), self.keys, lambda rows: self._add_up(rows).where(f"{self.count} > 0"))
 
     @property
     def _measures(self) -> dict[str, tuple[str, str]]:
@@ -35,4 +33,5 @@ class Totals:
         return rows.where(self.where).selectExpr(*self.keys, *values)
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(total(name, kind).alias(name) for name, (_, kind) in self._measures.items()))
+        sums = (total(name, dtype).alias(name) for name, (_, dtype) in self._measures.items())
+        return rows.groupBy(*self.keys).agg(*sums)

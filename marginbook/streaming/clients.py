@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
 from marginbook.functions.transactions import CLIENT_ID, CREATED, SETTLED
-from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
@@ -59,4 +58,4 @@ def client_volume_job(landing: Landing, store: str) -> StreamJob:
 
 def stream_client_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the client volume, and return the stored periods."""
-    return stored_result(spark, replay(Sources.from_folder(spark, source_dir), client_volume_job)).rows()
+    return stored_result(spark, replay(spark, source_dir, client_volume_job)).rows()

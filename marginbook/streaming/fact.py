@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.loads.fact_load import draft_batch, siblings_of
+from marginbook.loads.fact_load import draft_batch, laid_out, siblings_of
 from marginbook.plans.clock import REPORTING_CLOCK, utc_now
 from marginbook.plans.fact import build_fact
-from marginbook.sources.catalog import TRANSACTIONS, Sources
+from marginbook.sources.catalog import TRANSACTIONS
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
@@ -27,12 +27,12 @@ def fact_job(landing: Landing, store: str, clock: datetime | None = None) -> Str
         if fact.exists:
             siblings = siblings_of(change.added().union(change.removed()), change.rows())
             affected = materialize(siblings.unionByName(affected.where("txndetailsid IS NULL")))
-        return draft_batch(fact, build_fact(landing.static.having(**{TRANSACTIONS: affected}), clock or utc_now()))
+        rows = build_fact(landing.static.having(**{TRANSACTIONS: affected}), clock or utc_now())
+        return draft_batch(fact, laid_out(rows, change.rows()))
 
     return incremental_job(landing.stream(), store, keep_latest, derive)
 
 
 def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the streaming fact, and return the stored fact."""
-    sources = Sources.from_folder(spark, source_dir)
-    return stored_result(spark, replay(sources, partial(fact_job, clock=REPORTING_CLOCK))).rows()
+    return stored_result(spark, replay(spark, source_dir, partial(fact_job, clock=REPORTING_CLOCK))).rows()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.times import local_time, seconds_between
 from marginbook.functions.transactions import CLIENT_ID, CREATED, OPEN
-from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot, open_table
 from marginbook.streaming.replay import replay
@@ -87,9 +86,9 @@ def open_transactions(spark: SparkSession, store: str) -> DataFrame:
 
 def stream_transaction_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the intake, and return the outcome of each delivery."""
-    return intake_outcomes(spark, replay(Sources.from_folder(spark, source_dir), intake_job))
+    return intake_outcomes(spark, replay(spark, source_dir, intake_job))
 
 
 def stream_open_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions, and return those that are left pending."""
-    return open_transactions(spark, replay(Sources.from_folder(spark, source_dir), open_transactions_job))
+    return open_transactions(spark, replay(spark, source_dir, open_transactions_job))

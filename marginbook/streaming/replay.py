@@ -1,8 +1,9 @@
 """Feeding stored tables through a streaming job, to fill a new store with the history."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.times import slot_of
@@ -22,27 +23,33 @@ def _part_of(rows: DataFrame, parts: int) -> Column:
 
 
 def replay(
-    sources: Sources,
+    spark: SparkSession,
+    history_dir: str,
     make_job: Callable[[Landing, str], StreamJob],
     tables: Sequence[str] = (TRANSACTIONS,),
-    parts: int = 3,
+    batches: int = 3,
 ) -> str:
-    """Land all rows of ``tables`` in ``parts`` deliveries, and let the job catch up after each. Returns its store.
+    """Let a job process all rows of ``tables`` in about as many ``batches``, and return its new store.
 
-    The job stops between deliveries and resumes from its store, as a scheduled one does.
+    Tables of many files are streamed where they lie. A batch cannot be less than a file, so other tables are cut
+    into deliveries first; the job then stops after each and resumes from its store, as a scheduled one does.
     """
-    spark = sources.spark
-    folder = new_folder(spark, "replay")
+    sources, store = Sources.from_folder(spark, history_dir), new_folder(spark, "stream")
+    file_counts = [len(sources[table].inputFiles()) for table in tables]
+    if min(file_counts) >= batches:
+        make_job(Landing(history_dir, sources, math.ceil(max(file_counts) / batches)), store).catch_up()
+        return store
+
+    waiting, landing = f"{store}/waiting", f"{store}/landing"
     for table in tables:
         rows = sources[table]
-        rows.withColumn("part", _part_of(rows, parts)).write.partitionBy("part").parquet(f"{folder}/waiting/{table}")
-        rows.limit(0).write.parquet(f"{folder}/landing/{table}")
-
-    job = make_job(Landing(f"{folder}/landing", sources), f"{folder}/store")
-    for part in range(parts):
+        rows.withColumn("part", _part_of(rows, batches)).write.partitionBy("part").parquet(f"{waiting}/{table}")
+        rows.limit(0).write.parquet(f"{landing}/{table}")
+    job = make_job(Landing(landing, sources), store)
+    for part in range(batches):
         for table in tables:
-            waiting = f"{folder}/waiting/{table}/part={part}"
-            if files.exists(spark, waiting) and not files.rename(spark, waiting, f"{folder}/landing/{table}/{part}"):
-                raise OSError(f"could not deliver {waiting}")
+            delivery = f"{waiting}/{table}/part={part}"
+            if files.exists(spark, delivery) and not files.rename(spark, delivery, f"{landing}/{table}/{part}"):
+                raise OSError(f"could not deliver {delivery}")
         job.catch_up()
-    return job.store
+    return store

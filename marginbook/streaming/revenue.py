@@ -72,9 +72,9 @@ def bank_revenue_job(landing: Landing, store: str) -> StreamJob:
 
 def stream_hourly_fee_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the hourly revenue, and return the stored totals."""
-    return stored_result(spark, replay(Sources.from_folder(spark, source_dir), hourly_revenue_job)).rows()
+    return stored_result(spark, replay(spark, source_dir, hourly_revenue_job)).rows()
 
 
 def stream_bank_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the transactions and both bank feeds as three streams, and return the stored revenue lines."""
-    return stored_result(spark, replay(Sources.from_folder(spark, source_dir), bank_revenue_job, BANK_TABLES)).rows()
+    return stored_result(spark, replay(spark, source_dir, bank_revenue_job, BANK_TABLES)).rows()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marginbook.operators.latest import latest
-from marginbook.sources.catalog import SCHEMAS, TRANSACTIONS, Sources
+from marginbook.sources.catalog import SCHEMAS, TRANSACTIONS, Sources, locate
 from marginbook.storage.table import Snapshot, follow, open_table
 
 
@@ -27,7 +27,7 @@ class Landing:
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(f"{self.folder}/{table}")
+        return reader.parquet(locate(self.spark, self.folder, table))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import CENTS_TOTAL, total
 from marginbook.functions.times import slot_of
 from marginbook.functions.transactions import CREATED, FAILED, SETTLED
-from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize, materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
@@ -86,4 +85,4 @@ def wallet_sessions_job(landing: Landing, store: str) -> StreamJob:
 
 def stream_wallet_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the wallet sessions, and return the stored sessions."""
-    return stored_result(spark, replay(Sources.from_folder(spark, source_dir), wallet_sessions_job)).rows()
+    return stored_result(spark, replay(spark, source_dir, wallet_sessions_job)).rows()

@@ -7,7 +7,6 @@ from marginbook.functions.money import CENTS
 from marginbook.functions.times import seconds_between, slot_of
 from marginbook.functions.transactions import CREATED, ON_US, SETTLED, TRANSFER_RECEIVED, TRANSFER_SENT
 from marginbook.operators.joins import join_on_values
-from marginbook.sources.catalog import Sources
 from marginbook.storage.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
@@ -70,4 +69,4 @@ def transfer_legs(spark: SparkSession, store: str) -> DataFrame:
 
 def stream_transfer_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay all transactions through the pairing of transfers, and return the stored pairs and unanswered legs."""
-    return transfer_legs(spark, replay(Sources.from_folder(spark, source_dir), transfer_legs_job))
+    return transfer_legs(spark, replay(spark, source_dir, transfer_legs_job))

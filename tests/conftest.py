@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from marginbook.operators import sizes
 from marginbook.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -27,6 +28,22 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Make the library treat all tables as large ones."""
+    monkeypatch.setattr(sizes, "SMALL_FILE_BYTES", 1)
+    monkeypatch.setattr(sizes, "LARGE_FILE_BYTES", 1)
+
+
+@pytest.fixture(params=["small", "large", "beyond broadcast"])
+def at_any_size(request, monkeypatch):
+    """Run a test once for each way of working that the library chooses by size."""
+    if request.param != "small":
+        request.getfixturevalue("as_if_large")
+    if request.param == "beyond broadcast":
+        monkeypatch.setattr(sizes, "BROADCAST_MEMORY_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

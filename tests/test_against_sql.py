@@ -26,8 +26,22 @@ WITHOUT_STATEMENT = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", sorted(set(JOBS) - WITHOUT_STATEMENT))
-def test_job_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def check(spark, name, folder):
     assert_matches_sql(JOBS[name](spark, folder), statement(SHARED_STATEMENTS.get(name, name)), folder)
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - WITHOUT_STATEMENT))
+def test_on_awkward_tables(spark, awkward_dir, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["cost_book", "revenue_book", "transaction_dimension_keys", "fact_full_build"])
+def test_on_realistic_tables(spark, data_dir, name):
+    check(spark, name, str(data_dir / "sf0.01"))
+
+
+@pytest.mark.parametrize(
+    "name", ["fact_incremental_load", "fact_quality_gate", "fee_feed_typed_load", "source_preflight"]
+)
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)

@@ -14,7 +14,8 @@ from tests.support import transaction, write_rows, write_tables
 
 def test_a_fact_is_loaded_reported_on_and_rolled_back(spark, tmp_path):
     fact, summary, report = (str(tmp_path / name) for name in ("fact", "summary", "report"))
-    first, second = transaction("a", service_fees="1"), transaction("b", service_fees="2", loaddate=datetime(2024, 4, 9))
+    first = transaction("a", service_fees="1")
+    second = transaction("b", service_fees="2", loaddate=datetime(2024, 4, 9))
 
     def load(clock, *rows):
         sources = write_tables(tmp_path / "sources", transactions_dimension=rows)

@@ -14,7 +14,7 @@ def evaluate(spark, column, expression, texts):
 
 
 def test_fee_text_is_read_exactly(spark):
-    numbers = {" 2.50 ": "2.5", "250e-2": "2.5", "+.5": "0.5", "7.": "7", "-0.0000005": "-0.000001", "1e-999999999": "0"}
+    numbers = {" 2.50 ": "2.5", "250e-2": "2.5", "+.5": "0.5", "7.": "7", "-0.0000005": "-1e-6", "1e-999999999": "0"}
     found = evaluate(spark, "fee", fee_value("fee", LINE_AMOUNT), numbers)
     assert found == {text: Decimal(number) for text, number in numbers.items()}
 
@@ -51,7 +51,7 @@ def test_only_a_top_level_member_of_valid_json_names_the_client(spark):
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark):
-    times = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 01:30:00' AS early, TIMESTAMP_NTZ '2024-03-10 02:45:00.5' AS late")
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 01:30' AS early, TIMESTAMP_NTZ '2024-03-10 02:45:00.5' AS late")
     slots = f"{slot_of('late', 1800)} - {slot_of('early', 1800)}"
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         found = times.selectExpr(hour_of("late"), seconds_between("early", "late"), slots).first()

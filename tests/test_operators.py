@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
-from marginbook.operators import joins
 from marginbook.operators.components import group_by_links
+from marginbook.operators.joins import look_up, matching
 from marginbook.operators.latest import latest
 from marginbook.operators.ordered import (
     as_of_join,
@@ -71,7 +71,8 @@ def test_quantiles_are_exact(rows):
 
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_top_rows(spark, rows, threshold):
-    expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("value", "id"))).where("place <= 5")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("value", "id"))
+    expected = rows.withColumn("place", place).where("place <= 5")
     with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": threshold}):
         assert bag(top_rows(rows, ["key"], ["value", "id"], 5, "place")) == bag(expected)
 
@@ -103,17 +104,15 @@ def test_rollup_distinct(rows):
 def test_look_up_is_a_left_join_in_which_a_salt_matches_nothing(spark, rows):
     table = spark.sql("VALUES ('hot', 1), ('hot', 2), ('a', 3), (NULL, 4) AS t (key, found)")
     salted = rows.withColumn("salt", F.lit("a"))
-    found = joins.look_up(salted, table, "key", "salt")
+    found = look_up(salted, table, "key", "salt")
     assert bag(found) == bag(salted.join(table, "key", "left").select(*found.columns))
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_MEMORY_BYTES, 0])
-def test_matching_gives_the_same_rows_with_and_without_broadcast(rows, values, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_MEMORY_BYTES", limit)
+def test_matching(rows, values, at_any_size):
     wanted = {row[1:3] for row in values[:60]}
-    found = joins.matching(rows, rows.where("id < 60").select("key", "time"))
+    found = matching(rows, rows.where("id < 60").select("key", "time"))
     assert bag(found) == Counter(row for row in values if row[1:3] in wanted)
-    assert joins.matching(rows, rows.where("id < 0").select("key")).isEmpty()
+    assert matching(rows, rows.where("id < 0").select("key")).isEmpty()
 
 
 def test_a_delivery_that_fails_the_filter_still_supersedes_earlier_ones(spark):

@@ -6,14 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.operators import joins
+from marginbook.operators import joins, sizes
 from marginbook.plans.costs import cost_bill_share
 from marginbook.plans.fact import build_fact, transaction_profit
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from tests.support import configured, make_sources, rows_of, transaction
 
 # Thresholds so low that a few thousand rows are planned like a large table.
-AS_IF_LARGE = {
+LOW_THRESHOLDS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
@@ -66,7 +66,7 @@ def test_the_partitions_of_hot_keys_are_split_and_pairings_are_only_counted(spar
         clients_dimension=rows_of("clients_dimension", *((key, key, None, None, True) for key in owners)),
         employees_dimension=rows_of("employees_dimension", *((key, key, key, *always, True) for key in owners)),
     )
-    with configured(spark, AS_IF_LARGE):
+    with configured(spark, LOW_THRESHOLDS):
         fact = build_fact(sources, batch=sources.transactions.repartition(8))
         hot = fact.groupBy(F.expr("wallet_key = '0' AS hot"), "total_profit").count()
         split = [line for line in final_plan(hot).splitlines() if "Join(skew=true)" in line]
@@ -75,18 +75,18 @@ def test_the_partitions_of_hot_keys_are_split_and_pairings_are_only_counted(spar
         assert any(f"_right_{key}" in join for join in split), key
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_FILE_BYTES, 100])
+@pytest.mark.parametrize("limit", [sizes.SMALL_FILE_BYTES, 100])
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, sample_dir, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", limit)
+    monkeypatch.setattr(sizes, "SMALL_FILE_BYTES", limit)
     days = Sources.from_folder(spark, sample_dir)["date_dimension"]
-    with configured(spark, AS_IF_LARGE):
+    with configured(spark, LOW_THRESHOLDS):
         plan = final_plan(spark.range(9).toDF("date_id").join(joins.broadcast_if_small(days), "date_id", "left"))
     assert ("BroadcastHashJoin" in plan) == (limit > 100)
 
 
 def test_rows_without_a_key_are_spread_over_all_tasks(spark):
     rows = spark.range(3200).selectExpr("string(id) AS id", "IF(id = 0, '0', NULL) AS key")
-    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+    with configured(spark, {**LOW_THRESHOLDS, "spark.sql.adaptive.enabled": "false"}):
         joined = joins.look_up(rows, spark.range(5).selectExpr("string(id) AS key"), "key", salt="id")
         sizes = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 200

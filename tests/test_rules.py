@@ -22,7 +22,10 @@ TERMS = {
     ],
     "bankpaymenttransactions": [("paid", "batch", "1.5", "9"), ("paid", "batch", "1.50", "9"), ("untaxed", "other")],
     "bankpayments": [("batch", " 0.25 ", "1.14", "1e1"), ("other", None, None, "4")],
-    "disbursementtransactions": [("full", "2", "3", "1.14", "0.14", "0.1", "0.2"), ("bare", "2", None, None, None, "1")],
+    "disbursementtransactions": [
+        ("full", "2", "3", "1.14", "0.14", "0.1", "0.2"),
+        ("bare", "2", None, None, None, "1"),
+    ],
 }
 
 DEBIT = {"interchangeaction": "DeBit", "interchange_amount": "1.005"}
@@ -81,12 +84,15 @@ def books(spark, tmp_path_factory):
     return lines
 
 
+def amounts(line):
+    return tuple(None if part == "?" else Decimal(part) for part in line.split("/"))
+
+
 @pytest.mark.parametrize("case", CASES)
 def test_totals(books, case):
     for measure, spelled in zip(("cost", "revenue"), CASES[case][2:]):
-        expected = (tuple(None if part == "?" else Decimal(part) for part in line.split("/")) for line in spelled.split())
         found = ((line[f"{measure}_before_vat"], line[f"{measure}_after_vat"]) for line in books[measure, case])
-        assert Counter(found) == Counter(expected), measure
+        assert Counter(found) == Counter(map(amounts, spelled.split())), measure
 
 
 def test_the_discount_item_is_zero_when_a_part_is_unknown(books):
@@ -95,13 +101,15 @@ def test_the_discount_item_is_zero_when_a_part_is_unknown(books):
 
 
 def test_only_payroll_shows_an_unknown_fee_as_unknown(books):
-    [deposit], [payroll] = books["revenue", "two unknown factors double the fees"], books["revenue", "payroll has no cost"]
+    [deposit] = books["revenue", "two unknown factors double the fees"]
+    [payroll] = books["revenue", "payroll has no cost"]
     assert (deposit.transaction_fees, payroll.transaction_fees) == (0, None)
 
 
 def test_a_rate_includes_both_ends_and_an_open_one_runs_until_the_clock(spark, tmp_path):
     start, switch, clock = datetime(2024, 1, 1), datetime(2024, 2, 1), datetime(2024, 3, 1)
-    times = {"early": datetime(2023, 1, 1), "start": start, "switch": switch, "clock": clock, "late": datetime(2025, 1, 1)}
+    tick = datetime.resolution
+    times = {"early": start - tick, "start": start, "switch": switch, "clock": clock, "late": clock + tick}
     payments = [transaction(name, "SEND_BANK_PAYMENT", transaction_createdat_local=at) for name, at in times.items()]
     bank = kind("SEND_BANK_PAYMENT")
     rates = rows_of("txn_proc_cost_table", (bank, "old", "x", "1", start, switch), (bank, "new", "x", "2", switch))

@@ -3,7 +3,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from marginbook.operators import joins
 from marginbook.storage.schemas import ContractViolation
 from marginbook.storage.scratch import materialize, new_folder, shared_folder
 from marginbook.storage.table import ConcurrentUpdate, follow, open_table
@@ -39,19 +38,22 @@ def test_a_draft_is_invisible_until_it_is_published(spark, root, rows):
     assert spell(open_table(spark, root).rows()) == "a1"
 
 
-@pytest.mark.parametrize("limit", [joins.BROADCAST_MEMORY_BYTES, 0])
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, root, rows, monkeypatch, limit):
-    monkeypatch.setattr(joins, "BROADCAST_MEMORY_BYTES", limit)
-    bystanders = open_table(spark, root).append(rows("c1 d1")).publish()
-    before = bystanders.append(rows("a1 a2 b1 _1")).publish()
+def test_a_batch_replaces_all_rows_of_its_keys(spark, root, rows, at_any_size):
+    before = open_table(spark, root).append(rows("c1 d1")).publish().append(rows("a1 a2 b1 _1")).publish()
     after = before.replace_keys(rows("a3 a3 e1 _2"), ["key"]).publish()
     assert spell(open_table(spark, root).rows()) == "_2 a3 a3 b1 c1 d1 e1"
     assert (spell(after.removed()), spell(after.added())) == ("_1 a1 a2", "_2 a3 a3 e1")
-    assert set(bystanders.live_files) <= set(after.live_files)
     assert spell(before.rows()) == "_1 a1 a2 b1 c1 d1"
 
 
-def test_stale_keys_are_removed_without_replacement(spark, root, rows):
+def test_only_the_files_that_hold_a_key_are_rewritten(spark, root, rows, as_if_large):
+    bystanders = open_table(spark, root).append(rows("a1 d1")).publish()
+    table = bystanders.append(rows("b1 c1")).publish()
+    assert set(table.live_files) & set(table.replace_keys(rows("b2"), ["key"]).live_files) == set(bystanders.live_files)
+    assert set(table.live_files) <= set(table.replace_keys(rows("e1"), ["key"]).live_files)
+
+
+def test_stale_keys_are_removed_without_replacement(spark, root, rows, at_any_size):
     table = open_table(spark, root).append(rows("a1 b1")).publish()
     assert spell(table.replace_keys(rows("c1"), ["key"], stale=rows("a0")).rows()) == "b1 c1"
 

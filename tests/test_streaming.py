@@ -1,5 +1,6 @@
 """The streaming jobs end in the same result whatever the order and batching of their files, and after a crash."""
 
+import os
 import random
 from contextlib import contextmanager
 from dataclasses import replace
@@ -16,6 +17,7 @@ from marginbook.storage.table import Snapshot
 from marginbook.streaming.clients import client_volume_job
 from marginbook.streaming.fact import fact_job
 from marginbook.streaming.intake import intake_job, intake_outcomes, open_transactions, open_transactions_job
+from marginbook.streaming.replay import replay
 from marginbook.streaming.revenue import BANK_TABLES, bank_revenue_job, hourly_revenue_job
 from marginbook.streaming.runner import Landing, stored_result
 from marginbook.streaming.sessions import wallet_sessions_job
@@ -66,7 +68,7 @@ def crashing():
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_and_repeated_files_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
+def test_shuffled_and_repeated_files_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, as_if_large, name):
     make_job, read_result = STREAMS[name]
     feed, dice = Feed(Sources.from_folder(spark, awkward_dir), tmp_path, make_job), random.Random(7)
     tables = {table: read_rows(awkward_dir, table) for table in BANK_TABLES}
@@ -86,6 +88,16 @@ def test_shuffled_and_repeated_files_and_a_crash_do_not_change_the_result(spark,
     assert_matches_sql(read_result(spark, feed.job.store), statement(name), awkward_dir)
 
 
+def test_a_history_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    rows = read_rows(awkward_dir)
+    for part in range(6):
+        write_rows(tmp_path / f"{TRANSACTIONS}.parquet" / f"{part}.parquet", TRANSACTIONS, rows[part::6])
+    store = replay(spark, str(tmp_path), hourly_revenue_job)
+    assert sorted(os.listdir(store)) == ["checkpoint", "result", "state"]
+    assert stored_result(spark, store).version == 3
+    assert_matches_sql(stored_rows(spark, store), statement("stream_hourly_fee_revenue"), awkward_dir)
+
+
 def test_a_crash_between_state_and_result_loses_nothing(spark, empty_dir, tmp_path, monkeypatch):
     feed, publish = Feed(Sources.from_folder(spark, empty_dir), tmp_path, hourly_revenue_job), Snapshot.publish
 
