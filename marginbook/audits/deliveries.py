@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.functions.times import month_of, seconds_between
 from marginbook.functions.transactions import MODIFIED
-from marginbook.operators.joins import join_on_values
+from marginbook.operators.joins import matching
 from marginbook.operators.ordered import cumulate, greatest_before, quantile
 from marginbook.sources.catalog import Sources
 
@@ -54,7 +54,7 @@ def status_changes(transactions: DataFrame) -> DataFrame:
     varies = "min(loaddate) != max(loaddate) OR count(loaddate) BETWEEN 1 AND count(*) - 1"
     redelivered = transactions.groupBy("id").agg(F.expr(varies).alias("varies")).where("varies").select("id")
     rows = transactions.select("id", "loaddate", "txntype", "transactionstatus", "isreversedflag", "txn_amount")
-    deliveries = join_on_values(rows, redelivered, ["id"], "left_semi").distinct()
+    deliveries = matching(rows, redelivered).distinct()
     steps = greatest_before(
         deliveries, ["id"], ["loaddate"], {"earlier": "struct(loaddate, transactionstatus, isreversedflag)"}
     )

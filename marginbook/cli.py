@@ -16,7 +16,7 @@ from marginbook.loads.fact_load import load_fact, watermark_of
 from marginbook.loads.summary import refresh_summary
 from marginbook.plans.clock import utc_now
 from marginbook.session import build_session
-from marginbook.sources.catalog import Sources
+from marginbook.sources.catalog import SCHEMAS, Sources
 from marginbook.sources.preflight import verify_sources
 from marginbook.storage.schemas import ContractViolation
 from marginbook.storage.table import ConcurrentUpdate, Snapshot, open_table
@@ -27,9 +27,16 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 
+def _sources(spark: SparkSession, args: Arguments, open_folder: Callable = Sources.from_folder) -> Sources:
+    in_catalog = Sources.from_catalog(spark, dict(args.table))
+    if not args.sources:
+        return in_catalog
+    return open_folder(spark, args.sources).having(**{table: in_catalog[table] for table, _ in args.table})
+
+
 def _verified_sources(spark: SparkSession, args: Arguments) -> Sources:
-    verify_sources(Sources.as_stored(spark, args.sources))
-    return Sources.from_folder(spark, args.sources)
+    verify_sources(_sources(spark, args, Sources.as_stored))
+    return _sources(spark, args)
 
 
 def _finish_change(fact: Snapshot, args: Arguments) -> None:
@@ -92,13 +99,20 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the files that land in a folder."""
-    job = STREAMS[args.name](Landing(args.landing, Sources.from_folder(spark, args.sources)), args.store)
+    job = STREAMS[args.name](Landing(args.landing, _sources(spark, args), args.files_per_batch), args.store)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
         job.catch_up()
 
 
+def _table(text: str) -> tuple[str, str]:
+    source, name = text.split("=")
+    if source not in SCHEMAS:
+        raise argparse.ArgumentTypeError(f"{source} is not one of {', '.join(SCHEMAS)}")
+    return source, name
+
+
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
@@ -110,7 +124,10 @@ def _utc_clock(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     sources, fact, summary, clock, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    sources.add_argument("--sources", required=True, help="the folder of the source tables")
+    sources.add_argument("--sources", help="the folder of the source tables (default: the session's catalog)")
+    sources.add_argument(
+        "--table", action="append", default=[], type=_table, metavar="SOURCE=NAME", help="a source in the catalog"
+    )
     fact.add_argument("--fact", required=True, help="the folder of the stored fact")
     summary.add_argument("--summary", help="the folder of a daily profit summary to keep in step with the fact")
     clock.add_argument("--clock", type=_utc_clock, default=utc_now(), help="the run's time in UTC (default: now)")
@@ -136,12 +153,14 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("arrived_after", type=datetime.fromisoformat, help="a local time")
     command("roll-back", _roll_back, fact, summary).add_argument("version", type=int)
     command("report", _report, sources, fact, result).add_argument("name", choices=FACT_REPORTS)
-    run = command("run", _run, sources, result)
+    run = command("run", _run, result)
+    run.add_argument("--sources", required=True, help="the folder of the source tables")
     run.add_argument("name", choices=batch_jobs(), metavar="JOB", help="one of %(choices)s")
     stream = command("stream", _stream, sources)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which files land, under their table's name")
     stream.add_argument("--store", required=True, help="the folder of the job's checkpoint, state and result")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
     stream.add_argument("--every", help="keep running, such as every '5 minutes' (default: catch up and stop)")
     return parser
 

@@ -25,6 +25,7 @@ from marginbook.streaming.sessions import wallet_sessions_job
 from marginbook.streaming.transfers import transfer_legs_job
 
 FACT_REPORTS: dict[str, Callable[[DataFrame, Sources], DataFrame]] = {
+    "rows": lambda fact, sources: fact,
     "daily-profit": daily_profit,
     "partner-rollup": partner_rollup,
     "vat": vat_statement,

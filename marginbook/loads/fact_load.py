@@ -19,7 +19,8 @@ from marginbook.loads.constraints import FACT_SCHEMA, check_primary_key
 from marginbook.operators.joins import matching
 from marginbook.operators.sizes import is_large
 from marginbook.plans.fact import build_fact
-from marginbook.sources.catalog import TRANSACTIONS, Sources
+from marginbook.plans.terms import narrowed_to
+from marginbook.sources.catalog import Sources
 from marginbook.storage.schemas import conform
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot, open_table
@@ -85,10 +86,11 @@ def build_all(sources: Sources, clock: datetime) -> DataFrame:
 
 def build_batch(sources: Sources, clock: datetime, batch: DataFrame, bulk: bool = False) -> DataFrame:
     """The fact rows of some transaction rows. Unless they are the ``bulk`` of all, only their siblings are priced."""
-    priced = sources.transactions
+    transactions = sources.transactions
     if not bulk:
-        priced = materialize(siblings_of(batch, priced.where(SETTLED).drop(*_UNREAD_BY_RULES)))
-    return laid_out(build_fact(sources.having(**{TRANSACTIONS: priced}), clock, batch), sources.transactions)
+        siblings = siblings_of(batch, transactions.where(SETTLED).drop(*_UNREAD_BY_RULES))
+        sources = narrowed_to(materialize(siblings), sources)
+    return laid_out(build_fact(sources, clock, batch), transactions)
 
 
 def rebuild(sources: Sources, clock: datetime, ids: DataFrame, bulk: bool = False) -> DataFrame:

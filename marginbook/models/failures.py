@@ -30,17 +30,16 @@ def failure_risk(transactions: DataFrame, model_path: str, score_from: date) ->
     Transactions with equal features and outcome are counted first. The optimiser then passes over these cells,
     whose number does not grow with the data.
     """
-    finished = latest(
-        transactions,
-        f"{FAILED} AS failed",
-        f"{CREATED} < {local_time(score_from)} AS earlier",
-        *(f"ifnull(string({value}), '') AS {name}" for name, value in _FEATURES.items()),
-        where=f"({SETTLED} OR {FAILED}) AND {CREATED} IS NOT NULL",
-    )
-    cells = finished.where("earlier").groupBy(*_FEATURES, F.expr("double(failed) AS label"))
+    features = [f"ifnull(string({value}), '') AS {name}" for name, value in _FEATURES.items()]
+
+    def finished(period: str) -> DataFrame:
+        return latest(transactions, f"{FAILED} AS failed", *features, where=f"({SETTLED} OR {FAILED}) AND {period}")
+
+    earlier = f"{CREATED} < {local_time(score_from)}"
+    cells = finished(earlier).groupBy(*_FEATURES, F.expr("double(failed) AS label"))
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14)
     train_risk_model(cells.agg(F.count("*").alias("weight")), hasher, model_path, penalty=0.003)
-    return with_risk(finished.where("NOT earlier"), model_path).select("id", "failed", "risk")
+    return with_risk(finished(f"NOT {earlier}"), model_path).select("id", "failed", "risk")
 
 
 def failure_risk_model(spark: SparkSession, source_dir: str, score_from: date = date(2024, 6, 1)) -> DataFrame:

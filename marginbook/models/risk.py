@@ -6,6 +6,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.operators.unions import stack_rows
+from marginbook.storage.scratch import materialize
+
 
 def train_risk_model(examples: DataFrame, featurizer: Transformer, path: str, penalty: float) -> None:
     """Fit ``label`` on weighted ``examples`` and store the model at a new ``path``.
@@ -13,7 +16,7 @@ def train_risk_model(examples: DataFrame, featurizer: Transformer, path: str, pe
     Half an observation of each outcome serves as a prior, so there is a model even if the history lacks one of them.
     """
     prior = examples.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior (label, weight)")
-    rows = examples.unionByName(prior, allowMissingColumns=True).fillna(0).hint("rebalance")
+    rows = materialize(stack_rows(examples, prior).fillna(0).hint("rebalance"))
     regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=30, tol=1e-4)
     PipelineModel([featurizer, regression.fit(featurizer.transform(rows))]).save(path)
 

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.times import local_time
 from marginbook.functions.transactions import CREATED
-from marginbook.operators.joins import broadcast_if_small, look_up
-from marginbook.sources.catalog import Sources
+from marginbook.operators.joins import broadcast_if_small, look_up, matching
+from marginbook.operators.sizes import is_small
+from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.sources.fee_feeds import FEE_COLUMNS, parse_fees
 
 Lookup = Callable[[DataFrame, Sources, datetime], DataFrame]
 
+# Fee feed: its key, and the table and column that lead to it.
+_FEED_KEYS = {
+    "bankpaymenttransactions": ("originaltransactionid", TRANSACTIONS, "txndetailsid"),
+    "bankpayments": ("bankpaymentid", "bankpaymenttransactions", "bankpaymentid"),
+    "disbursementtransactions": ("wallettransactionreference", TRANSACTIONS, "transactionreference"),
+}
+
 
 def network_tariff(transactions: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
     """The payment network's tariffs for the transaction's type and domain."""
@@ -54,3 +62,19 @@ def disbursement_fees(transactions: DataFrame, sources: Sources, clock: datetime
     records = sources["disbursementtransactions"]
     fees = records.selectExpr("wallettransactionreference AS transactionreference", *columns).distinct()
     return parse_fees(look_up(transactions, fees, "transactionreference", salt="id"), columns)
+
+
+def narrowed_to(transactions: DataFrame, sources: Sources) -> Sources:
+    """The sources with just these transactions, and the fee feeds cut down to the records that they lead to.
+
+    Pricing a batch then shuffles only its own records. A feed is searched when a rule first asks for it.
+    """
+
+    def open_table(table: str) -> DataFrame:
+        if table not in _FEED_KEYS or is_small(sources[table]):
+            return sources[table]
+        key, parent, parent_column = _FEED_KEYS[table]
+        return matching(sources[table], narrowed[parent].selectExpr(f"{parent_column} AS {key}").dropna())
+
+    narrowed = Sources(sources.spark, open_table).having(**{TRANSACTIONS: transactions})
+    return narrowed

@@ -75,6 +75,12 @@ class Snapshot:
         written = self._write(conform(rows, self.schema))
         return self._draft([*self.live_files, *written], written, [])
 
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> "Snapshot":
+        """Draft a version with those of ``rows`` added whose ``key`` is not stored yet."""
+        if self.exists:
+            rows = join_on_values(rows, matching(self.rows().select(*key), rows.select(*key)), key, "left_anti")
+        return self.append(rows)
+
     def replace_keys(self, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None) -> "Snapshot":
         """Draft a version in which ``rows`` take the place of all stored rows with the same ``key``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.loads.fact_load import draft_batch, laid_out, siblings_of
 from marginbook.plans.clock import REPORTING_CLOCK, utc_now
 from marginbook.plans.fact import build_fact
-from marginbook.sources.catalog import TRANSACTIONS
+from marginbook.plans.terms import narrowed_to
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
@@ -27,7 +27,7 @@ def fact_job(landing: Landing, store: str, clock: datetime | None = None) -> Str
         if fact.exists:
             siblings = siblings_of(change.added().union(change.removed()), change.rows())
             affected = materialize(siblings.unionByName(affected.where("txndetailsid IS NULL")))
-        rows = build_fact(landing.static.having(**{TRANSACTIONS: affected}), clock or utc_now())
+        rows = build_fact(narrowed_to(affected, landing.static), clock or utc_now())
         return draft_batch(fact, laid_out(rows, change.rows()))
 
     return incremental_job(landing.stream(), store, keep_latest, derive)

@@ -1,7 +1,4 @@
-"""The intake of transaction files, and the watch over transactions that are still open.
-
-Both only ever look a transaction up by its id, so their state lives in Spark's state store.
-"""
+"""The intake of transaction files, and the watch over transactions that are still open."""
 
 from datetime import datetime
 
@@ -15,6 +12,8 @@ from marginbook.storage.table import Snapshot, open_table
 from marginbook.streaming.replay import replay
 from marginbook.streaming.runner import Landing, StreamJob, once_per_batch, stored_result
 
+_DELIVERY = ["id", "loaddate"]
+
 # Why a row is set aside: the first of these columns that is null.
 _REQUIRED = {
     "loaddate": "no_loaddate",
@@ -26,17 +25,20 @@ _REQUIRED = {
 
 
 def intake_job(landing: Landing, store: str) -> StreamJob:
-    """Append each distinct delivery to ``accepted``, or, if a load would skip or fail to key it, to ``quarantine``."""
+    """Append each distinct delivery to ``accepted``, or, if a load would skip or fail to key it, to ``quarantine``.
+
+    The two tables are the job's only memory: a batch looks for its copies in the files of its own load dates. So a
+    batch that is run twice adds nothing the second time.
+    """
     faults = " ".join(f"WHEN {column} IS NULL THEN '{outcome}'" for column, outcome in _REQUIRED.items())
-    deliveries = landing.stream().dropDuplicates(["id", "loaddate"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch).withColumn("outcome", F.expr(f"CASE {faults} END"))
+        rows = materialize(batch.dropDuplicates(_DELIVERY)).withColumn("outcome", F.expr(f"CASE {faults} END"))
         accepted, refused = rows.where("outcome IS NULL").drop("outcome"), rows.where("outcome IS NOT NULL")
-        once_per_batch(landing.spark, f"{store}/accepted", batch_id, lambda table: table.append(accepted))
-        once_per_batch(landing.spark, f"{store}/quarantine", batch_id, lambda table: table.append(refused))
+        for name, deliveries in (("accepted", accepted), ("quarantine", refused)):
+            open_table(landing.spark, f"{store}/{name}").append_new(deliveries, _DELIVERY).publish()
 
-    return StreamJob(deliveries, store, process)
+    return StreamJob(landing.stream(), store, process)
 
 
 def intake_outcomes(spark: SparkSession, store: str) -> DataFrame:
@@ -47,11 +49,17 @@ def intake_outcomes(spark: SparkSession, store: str) -> DataFrame:
 
 
 def open_transactions_job(landing: Landing, store: str) -> StreamJob:
-    """Keep a table of the transactions whose latest delivery is still pending. Closed ones keep no payload."""
+    """Keep a table of the transactions whose latest delivery is still pending.
+
+    A transaction is only ever looked up by its id, so its state lives in Spark's state store; closed ones keep no
+    payload. A stream drops copies only after shuffling them, so they are first dropped within each piece of a file.
+    """
     pending = f"IF({OPEN}, struct(txntype, transactionstatus, txn_amount, {CREATED}), NULL) AS pending"
     states = (
-        landing.stream().selectExpr("id", "loaddate", pending)
-        .dropDuplicates(["id", "loaddate"])
+        landing.stream()
+        .selectExpr(*_DELIVERY, pending, "hash(_metadata.file_path, _metadata.file_block_start) AS piece")
+        .dropDuplicates([*_DELIVERY, "piece"])
+        .dropDuplicates(_DELIVERY)
         .groupBy("id")
         .agg(
             F.expr("max_by(pending, struct(loaddate)) AS pending"),

@@ -10,6 +10,7 @@ from marginbook.operators.joins import matching
 from marginbook.operators.unions import stack_rows
 from marginbook.plans.revenues import BANK_PAYMENTS, DIRECT_FEES, INTERCHANGE, REVENUES
 from marginbook.plans.rules import DELIVERY, Rule, priced_line
+from marginbook.plans.terms import narrowed_to
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot
@@ -62,10 +63,7 @@ def bank_revenue_job(landing: Landing, store: str) -> StreamJob:
         news = new[_LINKS].union(matching(known[_LINKS], new[_BATCHES].select("bankpaymentid").dropna()))
         concerned = news.selectExpr("originaltransactionid AS txndetailsid").dropna()
         affected = materialize(new.transactions.union(matching(known.transactions, concerned)))
-        links = matching(known[_LINKS], affected.selectExpr("txndetailsid AS originaltransactionid").dropna())
-        batches = matching(known[_BATCHES], links.select("bankpaymentid").dropna())
-        relevant = known.having(**{TRANSACTIONS: affected, _LINKS: links, _BATCHES: batches})
-        return result.replace_keys(REVENUES.only(BANK_PAYMENTS).lines(relevant), ["id", "loaddate"])
+        return result.replace_keys(REVENUES.only(BANK_PAYMENTS).lines(narrowed_to(affected, known)), ["id", "loaddate"])
 
     return incremental_job(merged, store, Snapshot.append, derive)
 

@@ -57,10 +57,17 @@ def _update_sessions(result: Snapshot, change: Snapshot) -> Snapshot:
     # A correction that keeps wallet and time cancels out to a change of the sums. One that moves a transaction
     # may tear a gap into a session; only such wallets are rebuilt from their transactions.
     instants = _fuse(_points(change.added()).union(_points(change.removed(), -1)), "session_start")
-    slots, found = materialize_measured(_slots(instants, "any(transactions < 0) AS torn"), torn="any(torn)")
+    slots, found = materialize_measured(
+        _slots(instants, "any(transactions < 0) AS torn"),
+        torn="any(torn)",
+        reach=f"string(min(session_start) - INTERVAL {GAP_SECONDS} SECONDS)",
+    )
+    stored = result.rows()
+    if not found["torn"]:
+        stored = stored.where(F.col("session_end") > F.lit(found["reach"]).cast("timestamp_ntz"))
     wallets = slots.groupBy(_WALLET).agg(F.min("session_start").alias("since"), F.bool_or("torn").alias("torn"))
     within_reach = f"torn OR since < session_end + INTERVAL {GAP_SECONDS} SECONDS"
-    stale = materialize(result.rows().join(wallets, _WALLET).where(within_reach).select(*_PIECE))
+    stale = materialize(stored.join(wallets, _WALLET).where(within_reach).select(*_PIECE))
 
     pieces = stale.union(slots.select(*_PIECE))
     if found["torn"]:

@@ -3,7 +3,10 @@
 import pytest
 
 from marginbook.jobs import batch_jobs
+from marginbook.loads.fact_load import rebuild
 from marginbook.plain_sql import statement
+from marginbook.plans.clock import REPORTING_CLOCK
+from marginbook.sources.catalog import Sources
 from tests.support import assert_matches_sql
 
 JOBS = batch_jobs()
@@ -45,3 +48,10 @@ def test_on_realistic_tables(spark, data_dir, name):
 )
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
+
+
+def test_a_batch_priced_from_narrowed_sources_gives_the_rows_of_a_full_build(spark, awkward_dir, at_any_size):
+    sources, recent = Sources.from_folder(spark, awkward_dir), "loaddate >= '2024-06-30'"
+    rows = rebuild(sources, REPORTING_CLOCK, sources.transactions.where(recent))
+    chosen = f"txn_key IN (SELECT id FROM transactions_dimension WHERE {recent})"
+    assert_matches_sql(rows, f"FROM ({statement('transaction_profit')}) WHERE {chosen}", awkward_dir)

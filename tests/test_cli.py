@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 
 import pytest
@@ -37,6 +38,14 @@ def test_a_load_from_incomplete_sources_is_refused(spark, tmp_path, caplog):
     assert not open_table(spark, str(tmp_path / "fact")).exists
 
 
+def test_a_source_can_come_from_the_catalog(spark, sample_dir, empty_dir, tmp_path, capsys):
+    Sources.from_folder(spark, sample_dir)["time_dimension"].createOrReplaceTempView("minutes")
+    open_table(spark, str(tmp_path)).overwrite(spark.createDataFrame([], FACT_SCHEMA).limit(0)).publish()
+    sources = ["--sources", empty_dir, "--table", "time_dimension=minutes"]
+    assert main(["report", "constraints", *sources, "--fact", str(tmp_path)]) == 0
+    assert re.search(r"time_dimension *\|1440", capsys.readouterr().out)
+
+
 def test_a_job_is_run_by_name(spark, sample_dir, capsys):
     assert main(["run", "cost_bill_share", "--sources", sample_dir, "--show", "1"]) == 0
     assert "cost_before_vat" in capsys.readouterr().out
