@@ -28,10 +28,10 @@ Arguments = argparse.Namespace
 
 
 def _sources(spark: SparkSession, args: Arguments, open_folder: Callable = Sources.from_folder) -> Sources:
-    in_catalog = Sources.from_catalog(spark, dict(args.table))
-    if not args.sources:
-        return in_catalog
-    return open_folder(spark, args.sources).having(**{table: in_catalog[table] for table, _ in args.table})
+    names = dict(args.table)
+    catalog = Sources.from_catalog(spark, names)
+    others = open_folder(spark, args.sources) if args.sources else catalog
+    return Sources(spark, lambda table: catalog[table] if table in names else others[table])
 
 
 def _verified_sources(spark: SparkSession, args: Arguments) -> Sources:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marginbook.functions.times import month_of
 from marginbook.functions.transactions import CLIENT_ID, CREATED, CREATED_MONTH, SETTLED
 from marginbook.operators.latest import latest
+from marginbook.scratch import new_folder
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import new_folder
 from marginbook.storage.table import open_table
 
 # 2^14 HyperLogLog buckets give a standard error below 1%.

@@ -9,9 +9,9 @@ from datetime import date, datetime
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def local_time(moment: datetime | date) -> str:
+def local_time(moment: datetime | date | None) -> str:
     """A zoneless timestamp literal."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS timestamp_ntz)"
 
 
 def month_of(time: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.operators.components import group_by_links
 from marginbook.operators.joins import join_on_values
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize
 
 
 def transaction_groups(transactions: DataFrame) -> DataFrame:

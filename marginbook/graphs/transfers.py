@@ -14,8 +14,8 @@ from marginbook.functions.transactions import PAYROLL_DEPOSIT, SETTLED, TRANSFER
 from marginbook.operators.joins import broadcast_if_fits, bytes_in_memory, join_on_values
 from marginbook.operators.latest import latest
 from marginbook.operators.unions import stack_rows
+from marginbook.scratch import materialize, materialize_measured, materialize_step
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize, materialize_measured, materialize_step
 
 # A reference is crowded if both its sides have more wallets than this, so expansion at most multiplies legs by it.
 CROWD = 4

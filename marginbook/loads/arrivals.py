@@ -42,7 +42,7 @@ def load_arrived_files(
     attempts: int = 3,
     audit: Audit | None = None,
 ) -> Snapshot:
-    """Make the fact equal a full build over the transaction files that exist now.
+    """Make the fact reflect all transaction files that exist now, rebuilding the siblings of new rows too.
 
     Files that arrive during the run are left for the next one. If files that the fact reflects have gone, the
     source was rewritten and the fact is built afresh. A run that loses the race against another one starts over

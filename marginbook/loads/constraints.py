@@ -6,9 +6,9 @@ from pyspark.sql import types as T
 from marginbook.operators.joins import matching
 from marginbook.plans.fact import TOTALS
 from marginbook.plans.keys import CALENDAR_KEYS, TIME_ROLES
+from marginbook.scratch import materialize_measured
 from marginbook.sources.catalog import TRANSACTIONS
 from marginbook.storage.schemas import ContractViolation
-from marginbook.storage.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 
 FACT_SCHEMA = T.StructType(

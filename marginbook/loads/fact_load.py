@@ -13,16 +13,18 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marginbook.functions.money import total
 from marginbook.functions.times import local_time
 from marginbook.functions.transactions import COMMITTED, MODIFIED, SETTLED
 from marginbook.loads.constraints import FACT_SCHEMA, check_primary_key
 from marginbook.operators.joins import matching
 from marginbook.operators.sizes import is_large
+from marginbook.operators.unions import stack_rows
 from marginbook.plans.fact import build_fact
 from marginbook.plans.terms import narrowed_to
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
 from marginbook.storage.schemas import conform
-from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot, open_table
 
 NO_WATERMARK = datetime(1900, 1, 1)
@@ -39,10 +41,29 @@ Audit = Callable[[Snapshot], object]
 class Load:
     """What a run did. ``table.added()`` and ``table.removed()`` are its change; ``watermark`` is the one it used."""
 
+    clock: datetime
     mode: Literal["full", "incremental"]
     watermark: datetime | None
     table: Snapshot
 
+    def report(self) -> DataFrame:
+        """One row with what the run added, removed and left."""
+        rows = stack_rows(
+            self.table.added().selectExpr("true AS added", "txn_key"),
+            self.table.removed().selectExpr("true AS removed"),
+            self.table.rows().selectExpr("true AS stored", "total_profit"),
+        )
+        return rows.select(
+            F.expr(local_time(self.clock)).alias("run_clock"),
+            F.lit(self.mode).alias("mode"),
+            F.expr(local_time(self.watermark)).alias("watermark"),
+            F.count("added").alias("batch_rows"),
+            F.count_distinct("txn_key").alias("batch_keys"),
+            F.count("removed").alias("removed_rows"),
+            F.count("stored").alias("target_rows"),
+            total("total_profit").alias("target_profit"),
+        )
+
 
 def watermark_of(table: Snapshot) -> datetime:
     return datetime.fromisoformat(table.properties.get("watermark", NO_WATERMARK.isoformat()))
@@ -116,18 +137,20 @@ def load_fact(
 
     Without a target, or with ``full_refresh``, all transactions are built. Otherwise the rows delivered after the
     watermark replace the fact rows of their transactions. That leaves a loaded transaction stale when a sibling
-    arrives later; ``revisit_siblings`` rebuilds those as well, so that the fact never drifts from a full build.
+    arrives later; ``revisit_siblings`` rebuilds those as well. Rows that are not rebuilt keep the dimension keys,
+    terms and clock of the run that wrote them.
     """
     table = open_table(sources.spark, target)
     if full_refresh or not table.exists:
-        return Load("full", None, publish_audited(draft_batch(table, build_all(sources, clock), whole=True), audit))
+        draft = draft_batch(table, build_all(sources, clock), whole=True)
+        return Load(clock, "full", None, publish_audited(draft, audit))
 
     conform(table.rows(), FACT_SCHEMA)
     watermark = watermark_of(table)
     is_new = f"loaddate > {local_time(watermark)}"
     new_rows, all_rows = sources.transactions.selectExpr(f"count_if({is_new})", "count(*)").first()
     if not new_rows:
-        return Load("incremental", watermark, replace(table, added_files=(), removed_files=()))
+        return Load(clock, "incremental", watermark, replace(table, added_files=(), removed_files=()))
     build = rebuild_with_siblings if revisit_siblings else build_batch
     batch = build(sources, clock, sources.transactions.where(is_new), bulk=new_rows > _BULK_SHARE * all_rows)
-    return Load("incremental", watermark, publish_audited(draft_batch(table, batch), audit))
+    return Load(clock, "incremental", watermark, publish_audited(draft_batch(table, batch), audit))

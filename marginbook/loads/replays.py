@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.functions.times import local_time, month_of
 from marginbook.loads.corrections import backfill_month, fact_differences, repair_late_wallets
-from marginbook.loads.fact_load import Load, load_fact
-from marginbook.loads.restatements import restatements
+from marginbook.loads.fact_load import load_fact
 from marginbook.loads.summary import refresh_summary
 from marginbook.plans.clock import REPORTING_CLOCK, load_stamp
+from marginbook.scratch import new_folder
 from marginbook.sources.catalog import TRANSACTIONS, Sources
-from marginbook.storage.scratch import new_folder
 from marginbook.storage.table import Snapshot, open_table
 
 FIRST_CLOCK = datetime(2024, 4, 1)
@@ -53,12 +52,6 @@ def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return two_loads(Sources.from_folder(spark, source_dir)).rows()
 
 
-def fact_restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What an incremental load changes in the months that were closed at the first load."""
-    sources = Sources.from_folder(spark, source_dir)
-    return restatements(load_fact(sources, first_load(sources).root, REPORTING_CLOCK), sources)
-
-
 def fact_sibling_safe_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored fact after a first load and an incremental one that revisits the siblings of new rows."""
     sources = Sources.from_folder(spark, source_dir).delivered_by(datetime.max, TRANSACTIONS)
@@ -119,37 +112,13 @@ def fact_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.union, stages)
 
 
-def _run_report(runs: Sequence[tuple[datetime, Load]]) -> DataFrame:
-    parts = []
-    for clock, load in runs:
-        table = load.table
-        watermark = local_time(load.watermark) if load.watermark else "CAST(NULL AS timestamp_ntz)"
-        run = [f"{local_time(clock)} AS run_clock", f"'{load.mode}' AS mode", f"{watermark} AS watermark"]
-        parts += [
-            table.spark.range(1).selectExpr(*run, "'run' AS part", "NULL AS txn_key", "NULL AS total_profit"),
-            table.added().selectExpr(*run, "'batch'", "txn_key", "NULL"),
-            table.removed().selectExpr(*run, "'removed'", "NULL", "NULL"),
-            table.rows().selectExpr(*run, "'target'", "NULL", "total_profit"),
-        ]
-    return (
-        reduce(DataFrame.union, parts)
-        .groupBy("run_clock", "mode", "watermark")
-        .agg(
-            F.expr("count_if(part = 'batch') AS batch_rows"),
-            F.count_distinct("txn_key").alias("batch_keys"),
-            F.expr("count_if(part = 'removed') AS removed_rows"),
-            F.expr("count_if(part = 'target') AS target_rows"),
-            total("total_profit").alias("target_profit"),
-        )
-    )
-
-
 def fact_scheduled_loads(
     spark: SparkSession, source_dir: str, clocks: Sequence[datetime] = MONTHLY_CLOCKS
 ) -> DataFrame:
     """Run the scheduled load at each clock, and report what every run added, removed and left."""
     sources, target = Sources.from_folder(spark, source_dir), new_folder(spark, "fact")
-    return _run_report([(clock, load_fact(as_seen_at(sources, clock), target, clock)) for clock in clocks])
+    loads = [load_fact(as_seen_at(sources, clock), target, clock) for clock in clocks]
+    return reduce(DataFrame.union, (load.report() for load in loads))
 
 
 def profit_summary_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,29 +9,31 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import CENTS_TOTAL, size_band, total
 from marginbook.functions.transactions import CLIENT_ID, CREATED, SETTLED
-from marginbook.operators.joins import join_on_values
+from marginbook.operators.joins import broadcast_if_fits, join_on_values
 from marginbook.operators.latest import latest
+from marginbook.operators.sizes import bytes_in_memory
 from marginbook.plans.fact import build_fact
+from marginbook.scratch import materialize, materialize_measured
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize
 
 MEASURES = {"cost": "total_cost_before_vat", "revenue": "total_revenue_before_vat", "profit": "total_profit"}
 
 TRANSACTION_THRESHOLD = 10.0
 DAY_THRESHOLD = 5.0
 
-# Fewer peers than these say too little about what is usual.
-_MIN_PEERS = 30
-_MIN_CLIENT_PEERS = 100
+# Groups of peers from the closest to the widest: what the peers have in common, and how many it takes to tell
+# what is usual.
+_PEER_GROUPS = {
+    "client": (["txntype", "settled", "transactiondomain", "band", "clientid", "quarter"], 100),
+    "size": (["txntype", "settled", "transactiondomain", "band"], 30),
+    "type": (["txntype", "settled"], 30),
+}
 _MIN_PEER_DAYS = 5
 # No spread counts as less than this much money, so cents never raise a flag where all peers agree.
 _MIN_SPREAD = 1.0
 # From the 10th to the 90th percentile, a normal distribution spans this many standard deviations.
 _DECILE_SPAN = 2.563
 
-_PEERS = ["txntype", "transactiondomain", "settled", "size"]
-_CLIENT_PEERS = [*_PEERS, "clientid", "quarter"]
-
 
 def transaction_results(fact: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each transaction's measures, summed over its fact rows, with what makes other transactions its peers."""
@@ -41,7 +43,7 @@ def transaction_results(fact: DataFrame, transactions: DataFrame) -> DataFrame:
         "txntype",
         "transactiondomain",
         f"({SETTLED}) IS TRUE AS settled",
-        f"{size_band('txn_amount', 1)} AS size",
+        f"{size_band('txn_amount', 1)} AS band",
         f"{CLIENT_ID} AS clientid",
         f"quarter({CREATED}) AS quarter",
         f"date({CREATED}) AS day",
@@ -51,8 +53,13 @@ def transaction_results(fact: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def _norms(results: DataFrame, peers: list[str], least: int, name: str) -> DataFrame:
     deciles = ", ".join(f"percentile_approx(double({m}), array(0.1, 0.5, 0.9), 1000) AS {m}" for m in MEASURES)
-    norms = results.groupBy(*peers).agg(F.count("*").alias("peers"), F.expr(f"struct({deciles}) AS {name}"))
-    return norms.where(f"peers >= {least}").drop("peers")
+    if "clientid" in peers:
+        results = results.where("clientid IS NOT NULL")
+    norm = f"struct('{name}' AS compared_with, {deciles}) AS {name}_norm"
+    norms = results.groupBy(*peers).agg(F.count("*").alias("peers"), F.expr(norm))
+    norms = norms.where(f"peers >= {least}").drop("peers")
+    norms, found = materialize_measured(norms, size=bytes_in_memory(norms.columns))
+    return broadcast_if_fits(norms, found["size"])
 
 
 def _flag(scored: DataFrame, level: str, threshold: float) -> DataFrame:
@@ -71,16 +78,15 @@ def _flag(scored: DataFrame, level: str, threshold: float) -> DataFrame:
 
 
 def unusual_transactions(results: DataFrame) -> DataFrame:
-    """Peers have the same type, domain, outcome and size: those of the same client and quarter, if there are enough."""
-    general = _norms(results, _PEERS, _MIN_PEERS, "general")
-    own = _norms(results.where("clientid IS NOT NULL"), _CLIENT_PEERS, _MIN_CLIENT_PEERS, "own")
-    compared = join_on_values(join_on_values(results, general, _PEERS), own, _CLIENT_PEERS, "left")
-    cells = ", ".join(f"'{name}', {name}, ifnull(own, general).{name}" for name in MEASURES)
-    scored = compared.selectExpr("*", f"stack({len(MEASURES)}, {cells}) AS (measure, value, deciles)").selectExpr(
-        "*",
-        "deciles[1] AS expected",
-        f"(deciles[2] - deciles[0]) / {_DECILE_SPAN} AS spread",
-        "IF(own IS NULL, 'type', 'client') AS compared_with",
+    """A transaction is held against the closest group of peers that is large enough."""
+    compared = results
+    for name, (peers, least) in _PEER_GROUPS.items():
+        compared = join_on_values(compared, _norms(results, peers, least, name), peers, "left")
+    cells = ", ".join(f"'{name}', {name}, norm.{name}" for name in MEASURES)
+    scored = (
+        compared.withColumn("norm", F.coalesce(*(f"{name}_norm" for name in _PEER_GROUPS)))
+        .selectExpr("*", "norm.compared_with", f"stack({len(MEASURES)}, {cells}) AS (measure, value, deciles)")
+        .selectExpr("*", "deciles[1] AS expected", f"(deciles[2] - deciles[0]) / {_DECILE_SPAN} AS spread")
     )
     return _flag(scored, "transaction", TRANSACTION_THRESHOLD)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marginbook.functions.transactions import CREATED, CREATED_MONTH, PAYROLL_DEPOSIT, SETTLED
 from marginbook.models.risk import train_risk_model, with_risk
 from marginbook.operators.latest import latest
+from marginbook.scratch import materialize, new_folder
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize, new_folder
 
 # What is known about a wallet at the end of a month.
 _FEATURES = {

@@ -11,8 +11,8 @@ from marginbook.functions.times import local_time
 from marginbook.functions.transactions import CREATED, FAILED, SETTLED, client_detail
 from marginbook.models.risk import train_risk_model, with_risk
 from marginbook.operators.latest import latest
+from marginbook.scratch import new_folder
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import new_folder
 
 # All features are categories. They are hashed, so a value never seen in training simply has no weight.
 _FEATURES = {

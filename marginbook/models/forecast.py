@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.functions.transactions import CREATED, SETTLED, of_type, type_name
 from marginbook.operators.latest import latest
+from marginbook.scratch import materialize_measured
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize_measured
 
 FORECAST_TYPES = ("BILL_PAYMENT", "TOP_UP")
 

@@ -14,8 +14,8 @@ from marginbook.functions.times import local_time
 from marginbook.functions.transactions import CREATED, SETTLED
 from marginbook.operators.joins import broadcast_if_small
 from marginbook.operators.latest import latest
+from marginbook.scratch import new_folder
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import new_folder
 from marginbook.storage.table import open_table
 
 _BANDS_PER_E_FOLD = 3

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.unions import stack_rows
-from marginbook.storage.scratch import materialize
+from marginbook.scratch import materialize
 
 
 def train_risk_model(examples: DataFrame, featurizer: Transformer, path: str, penalty: float) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.functions.transactions import SETTLED
 from marginbook.operators.latest import latest
+from marginbook.scratch import materialize, new_folder
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize, new_folder
 from marginbook.storage.table import open_table
 
 SEGMENTS = 5

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.joins import join_on_values
-from marginbook.storage.scratch import materialize, materialize_step
+from marginbook.scratch import materialize, materialize_step
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_small
-from marginbook.storage.scratch import materialize_measured
+from marginbook.scratch import materialize_measured
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.operators.joins import join_on_values
-from marginbook.storage.scratch import materialize
+from marginbook.scratch import materialize
 
 _BLOCK = "_block"
 

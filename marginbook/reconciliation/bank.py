@@ -8,8 +8,8 @@ from marginbook.functions.transactions import BANK_PAYMENT, SETTLED
 from marginbook.operators.joins import join_on_values
 from marginbook.operators.latest import latest
 from marginbook.operators.ordered import running_sums
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize
 
 _COUNTS = ("transactions", "settled", "feed_rows", "batch_rows")
 

@@ -1,11 +1,13 @@
 """What a load changed in months that finance had already closed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
 from marginbook.functions.times import local_time, month_of
-from marginbook.loads.fact_load import NO_WATERMARK, Load
+from marginbook.loads.fact_load import NO_WATERMARK, Load, load_fact
+from marginbook.loads.replays import first_load
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.reports.attributes import with_calendar
 from marginbook.sources.catalog import Sources
 
@@ -29,3 +31,9 @@ def restatements(load: Load, sources: Sources) -> DataFrame:
             total("IF(added, total_profit, -total_profit)").alias("profit_change"),
         )
     )
+
+
+def fact_restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What an incremental load changes in the months that were closed at the first load."""
+    sources = Sources.from_folder(spark, source_dir)
+    return restatements(load_fact(sources, first_load(sources).root, REPORTING_CLOCK), sources)

@@ -11,8 +11,8 @@ from marginbook.operators.ordered import top_rows
 from marginbook.operators.rollup import rollup_distinct
 from marginbook.plans.fact import build_fact
 from marginbook.reports.attributes import with_calendar, with_transaction
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import materialize
 
 
 def daily_profit(fact: DataFrame, sources: Sources) -> DataFrame:

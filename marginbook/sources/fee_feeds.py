@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import FEE, LINE_AMOUNT, LINE_TOTAL, fee_value, total
+from marginbook.scratch import new_folder
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import new_folder
 from marginbook.storage.table import open_table
 
 FEE_COLUMNS = {

@@ -1 +1 @@
-"""Parquet tables that change atomically, and scratch space that outlives an executor."""
+"""Parquet tables that change atomically, which Spark's own Parquet writer does not offer."""

@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from marginbook.operators.joins import broadcast_if_fits, join_on_values, matching
 from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_small
+from marginbook.scratch import materialize_measured
 from marginbook.storage import files
 from marginbook.storage.schemas import conform
-from marginbook.storage.scratch import materialize_measured
 
 _RECORD = "version.json"
 _FILE = "_file"

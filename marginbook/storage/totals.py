@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marginbook.functions.money import total
-from marginbook.storage.scratch import materialize
+from marginbook.scratch import materialize
 from marginbook.storage.table import Snapshot
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
 from marginbook.functions.transactions import CLIENT_ID, CREATED, SETTLED
-from marginbook.storage.scratch import materialize_measured
+from marginbook.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
 from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result

@@ -9,7 +9,7 @@ from marginbook.loads.fact_load import draft_batch, laid_out, siblings_of
 from marginbook.plans.clock import REPORTING_CLOCK, utc_now
 from marginbook.plans.fact import build_fact
 from marginbook.plans.terms import narrowed_to
-from marginbook.storage.scratch import materialize
+from marginbook.scratch import materialize
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
 from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.times import local_time, seconds_between
 from marginbook.functions.transactions import CLIENT_ID, CREATED, OPEN
-from marginbook.storage.scratch import materialize
+from marginbook.scratch import materialize
 from marginbook.storage.table import Snapshot, open_table
 from marginbook.streaming.replay import replay
 from marginbook.streaming.runner import Landing, StreamJob, once_per_batch, stored_result
@@ -87,7 +87,7 @@ def open_transactions(spark: SparkSession, store: str) -> DataFrame:
     """The open transactions, with the hours that they had been open at the time of the last load."""
     table = stored_result(spark, store)
     last_load = table.properties["last_load"]
-    now = local_time(datetime.fromisoformat(last_load)) if last_load else "CAST(NULL AS timestamp_ntz)"
+    now = local_time(datetime.fromisoformat(last_load) if last_load else None)
     hours = F.expr(f"bigint(floor(floor({seconds_between(CREATED, now)}) / 3600))")
     return table.rows().withColumn("open_hours", hours).drop(CREATED)
 

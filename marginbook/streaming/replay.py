@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.times import slot_of
+from marginbook.scratch import new_folder
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage import files
-from marginbook.storage.scratch import new_folder
 from marginbook.streaming.runner import Landing, StreamJob
 
 

@@ -11,8 +11,8 @@ from marginbook.operators.unions import stack_rows
 from marginbook.plans.revenues import BANK_PAYMENTS, DIRECT_FEES, INTERCHANGE, REVENUES
 from marginbook.plans.rules import DELIVERY, Rule, priced_line
 from marginbook.plans.terms import narrowed_to
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import TRANSACTIONS, Sources
-from marginbook.storage.scratch import materialize
 from marginbook.storage.table import Snapshot
 from marginbook.storage.totals import Totals
 from marginbook.streaming.replay import replay

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import CENTS_TOTAL, total
 from marginbook.functions.times import slot_of
 from marginbook.functions.transactions import CREATED, FAILED, SETTLED
-from marginbook.storage.scratch import materialize, materialize_measured
+from marginbook.scratch import materialize, materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
 from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result

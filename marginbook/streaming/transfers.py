@@ -7,7 +7,7 @@ from marginbook.functions.money import CENTS
 from marginbook.functions.times import seconds_between, slot_of
 from marginbook.functions.transactions import CREATED, ON_US, SETTLED, TRANSFER_RECEIVED, TRANSFER_SENT
 from marginbook.operators.joins import join_on_values
-from marginbook.storage.scratch import materialize_measured
+from marginbook.scratch import materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
 from marginbook.streaming.runner import Landing, StreamJob, incremental_job, stored_result

@@ -11,9 +11,9 @@ from marginbook.loads.corrections import backfill_month
 from marginbook.loads.fact_load import draft_batch, load_fact, publish_audited, watermark_of
 from marginbook.loads.replays import as_seen_at
 from marginbook.plans.fact import build_fact
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.schemas import ContractViolation
-from marginbook.storage.scratch import materialize
 from marginbook.storage.table import open_table
 from tests.support import PENDING, make_sources, transaction, write_rows, write_tables
 

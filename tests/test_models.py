@@ -14,8 +14,8 @@ from marginbook.models.failures import failure_risk, failure_risk_model
 from marginbook.models.forecast import fee_revenue_forecast, forecast_fees
 from marginbook.models.missing_fees import estimate_fees, service_fee_imputation
 from marginbook.models.segments import segment_wallets, wallet_segments
+from marginbook.scratch import new_folder
 from marginbook.sources.catalog import Sources
-from marginbook.storage.scratch import new_folder
 from marginbook.storage.table import open_table
 from tests.support import FAILED, POSTED, settled_transactions, transaction, write_tables
 
@@ -84,17 +84,19 @@ def test_estimated_fees_beat_the_median_fee_of_the_type(spark, large_dir, settle
     assert (found.estimate - holdout.fee).abs().median() <= 0.5 * (naive - holdout.fee).abs().median()
 
 
-def test_a_mistyped_fee_and_a_rush_are_flagged_and_nothing_else(spark, tmp_path):
-    def top_up(name, day, fee):
+def test_a_mistyped_fee_a_peerless_amount_and_a_rush_are_flagged_and_nothing_else(spark, tmp_path):
+    def top_up(name, day, fee, amount="100"):
         created = datetime(2024, 1, 1) + timedelta(days=day)
-        return transaction(name, service_fees=fee, txn_amount="100", transaction_createdat_local=created)
+        return transaction(name, service_fees=fee, txn_amount=amount, transaction_createdat_local=created)
 
     rows = [top_up(f"{day}-{number}", day, f"2.{number}") for day in range(70) for number in range(10)]
-    rows += [top_up("mistyped", 10, "250"), *(top_up(f"rush-{number}", 40, "2.5") for number in range(40))]
+    rows += [top_up("mistyped", 10, "250"), top_up("peerless", 10, "2500", amount="100000")]
+    rows += [top_up(f"rush-{number}", 40, "2.5") for number in range(40)]
     flags = profit_anomaly_detection(spark, write_tables(tmp_path, transactions_dimension=rows)).collect()
     assert {flag.measure for flag in flags} == {"revenue", "profit"}
     assert {(flag.level, flag.day, flag.txn_key) for flag in flags} == {
         ("transaction", date(2024, 1, 11), "mistyped"),
+        ("transaction", date(2024, 1, 11), "peerless"),
         ("day", date(2024, 1, 11), None),
         ("day", date(2024, 2, 10), None),
     }

@@ -22,7 +22,7 @@ from marginbook.operators.ordered import (
     top_rows,
 )
 from marginbook.operators.rollup import rollup_distinct
-from marginbook.storage.scratch import materialize
+from marginbook.scratch import materialize
 from tests.support import bag, configured
 
 

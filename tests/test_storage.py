@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from marginbook.scratch import materialize, new_folder, shared_folder
 from marginbook.storage.schemas import ContractViolation
-from marginbook.storage.scratch import materialize, new_folder, shared_folder
 from marginbook.storage.table import ConcurrentUpdate, follow, open_table
 from marginbook.storage.totals import Totals
 
