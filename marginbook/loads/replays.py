@@ -86,12 +86,12 @@ def _interrupt(draft: Snapshot) -> None:
     raise InterruptedError(f"stopped with {len(draft.added_files)} files written and none published")
 
 
-def fact_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fact_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rehearse a crash: stop an incremental load between writing and publishing, start it again, then repeat it.
 
     One row per stage describes the target as a new reader finds it.
     """
-    target = first_load(Sources.from_folder(spark, sf_dir)).root
+    target = first_load(Sources.from_folder(spark, source_dir)).root
 
     def as_found(stage: str) -> DataFrame:
         rows = open_table(spark, target).rows()
@@ -107,7 +107,7 @@ def fact_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     stages = [as_found("first")]
     for stage, audit in (("stopped", _interrupt), ("restarted", None), ("repeated", None)):
         with suppress(InterruptedError):
-            load_fact(Sources.from_folder(spark, sf_dir), target, REPORTING_CLOCK, audit=audit)
+            load_fact(Sources.from_folder(spark, source_dir), target, REPORTING_CLOCK, audit=audit)
         stages.append(as_found(stage))
     return reduce(DataFrame.union, stages)
 

@@ -9,6 +9,8 @@ from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.sources.catalog import Sources
 from tests.support import assert_matches_sql
 
+pytestmark = pytest.mark.slow
+
 JOBS = batch_jobs()
 
 SHARED_STATEMENTS = {"fact_full_build": "transaction_profit", "stream_bank_revenue": "revenue_bank_payments"}

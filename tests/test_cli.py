@@ -12,6 +12,8 @@ from marginbook.storage.table import open_table
 from marginbook.streaming.runner import stored_result
 from tests.support import transaction, write_rows, write_tables
 
+pytestmark = pytest.mark.slow
+
 
 def test_a_fact_is_loaded_reported_on_and_rolled_back(spark, tmp_path):
     fact, summary, report = (str(tmp_path / name) for name in ("fact", "summary", "report"))

@@ -9,6 +9,8 @@ from marginbook.estimates.sketches import PERCENTS, approx_active_wallets, appro
 from marginbook.plain_sql import statement
 from tests.support import database
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def folder(request, data_dir, awkward_dir, empty_dir):

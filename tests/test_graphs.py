@@ -8,6 +8,8 @@ import pytest
 from marginbook.graphs.transfers import payroll_transfer_reach, transfer_wallet_rank
 from tests.support import kind, settled_transactions, transaction, write_tables
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(scope="module")
 def chain_dir(spark, tmp_path_factory):

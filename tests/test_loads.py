@@ -17,7 +17,7 @@ from marginbook.storage.schemas import ContractViolation
 from marginbook.storage.table import open_table
 from tests.support import PENDING, make_sources, transaction, write_rows, write_tables
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("as_if_large")]
 
 APRIL, MAY, JUNE = datetime(2024, 4, 1), datetime(2024, 5, 1), datetime(2024, 6, 1)
 WATERMARK, LATER = datetime(2024, 4, 1, 3), datetime(2024, 4, 10)

@@ -19,6 +19,8 @@ from marginbook.sources.catalog import Sources
 from marginbook.storage.table import open_table
 from tests.support import FAILED, POSTED, settled_transactions, transaction, write_tables
 
+pytestmark = pytest.mark.slow
+
 CREATED = "transaction_createdat_local"
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 

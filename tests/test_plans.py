@@ -12,6 +12,8 @@ from marginbook.plans.fact import build_fact, transaction_profit
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from tests.support import configured, make_sources, rows_of, transaction
 
+pytestmark = pytest.mark.slow
+
 # Thresholds so low that a few thousand rows are planned like a large table.
 LOW_THRESHOLDS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

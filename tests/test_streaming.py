@@ -24,6 +24,8 @@ from marginbook.streaming.sessions import wallet_sessions_job
 from marginbook.streaming.transfers import transfer_legs, transfer_legs_job
 from tests.support import assert_matches_sql, read_rows, rows_of, transaction, write_rows
 
+pytestmark = pytest.mark.slow
+
 
 def stored_rows(spark, store):
     return stored_result(spark, store).rows()
