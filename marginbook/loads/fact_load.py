@@ -31,6 +31,7 @@ NO_WATERMARK = datetime(1900, 1, 1)
 
 # Beyond this share of all deliveries, finding a batch's siblings costs more than pricing everything.
 _BULK_SHARE = 1 / 3
+# Left out of the siblings' checkpoint. A rule that comes to read one of these must take it off the list.
 _UNREAD_BY_RULES = ("clientdetails", "walletdetailsid", MODIFIED, COMMITTED)
 
 # Called with the written draft before it is published. Raising stops the publication.
@@ -66,6 +67,7 @@ class Load:
 
 
 def watermark_of(table: Snapshot) -> datetime:
+    """The local time after which deliveries are new to this version of the fact."""
     return datetime.fromisoformat(table.properties.get("watermark", NO_WATERMARK.isoformat()))
 
 
@@ -85,6 +87,7 @@ def draft_batch(table: Snapshot, batch: DataFrame, *, whole: bool = False, sched
 
 
 def publish_audited(draft: Snapshot, audit: Audit | None) -> Snapshot:
+    """Publish a draft, unless ``audit`` raises."""
     if audit:
         audit(draft)
     return draft.publish()

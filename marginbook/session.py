@@ -11,6 +11,9 @@ DEFAULTS = {
     # Adaptive execution sizes shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partitions are judged by their compressed size, and copies of one row compress very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # A join whose smaller side fits in memory, partition by partition, needs no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One build of the fact generates about as many classes as Spark keeps by default. With room for more, and one

@@ -35,8 +35,9 @@ def test_a_fact_is_loaded_reported_on_and_rolled_back(spark, tmp_path):
 
 
 def test_a_load_from_incomplete_sources_is_refused(spark, tmp_path, caplog):
-    assert main(["load", "--sources", str(tmp_path), "--fact", str(tmp_path / "fact")]) == 1
-    assert "wallets_dimension cannot be read" in caplog.text
+    sources = ["--sources", str(tmp_path), "--table", "bankpayments=nowhere"]
+    assert main(["load", *sources, "--fact", str(tmp_path / "fact")]) == 1
+    assert "wallets_dimension cannot be read" in caplog.text and "bankpayments cannot be read" in caplog.text
     assert not open_table(spark, str(tmp_path / "fact")).exists
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from marginbook.audits.quality_gate import QualityGate, constraint_report
 from marginbook.loads.arrivals import load_arrived_files
 from marginbook.loads.corrections import backfill_month
-from marginbook.loads.fact_load import draft_batch, load_fact, publish_audited, watermark_of
+from marginbook.loads.fact_load import NO_WATERMARK, draft_batch, load_fact, publish_audited, watermark_of
 from marginbook.loads.replays import as_seen_at
 from marginbook.plans.fact import build_fact
 from marginbook.scratch import materialize
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.schemas import ContractViolation
 from marginbook.storage.table import open_table
-from tests.support import PENDING, make_sources, transaction, write_rows, write_tables
+from tests.support import PENDING, bag, configured, make_sources, transaction, write_rows, write_tables
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("as_if_large")]
 
@@ -91,6 +91,25 @@ def test_a_backfill_does_not_make_the_next_load_skip_rows(sources, fact):
     assert "younger" in profits(fact)
 
 
+def test_a_backfill_of_a_month_without_transactions_changes_no_row(sources, fact):
+    backfilled = backfill_month(sources, fact.root, MAY, date(2023, 12, 1))
+    assert bag(backfilled.rows()) == bag(fact.rows())
+
+
+def test_an_empty_first_load_leaves_everything_to_the_next(spark, empty_dir, sources, tmp_path):
+    table = load_fact(Sources.from_folder(spark, empty_dir), str(tmp_path), APRIL).table
+    assert load_fact(sources, table.root, MAY).watermark == NO_WATERMARK
+    assert profits(table) == REBUILT
+
+
+def test_a_large_fact_keeps_the_rows_of_a_day_together(spark, sample_dir, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = load_fact(Sources.from_folder(spark, sample_dir), str(tmp_path), MAY).table
+    files_per_day = table.rows().groupBy("date_txn_created_key").agg(F.count_distinct("_metadata.file_name"))
+    assert len(table.live_files) > 1
+    assert {files for _, files in files_per_day.collect()} == {1}
+
+
 def test_a_correction_needs_a_fact(sources, tmp_path):
     with pytest.raises(FileNotFoundError):
         backfill_month(sources, str(tmp_path), MAY, date(2024, 3, 1))

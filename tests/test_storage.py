@@ -58,6 +58,13 @@ def test_stale_keys_are_removed_without_replacement(spark, root, rows, at_any_si
     assert spell(table.replace_keys(rows("c1"), ["key"], stale=rows("a0")).rows()) == "b1 c1"
 
 
+def test_only_rows_with_new_keys_are_appended(spark, root, rows, at_any_size):
+    table = open_table(spark, root).append_new(rows("a1 _1"), ["key"]).publish()
+    for _ in range(2):
+        table = table.append_new(rows("a2 b2 _2"), ["key"]).publish()
+    assert spell(table.rows()) == "_1 a1 b2"
+
+
 def test_of_two_racing_writers_the_second_is_refused(spark, root, rows):
     table = open_table(spark, root).append(rows("a1")).publish()
     winner, loser = table.append(rows("b1")), table.append(rows("c1"))
