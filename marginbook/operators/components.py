@@ -4,6 +4,9 @@ After Bögeholz, Brand and Todor, "In-database connected component analysis" (IC
 joins the member of its neighbourhood with the smallest hash, and edges within the merged nodes vanish. The graph
 shrinks by a constant factor in expectation, so the number of passes is logarithmic even for long chains, and a
 finished component costs nothing more. Only aggregates and joins are used; no task ever holds a neighbourhood.
+
+Most graphs here are stars whose hub is the ``a`` of every edge. So the first pass follows the smallest ``a`` instead
+of a hash, which finishes a star of any size.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +19,7 @@ from marginbook.scratch import materialize, materialize_step
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
     first = f"min(least(struct(xxhash64({seed}, a), a AS node), struct(xxhash64({seed}, b), b AS node)))"
-    return both_ways.groupBy("node").agg(F.expr(f"{first}.node AS leader"))
+    return both_ways.groupBy("node").agg(F.expr(f"{first}.node" if seed else "min(a)").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
