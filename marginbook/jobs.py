@@ -7,7 +7,6 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import marginbook
 from marginbook.audits.fact import control_totals, orphan_keys
 from marginbook.audits.quality_gate import constraint_report
 from marginbook.models.anomalies import profit_anomalies
@@ -53,10 +52,17 @@ STREAMS: dict[str, Callable[[Landing, str], StreamJob]] = {
     "wallet-sessions": wallet_sessions_job,
 }
 
+_JOB_PACKAGES = "audits estimates graphs loads models plans reconciliation reports sources streaming".split()
+
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of the library that starts with the parameters ``(spark, source_dir)``."""
-    modules = (import_module(found.name) for found in pkgutil.walk_packages(marginbook.__path__, "marginbook."))
+    """Every function of the mart that starts with the parameters ``(spark, source_dir)``."""
+    packages = (import_module(f"marginbook.{name}") for name in _JOB_PACKAGES)
+    modules = (
+        import_module(found.name)
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in modules
