@@ -27,8 +27,13 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings`` by ``doc``. Each row of ``docs`` comes as the struct ``row``, so that no names can clash."""
-    return join_on_values(docs.select(F.struct("*").alias("row"), document_key()), findings, ["doc"], how)
+    """Join ``findings`` by ``doc``. Each row of ``docs`` comes as the struct ``row``, so that no names can clash.
+
+    Findings grow with the corpus and unpack to many times their stored size, so they are never broadcast. A hash join
+    spares the texts a sort.
+    """
+    packed = docs.select(F.struct("*").alias("row"), document_key())
+    return join_on_values(packed, findings.hint("shuffle_hash"), ["doc"], how)
 
 
 def unpack(attached: DataFrame, **columns: Column) -> DataFrame:
