@@ -78,12 +78,15 @@ def _suffices(overlap: str, sizes: str, threshold: float) -> str:
 
 
 def _unsettled_sets(colliding: DataFrame, checked: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets of the items in those buckets where some pair is neither checked nor connected through the hub."""
+    """The sets of the items in those buckets where some pair is neither checked nor connected through the hub.
+
+    An item's ``neighbours`` are the members of these buckets, which it shares the more often the more alike they are.
+    """
     crowded = colliding.where("crowd > 2")
     misfits = checked.where("NOT linked").selectExpr("a AS hub", "b AS item")
     buckets = join_on_values(crowded, misfits, ["hub", "item"], "left_semi").select("bucket").distinct()
-    items = join_on_values(crowded, buckets, ["bucket"], "left_semi").select("item").distinct()
-    return join_on_values(sets, items, ["item"], "left_semi")
+    items = join_on_values(crowded, buckets, ["bucket"], "left_semi").groupBy("item")
+    return join_on_values(sets, items.agg(F.sum("crowd").alias("neighbours")), ["item"])
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
@@ -92,14 +95,14 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     A token stands for all shingles that exactly the same items hold. Its ``reach`` counts the item's shingles in it
     and in more frequent tokens, and so bounds the overlap with any item that shares no rarer token.
     """
-    held = stored(sets).selectExpr("item", "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = stored(sets).selectExpr("item", "neighbours", "size(shingles) AS size", "explode(shingles) AS shingle")
     tokens = held.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(item)) AS token"))
     shared = join_on_values(held, tokens.where("holders > 1"), ["shingle"])
     frequent_first = Window.partitionBy("item").orderBy(F.desc("holders"), "token")
     return stored(
-        shared.groupBy("item", "size", "holders", "token")
+        shared.groupBy("item", "neighbours", "size", "holders", "token")
         .count()
-        .select("item", "size", "token", F.sum("count").over(frequent_first).alias("reach"))
+        .select("item", "neighbours", "size", "token", F.sum("count").over(frequent_first).alias("reach"))
         .where(f"reach >= {threshold}BD * size")
     )
 
@@ -115,11 +118,13 @@ def _within_reach(threshold: float) -> str:
 
 
 def _promising_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """Each holder of a token with the one holder that leaves the most room for a match."""
-    room = f"(1 + {threshold}) * a_reach - {threshold} * a_size"
-    best = _as_smaller(prefixes, threshold).groupBy("token")
-    best = best.agg(F.expr(f"max(struct({room}, a_item, a_size, a_reach)) AS best")).select("token", "best.*")
-    pairs = join_on_values(prefixes, best, ["token"]).where(f"item != a_item AND {_within_reach(threshold)}")
+    """Each holder of a token with the holder that has the most neighbours, or else the fewest rarer shingles.
+
+    In a family of edited copies that is the original, which many resemble that do not resemble one another.
+    """
+    best = "max(struct(a_neighbours, a_reach - a_size, a_item, a_size, a_reach)) AS best"
+    central = _as_smaller(prefixes, threshold).groupBy("token").agg(F.expr(best)).select("token", "best.*")
+    pairs = join_on_values(prefixes, central, ["token"]).where(f"item != a_item AND {_within_reach(threshold)}")
     return pairs.selectExpr("a_item AS a", "item AS b")
 
 
