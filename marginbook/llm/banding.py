@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import draw, lists
+from marginbook.llm.components import components_of, follow
 from marginbook.llm.tables import stored
-from marginbook.operators.components import connected_components
 from marginbook.operators.joins import join_on_values
 
 
@@ -69,7 +69,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     half = join_on_values(pairs.distinct(), sets.toDF("b", "of_b"), ["b"])
     both = join_on_values(half, sets.toDF("a", "of_a"), ["a"])
     linked = _suffices("size(array_intersect(of_a, of_b))", "size(of_a) + size(of_b)", threshold)
-    return stored(both.selectExpr("a", "b", f"{linked} AS linked"))
+    return stored(both.selectExpr(*pairs.columns, f"{linked} AS linked"))
 
 
 def _suffices(overlap: str, sizes: str, threshold: float) -> str:
@@ -140,14 +140,8 @@ def _open_pairs(labelled: DataFrame, threshold: float) -> DataFrame:
     return join_on_values(possible, smaller, alike).selectExpr("a_item AS a", "item AS b", "a_leader", "leader")
 
 
-def _follow(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Set ``leader`` to that of the node in ``column``, or to the node itself if it is in no component."""
-    followed = join_on_values(rows, components.toDF(column, "followed"), [column], "left")
-    return followed.withColumn("leader", F.coalesce("followed", column)).drop("followed")
-
-
 def similar_classes(colliding: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Each ``item`` that is similar to another, with a ``leader`` that exactly its connected component shares.
+    """Each ``item`` that is not the least of its connected component, with that one as its ``leader``.
 
     ``colliding`` comes from ``collisions``. ``sets`` has one row for each of its items: ``item`` and its distinct
     ``shingles``. Two items are linked if their exact Jaccard similarity is at least ``threshold``.
@@ -155,10 +149,10 @@ def similar_classes(colliding: DataFrame, sets: DataFrame, threshold: float) ->
     checked = _verified(colliding.where("item != hub").selectExpr("hub AS a", "item AS b"), sets, threshold)
     prefixes = _prefixes(_unsettled_sets(colliding, checked, sets), threshold)
     checked = checked.union(_verified(_promising_pairs(prefixes, threshold), sets, threshold))
-    classes = stored(connected_components(checked.where("linked").select("a", "b")).toDF("item", "leader"))
+    classes = stored(components_of(checked.where("linked")))
 
-    pairs = stored(_open_pairs(_follow(prefixes, "item", classes), threshold).distinct())
-    links = _verified(pairs.select("a", "b"), sets, threshold).where("linked")
-    merged = connected_components(pairs.join(links, ["a", "b"]).selectExpr("a_leader AS a", "leader AS b").distinct())
-    formerly_alone = merged.selectExpr("node AS item", "node AS leader").join(classes, "item", "left_anti")
-    return stored(_follow(classes.union(formerly_alone), "leader", merged))
+    merging = _verified(_open_pairs(stored(follow(prefixes, "item", classes)), threshold), sets, threshold)
+    merged = stored(components_of(merging.where("linked").selectExpr("a_leader AS a", "leader AS b")))
+    # Leaders that were merged come from ``merged`` alone, as some of them had no class before.
+    followers = follow(classes.where("item != leader"), "leader", merged).union(merged.where("item != leader"))
+    return stored(followers)
