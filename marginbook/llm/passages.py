@@ -90,6 +90,12 @@ def _shingle_ranges(texts: pa.Array, ranges: pa.ListArray) -> pa.ListArray:
     return lists(shingles, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
+def _firsts(ranges: DataFrame, width: int) -> DataFrame:
+    """The first range of each ``item``, which stands for its copies, to be read in shingles of ``width`` words."""
+    firsts = ranges.groupBy("item").agg(F.expr("min(struct(doc, start, end)) AS first"))
+    return firsts.selectExpr("item", "first.*", f"{width} AS width")
+
+
 def _with_shingles(ranges: DataFrame, docs: DataFrame) -> DataFrame:
     """Read, for ranges of words (``doc``, ``start``, ``end``, ``item``), their ``shingles`` of ``width`` words."""
     wanted = ranges.groupBy("doc").agg(F.expr("collect_set(struct(start, end, width, item)) AS range"))
@@ -158,9 +164,7 @@ def remove_repeated_passages(
     stretches = _colliding_stretches(units.select("doc", F.inline("stretches")))
 
     candidates = join_on_values(paragraphs, colliding.select("item").distinct(), ["item"], "left_semi")
-    samples = candidates.groupBy("item").agg(F.expr("min(struct(doc, start, end)) AS first")).select("item", "first.*")
-    undecided = stretches.where("mixed").drop("mixed").withColumn("width", F.lit(min_words))
-    read = _with_shingles(samples.withColumn("width", F.lit(shingle_words)).unionByName(undecided), docs)
+    read = _with_shingles(_firsts(candidates, shingle_words).union(_firsts(stretches.where("mixed"), min_words)), docs)
 
     sets = read.where(f"width = {shingle_words}").select("item", F.array_distinct("shingles").alias("shingles"))
     clustered = join_on_values(paragraphs, similar_classes(colliding, sets, threshold), ["item"], "left")
