@@ -23,21 +23,26 @@ def document_key() -> Column:
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each row of ``wanted`` the ``text`` of its ``doc``."""
-    return docs.select(document_key(), text_of().alias("text")).dropDuplicates(["doc"]).join(wanted, "doc")
+    texts = docs.select(document_key(), text_of().alias("text")).dropDuplicates(["doc"])
+    return texts.join(wanted, "doc")
 
 
-def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``findings`` by ``doc``. Each row of ``docs`` comes as the struct ``row``, so that no names can clash.
+def pack(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, so that no names can clash, and its ``doc``."""
+    return docs.select(F.struct("*").alias("row"), document_key())
+
+
+def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The packed ``docs`` with what ``findings`` has for their ``doc``, or nulls.
 
     Findings grow with the corpus and unpack to many times their stored size, so they are never broadcast. A hash join
     spares the texts a sort.
     """
-    packed = docs.select(F.struct("*").alias("row"), document_key())
-    return join_on_values(packed, findings.hint("shuffle_hash"), ["doc"], how)
+    return join_on_values(pack(docs), findings.hint("shuffle_hash"), ["doc"], "left")
 
 
 def unpack(attached: DataFrame, **columns: Column) -> DataFrame:
-    """The rows that ``attach`` packed, with some columns replaced or added."""
+    """The rows that ``pack`` packed, with some columns replaced or added."""
     row = F.col("row")
     for name, value in columns.items():
         row = row.withField(name, value)

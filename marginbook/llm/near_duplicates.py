@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marginbook.llm.arrays import SLICE_ROWS, batch_udf, draw, lists, range_sums, records, spread
 from marginbook.llm.bag_minhash import bag_minhash
 from marginbook.llm.banding import Banding, collisions, similar_classes
-from marginbook.llm.documents import attach, document_key, text_of, unpack, with_texts
+from marginbook.llm.documents import document_key, pack, text_of, unpack, with_texts
 from marginbook.llm.tables import stored
 from marginbook.llm.words import RunHasher, split_words
 from marginbook.operators.joins import join_on_values
@@ -85,5 +85,7 @@ def near_duplicate_classes(docs: DataFrame, **settings: float) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_classes``, with all its columns, even if that row is repeated."""
     firsts = _classes(docs, **settings).where("doc = first").select("doc").distinct()
-    kept = attach(docs, stored(firsts), "left_semi")
-    return unpack(kept.groupBy("doc").agg(F.expr("min_by(row, xxhash64(to_json(row))) AS row")))
+    # Rows of one document may differ in their other columns. The least of those is taken, so that retries agree.
+    others = F.to_json(F.col("row").dropFields("text"))
+    single = pack(docs).groupBy("doc").agg(F.min_by("row", others).alias("row"))
+    return unpack(single.join(firsts, "doc", "left_semi"))

@@ -9,7 +9,7 @@ THREAD = [
     "Which ferry runs in winter? I have a bicycle.\nAnd is there tea on board?",
     "On Monday, Kim wrote:\n> Which ferry runs\n> in WINTER?\n\nOnly the small one.",
     "> And is there tea on board?\nYes.\n> I have a bicycle.\nThat is free.",
-    "Thanks!\r\n\r\nAm Dienstag schrieb Sam:\r\n> Kim wrote:\r\n> > Which ferry runs in winter?\r\n> Only the small one.",
+    "Thanks!\r\n\r\nHeute schrieb Sam:\r\n> Kim wrote:\r\n> > Which ferry runs in winter?\r\n> Only the small one.",
     "Try this:\n```\n>>> print(1)\n```\n> An old saying, from elsewhere.",
     "> A message that was lost.\n>> That is free.\nGood to know.",
     "> Only the small one.",
