@@ -22,8 +22,9 @@ from marginbook.llm.documents import text_of, unused_name
 from marginbook.llm.merge_tree import Merges
 from marginbook.llm.words import is_space
 
-# The larger a slice, the more of its chunks are repeats.
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 3 << 20
+# A task remembers the tokens of the first distinct chunks that it meets, up to this size. The frequent ones come early.
+_REMEMBERED_BYTES = 3 << 20
 
 # The first bytes, in UTF-8, of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r", 0xC2, 0xE1, 0xE2, 0xE3])
@@ -89,6 +90,8 @@ class Vocabulary:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile("({})".format("|".join(map(re.escape, longest_first)) or "(?!)"))
 
+        self._known_chunks, self._known_tokens = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
         self._decodes_bytes = settings["decoder"] is not None
         spellings = {number: self._spelling(token) for token, number in (ids | self._added).items()}
         self._spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
@@ -120,14 +123,18 @@ class Vocabulary:
         tokens, offsets = self._merges.merge_pieces(symbols, offsets)
         return lists(tokens.astype(np.int32), offsets)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        chunks, offsets = _chunks(texts)
-        chunks = chunks.dictionary_encode()
-        split = [self._pieces(chunk) for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)]
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        split = [self._pieces(chunk) for chunk in chunks.to_numpy(zero_copy_only=False)]
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        piece_offsets = offsets_of(list(map(len, split)))
-        by_chunk = _concatenated(self._encode_pieces(pieces.dictionary), pieces.indices, piece_offsets)
-        return _concatenated(by_chunk, chunks.indices, offsets)
+        return _concatenated(self._encode_pieces(pieces.dictionary), pieces.indices, offsets_of(list(map(len, split))))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        (chunks, offsets), known = _chunks(texts), len(self._known_chunks)
+        coded = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
+        tokens = pa.concat_arrays([self._known_tokens, self._encode_chunks(coded.dictionary[known:])])
+        fitting = int(np.searchsorted(utf8_bytes(coded.dictionary)[1], _REMEMBERED_BYTES, "right")) - 1
+        self._known_chunks, self._known_tokens = coded.dictionary[:fitting], tokens[:fitting]
+        return _concatenated(tokens, coded.indices[known:], offsets)
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         ids = tokens.flatten().fill_null(-1).to_numpy()

@@ -56,9 +56,10 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name):
     stock += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(chance.choices(stock, k=chance.randrange(25))) for _ in range(3000)]
     texts += ["".join(map(chr, range(start, start + 16))) for start in (*range(0, 0xD000, 97), 0x1F600, 0x10FFF0)]
-    ids = vocabulary(name).encode(pa.array(["ahead", *texts])[1:])
-    found = zip(ids.to_pylist(), vocabulary(name).decode(ids).to_pylist())
-    assert list(found) == [by_library(name, text) for text in texts]
+    for batch in (texts[1000:], texts, texts[:9]):
+        ids = vocabulary(name).encode(pa.array(["ahead", *batch])[1:])
+        found = zip(ids.to_pylist(), vocabulary(name).decode(ids).to_pylist())
+        assert list(found) == [by_library(name, text) for text in batch]
 
 
 def test_odd_rows_make_the_round_trip(spark):
