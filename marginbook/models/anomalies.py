@@ -4,6 +4,8 @@ A value is held against the median of its peers, in units of their spread. Both
 outliers themselves do not hide each other.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from marginbook.functions.transactions import CLIENT_ID, CREATED, SETTLED
 from marginbook.operators.joins import broadcast_if_fits, join_on_values
 from marginbook.operators.latest import latest
 from marginbook.operators.sizes import bytes_in_memory
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.fact import build_fact
 from marginbook.scratch import materialize, materialize_measured
 from marginbook.sources.catalog import Sources
@@ -22,13 +25,14 @@ TRANSACTION_THRESHOLD = 10.0
 DAY_THRESHOLD = 5.0
 
 # Groups of peers from the closest to the widest: what the peers have in common, and how many it takes to tell
-# what is usual.
+# what is usual. The widest takes every transaction.
 _PEER_GROUPS = {
     "client": (["txntype", "settled", "transactiondomain", "band", "clientid", "quarter"], 100),
     "size": (["txntype", "settled", "transactiondomain", "band"], 30),
-    "type": (["txntype", "settled"], 30),
+    "type": (["txntype", "settled"], 1),
 }
 _MIN_PEER_DAYS = 5
+_SEASON_DAYS = 28
 # No spread counts as less than this much money, so cents never raise a flag where all peers agree.
 _MIN_SPREAD = 1.0
 # From the 10th to the 90th percentile, a normal distribution spans this many standard deviations.
@@ -92,19 +96,29 @@ def unusual_transactions(results: DataFrame) -> DataFrame:
 
 
 def unusual_days(results: DataFrame) -> DataFrame:
-    """A type's day is expected to be like the same weekday in the four weeks either side, which follows the trend."""
+    """A type's day is expected to be like the same weekday in the four weeks either side, which follows the trend.
+
+    Where those are too few, it is held against all days of these weeks. For four weeks after a day with rows, days
+    without any count as zero, up to the last day of the data.
+    """
+    daily = results.where("day IS NOT NULL").groupBy("txntype", "day").agg(*(total(m).alias(m) for m in MEASURES))
+    daily, found = materialize_measured(daily, last="zeroifnull(max(unix_date(day)))")
+    following = f"sequence(unix_date(day), least(unix_date(day) + {_SEASON_DAYS}, {found['last']}))"
+    calendar = daily.selectExpr("txntype", f"explode(transform({following}, n -> date_from_unix_date(n))) AS day")
     days = (
-        results.where("day IS NOT NULL")
+        daily.unionByName(calendar, allowMissingColumns=True)
         .groupBy("txntype", "day")
         .agg(*(total(name).alias(name) for name in MEASURES))
         .unpivot(["txntype", "day"], list(MEASURES), "measure", "value")
     )
     series = Window.partitionBy("txntype", "measure")
-    same_weekday = Window.partitionBy("txntype", "measure", F.weekday("day"))
-    season = same_weekday.orderBy(F.unix_date("day")).rangeBetween(-28, 28)
+    weekdays, all_days = (
+        F.collect_list("value").over(peers.orderBy(F.unix_date("day")).rangeBetween(-_SEASON_DAYS, _SEASON_DAYS))
+        for peers in (Window.partitionBy("txntype", "measure", F.weekday("day")), series)
+    )
     scored = (
-        days.withColumn("nearby", F.sort_array(F.collect_list("value").over(season)))
-        .where(f"size(nearby) >= {_MIN_PEER_DAYS}")
+        days.withColumn("by_weekday", F.size(weekdays) >= _MIN_PEER_DAYS)
+        .withColumn("nearby", F.sort_array(F.when(F.col("by_weekday"), weekdays).otherwise(all_days)))
         .withColumn("expected", F.expr("double(nearby[int(size(nearby) / 2)])"))
         .withColumn("misses", F.percentile_approx(F.expr("value - expected"), [0.1, 0.9]).over(series))
         .selectExpr(
@@ -112,7 +126,7 @@ def unusual_days(results: DataFrame) -> DataFrame:
             f"(misses[1] - misses[0]) / {_DECILE_SPAN} AS spread",
             "NULL AS clientid",
             "NULL AS txn_key",
-            "'weekday' AS compared_with",
+            "IF(by_weekday, 'weekday', 'season') AS compared_with",
         )
     )
     return _flag(scored, "day", DAY_THRESHOLD)
@@ -124,7 +138,7 @@ def profit_anomalies(fact: DataFrame, sources: Sources) -> DataFrame:
     return unusual_transactions(results).union(unusual_days(results))
 
 
-def profit_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+def profit_anomaly_detection(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The transactions and days that are unusual for their type, client and season."""
     sources = Sources.from_folder(spark, source_dir)
-    return profit_anomalies(build_fact(sources), sources)
+    return profit_anomalies(build_fact(sources, clock), sources)

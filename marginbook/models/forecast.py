@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.functions.transactions import CREATED, SETTLED, of_type, type_name
 from marginbook.operators.latest import latest
-from marginbook.scratch import materialize_measured
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
 
 FORECAST_TYPES = ("BILL_PAYMENT", "TOP_UP")
@@ -17,13 +17,14 @@ FORECAST_TYPES = ("BILL_PAYMENT", "TOP_UP")
 _HALF_LIFE_DAYS = 60
 # Added to the variance of the days, this flattens a trend that rests on just a few of them.
 _TREND_DAMPING = 50
+# Days without rows count as days without fees for this long after a day with rows. A longer gap tells nothing.
+_SILENT_DAYS = 14
+# A day weighs less the further its fees exceed this multiple of the type's 90th percentile, as mistyped ones do.
+_PLAUSIBLE_MULTIPLE = 1.5
 
 
 def _daily_fees(transactions: DataFrame, start: date, days: int) -> DataFrame:
-    """A row per type and day up to the horizon, with ``ahead`` counting days from ``start``.
-
-    ``usual`` is what the model learns from: the earlier days' fees, with mistyped ones cut to the 99th percentile.
-    """
+    """A row per type and day up to the horizon, with its ``actual`` fees. ``ahead`` counts days from ``start``."""
     fees = latest(
         transactions,
         "txntype",
@@ -31,44 +32,38 @@ def _daily_fees(transactions: DataFrame, start: date, days: int) -> DataFrame:
         "service_fees",
         where=f"{SETTLED} AND {of_type(*FORECAST_TYPES)}",
     ).where(f"ahead < {days}")
-    # History starts at a low quantile, so that a few misdated rows do not add years of empty days to it.
-    first_day = "zeroifnull(percentile_approx(IF(ahead < 0, ahead, NULL), 0.002))"
-    fees, seen = materialize_measured(fees.drop("id"), first=first_day)
-    ceilings = fees.where("ahead < 0").groupBy("txntype").agg(F.expr("percentile_approx(service_fees, 0.99) ceiling"))
-    calendar = transactions.sparkSession.range(seen["first"], days, numPartitions=1).select(
+    daily = materialize(fees.groupBy("txntype", "ahead").agg(total("service_fees").alias("fees")))
+    observed = daily.where("ahead < 0").selectExpr(f"explode(sequence(ahead, least(ahead + {_SILENT_DAYS}, -1)))")
+    calendar = transactions.sparkSession.range(days, numPartitions=1).union(observed).select(
         F.col("id").cast("int").alias("ahead"),
         F.explode(F.lit([type_name(name) for name in FORECAST_TYPES])).alias("txntype"),
     )
-    # One ceiling per forecast type is broadcast.
-    return (
-        fees.where(F.col("ahead") >= seen["first"])
-        .join(F.broadcast(ceilings), "txntype", "left")
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("txntype", "ahead")
-        .agg(
-            total("service_fees").alias("actual"),
-            total("IF(service_fees > ceiling, ceiling, service_fees)", "double").alias("usual"),
-        )
-    )
+    filled = daily.unionByName(calendar, allowMissingColumns=True)
+    return filled.groupBy("txntype", "ahead").agg(total("fees").alias("actual"))
 
 
 def forecast_fees(transactions: DataFrame, start: date, days: int) -> DataFrame:
     """The ``forecast`` for ``days`` days from ``start``, made only from earlier days, next to the ``actual`` fees.
 
-    The fit is weighted least squares over one row per type and day, in which the forecast days weigh nothing.
+    The fit is weighted least squares over one row per type and day, in which the forecast days weigh nothing. Every
+    earlier row takes part; old days and implausibly high ones weigh less.
     """
 
     def mean(value: str, group: str = "txntype") -> str:
         return f"try_divide(sum(weight * {value}) OVER (PARTITION BY {group}), sum(weight) OVER (PARTITION BY {group}))"
 
-    slope = f"{mean('distance * usual')} / ({mean('distance * distance')} + {_TREND_DAMPING})"
+    high = "percentile(IF(ahead < 0 AND fees != 0, abs(fees), NULL), 0.9) OVER (PARTITION BY txntype)"
+    age = "(ahead - max(IF(ahead < 0, ahead, NULL)) OVER (PARTITION BY txntype))"
+    slope = f"{mean('distance * fees')} / ({mean('distance * distance')} + {_TREND_DAMPING})"
     same_weekday = "txntype, pmod(ahead, 7)"
-    pattern = f"ifnull(try_divide({mean('usual', same_weekday)}, {mean('trend', same_weekday)}), 1)"
+    pattern = f"ifnull(try_divide({mean('fees', same_weekday)}, {mean('trend', same_weekday)}), 1)"
     return (
         _daily_fees(transactions, start, days)
-        .selectExpr("*", f"IF(ahead < 0, pow(2, ahead / {_HALF_LIFE_DAYS}), 0) AS weight")
+        .selectExpr("*", "double(actual) AS fees")
+        .selectExpr("*", f"greatest(abs(fees) / ({_PLAUSIBLE_MULTIPLE} * {high}), 1) AS excess")
+        .selectExpr("*", f"IF(ahead < 0, pow(2, {age} / {_HALF_LIFE_DAYS}) / (excess * excess), 0) AS weight")
         .selectExpr("*", f"ahead - {mean('ahead')} AS distance")
-        .selectExpr("*", f"greatest({mean('usual')} + distance * {slope}, 0) AS trend")
+        .selectExpr("*", f"greatest({mean('fees')} + distance * {slope}, 0) AS trend")
         .selectExpr("*", f"greatest(trend * {pattern}, 0) AS forecast")
         .where("ahead >= 0")
         .selectExpr("txntype", f"DATE '{start}' + ahead AS day", "actual", "forecast")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
 from marginbook.functions.transactions import SETTLED
+from marginbook.operators.joins import join_on_values
 from marginbook.operators.latest import latest
+from marginbook.operators.ordered import running_sums
 from marginbook.scratch import materialize, new_folder
 from marginbook.sources.catalog import Sources
 from marginbook.storage.table import open_table
@@ -14,9 +16,6 @@ from marginbook.storage.table import open_table
 SEGMENTS = 5
 MIN_TRANSACTIONS = 5
 
-# Types get an axis each, the most used first. Should there ever be more than this, the rarest share one.
-_AXES = 64
-
 
 def type_mixes(transactions: DataFrame) -> DataFrame:
     """Per wallet with enough settled transactions, each type's ``share`` of them."""
@@ -32,18 +31,22 @@ def type_mixes(transactions: DataFrame) -> DataFrame:
 
 
 def assign_segments(mixes: DataFrame) -> DataFrame:
-    """Cluster the wallets' mixes by k-means."""
-    most_used = mixes.groupBy("txntype").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "txntype")
-    types = [row.txntype for row in most_used.take(_AXES)]
-    axes = [*(F.col("txntype") == name for name in types), ~F.col("txntype").isin(types)]
+    """Cluster the wallets' mixes by k-means, with an axis for every type. A few distinct mixes are a segment each."""
+    axes = running_sums(mixes.select("txntype").distinct(), [], ["txntype"], {"axis": "1"})
     wallets = materialize(
-        mixes.groupBy("walletdetailsid", "transactions").agg(
+        join_on_values(mixes, axes, ["txntype"])
+        .groupBy("walletdetailsid", "transactions", "axis_total")
+        .agg(
             total("service_fees").alias("service_fees"),
-            F.array(*(total(F.when(axis, F.col("share")), "double") for axis in axes)).alias("features"),
+            F.expr("map_from_entries(collect_list(struct(axis, share))) AS shares"),
         )
     )
-    if not types:
-        return wallets.withColumn("segment", F.lit(0)).drop("features")
+    features = "transform(sequence(1, axis_total), axis -> zeroifnull(shares[axis])) AS features"
+    wallets = wallets.selectExpr("walletdetailsid", "transactions", "service_fees", features)
+    distinct = wallets.select("features").distinct()
+    if distinct.limit(SEGMENTS + 1).count() <= SEGMENTS:
+        numbered = distinct.withColumn("segment", F.row_number().over(Window.orderBy("features")) - 1)
+        return wallets.join(F.broadcast(numbered), "features").drop("features")
     model = KMeans(k=SEGMENTS, predictionCol="segment", maxIter=20, tol=1e-3, seed=1).fit(wallets)
     return model.transform(wallets).drop("features")
 

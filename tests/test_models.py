@@ -17,7 +17,7 @@ from marginbook.models.segments import segment_wallets, wallet_segments
 from marginbook.scratch import new_folder
 from marginbook.sources.catalog import Sources
 from marginbook.storage.table import open_table
-from tests.support import FAILED, POSTED, settled_transactions, transaction, write_tables
+from tests.support import FAILED, POSTED, kind, settled_transactions, transaction, write_tables
 
 pytestmark = pytest.mark.slow
 
@@ -141,3 +141,38 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, sample_dir, predict)
     before, after = (dict(predict(given, new_folder(spark, "model")).collect()) for given in (rows, altered))
     common = list(before.keys() & after.keys())
     assert common and [after[key] for key in common] == pytest.approx([before[key] for key in common])
+
+
+@pytest.mark.parametrize("mixes", [1, 4, 7])
+def test_mixes_that_differ_only_in_the_rarest_of_seventy_types_stay_apart(spark, tmp_path, mixes):
+    rows = [
+        transaction(f"{wallet} {used}", str(used), walletdetailsid=str(wallet))
+        for wallet in range(2 * mixes)
+        for used in (*range(66), 100 + wallet % mixes)
+    ]
+    found = wallet_segments(spark, write_tables(tmp_path, transactions_dimension=rows)).collect()
+    assert {row.segment for row in found} == set(range(min(mixes, 5)))
+    assert len({(int(row.walletdetailsid) % mixes, row.segment) for row in found}) == mixes
+
+
+def top_ups(day, count, fee):
+    created = datetime(2024, 1, 1) + timedelta(days=day)
+    return [transaction(f"{day} {fee} {n}", service_fees=fee, **{CREATED: created}) for n in range(count)]
+
+
+def test_the_forecast_learns_from_every_earlier_row_but_little_from_a_mistyped_one(spark, tmp_path):
+    def forecast(name, more):
+        rows = [row for day in range(110, 168) for row in top_ups(day, 20, "1")] + more
+        found = fee_revenue_forecast(spark, write_tables(tmp_path / name, transactions_dimension=rows))
+        return [row.forecast for row in found.collect() if row.txntype == kind("TOP_UP")]
+
+    assert sum(forecast("low", top_ups(0, 1, "5"))) != pytest.approx(sum(forecast("high", top_ups(0, 1, "25"))))
+    assert forecast("mistyped", top_ups(160, 1, "90000")) == pytest.approx([20] * 14, rel=0.01)
+
+
+def test_an_outlier_among_few_peers_and_a_day_without_rows_are_flagged(spark, tmp_path):
+    rows = [row for day in range(70) if day != 40 for row in top_ups(day, 10, "2")]
+    bills = [*top_ups(69, 25, "2.0"), *top_ups(69, 1, "90000")]
+    rows += [{**row, "txntype": kind("BILL_PAYMENT")} for row in bills]
+    flags = profit_anomaly_detection(spark, write_tables(tmp_path, transactions_dimension=rows)).collect()
+    assert {flag.txn_key or flag.day for flag in flags} == {"69 90000 0", date(2024, 2, 10)}
