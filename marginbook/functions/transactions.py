@@ -16,6 +16,8 @@ OFF_US = "transactiondomain = 'TransactionDomains_OFF_US'"
 DEBIT = "lower(interchangeaction) = 'debit'"
 CREDIT = "lower(interchangeaction) = 'credit'"
 
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
 
 def type_name(short_name: str) -> str:
     """The ``txntype`` value for a short name such as ``TOP_UP``."""
@@ -40,11 +42,16 @@ def client_detail(member: str) -> str:
     """A top-level member of ``clientdetails`` as text; null if it is absent or null, or the JSON is invalid.
 
     Spark stops reading at the end of the first value. Parsing the document as the first of a pair makes it read on,
-    and so refuse trailing garbage. A document that neither spells the name nor could have escaped it is not parsed.
+    and so refuse trailing garbage. The second holds the document's digest, which the document cannot supply itself.
+    A number is quoted first, so that it keeps its own digits. A document that neither spells the name nor could have
+    escaped it is not parsed.
     """
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    pair = f"from_json(concat('[', clientdetails, ',null]'), 'array<struct<{member}:string>>', {strict})"
-    value = f"transform(array({pair}), pair -> IF(size(pair) = 2, pair[0].{member}, NULL))[0]"
+    quoted = rf"""regexp_replace(clientdetails, r'("{member}"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')"""
+    marked = f"""concat('[', {quoted}, ',{{"{member}":"', md5(clientdetails), '"}}]')"""
+    pair = f"from_json({marked}, 'array<struct<{member}:string>>', {strict})"
+    whole = f"size(pair) = 2 AND get(pair, 1).{member} = md5(clientdetails)"
+    value = f"transform(array({pair}), pair -> IF({whole}, pair[0].{member}, NULL))[0]"
     return rf"IF(contains(clientdetails, '{member}') OR contains(clientdetails, r'\u00'), {value}, NULL)"
 
 

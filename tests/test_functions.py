@@ -42,6 +42,10 @@ def test_only_a_top_level_member_of_valid_json_names_the_client(spark):
         '{"clientId": "12"} x': None,
         '{"clientId": "12"}, {}': None,
         '{"clientId": "12"}]': None,
+        '{"clientId": "12"},{}] x': None,
+        '{"clientId": "12"},{"clientId": "12"}]': None,
+        '{"clientId": 1.50}': "1.50",
+        '{"clientId": 01}': None,
         '{"clientId": "12"}}': None,
         "{'clientId': '12'}": None,
         "": None,
