@@ -1,8 +1,11 @@
 """What a settled transaction costs the provider."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions.transactions import BANK_PAYMENT, BILL_OR_TOP_UP, BUSINESS_DEPOSIT, DEBIT, OFF_US, of_type
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.rules import Book, Rule
 from marginbook.plans.terms import bank_fees, disbursement_fees, network_tariff, processing_rate
 from marginbook.sources.catalog import Sources
@@ -94,9 +97,9 @@ def cost_bill_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return COSTS.only(BILL_SHARE).lines(Sources.from_folder(spark, source_dir))
 
 
-def cost_bank_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_bank_payments(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """Bank payments, reversed or not: the processor's fee plus the batch's discount."""
-    return COSTS.only(BANK_PAYMENTS).lines(Sources.from_folder(spark, source_dir))
+    return COSTS.only(BANK_PAYMENTS).lines(Sources.from_folder(spark, source_dir), clock)
 
 
 def cost_sme_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,6 +107,6 @@ def cost_sme_deposits(spark: SparkSession, source_dir: str) -> DataFrame:
     return COSTS.only(SME_DEPOSITS).lines(Sources.from_folder(spark, source_dir)).drop("price")
 
 
-def cost_book(spark: SparkSession, source_dir: str) -> DataFrame:
+def cost_book(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The lines of all cost rules, with the items that the fact does not show."""
-    return COSTS.lines(Sources.from_folder(spark, source_dir))
+    return COSTS.lines(Sources.from_folder(spark, source_dir), clock)

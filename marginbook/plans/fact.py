@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import CENTS
 from marginbook.functions.times import local_time
-from marginbook.operators.joins import look_up
+from marginbook.operators.joins import join_on_values, look_up
 from marginbook.plans.clock import REPORTING_CLOCK, load_stamp
 from marginbook.plans.costs import COSTS
 from marginbook.plans.keys import CALENDAR_KEYS, PARTY_KEYS, resolve_keys
 from marginbook.plans.revenues import REVENUES
 from marginbook.plans.rules import line_totals
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
 
 BOOKS = (COSTS, REVENUES)
@@ -29,28 +30,63 @@ TOTALS = ("cost_before_vat", "revenue_before_vat", "cost_after_vat", "revenue_af
 _TEXT_KEYS = ("txn_key", *PARTY_KEYS)
 _NUMBERS = (*CALENDAR_KEYS, "amount", *TOTALS)
 
+_MEASURES = ("cost", "revenue")
+_PAIRINGS_PER_SALT = 10_000
+_MAX_SALTS = 4096
 
-def booked_totals(sources: Sources, clock: datetime) -> DataFrame:
-    """Per details id, each combination of cost and revenue totals, and how many pairs of lines give it."""
+
+def counted_totals(sources: Sources, clock: datetime) -> DataFrame:
+    """Per details id and ``book``, each distinct pair of totals and the number of ``lines`` that give it."""
     lines = line_totals(BOOKS, sources, clock, "txndetailsid").where("txndetailsid IS NOT NULL")
-    # A filter on ``book`` would be pushed down to the scans and double them. One on an aggregate cannot be, so both
-    # books read the same shuffle.
-    counted = lines.groupBy("txndetailsid", "book", "before_vat", "after_vat").agg(
-        F.expr("count(*) AS lines"), F.expr("any(book = 'cost') AS is_cost")
-    )
+    return lines.groupBy("txndetailsid", "book", "before_vat", "after_vat").agg(F.count("*").alias("lines"))
 
-    def totals_of(measure: str) -> DataFrame:
-        renamed = (f"{name} AS {measure}_{name}" for name in ("before_vat", "after_vat", "lines"))
-        return counted.where(f"is_cost = {measure == 'cost'}").selectExpr("txndetailsid", *renamed)
 
-    both = totals_of("cost").join(totals_of("revenue"), "txndetailsid", "full")
-    return both.selectExpr("txndetailsid", *TOTALS, "ifnull(cost_lines, 1) * ifnull(revenue_lines, 1) AS line_pairs")
+def booked_totals(sources: Sources, clock: datetime) -> DataFrame:
+    """The ``counted_totals``, computed once, each as a struct in the column of its book."""
+    totals = (f"IF(book = '{book}', struct(before_vat, after_vat, lines), NULL) AS {book}" for book in _MEASURES)
+    return materialize(counted_totals(sources, clock)).selectExpr("txndetailsid", "lines", *totals)
+
+
+def pair_with_totals(keys: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each key row with each of the ``combinations`` of a ``cost`` and a ``revenue`` total of its details id.
+
+    Most details ids have one combination, which a single lookup finds. The key rows of the others are salted by
+    transaction and their totals repeated for every salt, the more the larger their product, so that many tasks form it.
+    """
+    combinations = "greatest(count(cost), 1) * greatest(count(revenue), 1)"
+    salts = f"int(least(ceil(double({combinations}) * sum(lines) / {_PAIRINGS_PER_SALT}), {_MAX_SALTS}))"
+    details = totals.groupBy("txndetailsid").agg(
+        F.expr(f"{combinations} AS combinations"),
+        F.expr(f"IF({combinations} > 1, {salts}, NULL) AS salts"),
+        *(F.max(book).alias(book) for book in _MEASURES),
+    )
+    crowded = join_on_values(totals, details.select("txndetailsid", "salts").dropna(), ["txndetailsid"])
+    repeated = crowded.selectExpr(
+        *_MEASURES, "explode(transform(sequence(0, salts - 1), salt -> concat(salt, ':', txndetailsid))) AS salted"
+    )
+    rows = look_up(keys, details, "txndetailsid", salt="txn_key")
+    rows = rows.withColumn("salted", F.expr("concat(pmod(xxhash64(txn_key), salts), ':', txndetailsid)"))
+    for book in _MEASURES:
+        each = repeated.selectExpr("salted", f"{book} AS each").dropna()
+        rows = look_up(rows, each, "salted", salt="txn_key").withColumn(book, F.coalesce("each", book)).drop("each")
+    return rows
 
 
 def count_pairings(keys: DataFrame, totals: DataFrame) -> DataFrame:
-    """The grain of the fact: distinct keys, amount and unrounded totals, with their number of ``pairings``."""
-    paired = look_up(keys, totals, "txndetailsid", salt="txn_key")
-    return paired.groupBy(*_TEXT_KEYS, *_NUMBERS).agg(F.expr("sum(ifnull(line_pairs, 1)) AS pairings"))
+    """The grain of the fact: distinct keys, amount and unrounded totals, with their number of ``pairings``.
+
+    ``key_share`` divides each key row evenly among its fact rows.
+    """
+    spelt = (f"{book}.{total} AS {book}_{total}" for book in _MEASURES for total in ("before_vat", "after_vat"))
+    return (
+        pair_with_totals(keys, totals)
+        .selectExpr("*", *spelt)
+        .groupBy(*_TEXT_KEYS, *_NUMBERS)
+        .agg(
+            F.expr("sum(ifnull(cost.lines, 1) * ifnull(revenue.lines, 1)) AS pairings"),
+            F.expr("sum(1 / ifnull(combinations, 1)) AS key_share"),
+        )
+    )
 
 
 def fact_columns(clock: datetime) -> list[str]:
@@ -84,6 +120,6 @@ def build_fact(sources: Sources, clock: datetime = REPORTING_CLOCK, batch: DataF
     return count_pairings(keys, booked_totals(sources, clock)).selectExpr(*fact_columns(clock))
 
 
-def transaction_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_profit(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The rows of the profit fact, computed from the sources without being stored."""
-    return build_fact(Sources.from_folder(spark, source_dir))
+    return build_fact(Sources.from_folder(spark, source_dir), clock)

@@ -19,6 +19,12 @@ _NAMED_CLIENT = r"""
     END"""
 
 
+def with_client_only(transactions: DataFrame) -> DataFrame:
+    """The transactions with their ``clientdetails`` cut down to what the keys need of them."""
+    named = transactions.withColumn("clientid", F.expr(CLIENT_ID))
+    return named.withColumn("clientdetails", F.expr(f"to_json(struct({_NAMED_CLIENT} AS clientId))")).drop("clientid")
+
+
 def _with_calendar_keys(rows: DataFrame, sources: Sources) -> DataFrame:
     days = broadcast_if_small(sources["date_dimension"].selectExpr("full_date", "date_id"))
     minutes = broadcast_if_small(

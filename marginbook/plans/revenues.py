@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.functions.transactions import (
@@ -14,6 +16,7 @@ from marginbook.functions.transactions import (
     TRANSFER_SENT,
     of_type,
 )
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.rules import Book, Rule
 from marginbook.plans.terms import bank_fees, disbursement_fees
 from marginbook.sources.catalog import Sources
@@ -85,9 +88,9 @@ REVENUES = Book(
 )
 
 
-def revenue_bank_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_bank_payments(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """Bank payments that were not reversed: the fee of their batch."""
-    return REVENUES.only(BANK_PAYMENTS).lines(Sources.from_folder(spark, source_dir))
+    return REVENUES.only(BANK_PAYMENTS).lines(Sources.from_folder(spark, source_dir), clock)
 
 
 def revenue_disbursements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,6 +108,6 @@ def revenue_direct_fees(spark: SparkSession, source_dir: str) -> DataFrame:
     return REVENUES.only(*DIRECT_FEES).lines(Sources.from_folder(spark, source_dir))
 
 
-def revenue_book(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_book(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The lines of all revenue rules, with the items that the fact does not show."""
-    return REVENUES.lines(Sources.from_folder(spark, source_dir))
+    return REVENUES.lines(Sources.from_folder(spark, source_dir), clock)

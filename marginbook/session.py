@@ -11,6 +11,8 @@ DEFAULTS = {
     # Adaptive execution sizes shuffles and splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot partition is split even where the next join could have reused it.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Partitions are judged by their compressed size, and copies of one row compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",

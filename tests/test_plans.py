@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook.operators import joins, sizes
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.costs import cost_bill_share
-from marginbook.plans.fact import build_fact, transaction_profit
+from marginbook.plans.fact import booked_totals, build_fact, counted_totals, pair_with_totals, transaction_profit
+from marginbook.plans.keys import resolve_keys
 from marginbook.sources.catalog import TRANSACTIONS, Sources
-from tests.support import configured, make_sources, rows_of, transaction
+from tests.support import OFF_US, configured, make_sources, rows_of, transaction
 
 pytestmark = pytest.mark.slow
 
@@ -19,6 +21,7 @@ LOW_THRESHOLDS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
 }
 
@@ -34,11 +37,12 @@ def transaction_scans(plan):
 
 
 def test_the_fact_scans_the_transactions_four_times_and_stays_in_the_jvm(spark, sample_dir):
-    plan = final_plan(transaction_profit(spark, sample_dir))
+    plan = final_plan(counted_totals(Sources.from_folder(spark, sample_dir), REPORTING_CLOCK))
+    plan += final_plan(transaction_profit(spark, sample_dir))
     scans = transaction_scans(plan)
     assert len(scans) == 4
     assert sum("clientdetails" in scan for scan in scans) == 1
-    assert not re.search("Python|Cartesian|NestedLoop", plan)
+    assert not re.search("Python|Cartesian|NestedLoop|FullOuter", plan)
 
 
 def test_a_rule_reads_only_its_rows_and_columns(spark, sample_dir):
@@ -77,6 +81,16 @@ def test_the_partitions_of_hot_keys_are_split_and_pairings_are_only_counted(spar
         assert any(f"_right_{key}" in join for join in split), key
 
 
+def test_many_different_totals_on_one_details_id_are_paired_by_many_tasks(spark, tmp_path):
+    basket = {"txndetailsid": "hot", "transactiondomain": OFF_US}
+    sources = make_sources(spark, tmp_path, [transaction(str(n), service_fees=str(n), **basket) for n in range(80)])
+    with configured(spark, LOW_THRESHOLDS):
+        paired = pair_with_totals(resolve_keys(sources.transactions, sources), booked_totals(sources, REPORTING_CLOCK))
+        by_task = paired.groupBy(F.spark_partition_id()).agg(F.expr("count(cost, revenue)")).collect()
+    assert sum(rows for _, rows in by_task) == 80**3
+    assert max(rows for _, rows in by_task) < 80**3 / 5
+
+
 @pytest.mark.parametrize("limit", [sizes.SMALL_FILE_BYTES, 100])
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, sample_dir, monkeypatch, limit):
     monkeypatch.setattr(sizes, "SMALL_FILE_BYTES", limit)
