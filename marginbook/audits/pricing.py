@@ -109,19 +109,19 @@ def stratified_sample(transactions: DataFrame, size: int, seed: str) -> DataFram
     )
 
 
-def audit_rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_rate_coverage(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The days on which processing rates leave gaps or overlap."""
-    return rate_coverage(Sources.from_folder(spark, source_dir))
+    return rate_coverage(Sources.from_folder(spark, source_dir), clock)
 
 
-def audit_rule_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_rule_coverage(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The settled business that the rules miss or cannot price."""
-    return rule_coverage(Sources.from_folder(spark, source_dir))
+    return rule_coverage(Sources.from_folder(spark, source_dir), clock)
 
 
-def audit_vat_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_vat_factors(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The VAT factors that the rules applied: doubled defaults, rates stored as factors, costs without VAT."""
-    return vat_factors(Sources.from_folder(spark, source_dir))
+    return vat_factors(Sources.from_folder(spark, source_dir), clock)
 
 
 def audit_sample_by_type(spark: SparkSession, source_dir: str, size: int = 25, seed: str = "audit-2024:") -> DataFrame:

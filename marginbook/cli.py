@@ -1,6 +1,7 @@
 """Run the mart from a scheduler or a shell."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -8,13 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginbook.audits.quality_gate import QualityGate
+from marginbook.audits.quality_gate import ForeignKeyGate, QualityGate
 from marginbook.jobs import FACT_REPORTS, STREAMS, batch_jobs
 from marginbook.loads.arrivals import load_arrived_files
-from marginbook.loads.corrections import backfill_month, repair_late_wallets
-from marginbook.loads.fact_load import load_fact, watermark_of
+from marginbook.loads.corrections import backfill_month, repair_late_wallets, reprice, undo_load
+from marginbook.loads.fact_load import Audit, load_fact, watermark_of
 from marginbook.loads.summary import refresh_summary
-from marginbook.plans.clock import utc_now
+from marginbook.plans.clock import REPORTING_CLOCK, utc_now
 from marginbook.session import build_session
 from marginbook.sources.catalog import SCHEMAS, Sources
 from marginbook.sources.preflight import verify_sources
@@ -39,6 +40,22 @@ def _verified_sources(spark: SparkSession, args: Arguments) -> Sources:
     return _sources(spark, args)
 
 
+def _gate(spark: SparkSession, args: Arguments) -> Audit:
+    """The checks that the options ask for, against the dimensions as they are when a draft is ready."""
+
+    def audit(draft: Snapshot) -> None:
+        if args.orphans:
+            ForeignKeyGate(_sources(spark, args), refuse=args.orphans == "refuse")(draft)
+        if args.gate:
+            QualityGate(_sources(spark, args))(draft)
+
+    return audit
+
+
+def _at_clock(job: Callable, args: Arguments) -> Callable:
+    return partial(job, clock=args.clock) if "clock" in inspect.signature(job).parameters else job
+
+
 def _finish_change(fact: Snapshot, args: Arguments) -> None:
     log.info("%s is at version %d, watermark %s", fact.root, fact.version, watermark_of(fact))
     if args.summary:
@@ -61,25 +78,38 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         args.clock,
         full_refresh=args.full_refresh,
         revisit_siblings=args.revisit_siblings,
-        audit=QualityGate(sources) if args.gate else None,
+        audit=_gate(spark, args),
+        name=args.name,
     )
     _finish_change(load.table, args)
 
 
 def _load_files(spark: SparkSession, args: Arguments) -> None:
     """Load the transaction files that the fact does not reflect yet, whatever their load dates."""
-    _finish_change(load_arrived_files(spark, partial(_verified_sources, spark, args), args.fact, args.clock), args)
+    open_sources = partial(_verified_sources, spark, args)
+    _finish_change(load_arrived_files(spark, open_sources, args.fact, args.clock, audit=_gate(spark, args)), args)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the transactions created in one month."""
-    _finish_change(backfill_month(_verified_sources(spark, args), args.fact, args.clock, args.month), args)
+    sources = _verified_sources(spark, args)
+    _finish_change(backfill_month(sources, args.fact, args.clock, args.month, _gate(spark, args)), args)
 
 
 def _repair_wallets(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the transactions of wallets whose rows arrived late."""
     sources = _verified_sources(spark, args)
-    _finish_change(repair_late_wallets(sources, args.fact, args.clock, args.arrived_after), args)
+    _finish_change(repair_late_wallets(sources, args.fact, args.clock, args.arrived_after, _gate(spark, args)), args)
+
+
+def _reprice(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the loaded transactions that changed tariffs, rates or fee records affect."""
+    _finish_change(reprice(_verified_sources(spark, args), args.fact, args.clock, audit=_gate(spark, args)), args)
+
+
+def _undo(spark: SparkSession, args: Arguments) -> None:
+    """Undo the load that published a version, so that the next load takes its rows again. Safe to repeat."""
+    _finish_change(undo_load(spark, args.fact, args.version), args)
 
 
 def _roll_back(spark: SparkSession, args: Arguments) -> None:
@@ -89,12 +119,13 @@ def _roll_back(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run a report over the stored fact."""
-    _deliver(FACT_REPORTS[args.name](open_table(spark, args.fact).rows(), _verified_sources(spark, args)), args)
+    report = _at_clock(FACT_REPORTS[args.name], args)
+    _deliver(report(open_table(spark, args.fact).rows(), _verified_sources(spark, args)), args)
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run a job straight over the sources."""
-    _deliver(batch_jobs()[args.name](spark, args.sources), args)
+    _deliver(_at_clock(batch_jobs()[args.name], args)(spark, args.sources), args)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -123,7 +154,7 @@ def _utc_clock(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    sources, fact, summary, clock, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    sources, fact, summary, clock, gate, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     sources.add_argument("--sources", help="the folder of the source tables (default: the session's catalog)")
     sources.add_argument(
         "--table", action="append", default=[], type=_table, metavar="SOURCE=NAME", help="a source in the catalog"
@@ -131,6 +162,11 @@ def _parser() -> argparse.ArgumentParser:
     fact.add_argument("--fact", required=True, help="the folder of the stored fact")
     summary.add_argument("--summary", help="the folder of a daily profit summary to keep in step with the fact")
     clock.add_argument("--clock", type=_utc_clock, default=utc_now(), help="the run's time in UTC (default: now)")
+    gate.add_argument("--gate", action="store_true", help="check all constraints of the whole fact before publishing")
+    gate.add_argument("--orphans", choices=("warn", "refuse"), help="check the foreign keys of the new rows")
+    result.add_argument(
+        "--clock", type=_utc_clock, default=REPORTING_CLOCK, help="when open-ended rates end (default: %(default)s UTC)"
+    )
     result.add_argument("--output", help="write the result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
 
@@ -142,15 +178,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    change = (sources, fact, summary, clock)
+    change = (sources, fact, summary, clock, gate)
     load = command("load", _load, *change)
     load.add_argument("--full-refresh", action="store_true", help="rebuild everything, ignoring the watermark")
     load.add_argument("--revisit-siblings", action="store_true", help="also rebuild what shares a new details id")
-    load.add_argument("--gate", action="store_true", help="check all constraints before publishing")
+    load.add_argument("--name", help="keep a view of this name in the catalog that shows the current rows")
     command("load-files", _load_files, *change)
     command("backfill", _backfill, *change).add_argument("month", type=_month, help="such as 2024-03")
     repair = command("repair-wallets", _repair_wallets, *change)
     repair.add_argument("arrived_after", type=datetime.fromisoformat, help="a local time")
+    command("reprice", _reprice, *change)
+    command("undo", _undo, fact, summary).add_argument("version", type=int)
     command("roll-back", _roll_back, fact, summary).add_argument("version", type=int)
     command("report", _report, sources, fact, result).add_argument("name", choices=FACT_REPORTS)
     run = command("run", _run, result)

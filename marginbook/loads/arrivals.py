@@ -1,18 +1,22 @@
 """Loading while upstream loads, or another run, are still writing.
 
 A time watermark assumes that rows appear in the order of their ``loaddate``. A slow upstream load breaks that: its
-rows appear behind the watermark and are never loaded. This load does not look at ``loaddate``. It remembers which
-source *files* the fact reflects and takes whatever other files it finds, so it needs a source that only ever gains
-files.
+rows appear behind the watermark and are never loaded. This load does not look at ``loaddate``. It keeps a table
+of the source *files* that the fact reflects and takes whatever other files it finds, so it needs a source that only
+ever gains files.
 """
 
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from marginbook.loads.fact_load import Audit, build_all, draft_batch, publish_audited, rebuild_with_siblings
+from marginbook.loads.fact_load import Audit, draft_batch, laid_out, publish_audited, rebuild_with_siblings
+from marginbook.plans.fact import build_fact
+from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
 from marginbook.storage.table import ConcurrentUpdate, Snapshot, open_table
 
@@ -20,18 +24,23 @@ log = logging.getLogger(__name__)
 
 
 def _load_once(table: Snapshot, sources: Sources, clock: datetime, audit: Audit | None) -> Snapshot:
-    present = set(sources.transactions.inputFiles())
-    reflected = set(table.properties.get("source_files", ()))
+    file = F.col("_metadata.file_path")
+    present = materialize(sources.transactions.select(file.alias("file")).distinct())
+    listed_in = table.properties.get("source_files")
+    reflected = sources.spark.read.schema(present.schema).parquet(f"{table.root}/{listed_in}") if listed_in else None
 
-    whole = not reflected or not reflected <= present
+    whole = not listed_in or not reflected.join(present, "file", "left_anti").isEmpty()
     if whole:
-        batch = build_all(sources, clock)
-    elif arrived := sorted(present - reflected):
-        new = sources.spark.read.schema(sources.transactions.schema).parquet(*arrived)
-        batch = rebuild_with_siblings(sources, clock, new)
+        batch = build_fact(sources, clock)
+    elif arrived := [row.file for row in present.join(reflected, "file", "left_anti").collect()]:
+        # Only the names of the new files are collected. As a filter they keep the scan off all others.
+        batch = rebuild_with_siblings(sources, clock, sources.transactions.where(file.isin(arrived)))
     else:
         return table
-    return publish_audited(draft_batch(table, batch, whole=whole).noting(source_files=sorted(present)), audit)
+    listed_in = f"source-files/{uuid4().hex}"
+    present.write.parquet(f"{table.root}/{listed_in}")
+    draft = draft_batch(laid_out(table, sources.transactions), batch, whole=whole)
+    return publish_audited(draft.noting(source_files=listed_in), audit)
 
 
 def load_arrived_files(

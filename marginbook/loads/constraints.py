@@ -1,15 +1,16 @@
 """What the stored fact promises its readers: its columns, its primary key and its foreign keys."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginbook.operators.joins import matching
+from marginbook.operators.joins import broadcast_if_fits, join_on_values, matching
+from marginbook.operators.sizes import bytes_in_memory
 from marginbook.plans.fact import TOTALS
 from marginbook.plans.keys import CALENDAR_KEYS, TIME_ROLES
 from marginbook.scratch import materialize_measured
 from marginbook.sources.catalog import TRANSACTIONS
 from marginbook.storage.schemas import ContractViolation
-from marginbook.storage.table import Snapshot
 
 FACT_SCHEMA = T.StructType(
     [
@@ -34,19 +35,13 @@ FOREIGN_KEYS = {
     "txn_key": (TRANSACTIONS, "id"),
 }
 
-# Below this share of the table's files, looking up a batch's ids is cheaper than counting all ids.
-_SMALL_BATCH = 0.1
 
-
-def check_primary_key(draft: Snapshot) -> None:
-    """Refuse a draft that adds a null id, or an id that the table then holds more than once.
+def check_own_ids(batch: DataFrame) -> None:
+    """Refuse a batch with a null or repeated id.
 
     Only hashes of the ids are shuffled. The ids themselves are compared where a hash repeats.
     """
-    hashed = ("id", "IF(id IS NULL, NULL, xxhash64(id)) AS hash")
-    ids = draft.rows().selectExpr(*hashed)
-    if len(draft.added_files) < _SMALL_BATCH * len(draft.live_files):
-        ids = matching(ids, draft.added().selectExpr(*hashed).select("hash"))
+    ids = batch.selectExpr("id", "IF(id IS NULL, NULL, xxhash64(id)) AS hash")
     repeated = ids.groupBy("hash").count().where("hash IS NULL OR count > 1")
     suspects, seen = materialize_measured(repeated.select("hash"), hashes="count(*)")
     if not seen["hashes"]:
@@ -55,3 +50,19 @@ def check_primary_key(draft: Snapshot) -> None:
     found = offenders.agg(F.sum("count").alias("rows"), F.min("id").alias("example")).first()
     if found.rows:
         raise ContractViolation({"id": f"is null or repeated on {found.rows} rows, such as {found.example!r}"})
+
+
+def replaced_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows that a batch replaces. It is refused if it takes the id of a row that stays.
+
+    Both come from one pass over ``txn_key`` and ``id``.
+    """
+    size = batch.selectExpr(bytes_in_memory(["txn_key", "id"])).first()[0]
+    met = stored.drop(*(set(FACT_SCHEMA.names) - {"txn_key", "id"}))
+    for column in ("txn_key", "id"):
+        offered = batch.select(column).distinct().withColumn(f"same_{column}", F.lit(True))
+        met = join_on_values(met, broadcast_if_fits(offered, size), [column], "left")
+    met, found = materialize_measured(met.where("same_txn_key OR same_id"), taken="min(IF(same_txn_key, NULL, id))")
+    if found["taken"] is not None:
+        raise ContractViolation({"id": f"would be repeated, such as {found['taken']!r}"})
+    return met

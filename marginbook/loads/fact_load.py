@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.functions.times import local_time
 from marginbook.functions.transactions import COMMITTED, MODIFIED, SETTLED
-from marginbook.loads.constraints import FACT_SCHEMA, check_primary_key
+from marginbook.loads.constraints import FACT_SCHEMA, check_own_ids, replaced_rows
 from marginbook.operators.joins import matching
 from marginbook.operators.sizes import is_large
 from marginbook.operators.unions import stack_rows
@@ -29,8 +29,6 @@ from marginbook.storage.table import Snapshot, open_table
 
 NO_WATERMARK = datetime(1900, 1, 1)
 
-# Beyond this share of all deliveries, finding a batch's siblings costs more than pricing everything.
-_BULK_SHARE = 1 / 3
 # Left out of the siblings' checkpoint. A rule that comes to read one of these must take it off the list.
 _UNREAD_BY_RULES = ("clientdetails", "walletdetailsid", MODIFIED, COMMITTED)
 
@@ -71,6 +69,11 @@ def watermark_of(table: Snapshot) -> datetime:
     return datetime.fromisoformat(table.properties.get("watermark", NO_WATERMARK.isoformat()))
 
 
+def has_sound_ids(table: Snapshot) -> bool:
+    """Whether every row of this version has passed the check of the primary key."""
+    return table.properties.get("ids_checked_at") == table.version
+
+
 def draft_batch(table: Snapshot, batch: DataFrame, *, whole: bool = False, scheduled: bool = True) -> Snapshot:
     """Write fact rows in place of the stored rows of their ``txn_key``, or of the ``whole`` table, and check them.
 
@@ -78,8 +81,10 @@ def draft_batch(table: Snapshot, batch: DataFrame, *, whole: bool = False, sched
     """
     seen = Observation()
     rows = conform(batch, FACT_SCHEMA).observe(seen, F.max("loaddate").alias("stamp"))
-    draft = table.overwrite(rows) if whole else table.replace_keys(rows, ["txn_key"])
-    check_primary_key(draft)
+    draft = table.overwrite(rows) if whole else table.replace_keys(rows, ["txn_key"], search=replaced_rows)
+    check_own_ids(draft.added())
+    if whole or not table.exists or has_sound_ids(table):
+        draft = draft.noting(ids_checked_at=draft.version)
     if not scheduled:
         return draft
     before = NO_WATERMARK if whole else watermark_of(table)
@@ -98,33 +103,25 @@ def siblings_of(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     return matching(transactions.where("txndetailsid IS NOT NULL"), rows.select("txndetailsid"))
 
 
-def laid_out(fact_rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Fill the files of a large fact by day of creation. Redeliveries concern recent days, so loads rewrite few."""
-    return fact_rows.hint("rebalance", "date_txn_created_key") if is_large(transactions) else fact_rows
-
-
-def build_all(sources: Sources, clock: datetime) -> DataFrame:
-    """The fact rows of all transactions, laid out for storage."""
-    return laid_out(build_fact(sources, clock), sources.transactions)
+def laid_out(table: Snapshot, transactions: DataFrame) -> Snapshot:
+    """Give a large fact a folder per day of creation. Redeliveries concern recent days, so loads rewrite few."""
+    return replace(table, layout="date_txn_created_key") if is_large(transactions) else table
 
 
-def build_batch(sources: Sources, clock: datetime, batch: DataFrame, bulk: bool = False) -> DataFrame:
-    """The fact rows of some transaction rows. Unless they are the ``bulk`` of all, only their siblings are priced."""
-    transactions = sources.transactions
-    if not bulk:
-        siblings = siblings_of(batch, transactions.where(SETTLED).drop(*_UNREAD_BY_RULES))
-        sources = narrowed_to(materialize(siblings), sources)
-    return laid_out(build_fact(sources, clock, batch), transactions)
+def build_batch(sources: Sources, clock: datetime, batch: DataFrame) -> DataFrame:
+    """The fact rows of some transaction rows. Only their siblings are priced, however many they are."""
+    siblings = siblings_of(batch, sources.transactions.where(SETTLED).drop(*_UNREAD_BY_RULES))
+    return build_fact(narrowed_to(materialize(siblings), sources), clock, batch)
 
 
-def rebuild(sources: Sources, clock: datetime, ids: DataFrame, bulk: bool = False) -> DataFrame:
+def rebuild(sources: Sources, clock: datetime, ids: DataFrame) -> DataFrame:
     """The rows that a full build would give for these transaction ids, from all their deliveries."""
-    return build_batch(sources, clock, materialize(matching(sources.transactions, ids.select("id"))), bulk)
+    return build_batch(sources, clock, materialize(matching(sources.transactions, ids.select("id"))))
 
 
-def rebuild_with_siblings(sources: Sources, clock: datetime, new: DataFrame, bulk: bool = False) -> DataFrame:
+def rebuild_with_siblings(sources: Sources, clock: datetime, new: DataFrame) -> DataFrame:
     """``rebuild`` for every transaction whose fact rows the ``new`` transaction rows can change."""
-    return rebuild(sources, clock, new.select("id").union(siblings_of(new, sources.transactions).select("id")), bulk)
+    return rebuild(sources, clock, new.select("id").union(siblings_of(new, sources.transactions).select("id")))
 
 
 def load_fact(
@@ -135,25 +132,26 @@ def load_fact(
     full_refresh: bool = False,
     revisit_siblings: bool = False,
     audit: Audit | None = None,
+    name: str | None = None,
 ) -> Load:
     """Bring the fact at ``target`` up to date.
 
     Without a target, or with ``full_refresh``, all transactions are built. Otherwise the rows delivered after the
     watermark replace the fact rows of their transactions. That leaves a loaded transaction stale when a sibling
     arrives later; ``revisit_siblings`` rebuilds those as well. Rows that are not rebuilt keep the dimension keys,
-    terms and clock of the run that wrote them.
+    terms and clock of the run that wrote them. Once the fact has been published with a ``name``, SQL finds its
+    current rows under it.
     """
-    table = open_table(sources.spark, target)
+    table = laid_out(open_table(sources.spark, target), sources.transactions).named(name)
     if full_refresh or not table.exists:
-        draft = draft_batch(table, build_all(sources, clock), whole=True)
+        draft = draft_batch(table, build_fact(sources, clock), whole=True)
         return Load(clock, "full", None, publish_audited(draft, audit))
 
     conform(table.rows(), FACT_SCHEMA)
     watermark = watermark_of(table)
-    is_new = f"loaddate > {local_time(watermark)}"
-    new_rows, all_rows = sources.transactions.selectExpr(f"count_if({is_new})", "count(*)").first()
-    if not new_rows:
-        return Load(clock, "incremental", watermark, replace(table, added_files=(), removed_files=()))
-    build = rebuild_with_siblings if revisit_siblings else build_batch
-    batch = build(sources, clock, sources.transactions.where(is_new), bulk=new_rows > _BULK_SHARE * all_rows)
+    new = sources.transactions.where(f"loaddate > {local_time(watermark)}")
+    if new.isEmpty():
+        table.show_by_name()
+        return Load(clock, "incremental", watermark, replace(table, added_folders=(), removed_folders=()))
+    batch = (rebuild_with_siblings if revisit_siblings else build_batch)(sources, clock, new)
     return Load(clock, "incremental", watermark, publish_audited(draft_batch(table, batch), audit))

@@ -12,11 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginbook.functions.money import total
+from marginbook.functions.money import CENTS_TOTAL, total
 from marginbook.functions.times import local_time, month_of
-from marginbook.loads.corrections import backfill_month, fact_differences, repair_late_wallets
-from marginbook.loads.fact_load import load_fact
+from marginbook.loads.corrections import backfill_month, fact_differences, repair_late_wallets, undo_load
+from marginbook.loads.fact_load import load_fact, watermark_of
 from marginbook.loads.summary import refresh_summary
+from marginbook.operators.joins import join_on_values
+from marginbook.operators.unions import stack_rows
 from marginbook.plans.clock import REPORTING_CLOCK, load_stamp
 from marginbook.scratch import new_folder
 from marginbook.sources.catalog import TRANSACTIONS, Sources
@@ -24,6 +26,8 @@ from marginbook.storage.table import Snapshot, open_table
 
 FIRST_CLOCK = datetime(2024, 4, 1)
 CORRECTION_CLOCK = datetime(2024, 8, 2)
+BACKFILLED_MONTH = date(2024, 3, 1)
+WALLETS_LATE_AFTER = datetime(2024, 5, 1)
 MONTHLY_CLOCKS = tuple(datetime(2024, month, 1) for month in range(2, 9))
 
 
@@ -66,14 +70,14 @@ def fact_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_differences(loaded.rows(), refreshed.rows())
 
 
-def fact_backfill_month(spark: SparkSession, source_dir: str, month: date = date(2024, 3, 1)) -> DataFrame:
+def fact_backfill_month(spark: SparkSession, source_dir: str, month: date = BACKFILLED_MONTH) -> DataFrame:
     """An incrementally loaded fact after one month of it was rebuilt."""
     sources = Sources.from_folder(spark, source_dir)
     return backfill_month(sources, two_loads(sources).root, CORRECTION_CLOCK, month).rows()
 
 
 def fact_late_wallet_repair(
-    spark: SparkSession, source_dir: str, arrived_after: datetime = datetime(2024, 5, 1)
+    spark: SparkSession, source_dir: str, arrived_after: datetime = WALLETS_LATE_AFTER
 ) -> DataFrame:
     """A fact that was built before some wallet rows arrived, after the repair that they call for."""
     sources = Sources.from_folder(spark, source_dir)
@@ -83,7 +87,7 @@ def fact_late_wallet_repair(
 
 
 def _interrupt(draft: Snapshot) -> None:
-    raise InterruptedError(f"stopped with {len(draft.added_files)} files written and none published")
+    raise InterruptedError(f"stopped with {len(draft.added_folders)} folders written and none published")
 
 
 def fact_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,13 +133,67 @@ def profit_summary_maintenance(spark: SparkSession, source_dir: str) -> DataFram
     return refresh_summary(load_fact(sources, fact.root, REPORTING_CLOCK).table, summary).rows()
 
 
+def fact_roll_back(spark: SparkSession, source_dir: str, load: int = 2) -> DataFrame:
+    """Load twice, undo a load with its watermark and the summary, ask for that again, and load anew.
+
+    One row per stage describes the fact and the summary as a new reader finds them.
+    """
+    sources, summary = Sources.from_folder(spark, source_dir), new_folder(spark, "daily-profit")
+    first = first_load(sources)
+
+    def as_found(stage: str, changed: Snapshot) -> DataFrame:
+        refresh_summary(changed, summary)
+        fact = open_table(spark, first.root)
+        return stack_rows(
+            fact.rows().selectExpr("true AS stored", "txn_key", "total_profit"),
+            join_on_values(fact.rows(), first.rows(), fact.schema.names, "left_semi").selectExpr("true AS original"),
+            open_table(spark, summary).rows().selectExpr("true AS summed", "profit"),
+        ).select(
+            F.lit(stage).alias("stage"),
+            F.count("stored").alias("fact_rows"),
+            F.count_distinct("txn_key").alias("transactions"),
+            F.count("original").alias("first_rows"),
+            total("total_profit").alias("total_profit"),
+            F.expr(local_time(watermark_of(fact))).alias("watermark"),
+            F.count("summed").alias("summary_rows"),
+            total("profit").alias("summary_profit"),
+        )
+
+    return stack_rows(
+        as_found("first", first),
+        as_found("second", load_fact(sources, first.root, REPORTING_CLOCK).table),
+        as_found("undone", undo_load(spark, first.root, load)),
+        as_found("undone_again", undo_load(spark, first.root, load)),
+        as_found("reloaded", load_fact(sources, first.root, CORRECTION_CLOCK).table),
+    )
+
+
+def fact_sql_by_name(spark: SparkSession, source_dir: str, name: str = "transactions_fact") -> DataFrame:
+    """What SQL sees under the fact's name after a first load, just before a second is published, and after that."""
+    sources, target, stages = Sources.from_folder(spark, source_dir), new_folder(spark, "fact"), []
+
+    def look(stage: str) -> None:
+        query = f"""
+            SELECT '{stage}' AS stage, date_txn_created_key, loaddate, count(*) AS fact_rows,
+                   count(DISTINCT txn_key) AS transactions, CAST(sum(total_profit) AS {CENTS_TOTAL}) AS total_profit
+            FROM {name} GROUP BY date_txn_created_key, loaddate"""
+        stages.append(spark.sql(query))
+
+    load_fact(as_seen_at(sources, FIRST_CLOCK), target, FIRST_CLOCK, name=name)
+    look("first")
+    second = load_fact(sources, target, REPORTING_CLOCK, audit=lambda draft: look("pending"))
+    if not second.table.added_folders:
+        look("pending")
+    look("second")
+    return stack_rows(*stages)
+
+
 def transactions_keyed_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """A copy of the transactions that is fed month by month, each batch replacing all stored rows of its ids."""
     delivered = Sources.from_folder(spark, source_dir).transactions.where("loaddate IS NOT NULL")
     months = delivered.selectExpr(f"{month_of('loaddate')} AS start").distinct()
-    table = open_table(spark, new_folder(spark, "transactions"))
+    table = open_table(spark, new_folder(spark, "transactions")).overwrite(delivered.limit(0)).publish()
     for start, end in sorted(months.selectExpr("start", "add_months(start, 1)").collect()):
         batch = delivered.where(f"loaddate >= {local_time(start)} AND loaddate < {local_time(end)}")
         table = table.replace_keys(batch, ["id"]).publish()
-    stored = table.rows() if table.exists else delivered
-    return stored.select("id", "loaddate", "txntype", "transactionstatus", "isreversedflag", "txn_amount")
+    return table.rows().select("id", "loaddate", "txntype", "transactionstatus", "isreversedflag", "txn_amount")

@@ -15,6 +15,10 @@ class ContractViolation(ValueError):
         super().__init__("; ".join(f"{column} {fault}" for column, fault in self.faults.items()))
 
 
+class BrokenForeignKeys(ContractViolation):
+    """Rows were refused because they name dimension rows that do not exist, or not yet."""
+
+
 def schema_faults(actual: StructType, expected: StructType, allow_extra: bool = False) -> dict[str, str]:
     """The columns that are missing, retyped, repeated or extra."""
     found = {field.name: field.dataType.simpleString() for field in actual}

@@ -1,8 +1,8 @@
 """Write, audit, publish: atomic changes to a table of plain Parquet files.
 
 Parquet folders know neither ``DELETE`` nor transactions, and overwriting one in place shows readers a half-written
-table. So data files are written once, under ``<table>/data``, and never changed; a small JSON record under
-``<table>/versions`` lists the files that make up each version. A change first writes its files and returns a
+table. So data folders are written once, under ``<table>/data``, and never changed; a small JSON record under
+``<table>/versions`` lists the folders that make up each version. A change first writes its folders and returns a
 *draft*, which can be read and checked like any version. Publishing the draft is a single rename.
 
 A draft that is never published, because it failed a check or its run died, is invisible to readers. Nothing here
@@ -10,9 +10,9 @@ deletes a file. The file system must rename folders atomically.
 """
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from posixpath import basename
 from typing import Any
 from uuid import uuid4
 
@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginbook.operators.joins import broadcast_if_fits, join_on_values, matching
-from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_small
+from marginbook.operators.sizes import bytes_in_memory, is_small
 from marginbook.scratch import materialize_measured
 from marginbook.storage import files
 from marginbook.storage.schemas import conform
 
 _RECORD = "version.json"
-_FILE = "_file"
+_FILE, _PART = "_file", "_part"
+_FOLDER_OF_FILE = f"regexp_extract({_FILE}, '(data/[0-9a-f]{{32}}(/taken=false)?(/{_PART}=[^/]*)?)/[^/]*$')"
+
+# Given the stored rows and those of a batch, returns the stored rows that the batch replaces.
+Search = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -36,16 +40,22 @@ class ConcurrentUpdate(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table, published or still a draft. Version 0 is a table that does not exist yet."""
+    """One version of a table, published or still a draft. Version 0 is a table that does not exist yet.
+
+    With a ``layout`` (SQL), a change writes one folder per value of it, such as a day. With a ``name``, every
+    publication points a view of that name at the new version.
+    """
 
     spark: SparkSession
     root: str
     version: int = 0
     schema: StructType | None = None
-    live_files: Sequence[str] = ()
-    added_files: Sequence[str] = ()
-    removed_files: Sequence[str] = ()
+    live_folders: Sequence[str] = ()
+    added_folders: Sequence[str] = ()
+    removed_folders: Sequence[str] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
+    layout: str | None = None
+    name: str | None = None
 
     @property
     def exists(self) -> bool:
@@ -53,27 +63,27 @@ class Snapshot:
 
     def rows(self) -> DataFrame:
         """The whole table at this version."""
-        return self._read(self.live_files)
+        return self._read(self.live_folders)
 
     def added(self) -> DataFrame:
         """The rows that this version added to the one before."""
-        return self._read(self.added_files)
+        return self._read(self.added_folders)
 
     def removed(self) -> DataFrame:
         """The rows that this version removed from the one before."""
-        return self._read(self.removed_files)
+        return self._read(self.removed_folders)
 
     def overwrite(self, rows: DataFrame) -> "Snapshot":
         """Draft a version that holds just ``rows``. This is the only change that may alter the schema."""
         written = self._write(rows)
-        return replace(self._draft(written, written, self.live_files), schema=rows.schema)
+        return replace(self._draft(written, written, self.live_folders), schema=rows.schema)
 
     def append(self, rows: DataFrame) -> "Snapshot":
         """Draft a version with ``rows`` added."""
         if not self.exists:
             return self.overwrite(rows)
         written = self._write(conform(rows, self.schema))
-        return self._draft([*self.live_files, *written], written, [])
+        return self._draft([*self.live_folders, *written], written, [])
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> "Snapshot":
         """Draft a version with those of ``rows`` added whose ``key`` is not stored yet."""
@@ -81,16 +91,19 @@ class Snapshot:
             rows = join_on_values(rows, matching(self.rows().select(*key), rows.select(*key)), key, "left_anti")
         return self.append(rows)
 
-    def replace_keys(self, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None) -> "Snapshot":
+    def replace_keys(
+        self, rows: DataFrame, key: Sequence[str], stale: DataFrame | None = None, search: Search | None = None
+    ) -> "Snapshot":
         """Draft a version in which ``rows`` take the place of all stored rows with the same ``key``.
 
         A key may have any number of rows on either side, and null is a key like any other. To remove other keys
-        than those of ``rows``, name all keys to remove in ``stale``.
+        than those of ``rows``, name all keys to remove in ``stale``. To check something in the pass that finds the
+        stored rows, make that pass yourself, as ``search``.
         """
         if not self.exists:
             return self.overwrite(rows)
         written = self._write(conform(rows, self.schema))
-        kept, removed = self._take_out((self._read(written) if stale is None else stale).select(*key))
+        kept, removed = self._take_out(self._read(written) if stale is None else stale, key, search)
         return self._draft([*kept, *written], written, removed)
 
     def merge(self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> "Snapshot":
@@ -98,7 +111,7 @@ class Snapshot:
         if not self.exists:
             return self.overwrite(combine(rows))
         rows = conform(rows, self.schema)
-        kept, removed = self._take_out(rows.select(*key))
+        kept, removed = self._take_out(rows, key)
         written = self._write(conform(combine(self._read(removed).union(rows)), self.schema))
         return self._draft([*kept, *written], written, removed)
 
@@ -107,10 +120,15 @@ class Snapshot:
         if not 0 < version <= self.version:
             raise FileNotFoundError(f"{self.root} has no version {version}")
         earlier = open_table(self.spark, self.root, version)
-        now, then = set(self.live_files), set(earlier.live_files)
-        return replace(
-            earlier, version=self.version + 1, added_files=sorted(then - now), removed_files=sorted(now - then)
-        )
+        now, then = set(self.live_folders), set(earlier.live_folders)
+        draft = self._draft(earlier.live_folders, sorted(then - now), sorted(now - then))
+        return replace(draft, schema=earlier.schema, properties=earlier.properties, layout=earlier.layout)
+
+    def named(self, name: str | None) -> "Snapshot":
+        """This table, to be known to SQL by ``name`` from now on. Without one it keeps the name that it has."""
+        if name and not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
+            raise ValueError(f"{name!r} is not a plain SQL name")
+        return replace(self, name=name or self.name)
 
     def noting(self, **properties: Any) -> "Snapshot":
         """This draft with ``properties`` (JSON values) set. They are published with the rows and inherited."""
@@ -126,76 +144,86 @@ class Snapshot:
         record = {
             "writer": writer,
             "schema": self.schema.jsonValue(),
-            "live_files": self.live_files,
-            "added_files": self.added_files,
-            "removed_files": self.removed_files,
+            "live_folders": self.live_folders,
+            "added_folders": self.added_folders,
+            "removed_folders": self.removed_folders,
             "properties": self.properties,
+            "layout": self.layout,
+            "name": self.name,
         }
         pending = f"{self.root}/pending/{writer}"
         files.write_text(self.spark, f"{pending}/{_RECORD}", json.dumps(record))
         files.rename(self.spark, pending, _version_folder(self.root, self.version))
         if _read_record(self.spark, self.root, self.version)["writer"] != writer:
             raise ConcurrentUpdate(f"version {self.version} of {self.root} was published by another writer")
+        self.show_by_name()
         return self
 
+    def show_by_name(self) -> None:
+        """Point the table's view in the session's catalog, if it has a name, at the current version."""
+        if not self.name:
+            return
+        current = open_table(self.spark, self.root)
+        if current.live_folders:
+            columns = ", ".join(f"`{column}`" for column in current.schema.names)
+            query = f"SELECT {columns} FROM parquet.`{self.root}/{{{','.join(current.live_folders)}}}`"
+        else:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in current.schema)
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query}")
+
     def _draft(self, live: Sequence[str], added: Sequence[str], removed: Sequence[str]) -> "Snapshot":
-        return replace(self, version=self.version + 1, live_files=live, added_files=added, removed_files=removed)
+        return replace(self, version=self.version + 1, live_folders=live, added_folders=added, removed_folders=removed)
 
-    def _read(self, data_files: Sequence[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.root}")
-        if not data_files:
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(f"{self.root}/{name}" for name in data_files))
+        return reader.parquet(*(f"{self.root}/{name}" for name in folders))
 
-    def _files_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in files.names(self.spark, f"{self.root}/{folder}/part-*")]
-
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _store(self, rows: DataFrame, *partitions: str) -> str:
         folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return self._files_in(folder)
+        if self.layout:
+            rows = rows.withColumn(_PART, F.expr(self.layout)).hint("rebalance", _PART)
+            partitions += (_PART,)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partitions or None)
+        return folder
 
-    def _take_out(self, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """Split the table into the files of the rows that stay and the files of the rows that have these keys."""
-        if is_small(self.rows()):
-            touched, marked = set(self.live_files), _mark(self.rows(), keys.distinct())
+    def _folders_in(self, folder: str) -> list[str]:
+        if self.layout:
+            return [f"{folder}/{name}" for name in files.names(self.spark, f"{self.root}/{folder}/{_PART}=*")]
+        return [folder] if files.exists(self.spark, f"{self.root}/{folder}") else []
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        return self._folders_in(self._store(rows))
+
+    def _take_out(self, batch: DataFrame, key: Sequence[str], search: Search | None = None) -> tuple[list, list]:
+        """Split the table into the folders of the rows that stay and those of the rows with a key of ``batch``."""
+        if not self.live_folders:
+            return [], []
+        if not search and is_small(self.rows()):
+            touched, keys = set(self.live_folders), batch.select(*key).distinct()
         else:
-            touched, marked = self._mark_files_holding(keys)
-        untouched = [name for name in self.live_files if name not in touched]
+            touched, keys = self._folders_holding(batch, key, search)
+        untouched = [name for name in self.live_folders if name not in touched]
         if not touched:
             return untouched, []
-        folder = f"data/{uuid4().hex}"
-        marked.write.partitionBy("taken").parquet(f"{self.root}/{folder}")
-        return untouched + self._files_in(f"{folder}/taken=false"), self._files_in(f"{folder}/taken=true")
-
-    def _mark_files_holding(self, keys: DataFrame) -> tuple[set[str], DataFrame]:
-        """The files that hold one of the keys, found by scanning just the key columns, and their marked rows."""
-        place = [*keys.columns, _FILE]
-        hits, found = materialize_measured(
-            matching(_with_file(self.rows()).select(*place), keys).distinct(),
-            files=f"concat_ws('/', collect_set({_FILE}))",
-            size=bytes_in_memory(place),
+        marked = join_on_values(self._read(sorted(touched)), keys.withColumn("taken", F.lit(True)), key, "left")
+        folder = self._store(marked.fillna({"taken": False}), "taken")
+        return untouched + self._folders_in(f"{folder}/taken=false"), self._folders_in(f"{folder}/taken=true")
+
+    def _folders_holding(self, batch: DataFrame, key: Sequence[str], search: Search | None) -> tuple[set, DataFrame]:
+        """The folders that hold a key of ``batch``, and those keys, from one pass over few columns."""
+        stored = self.rows().withColumn(_FILE, F.col("_metadata.file_path"))
+        found = search(stored, batch) if search else matching(stored, batch.select(*key))
+        hits, seen = materialize_measured(
+            found.selectExpr(*key, f"{_FOLDER_OF_FILE} AS _folder").distinct(),
+            folders="concat_ws(',', collect_set(_folder))",
+            size=bytes_in_memory(key),
         )
-        holders = set(found["files"].split("/"))
-        touched = {name for name in self.live_files if basename(name) in holders}
-        if not touched:
-            return touched, self._read([])
-        marked = _mark(_with_file(self._read(sorted(touched))), broadcast_if_fits(hits, found["size"]))
-        if not fits_broadcast(found["size"]):
-            # The shuffle has mixed the files. Left so, every later change would touch all of them.
-            marked = marked.hint("rebalance", _FILE)
-        return touched, marked.drop(_FILE)
-
-
-def _mark(rows: DataFrame, distinct_keys: DataFrame) -> DataFrame:
-    marks = distinct_keys.withColumn("taken", F.lit(True))
-    return join_on_values(rows, marks, distinct_keys.columns, "left").fillna({"taken": False})
-
-
-def _with_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_FILE, F.col("_metadata.file_name"))
+        return set(seen["folders"].split(",")) - {""}, broadcast_if_fits(hits.select(*key).distinct(), seen["size"])
 
 
 def _version_folder(root: str, version: int) -> str:
@@ -218,10 +246,12 @@ def open_table(spark: SparkSession, root: str, version: int | None = None) -> Sn
         root,
         version,
         StructType.fromJson(record["schema"]),
-        record["live_files"],
-        record["added_files"],
-        record["removed_files"],
+        record["live_folders"],
+        record["added_folders"],
+        record["removed_folders"],
         record["properties"],
+        record["layout"],
+        record["name"],
     )
 
 

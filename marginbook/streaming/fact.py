@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginbook.loads.fact_load import draft_batch, laid_out, siblings_of
 from marginbook.plans.clock import REPORTING_CLOCK, utc_now
 from marginbook.plans.fact import build_fact
+from marginbook.plans.keys import with_client_only
 from marginbook.plans.terms import narrowed_to
 from marginbook.scratch import materialize
 from marginbook.storage.table import Snapshot
@@ -28,9 +29,9 @@ def fact_job(landing: Landing, store: str, clock: datetime | None = None) -> Str
             siblings = siblings_of(change.added().union(change.removed()), change.rows())
             affected = materialize(siblings.unionByName(affected.where("txndetailsid IS NULL")))
         rows = build_fact(narrowed_to(affected, landing.static), clock or utc_now())
-        return draft_batch(fact, laid_out(rows, change.rows()))
+        return draft_batch(laid_out(fact, change.rows()), rows)
 
-    return incremental_job(landing.stream(), store, keep_latest, derive)
+    return incremental_job(with_client_only(landing.stream()), store, keep_latest, derive)
 
 
 def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

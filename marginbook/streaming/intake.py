@@ -52,18 +52,17 @@ def open_transactions_job(landing: Landing, store: str) -> StreamJob:
     """Keep a table of the transactions whose latest delivery is still pending.
 
     A transaction is only ever looked up by its id, so its state lives in Spark's state store; closed ones keep no
-    payload. A stream drops copies only after shuffling them, so they are first dropped within each piece of a file.
+    payload. Its set of load dates tells deliveries from copies.
     """
     pending = f"IF({OPEN}, struct(txntype, transactionstatus, txn_amount, {CREATED}), NULL) AS pending"
     states = (
         landing.stream()
-        .selectExpr(*_DELIVERY, pending, "hash(_metadata.file_path, _metadata.file_block_start) AS piece")
-        .dropDuplicates([*_DELIVERY, "piece"])
-        .dropDuplicates(_DELIVERY)
+        .selectExpr(*_DELIVERY, pending)
         .groupBy("id")
         .agg(
             F.expr("max_by(pending, struct(loaddate)) AS pending"),
-            F.count("*").alias("deliveries"),
+            F.expr("bigint(size(collect_set(struct(loaddate)))) AS deliveries"),
+            F.count("*").alias("arrivals"),
             F.min("loaddate").alias("first_loaddate"),
             F.max("loaddate").alias("last_loaddate"),
         )
@@ -74,7 +73,7 @@ def open_transactions_job(landing: Landing, store: str) -> StreamJob:
 
         def update(table: Snapshot) -> Snapshot:
             still_open = changed.where("pending IS NOT NULL").select("id", "pending.*", "deliveries", "first_loaddate")
-            draft = table.replace_keys(still_open.hint("rebalance"), ["id"], stale=changed.where("deliveries > 1"))
+            draft = table.replace_keys(still_open.hint("rebalance"), ["id"], stale=changed.where("arrivals > 1"))
             loads = (table.properties.get("last_load"), changed.selectExpr("string(max(last_loaddate))").first()[0])
             return draft.noting(last_load=max(filter(None, loads), default=None))
 

@@ -1,6 +1,5 @@
 """Feeding stored tables through a streaming job, to fill a new store with the history."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.times import slot_of
 from marginbook.scratch import new_folder
-from marginbook.sources.catalog import TRANSACTIONS, Sources
+from marginbook.sources.catalog import TRANSACTIONS, Sources, locate
 from marginbook.storage import files
-from marginbook.streaming.runner import Landing, StreamJob
+from marginbook.streaming.runner import Landing, StreamJob, verify_columns
 
 
 def _part_of(rows: DataFrame, parts: int) -> Column:
@@ -31,14 +30,12 @@ def replay(
 ) -> str:
     """Let a job process all rows of ``tables`` in about as many ``batches``, and return its new store.
 
-    Tables of many files are streamed where they lie. A batch cannot be less than a file, so other tables are cut
-    into deliveries first; the job then stops after each and resumes from its store, as a scheduled one does.
+    However the tables are stored, they are first cut into deliveries. The job stops after each and resumes from its
+    store, as a scheduled one does. To follow a folder without copying it, give the job a ``Landing`` there.
     """
     sources, store = Sources.from_folder(spark, history_dir), new_folder(spark, "stream")
-    file_counts = [len(sources[table].inputFiles()) for table in tables]
-    if min(file_counts) >= batches:
-        make_job(Landing(history_dir, sources, math.ceil(max(file_counts) / batches)), store).catch_up()
-        return store
+    for table in tables:
+        verify_columns(spark, locate(spark, history_dir, table), table)
 
     waiting, landing = f"{store}/waiting", f"{store}/landing"
     for table in tables:

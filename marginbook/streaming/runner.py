@@ -1,16 +1,41 @@
 """What all streaming jobs share. A job keeps its checkpoint, state and result in one folder, its *store*."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
 from marginbook.operators.latest import latest
 from marginbook.sources.catalog import SCHEMAS, TRANSACTIONS, Sources, locate
+from marginbook.storage.schemas import ContractViolation, schema_faults
 from marginbook.storage.table import Snapshot, follow, open_table
 
 
+def _stored_or_in_path(column: StructField) -> Column:
+    """A column as its file has it, or else as a folder such as ``txntype=...`` gives it.
+
+    Spark fixes a stream's partition columns when it starts, at which time no folder need exist. Read from each path,
+    they are right in any layout. A value is escaped once as a folder's name, and again as part of a URI.
+    """
+    escaped = f"replace(regexp_extract(_metadata.file_path, '.*/{column.name}=([^/]*)/'), '+', '%252B')"
+    value = f"nullif(url_decode(url_decode({escaped})), '__HIVE_DEFAULT_PARTITION__')"
+    in_path = F.when(F.col("_metadata.file_path").contains(f"/{column.name}="), F.expr(value).cast(column.dataType))
+    return F.coalesce(column.name, in_path).alias(column.name)
+
+
+def verify_columns(spark: SparkSession, path: str, table: str) -> None:
+    """Refuse a table if the first of its landed files lacks a declared column, which would be read as null."""
+    landed = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", "true").parquet(path)
+    for (file,) in landed.select("_metadata.file_path").take(1):
+        faults = schema_faults(spark.read.parquet(unquote(file)).schema, landed.schema, allow_extra=True)
+        if faults := {f"{table}.{name}": fault for name, fault in faults.items() if f"/{name}=" not in file}:
+            raise ContractViolation(faults)
+
+
 @dataclass(frozen=True)
 class Landing:
     """The inputs of a job: Parquet files that land anywhere under ``<folder>/<table>``, and the ``static`` tables."""
@@ -24,10 +49,13 @@ class Landing:
         return self.static.spark
 
     def stream(self, table: str = TRANSACTIONS) -> DataFrame:
+        path = locate(self.spark, self.folder, table)
+        verify_columns(self.spark, path, table)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(locate(self.spark, self.folder, table))
+        rows = reader.parquet(path)
+        return rows.select(*map(_stored_or_in_path, rows.schema))
 
 
 @dataclass(frozen=True)
@@ -58,8 +86,11 @@ def once_per_batch(spark: SparkSession, root: str, batch_id: int, change: Callab
 
 
 def keep_latest(state: Snapshot, batch: DataFrame) -> Snapshot:
-    """Remember the latest delivery of each id. An older one that arrives later changes nothing."""
-    return state.merge(batch, ["id"], latest)
+    """Remember the latest delivery of each id. An older one that arrives later changes nothing.
+
+    The state has a folder per load day. Redeliveries are mostly recent, so a batch rewrites few of them.
+    """
+    return replace(state, layout="date(loaddate)").merge(batch, ["id"], latest)
 
 
 def incremental_job(

@@ -10,7 +10,7 @@ from marginbook.loads.fact_load import watermark_of
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.table import open_table
 from marginbook.streaming.runner import stored_result
-from tests.support import transaction, write_rows, write_tables
+from tests.support import kind, rows_of, transaction, write_rows, write_tables
 
 pytestmark = pytest.mark.slow
 
@@ -65,3 +65,22 @@ def test_a_stream_catches_up_and_stops(spark, empty_dir, tmp_path):
 def test_every_report_runs_over_an_empty_fact(spark, empty_dir, name):
     report = FACT_REPORTS[name](spark.createDataFrame([], FACT_SCHEMA), Sources.from_folder(spark, empty_dir))
     assert len(report.collect()) == (20 if name == "constraints" else 0)
+
+
+def test_the_clock_ends_open_rates_in_jobs_and_reports(spark, tmp_path, capsys):
+    rate = rows_of("txn_proc_cost_table", (kind("SEND_BANK_PAYMENT"), "processor x", "", "1", datetime(2024, 1, 1)))
+    payment = transaction("a", "SEND_BANK_PAYMENT", transaction_createdat_local=datetime(2025, 1, 1))
+    sources = ["--sources", write_tables(tmp_path, transactions_dimension=[payment], txn_proc_cost_table=rate)]
+    for clock in ([], ["--clock", "2025-01-01"]):
+        assert main(["run", "cost_bank_payments", *sources, *clock]) == 0
+        assert ("processor x" in capsys.readouterr().out) == bool(clock)
+    open_table(spark, f"{tmp_path}/fact").overwrite(spark.createDataFrame([], FACT_SCHEMA).limit(0)).publish()
+    assert main(["report", "inflation", *sources, "--fact", f"{tmp_path}/fact", *clock]) == 0
+
+
+def test_every_command_that_writes_the_fact_can_be_gated(spark, tmp_path, caplog):
+    sources = write_tables(tmp_path, transactions_dimension=[transaction("copied")] * 2)
+    for command in ("load-files", "backfill 2024-03", "repair-wallets 2024-01-01", "reprice", "load --full-refresh"):
+        caplog.clear()
+        assert main([*command.split(), "--sources", sources, "--fact", f"{tmp_path}/fact", "--gate"]) == 0
+        assert f"many_to_one check of {TRANSACTIONS}" in caplog.text

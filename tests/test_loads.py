@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook.audits.quality_gate import QualityGate, constraint_report
+from marginbook.loads import constraints
 from marginbook.loads.arrivals import load_arrived_files
-from marginbook.loads.corrections import backfill_month
+from marginbook.loads.corrections import backfill_month, reprice, undo_load
 from marginbook.loads.fact_load import NO_WATERMARK, draft_batch, load_fact, publish_audited, watermark_of
-from marginbook.loads.replays import as_seen_at
+from marginbook.loads.replays import as_seen_at, transactions_keyed_replace
 from marginbook.plans.fact import build_fact
-from marginbook.scratch import materialize
+from marginbook.scratch import materialize, materialize_measured
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.schemas import ContractViolation
-from marginbook.storage.table import open_table
-from tests.support import PENDING, bag, configured, make_sources, transaction, write_rows, write_tables
+from marginbook.storage.table import Snapshot, open_table
+from tests.support import PENDING, bag, configured, make_sources, rows_of, transaction, write_rows, write_tables
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("as_if_large")]
 
@@ -106,7 +107,7 @@ def test_a_large_fact_keeps_the_rows_of_a_day_together(spark, sample_dir, tmp_pa
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table = load_fact(Sources.from_folder(spark, sample_dir), str(tmp_path), MAY).table
     files_per_day = table.rows().groupBy("date_txn_created_key").agg(F.count_distinct("_metadata.file_name"))
-    assert len(table.live_files) > 1
+    assert len(table.live_folders) > 1
     assert {files for _, files in files_per_day.collect()} == {1}
 
 
@@ -182,3 +183,44 @@ def test_loading_by_file_takes_rows_behind_the_watermark_and_survives_a_rival(sp
     deliver("second", LATER)
     table = load(audit=overtake)
     assert (table.version, profits(table)) == (2, {"first": 1, "second": 1, "slow": 1})
+
+
+@pytest.mark.parametrize("new_rows", [1, 30])
+def test_junk_in_an_old_unrelated_record_fails_no_batch(spark, fact, tmp_path, new_rows):
+    # The junk is made up for the test.
+    feed = rows_of("bankpaymenttransactions", ("details-old", "batch", "N/A"))
+    rows = [transaction("old", "SEND_BANK_PAYMENT"), *(transaction(f"old {n}") for n in range(9))]
+    rows += [transaction(str(n), loaddate=LATER) for n in range(new_rows)]
+    spoilt = make_sources(spark, tmp_path / "spoilt", rows, bankpaymenttransactions=feed)
+    assert load_fact(spoilt, fact.root, MAY).table.added().count() == new_rows
+
+
+def test_a_batch_takes_one_narrow_pass_over_the_stored_fact(fact, april_rows, monkeypatch):
+    whole_reads, plans, read_all = [], [], Snapshot.rows
+
+    def measured(rows, **measures):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize_measured(rows, **measures)
+
+    monkeypatch.setattr(Snapshot, "rows", lambda table: whole_reads.append(table) or read_all(table))
+    monkeypatch.setattr(constraints, "materialize_measured", measured)
+    with configured(fact.spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        draft_batch(fact, april_rows.limit(1))
+    [scan] = [line for plan in plans for line in plan.splitlines() if fact.live_folders[0] in line]
+    assert len(whole_reads) == 1 and scan.endswith("struct<id:string,txn_key:string>")
+
+
+def test_a_name_follows_loads_and_their_undoing_which_is_done_only_once(spark, sources, fact):
+    def shown():
+        return dict(spark.table("profit").groupBy("txn_key").sum("total_profit").collect())
+
+    second = load_fact(sources, fact.root, MAY, name="profit").table
+    assert shown() == AFTER_MAY and spark.table("profit").columns == fact.schema.names
+    assert watermark_of(undo_load(spark, fact.root, second.version)) == WATERMARK and shown() == AFTER_APRIL
+    reprice(sources, fact.root, JUNE)
+    undo_load(spark, fact.root, second.version)
+    assert shown() == {name: REBUILT[name] for name in AFTER_APRIL}
+
+
+def test_a_copy_of_no_transactions_is_stored_too(spark, empty_dir):
+    assert not any(empty_dir in file for file in transactions_keyed_replace(spark, empty_dir).inputFiles())

@@ -49,8 +49,9 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, root, rows, at_any_size):
 def test_only_the_files_that_hold_a_key_are_rewritten(spark, root, rows, as_if_large):
     bystanders = open_table(spark, root).append(rows("a1 d1")).publish()
     table = bystanders.append(rows("b1 c1")).publish()
-    assert set(table.live_files) & set(table.replace_keys(rows("b2"), ["key"]).live_files) == set(bystanders.live_files)
-    assert set(table.live_files) <= set(table.replace_keys(rows("e1"), ["key"]).live_files)
+    replaced = table.replace_keys(rows("b2"), ["key"])
+    assert set(table.live_folders) & set(replaced.live_folders) == set(bystanders.live_folders)
+    assert set(table.live_folders) <= set(table.replace_keys(rows("e1"), ["key"]).live_folders)
 
 
 def test_stale_keys_are_removed_without_replacement(spark, root, rows, at_any_size):

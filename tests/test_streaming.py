@@ -1,6 +1,5 @@
 """The streaming jobs end in the same result whatever the order and batching of their files, and after a crash."""
 
-import os
 import random
 from contextlib import contextmanager
 from dataclasses import replace
@@ -13,16 +12,17 @@ from pyspark.errors import StreamingQueryException
 from marginbook.plain_sql import statement
 from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.sources.catalog import TRANSACTIONS, Sources
-from marginbook.storage.table import Snapshot
+from marginbook.storage.schemas import ContractViolation
+from marginbook.storage.table import Snapshot, open_table
 from marginbook.streaming.clients import client_volume_job
 from marginbook.streaming.fact import fact_job
 from marginbook.streaming.intake import intake_job, intake_outcomes, open_transactions, open_transactions_job
 from marginbook.streaming.replay import replay
 from marginbook.streaming.revenue import BANK_TABLES, bank_revenue_job, hourly_revenue_job
-from marginbook.streaming.runner import Landing, stored_result
+from marginbook.streaming.runner import Landing, StreamJob, stored_result
 from marginbook.streaming.sessions import wallet_sessions_job
 from marginbook.streaming.transfers import transfer_legs, transfer_legs_job
-from tests.support import assert_matches_sql, read_rows, rows_of, transaction, write_rows
+from tests.support import assert_matches_sql, bag, read_rows, rows_of, transaction, write_rows
 
 pytestmark = pytest.mark.slow
 
@@ -90,16 +90,56 @@ def test_shuffled_and_repeated_files_and_a_crash_change_nothing(spark, awkward_d
     assert_matches_sql(read_result(spark, feed.job.store), statement(name), awkward_dir)
 
 
-def test_a_history_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
-    rows = read_rows(awkward_dir)
-    for part in range(6):
-        write_rows(tmp_path / f"{TRANSACTIONS}.parquet" / f"{part}.parquet", TRANSACTIONS, rows[part::6])
-    store = replay(spark, str(tmp_path), hourly_revenue_job)
-    assert sorted(os.listdir(store)) == ["checkpoint", "result", "state"]
-    assert stored_result(spark, store).version == 3
+@pytest.fixture(scope="module")
+def partitioned_dir(spark, awkward_dir, tmp_path_factory):
+    folder, sources = tmp_path_factory.mktemp("partitioned"), Sources.from_folder(spark, awkward_dir)
+    for table, column in zip(BANK_TABLES, ("txntype", "platformfees", "vat")):
+        sources[table].write.partitionBy(column).parquet(f"{folder}/{table}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_partitioned_files_give_the_same_result(spark, awkward_dir, partitioned_dir, tmp_path, name):
+    make_job, read_result = STREAMS[name]
+    make_job(Landing(partitioned_dir, Sources.from_folder(spark, awkward_dir)), str(tmp_path)).catch_up()
+    assert_matches_sql(read_result(spark, str(tmp_path)), statement(name), awkward_dir)
+
+
+def test_partitions_of_any_value_may_appear_after_the_start(spark, empty_dir, tmp_path):
+    feed = Feed(Sources.from_folder(spark, empty_dir), tmp_path, intake_job)
+    rows = [transaction("a", walletdetailsid="1+1 = 100%/2"), transaction("b")]
+    write_rows(tmp_path / "flat.parquet", TRANSACTIONS, rows)
+    flat = spark.read.parquet(f"{tmp_path}/flat.parquet")
+    flat.write.partitionBy("loaddate", "walletdetailsid").parquet(f"{tmp_path}/{TRANSACTIONS}/first")
+    feed.job.catch_up()
+    assert bag(open_table(spark, f"{feed.job.store}/accepted").rows()) == bag(flat)
+
+
+def test_files_without_a_declared_column_are_refused(spark, awkward_dir, tmp_path):
+    sources = Sources.from_folder(spark, awkward_dir)
+    sources.transactions.drop("txntype").write.parquet(f"{tmp_path}/{TRANSACTIONS}")
+    with pytest.raises(ContractViolation, match="txntype is missing"):
+        Landing(str(tmp_path), sources).stream()
+
+
+@pytest.mark.parametrize("layout", ["awkward_dir", "partitioned_dir"])
+def test_a_replay_stops_and_resumes_in_any_layout(spark, awkward_dir, request, monkeypatch, layout):
+    starts, start = [], StreamJob.start
+    monkeypatch.setattr(StreamJob, "start", lambda job, **trigger: starts.append(job) or start(job, **trigger))
+    store = replay(spark, request.getfixturevalue(layout), hourly_revenue_job)
+    assert len(starts) == stored_result(spark, store).version == 3
     assert_matches_sql(stored_rows(spark, store), statement("stream_hourly_fee_revenue"), awkward_dir)
 
 
+def test_a_recent_correction_leaves_the_state_of_older_days_alone(spark, empty_dir, tmp_path, as_if_large):
+    feed = Feed(Sources.from_folder(spark, empty_dir), tmp_path, hourly_revenue_job)
+    feed.deliver([transaction(str(day), service_fees="1", loaddate=datetime(2024, 4, day)) for day in (1, 2, 3)])
+    before = open_table(spark, f"{feed.job.store}/state").live_folders
+    [hour] = feed.deliver([transaction("3", service_fees="5", loaddate=datetime(2024, 4, 4))]).collect()
+    assert hour.revenue == 7 and len(before) == 3
+    assert set(before) - set(open_table(spark, f"{feed.job.store}/state").live_folders) == {before[-1]}
+
+
 def test_a_crash_between_state_and_result_loses_nothing(spark, empty_dir, tmp_path, monkeypatch):
     feed, publish = Feed(Sources.from_folder(spark, empty_dir), tmp_path, hourly_revenue_job), Snapshot.publish
 
