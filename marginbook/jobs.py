@@ -12,6 +12,7 @@ from marginbook.audits.quality_gate import constraint_report
 from marginbook.models.anomalies import profit_anomalies
 from marginbook.reports.clients import client_profit, employee_split
 from marginbook.reports.margins import profit_inflation
+from marginbook.reports.star import star_rows
 from marginbook.reports.statements import daily_profit, partner_rollup, vat_statement, worst_losses
 from marginbook.reports.wallets import cohort_profit, profit_concentration, rolling_profit
 from marginbook.sources.catalog import Sources
@@ -25,6 +26,7 @@ from marginbook.streaming.transfers import transfer_legs_job
 
 FACT_REPORTS: dict[str, Callable[[DataFrame, Sources], DataFrame]] = {
     "rows": lambda fact, sources: fact,
+    "star": star_rows,
     "daily-profit": daily_profit,
     "partner-rollup": partner_rollup,
     "vat": vat_statement,

@@ -1,10 +1,13 @@
 """What business clients and their employees bring in."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import CENTS_TOTAL, total
 from marginbook.operators.ordered import rank_descending
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.fact import build_fact
 from marginbook.reports.attributes import with_calendar, with_client
 from marginbook.sources.catalog import Sources
@@ -45,13 +48,13 @@ def employee_split(fact: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def client_profit_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_profit_monthly(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The monthly profit of each business client."""
     sources = Sources.from_folder(spark, source_dir)
-    return client_profit(build_fact(sources), sources)
+    return client_profit(build_fact(sources, clock), sources)
 
 
-def employee_profit_split(spark: SparkSession, source_dir: str) -> DataFrame:
+def employee_profit_split(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """Employees against other wallets, by industry."""
     sources = Sources.from_folder(spark, source_dir)
-    return employee_split(build_fact(sources), sources)
+    return employee_split(build_fact(sources, clock), sources)

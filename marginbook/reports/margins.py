@@ -23,14 +23,14 @@ def own_margins(sources: Sources, clock: datetime = REPORTING_CLOCK) -> DataFram
     """One row per transaction, priced before VAT by the lines of its own latest delivery.
 
     Where conflicting terms give several lines, it is ``ambiguous`` and valued prudently: at its highest cost and
-    its lowest revenue.
+    its lowest revenue. An unknown total counts as 0.
     """
     booked = (
         line_totals(BOOKS, sources, clock)
         .groupBy("id", "loaddate")
         .agg(
-            F.expr("max(IF(book = 'cost', before_vat, NULL)) AS cost"),
-            F.expr("min(IF(book = 'revenue', before_vat, NULL)) AS revenue"),
+            F.expr("max(IF(book = 'cost', zeroifnull(before_vat), NULL)) AS cost"),
+            F.expr("min(IF(book = 'revenue', zeroifnull(before_vat), NULL)) AS revenue"),
             F.expr("greatest(count_if(book = 'cost'), count_if(book = 'revenue')) > 1 AS ambiguous"),
         )
     )
@@ -63,12 +63,12 @@ def profit_inflation(fact: DataFrame, sources: Sources, clock: datetime = REPORT
     )
 
 
-def transaction_own_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_own_margin(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """Each transaction's cost, revenue and margin, counted once."""
-    return own_margins(Sources.from_folder(spark, source_dir))
+    return own_margins(Sources.from_folder(spark, source_dir), clock)
 
 
-def profit_inflation_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def profit_inflation_monthly(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """How much of the reported profit comes from counting margins more than once."""
     sources = Sources.from_folder(spark, source_dir)
-    return profit_inflation(build_fact(sources), sources)
+    return profit_inflation(build_fact(sources, clock), sources, clock)

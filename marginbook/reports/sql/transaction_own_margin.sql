@@ -1,5 +1,9 @@
-WITH costs AS (SELECT id, loaddate, max(cost_before_vat) AS highest, count(*) AS n FROM ${cost_book} GROUP BY ALL),
-revenues AS (SELECT id, loaddate, min(revenue_before_vat) AS lowest, count(*) AS n FROM ${revenue_book} GROUP BY ALL)
+WITH costs AS (
+    SELECT id, loaddate, max(ifnull(cost_before_vat, 0)) AS highest, count(*) AS n FROM ${cost_book} GROUP BY ALL
+),
+revenues AS (
+    SELECT id, loaddate, min(ifnull(revenue_before_vat, 0)) AS lowest, count(*) AS n FROM ${revenue_book} GROUP BY ALL
+)
 SELECT t.id, month, txntype,
        round(ifnull(highest, 0), 2)::DECIMAL(18, 2) AS cost,
        round(ifnull(lowest, 0), 2)::DECIMAL(18, 2) AS revenue,

@@ -1,5 +1,7 @@
 """Profit and VAT statements by time, type and partner."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marginbook.operators.joins import broadcast_if_small, join_on_values
 from marginbook.operators.latest import latest
 from marginbook.operators.ordered import top_rows
 from marginbook.operators.rollup import rollup_distinct
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.fact import build_fact
 from marginbook.reports.attributes import with_calendar, with_transaction
 from marginbook.scratch import materialize
@@ -72,25 +75,25 @@ def worst_losses(fact: DataFrame, sources: Sources, limit: int = 10) -> DataFram
     return join_on_values(worst.select(*group, "position", "txn_key", "walletdetailsid", "profit"), totals, group)
 
 
-def profit_by_day_and_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def profit_by_day_and_type(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The daily profit statement."""
     sources = Sources.from_folder(spark, source_dir)
-    return daily_profit(build_fact(sources), sources)
+    return daily_profit(build_fact(sources, clock), sources)
 
 
-def profit_rollup_partner_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def profit_rollup_partner_profile(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """Profit by partner, wallet tier and month, with subtotals and a grand total."""
     sources = Sources.from_folder(spark, source_dir)
-    return partner_rollup(build_fact(sources), sources)
+    return partner_rollup(build_fact(sources, clock), sources)
 
 
-def vat_statement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def vat_statement_monthly(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The monthly VAT statement."""
     sources = Sources.from_folder(spark, source_dir)
-    return vat_statement(build_fact(sources), sources)
+    return vat_statement(build_fact(sources, clock), sources)
 
 
-def worst_loss_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def worst_loss_transactions(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The ten transactions that lose the most in each month and type."""
     sources = Sources.from_folder(spark, source_dir)
-    return worst_losses(build_fact(sources), sources)
+    return worst_losses(build_fact(sources, clock), sources)

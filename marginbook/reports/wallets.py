@@ -1,10 +1,13 @@
 """Profit by wallet. Rows are summed per wallet and period before any window, so a busy wallet makes no big task."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.money import CENTS_TOTAL, total
 from marginbook.operators.ordered import running_sums
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.fact import build_fact
 from marginbook.reports.attributes import with_calendar, with_wallet
 from marginbook.sources.catalog import Sources
@@ -60,19 +63,19 @@ def cohort_profit(fact: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
-def wallet_profit_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+def wallet_profit_concentration(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """How few wallets earn the profit, and which ones lose it."""
     sources = Sources.from_folder(spark, source_dir)
-    return profit_concentration(build_fact(sources), sources)
+    return profit_concentration(build_fact(sources, clock), sources)
 
 
-def wallet_rolling_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+def wallet_rolling_profit(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """The trailing 30-day profit and activity of each wallet."""
     sources = Sources.from_folder(spark, source_dir)
-    return rolling_profit(build_fact(sources), sources)
+    return rolling_profit(build_fact(sources, clock), sources)
 
 
-def wallet_cohort_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+def wallet_cohort_profit(spark: SparkSession, source_dir: str, clock: datetime = REPORTING_CLOCK) -> DataFrame:
     """Retention and cumulative profit of monthly wallet cohorts."""
     sources = Sources.from_folder(spark, source_dir)
-    return cohort_profit(build_fact(sources), sources)
+    return cohort_profit(build_fact(sources, clock), sources)
