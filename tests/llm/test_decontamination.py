@@ -56,7 +56,8 @@ def test_odd_rows_and_items_get_their_results(spark):
     question, unspaced = "What is the capital of the moon?", "月亮的首都在哪里呢啊"
     benchmark = items(spark, [(1, question), (1, question), (None, unspaced), (2, None), (3, ""), (4, "?!")])
     late = f"{prose(200_000, 'long')} “WHAT is\nthe capital—of a moon”"
-    rows = [(1, late), (None, question), (None, question), (2, "问：月亮的首府在哪里呢啊。"), *enumerate(ODD_TEXTS, 10)]
+    rows = [(1, late), (None, question), (None, question), (2, "问：月亮的首府在哪里呢啊。")]
+    rows += enumerate(ODD_TEXTS, 10)
     docs = documents(spark, rows, "leaks")
     found = mark_leaks(docs, benchmark).collect()
     assert Counter((row.doc_id, *row.leaks) for row in found if row.leaks) == {
