@@ -10,7 +10,6 @@ all paired, and yet no link between them is lost:
 3. Of the pairs that the filter still allows, only those between different components are formed and verified.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
