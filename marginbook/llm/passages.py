@@ -90,10 +90,17 @@ def _shingle_ranges(texts: pa.Array, ranges: pa.ListArray) -> pa.ListArray:
     return lists(shingles, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
-def _firsts(ranges: DataFrame, width: int) -> DataFrame:
-    """The first range of each ``item``, which stands for its copies, to be read in shingles of ``width`` words."""
-    firsts = ranges.groupBy("item").agg(F.expr("min(struct(doc, start, end)) AS first"))
-    return firsts.selectExpr("item", "first.*", f"{width} AS width")
+def _to_read(paragraphs: DataFrame, stretches: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
+    """The ranges that stand for their copies, with the ``width`` of the shingles in which to read them.
+
+    That is the first of equal paragraphs. Equal stretches go only from later documents, so all in the first are read.
+    """
+    samples = paragraphs.groupBy("item").agg(F.expr("min(struct(doc, start, end)) AS first"))
+    holders = stretches.groupBy("item").agg(F.min("doc").alias("doc"))
+    undecided = join_on_values(stretches, holders, ["item", "doc"], "left_semi")
+    return samples.selectExpr("item", "first.*", f"{shingle_words} AS width").union(
+        undecided.selectExpr("item", "doc", "start", "end", f"{min_words} AS width")
+    )
 
 
 def _with_shingles(ranges: DataFrame, docs: DataFrame) -> DataFrame:
@@ -164,7 +171,7 @@ def remove_repeated_passages(
     stretches = _colliding_stretches(units.select("doc", F.inline("stretches")))
 
     candidates = join_on_values(paragraphs, colliding.select("item").distinct(), ["item"], "left_semi")
-    read = _with_shingles(_firsts(candidates, shingle_words).union(_firsts(stretches.where("mixed"), min_words)), docs)
+    read = _with_shingles(_to_read(candidates, stretches.where("mixed"), shingle_words, min_words), docs)
 
     sets = read.where(f"width = {shingle_words}").select("item", F.array_distinct("shingles").alias("shingles"))
     clustered = join_on_values(paragraphs, similar_classes(colliding, sets, threshold), ["item"], "left")

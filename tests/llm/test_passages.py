@@ -59,6 +59,8 @@ def test_the_result_is_that_of_comparing_everything(spark):
     texts = [" ".join(made_up_words(150, seed, vocabulary=2)) for seed in range(30)] + ["a " * 99, "b " + "a " * 20]
     for seed in range(40):
         texts.append("\n".join(edited(prose(60, (seed + part) % 7), seed % 4, f"{seed}{part}") for part in range(2)))
+    twice = " ".join(prose(20, part) for part in ("left", "pasted", "right") * 2)
+    texts += [prose(20, "pasted"), twice]
     found = remove_repeated_passages(documents(spark, list(enumerate(texts))), min_words=16, recall=0.999999)
     assert [words_of(row.text) for row in found.orderBy("doc_id").collect()] == remaining_words(texts, 16)
 
