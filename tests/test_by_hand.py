@@ -229,6 +229,14 @@ OVER_THE_SOURCES = {
             ("commit_date", TOP_UP, "unknown", 2, 1),
         ],
     ),
+    "audit_current_rows": (
+        [],
+        tables(
+            wallets_dimension=[(name, wallet, None, None, None, True) for name, wallet in zip("aBc", "wwv")],
+            clients_dimension=[("c", None)],
+        ),
+        [("wallets_dimension", "w", None, 2, 2, 0, "B,a"), ("clients_dimension", None, None, 1, 0, 1, "")],
+    ),
     "audit_rate_coverage": (
         [row("before", at=after(-2)), row("on the edge"), row("later", at=after(1))],
         tables(txn_proc_cost_table=[(TOP_UP, "", "", "5", after(-1), NOON), *[(TOP_UP, "", "", "2", NOON)] * 2]),
