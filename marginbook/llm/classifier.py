@@ -1,18 +1,19 @@
 """A text classifier: logistic regression on hashed word and character n-grams, with calibrated probabilities.
 
 A feature is the square root of how often the n-grams of one hash bucket occur per character of a text. Spark picks
-the buckets that correlate most with the label. The regression is fitted on those, for a bounded sample of the labelled
-documents, and calibrated on a part of the sample that it has not seen.
+the buckets that correlate most with the label, and the regression is fitted on those, for a bounded sample of the
+labelled documents. This is done once without each *fold* of the sample. The regressions are averaged, and calibrated
+on what each makes of the fold that it has not seen, so every example serves both purposes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import batch_udf, code_points, draw, lists, slices
@@ -23,9 +24,9 @@ from marginbook.llm.words import split_words
 _BUCKET_BITS = 20
 # Two buckets lie beyond the hashed ones: for pairs of words that the text has had before, and for what is no n-gram.
 _REPEATED_PAIR, _NO_GRAM, _ALL_BUCKETS = range(1 << _BUCKET_BITS, (1 << _BUCKET_BITS) + 3)
-_CHARACTER_GRAMS = (3, 4)
+_CHARACTER_GRAMS = (3, 5, 7)
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CALIBRATION_FOLDS = 4
+_FOLDS = 4
 _ROWS_PER_TASK = 1000
 
 Grams = list[tuple[np.ndarray, np.ndarray]]
@@ -112,8 +113,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, names: Sequence[str],
     return stored(texts.repartition(1 + max_rows // _ROWS_PER_TASK))
 
 
-def _sum_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, a task's sums of its feature, of the square, and of the product with the label."""
+def _sum_by_bucket(fold: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket, a fold's sums of its feature, of the square, and of the product with the label."""
     sums = np.zeros((3, _ALL_BUCKETS))
     for batch in batches:
         for rows in slices(batch["text"]):
@@ -126,15 +127,24 @@ def _sum_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for total, values in zip(sums, (feature, feature**2, feature * labels[row])):
                 np.add.at(total, bucket, values)
     seen = np.flatnonzero(sums[0, :_NO_GRAM])
-    yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "total", "squares", "products"])
+    folds = np.full(len(seen), fold[0].as_py())
+    yield pa.record_batch([folds, seen, *sums[:, seen]], ["fold", "bucket", "total", "squares", "products"])
 
 
-def _telling_buckets(rows: DataFrame, n_rows: int, n_positive: int, limit: int) -> np.ndarray:
-    parts = rows.mapInArrow(_sum_by_bucket, "bucket long, total double, squares double, products double")
-    covariance = f"sum(products) - sum(total) * {n_positive} / {n_rows}"
-    variance = f"greatest(sum(squares) - pow(sum(total), 2) / {n_rows}, 1e-12)"
-    ranked = parts.groupBy("bucket").agg(F.expr(f"float(pow({covariance}, 2) / {variance}) AS correlation"))
-    return np.array([row.bucket for row in ranked.orderBy(F.desc("correlation"), "bucket").take(limit)], np.int64)
+def _telling_buckets(rows: DataFrame, counts: Mapping[int, np.ndarray], limit: int) -> dict[int, np.ndarray]:
+    """For each fold, the buckets that tell most about the labels of the other folds, whose ``counts`` are given."""
+
+    def correlation(fold: int) -> Column:
+        total, squares, products = (f"sum(IF(fold = {fold}, 0, {name}))" for name in ("total", "squares", "products"))
+        covariance = f"{products} - {total} * {counts[fold][1]} / {counts[fold].sum()}"
+        variance = f"greatest({squares} - pow({total}, 2) / {counts[fold].sum()}, 1e-12)"
+        return F.expr(f"float(pow({covariance}, 2) / {variance}) AS without_{fold}")
+
+    sums = "fold long, bucket long, total double, squares double, products double"
+    by_bucket = rows.groupBy("fold").applyInArrow(_sum_by_bucket, sums).groupBy("bucket")
+    ranked = stored(by_bucket.agg(*map(correlation, counts)))
+    best = {fold: ranked.orderBy(F.desc(f"without_{fold}"), "bucket").select("bucket").take(limit) for fold in counts}
+    return {fold: np.array(found, np.int64).ravel() for fold, found in best.items()}
 
 
 def logistic_regression(
@@ -171,25 +181,8 @@ def platt_scaling(margins: np.ndarray, positive: np.ndarray) -> tuple[float, flo
     return float(fitted[0]), float(fitted[1])
 
 
-def fit_classifier(examples: DataFrame, label: str, max_features: int = 1024, penalty: float = 0.005) -> Classifier:
-    """Fit on three quarters of the ``labelled_examples``, and calibrate on the fourth. Null labels are left out.
-
-    Only ``max_features`` numbers of each example are collected. If the examples for fitting lack a class, every text
-    gets the smoothed share of the label 1, which is one half without any. If those for calibrating lack one, the
-    regression's own probabilities are kept.
-    """
-    rows = examples.selectExpr(
-        "doc_id",
-        "text",
-        f"int(int(labels.`{label}`) > 0) AS label",
-        f"pmod(hash(doc_id), {_CALIBRATION_FOLDS}) = 0 AS held_out",
-    ).where("label IS NOT NULL")
-    counts = np.zeros((2, 2), np.int64)
-    for held_out, value, count in rows.groupBy("held_out", "label").count().collect():
-        counts[int(held_out), value] = count
-    if not counts[0].all():
-        return Classifier.constant((counts[:, 1].sum() + 1) / (counts.sum() + 2))
-    buckets = _telling_buckets(rows.where("NOT held_out"), counts[0].sum(), counts[0, 1], max_features)
+def _described(rows: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of the examples, whether each has the label 1, and its fold."""
 
     def describe(texts: pa.Array) -> pa.ListArray:
         features = _features(texts, _hashed_grams(texts), buckets).astype(np.float32)
@@ -198,7 +191,37 @@ def fit_classifier(examples: DataFrame, label: str, max_features: int = 1024, pe
     described = rows.withColumn("features", batch_udf(describe, "array<float>")("text")).drop("text")
     sample = described.toArrow().sort_by("doc_id")
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(len(sample), len(buckets))
-    positive, held_out = sample["label"].to_numpy() == 1, sample["held_out"].to_numpy()
-    weights, bias = logistic_regression(features[~held_out], positive[~held_out], penalty)
-    slope, shift = platt_scaling(features[held_out] @ weights + bias, positive[held_out]) if counts[1].all() else (1, 0)
-    return Classifier(buckets, slope * weights, slope * bias + shift)
+    return features, sample["label"].to_numpy() == 1, sample["fold"].to_numpy()
+
+
+def fit_classifier(examples: DataFrame, label: str, max_features: int = 1024, penalty: float = 0.005) -> Classifier:
+    """Fit and calibrate on the ``labelled_examples``. Null labels are left out.
+
+    Only ``max_features`` numbers per fold are collected of each example. A regression whose examples lack a class is
+    not fitted; if none is left, every text gets the smoothed share of the label 1, which is one half without any
+    examples. If those for calibrating lack a class, the regression's own probabilities are kept.
+    """
+    rows = examples.selectExpr(
+        "doc_id", "text", f"int(int(labels.`{label}`) > 0) AS label", f"pmod(hash(doc_id), {_FOLDS}) AS fold"
+    ).where("label IS NOT NULL")
+    counts = np.zeros((_FOLDS, 2), np.int64)
+    for fold, value, count in rows.groupBy("fold", "label").count().collect():
+        counts[fold, value] = count
+    elsewhere = {fold: others for fold, others in enumerate(counts.sum(axis=0) - counts) if others.all()}
+    if not elsewhere:
+        return Classifier.constant((counts[:, 1].sum() + 1) / (counts.sum() + 2))
+
+    telling = _telling_buckets(rows, elsewhere, max_features)
+    buckets = np.unique(np.concatenate(list(telling.values())))
+    features, positive, folds = _described(rows, buckets)
+    weights, bias, margins = np.zeros(len(buckets)), 0.0, np.zeros(len(features))
+    for fold, chosen in telling.items():
+        columns, held_out = np.searchsorted(buckets, chosen), folds == fold
+        own, own_bias = logistic_regression(features[np.ix_(~held_out, columns)], positive[~held_out], penalty)
+        margins[held_out] = features[np.ix_(held_out, columns)] @ own + own_bias
+        weights[columns] += own / len(telling)
+        bias += own_bias / len(telling)
+
+    scored, used = np.isin(folds, list(telling)), weights != 0
+    slope, shift = platt_scaling(margins[scored], positive[scored]) if 0 < positive[scored].mean() < 1 else (1, 0)
+    return Classifier(buckets[used], slope * weights[used], slope * bias + shift)

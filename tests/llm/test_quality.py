@@ -95,13 +95,7 @@ def test_probabilities_are_calibrated_and_low_where_the_label_is_absent(unseen,
     assert chances.mean() == pytest.approx(truth.mean(), abs=0.02)
 
 
-@pytest.mark.parametrize(
-    "name, least_recall",
-    [
-        ("quality", 0.98),
-        pytest.param("toxic", 0.9, marks=pytest.mark.xfail(reason="2,000 labels give a recall of only 0.84")),
-    ],
-)
+@pytest.mark.parametrize("name, least_recall", [("quality", 0.98), ("toxic", 0.9)])
 def test_documents_with_the_label_are_recognised(unseen, name, least_recall):
     truth, chances = unseen[name]
     assert (chances[truth] >= 0.5).mean() >= least_recall
