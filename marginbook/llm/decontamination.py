@@ -4,12 +4,16 @@ An item with a budget of ``k`` edits is split into ``k + 1`` pieces. An edit spo
 item occurs within its budget, some piece occurs exactly. The surroundings of each such hit are then verified with the
 algorithm of Myers, "A fast bit-vector algorithm for approximate string matching" (JACM 1999).
 
+Many items may share a piece that many documents have, such as the opening of a question. So hits are gathered per
+piece, not per item, and an item is followed up only if the texts at hand have enough of its pairs of words.
+
 The symbols are words: runs of letters and digits in lower case, or single characters of scripts without spaces.
 """
 
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -50,18 +54,14 @@ def least_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int
     return least
 
 
-def _united(windows: Iterable[Sequence[int]]) -> list[list[int]]:
-    """Sorted ranges with those that overlap made one."""
-    united: list[list[int]] = []
-    for start, end in windows:
-        if united and start <= united[-1][1]:
-            united[-1][1] = max(united[-1][1], end)
-        else:
-            united.append([start, end])
-    return united
+def _united(windows: np.ndarray) -> np.ndarray:
+    """Rows of start and exclusive end in order, with those that overlap made one."""
+    starts, ends = np.sort(windows, axis=0).T
+    apart = starts[1:] >= ends[:-1]
+    return np.column_stack([starts[np.append(True, apart)], ends[np.append(apart, True)]])
 
 
-class _PieceIndex:
+class PieceIndex:
     """The pieces of a block of items, found by their hash."""
 
     def __init__(self, items: Sequence[Row], error_rate: float):
@@ -72,35 +72,61 @@ class _PieceIndex:
 
         item, piece = spread(np.where(self._lengths > 0, self._budgets + 1, 0))
         start, end = ((piece + side) * self._lengths[item] // (self._budgets[item] + 1) for side in (0, 1))
-        hashes = RunHasher(words.hashes).between(words.offsets[item] + start, words.offsets[item] + end)
+        runs = RunHasher(words.hashes)
+        hashes = runs.between(words.offsets[item] + start, words.offsets[item] + end)
         order, (distinct, self._uses) = np.argsort(hashes), np.unique(hashes, return_counts=True)
         self._pieces, self._widths = pd.Index(distinct), np.unique(end - start).tolist()
         self._first_use, self._item, self._start = offsets_of(self._uses), item[order], start[order]
+        self._pairs = runs.sliding(2)
 
-    def _windows(self, words: Words) -> list[list[int]]:
-        """Where an item can lie, given an exact piece: sorted rows of text, item, first word and end."""
-        runs, found = RunHasher(words.hashes), [np.empty((0, 4), np.int64)]
+    def _hits(self, runs: RunHasher) -> dict[int, np.ndarray]:
+        """For each piece that occurs, the places of its first word."""
+        hits = {}
         for width in self._widths:
             piece = self._pieces.get_indexer(runs.sliding(width))
-            hits = np.flatnonzero(piece >= 0)
-            hit, step = spread(self._uses[piece[hits]])
-            at = hits[hit]
-            use, text = self._first_use[piece[at]] + step, words.text_at(at)
-            item, start = self._item[use], at - self._start[use]
-            first = np.maximum(start - self._budgets[item], words.offsets[text])
-            end = np.minimum(start + self._lengths[item] + self._budgets[item], words.offsets[text + 1])
-            found.append(np.column_stack([text, item, first, end]))
-        return np.unique(np.concatenate(found), axis=0).tolist()
+            places = np.flatnonzero(piece >= 0)
+            places = places[np.argsort(piece[places])]
+            found, firsts = np.unique(piece[places], return_index=True)
+            hits.update(zip(found.tolist(), np.split(places, firsts[1:])))
+        return hits
+
+    def _promising_uses(self, pieces: np.ndarray, runs: RunHasher) -> list[tuple[int, int, int]]:
+        """Item, piece and its start in the item, in order, for the items that have one of ``pieces`` and may leak.
+
+        An edit spoils at most two pairs of neighbouring words, so an item cannot leak if the texts lack more of them.
+        """
+        which, step = spread(self._uses[pieces])
+        use = self._first_use[pieces[which]] + step
+        items, user = np.unique(self._item[use], return_inverse=True)
+        owner, place = spread(self._lengths[items] - 1)
+        present = pc.is_in(self._pairs[self._offsets[items[owner]] + place], pa.array(runs.sliding(2)))
+        lacking = np.bincount(owner[~present.to_numpy(zero_copy_only=False)], minlength=len(items))
+        rows = np.column_stack([self._item[use], pieces[which], self._start[use]])
+        return sorted(map(tuple, rows[(lacking <= 2 * self._budgets[items])[user]].tolist()))
+
+    def _windows(self, item: int, pieces: Iterable[tuple[np.ndarray, int]], words: Words) -> np.ndarray:
+        """Where an item can lie, given the places of each of its ``pieces`` in the texts and its start in the item."""
+        windows = np.empty((0, 2), np.int64)
+        for places, start in pieces:
+            text = words.text_at(places)
+            first = np.maximum(places - start - self._budgets[item], words.offsets[text])
+            end = np.minimum(places - start + self._lengths[item] + self._budgets[item], words.offsets[text + 1])
+            windows = _united(np.concatenate([windows, np.column_stack([first, end])]))
+        return windows
 
     def search(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, its leaks."""
         words, leaks = _words(texts), []
-        for (text, item), rows in groupby(self._windows(words), lambda row: row[:2]):
+        runs = RunHasher(words.hashes)
+        hits = self._hits(runs)
+        for item, uses in groupby(self._promising_uses(np.fromiter(hits, np.int64), runs), itemgetter(0)):
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-            windows = _united(row[2:] for row in rows)
-            distance = min(least_distance(pattern, words.hashes[start:end].tolist()) for start, end in windows)
-            if distance <= self._budgets[item]:
-                leaks.append((text, item, distance))
-        text, item, distance = np.array(leaks, np.int64).reshape(-1, 3).T
+            windows = self._windows(item, ((hits[piece], start) for _, piece, start in uses), words)
+            for text, rows in groupby(zip(words.text_at(windows[:, 0]).tolist(), windows.tolist()), itemgetter(0)):
+                distance = min(least_distance(pattern, words.hashes[start:end].tolist()) for _, (start, end) in rows)
+                if distance <= self._budgets[item]:
+                    leaks.append((text, item, distance))
+        text, item, distance = np.array(sorted(leaks), np.int64).reshape(-1, 3).T
         found = records(item_id=self._ids.take(item), distance=distance, item_words=self._lengths[item])
         return lists(found, np.searchsorted(text, np.arange(len(texts) + 1)))
 
@@ -136,7 +162,7 @@ def mark_leaks(
         raise ValueError("the error rate must lie in [0, 1)")
     marked = docs.withColumn(column, F.array().cast(_LEAKS))
     for number, block in enumerate(_blocks(items, block_chars)):
-        found = batch_udf(_PieceIndex(block, error_rate).search, _LEAKS)(text_of())
+        found = batch_udf(PieceIndex(block, error_rate).search, _LEAKS)(text_of())
         marked = (stored(marked) if number else marked).withColumn(column, F.sort_array(F.concat(column, found)))
     return marked
 

@@ -1,11 +1,14 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
-from marginbook.llm.decontamination import drop_contaminated, least_distance, mark_leaks
+from marginbook.llm.decontamination import PieceIndex, drop_contaminated, least_distance, mark_leaks
 from marginbook.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, documents, keeps_extras, made_up_words, prose, python_steps, shuffles, table
 from tests.support import read_rows
@@ -72,6 +75,27 @@ def test_odd_rows_and_items_get_their_results(spark):
     assert sorted(row[:2] for row in clean.collect()) == list(enumerate(ODD_TEXTS, 10))
 
 
+def searched_in_little_memory(patterns, texts):
+    index = PieceIndex([Row(item_id=number, text=text) for number, text in enumerate(patterns)], 0.2)
+    tracemalloc.start()
+    try:
+        found = index.search(pa.array(texts)).to_pylist()
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+    return [[(leak["item_id"], leak["distance"]) for leak in leaks] for leaks in found]
+
+
+def test_an_opening_that_all_items_and_texts_share_does_not_pair_them_all():
+    patterns = [f"Which of the following is {prose(24, number)}" for number in range(600)]
+    texts = [f"Which of the following is {prose(40, f'text {number}')}" for number in range(600)]
+    assert searched_in_little_memory(patterns, [*texts, patterns[7], patterns[7]]) == [[]] * 600 + [[(7, 0)]] * 2
+
+
+def test_an_item_of_equal_pieces_is_found_in_a_text_of_nothing_else():
+    assert searched_in_little_memory(["la " * 100 + "end"], ["la " * 20_000]) == [[(0, 1)]]
+
+
 def test_empty_tables_leak_nothing(spark):
     assert mark_leaks(documents(spark, [(1, "a text")]), items(spark, [])).first().leaks == []
     assert mark_leaks(documents(spark, [(1, "a text")]), items(spark, [(1, "?")])).first().leaks == []
