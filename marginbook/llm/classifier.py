@@ -27,7 +27,10 @@ _REPEATED_PAIR, _NO_GRAM, _ALL_BUCKETS = range(1 << _BUCKET_BITS, (1 << _BUCKET_
 _CHARACTER_GRAMS = (3, 5, 7)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _FOLDS = 4
+_SUMS = ("total", "squares", "products")
+_SUM_COLUMNS = [f"{name}_{fold}" for name in _SUMS for fold in range(_FOLDS)]
 _ROWS_PER_TASK = 1000
+_BUCKETS_PER_BATCH = 1 << 16
 
 Grams = list[tuple[np.ndarray, np.ndarray]]
 
@@ -113,36 +116,39 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, names: Sequence[str],
     return stored(texts.repartition(1 + max_rows // _ROWS_PER_TASK))
 
 
-def _sum_by_bucket(fold: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, a fold's sums of its feature, of the square, and of the product with the label."""
-    sums = np.zeros((3, _ALL_BUCKETS))
+def _sum_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket and fold, a task's sums of the feature, of its square, and of its product with the label."""
+    sums = np.zeros((len(_SUMS), _FOLDS * _ALL_BUCKETS), np.float32)
     for batch in batches:
         for rows in slices(batch["text"]):
-            texts, labels = batch["text"][rows], batch["label"][rows].to_numpy()
+            texts, labels, folds = batch["text"][rows], batch["label"][rows].to_numpy(), batch["fold"][rows].to_numpy()
             starts = np.arange(len(texts)) * _ALL_BUCKETS
             cells = [np.repeat(starts, np.diff(offsets)) + found for found, offsets in _hashed_grams(texts)]
             cells, counts = np.unique(np.concatenate(cells), return_counts=True)
             row, bucket = np.divmod(cells, _ALL_BUCKETS)
             feature = np.sqrt(counts / _lengths(texts)[row])
             for total, values in zip(sums, (feature, feature**2, feature * labels[row])):
-                np.add.at(total, bucket, values)
-    seen = np.flatnonzero(sums[0, :_NO_GRAM])
-    folds = np.full(len(seen), fold[0].as_py())
-    yield pa.record_batch([folds, seen, *sums[:, seen]], ["fold", "bucket", "total", "squares", "products"])
+                np.add.at(total, folds[row] * _ALL_BUCKETS + bucket, values.astype(np.float32))
+    sums = sums.reshape(-1, _ALL_BUCKETS)
+    seen = np.flatnonzero(sums[:_FOLDS, :_NO_GRAM].any(axis=0))
+    for start in range(0, len(seen), _BUCKETS_PER_BATCH):
+        part = seen[start : start + _BUCKETS_PER_BATCH]
+        yield pa.record_batch([part, *sums[:, part]], ["bucket", *_SUM_COLUMNS])
 
 
 def _telling_buckets(rows: DataFrame, counts: Mapping[int, np.ndarray], limit: int) -> dict[int, np.ndarray]:
     """For each fold, the buckets that tell most about the labels of the other folds, whose ``counts`` are given."""
 
     def correlation(fold: int) -> Column:
-        total, squares, products = (f"sum(IF(fold = {fold}, 0, {name}))" for name in ("total", "squares", "products"))
-        covariance = f"{products} - {total} * {counts[fold][1]} / {counts[fold].sum()}"
-        variance = f"greatest({squares} - pow({total}, 2) / {counts[fold].sum()}, 1e-12)"
-        return F.expr(f"float(pow({covariance}, 2) / {variance}) AS without_{fold}")
-
-    sums = "fold long, bucket long, total double, squares double, products double"
-    by_bucket = rows.groupBy("fold").applyInArrow(_sum_by_bucket, sums).groupBy("bucket")
-    ranked = stored(by_bucket.agg(*map(correlation, counts)))
+        others = [other for other in range(_FOLDS) if other != fold]
+        total, squares, products = (F.sum(sum(F.col(f"{name}_{other}") for other in others)) for name in _SUMS)
+        n_rows, n_positive = int(counts[fold].sum()), int(counts[fold][1])
+        covariance = products - total * n_positive / n_rows
+        variance = F.greatest(squares - total * total / n_rows, F.lit(1e-12))
+        return (covariance * covariance / variance).cast("float").alias(f"without_{fold}")
+
+    parts = rows.mapInArrow(_sum_by_bucket, ", ".join(["bucket long", *(f"{name} float" for name in _SUM_COLUMNS)]))
+    ranked = stored(parts.groupBy("bucket").agg(*map(correlation, counts)))
     best = {fold: ranked.orderBy(F.desc(f"without_{fold}"), "bucket").select("bucket").take(limit) for fold in counts}
     return {fold: np.array(found, np.int64).ravel() for fold, found in best.items()}
 
