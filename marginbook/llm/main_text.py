@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from marginbook.llm.arrays import batch_udf
 from marginbook.llm.documents import text_of
-from marginbook.llm.page_blocks import Element, Page
+from marginbook.llm.page_blocks import HEADINGS, Element, Page
 
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article.
 _FRAME_TAGS = frozenset("aside dialog footer form menu nav search".split())
@@ -34,6 +34,8 @@ _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus repli
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes such as "has-sidebar" or "tag-social" describe an element's content or state, not the element.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# So do those such as "comments-open" or "ad-free", but only on an element that holds a headline.
+_STATE_CLASS = re.compile(r"(?<!\S)\S+[-_](?:open|closed|enabled|disabled|free)(?!\S)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BOX_TAGS = frozenset("article aside body center div footer form header html main nav section td".split())
 _PUNCTUATION = re.compile("[.,;:!?…、。！，？،؟।]")
@@ -90,11 +92,16 @@ class _Contents:
         self.total = self.chars[page.elements[0]]
 
 
-def _name_words(element: Element) -> set[str]:
+def _name_words(element: Element, contents: _Contents) -> set[str]:
+    """The words by which an element says what it is. The id of a heading mostly just spells its text."""
     if not element.attributes:
         return set()
-    names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", names))}
+    classes, anchor, role = (element.attributes.get(name, "") for name in ("class", "id", "role"))
+    if "h1" in contents.landmarks[element]:
+        classes = _STATE_CLASS.sub("", classes)
+    if element.tag in HEADINGS and not anchor.startswith("comments"):
+        anchor = ""
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", f"{classes} {anchor} {role}"))}
 
 
 def _is_frame(element: Element, words: set[str], is_header: bool, contents: _Contents) -> bool:
@@ -117,7 +124,7 @@ def _paths(page: Page) -> dict[Element, _Path]:
     for element in page.elements[1:]:
         if not contents.blocks[element]:
             continue
-        tag, parent, words = element.tag, path_of[element.parent], _name_words(element)
+        tag, parent, words = element.tag, path_of[element.parent], _name_words(element, contents)
         name = element.attributes.get("class") or re.sub(r"\d+", "", element.attributes.get("id", ""))
         on_its_own = not name and tag in ("div", "td") and contents.blocks[element] > 1
         is_header = tag == "header" or "header" in words

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from marginbook.llm.markup import BLOCK_TAGS, attributes, block_text, tags
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements without content, and those whose content is no running text.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MUTE_TAGS = frozenset("audio button canvas datalist label object select svg template video".split())
@@ -17,7 +17,7 @@ _ENDED_BY = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(("tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody"}),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _MAY_HIDE = re.compile(r"hidden|none|\bad|sponsor", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,6 +49,13 @@ def _is_hidden(written: str) -> bool:
     return advert or "hidden" in found or bool(_HIDING_STYLE.search(found.get("style", "")))
 
 
+def _is_link(written: str, within: Element) -> bool:
+    """Whether an ``a`` tag leads somewhere. One in a heading that stays on the page is just the heading's address."""
+    if within.tag in HEADINGS:
+        return not attributes(written).get("href", "#").startswith("#")
+    return "href" in written.lower()
+
+
 class Page:
     """The block-level ``elements`` of a page, parents first, and its visible ``blocks`` in page order."""
 
@@ -61,7 +68,7 @@ class Page:
                 self._parts.append(text)
                 self._link_chars += len(text.strip()) if self._link_in else 0
             if name == "a":
-                self._link_in = self._current if not closes and "href" in written.lower() else None
+                self._link_in = self._current if not closes and _is_link(written, self._current) else None
             if closes:
                 self._end_tag(name)
             else:
@@ -87,7 +94,7 @@ class Page:
                 self.elements.append(self._current)
 
     def _end_tag(self, name: str) -> None:
-        if name in _HEADINGS and self._current.tag in _HEADINGS:
+        if name in HEADINGS and self._current.tag in HEADINGS:
             self._close()
         elif self._open[name]:
             while self._close() != name:

@@ -41,6 +41,30 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>T</title></head><body>{LAYOUTS[layout]}</body>") == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "heading",
+    ["<h2 id=related-work>Later</h2>", "<h2 id=discussion>Later</h2>", "<h2><a href='#later'>Later</a></h2>"],
+)
+def test_a_heading_stays_whatever_its_anchor(heading):
+    assert main_text(f"<nav>{LINKS}</nav><article>{STORY.replace('<h2>Later</h2>', heading)}</article>") == EXPECTED
+
+
+def test_headings_that_lead_elsewhere_and_tables_of_contents_go():
+    contents = "<ol><li><a href='#ice'>Ice</a><li><a href='#later'>Later</a></ol>"
+    teasers = "<h3 class=related>Read on</h3><h4><a href='/thaw#top'>The thaw</a></h4><h3 id=comments>9 comments</h3>"
+    assert main_text(f"<article>{contents}{STORY}{teasers}</article>") == EXPECTED
+
+
+@pytest.mark.parametrize("state", ["comments-open", "comments_closed", "social-share-enabled", "ad-free"])
+def test_an_article_stays_whatever_its_state_and_however_long_the_comments(state):
+    assert main_text(f"<article class='post {state}'>{STORY}</article><div id=comments>{REMARK * 50}</div>") == EXPECTED
+
+
+def test_a_menu_or_notice_goes_whatever_its_state():
+    frames = f"<p class=notice-open>{FIRST}</p><div class=menu-closed>{REMARK * 9}</div>"
+    assert main_text(f"<article>{frames}{STORY}</article>") == EXPECTED
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
