@@ -6,13 +6,14 @@ count in the training texts, plus one. Deeper nodes are *contexts* of preceding
 some token follows it significantly more or less often than its suffix predicts, and each token is scored by the
 longest retained context that it follows.
 
-All counts are exact and cover all training texts. The vocabulary grows with them and stays a table. Contexts and their
-successors must make up ``min_share`` of the tokens, so a level of the tree has at most ``1 / min_share`` of them
-whatever the corpus, and the tree can go to every task.
+All counts are exact and cover all training texts. The tree grows with them and stays in tables, one for the *grams* of
+each length. The factors along a token's path multiply up to the distribution of its longest retained context, so a
+text's score is a sum of *weights* over its grams. The weights of the most frequent grams go to every task, and all
+others are joined on their hash. As there is a gram of each length for every token, they are shuffled in packed arrays.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.arrays import batch_udf, lists, range_sums, records, slices
+from marginbook.llm.arrays import batch_udf, draw, offsets_of, records, slices, spread
 from marginbook.llm.documents import text_of
 from marginbook.llm.tables import stored
 from marginbook.llm.words import split_words
@@ -31,54 +32,51 @@ from marginbook.operators.joins import join_on_values
 
 _END = 0
 _ROWS_PER_BATCH = 1 << 17
-_READING = "n_tokens long, n_frequent long, log_counts double, log_lift double, n_in_context long, rare array<long>"
+_TEXT_BYTES_PER_PACKING = 1 << 22
+_TOKENS_PER_BUCKET = 1 << 20
+_WEIGHTS = ("n_known", "log_counts", "log_lift", "n_in_context")
+_SUMS = ", ".join(f"{name} double" for name in _WEIGHTS)
+
+# The Kullback-Leibler divergence between two coins, in nats, over all occurrences of a context.
+_DIVERGENCE = """
+    n * ln(n / total / least(expected, 1 - 1e-15))
+    + IF(n < total, (total - n) * ln((1 - n / total) / greatest(1 - expected, 1e-15)), 0)"""
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent grams of one length, and what their contexts add to the contexts that are one token shorter.
-
-    A gram is coded as ``context * (number of frequent tokens) + token``, each by its place in its own level. ``lift``
-    is the log10 of the factor by which the context changes the chance of the gram's last token; ``backoff`` is that
-    for all tokens which the context does not list. Both are 0 where a context is not ``retained``.
-    """
+    """Hashed grams of one length, each with a row of ``_WEIGHTS``."""
 
     grams: pd.Index
-    lift: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
+    weights: np.ndarray
+
+    def sums(self, grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each run of equal ``owners`` with any ``grams`` that are listed here: the owner, and their weights."""
+        places = self.grams.get_indexer(grams)
+        found = np.flatnonzero(places >= 0)
+        starts = _run_starts(owners[found])
+        return owners[found[starts]], np.add.reduceat(self.weights.take(places[found], axis=0), starts)
 
 
 @dataclass(frozen=True)
 class Tree:
-    tokens: pd.Index
-    counts: np.ndarray
-    levels: tuple[Level, ...] = ()
-
-    def walk(self, tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Down the levels and one further: for each token its context, and the gram without the context's first token.
-
-        Both are given by their place, or as -1 if not frequent. The third array codes the whole gram.
-        """
-        known = gram = self.tokens.get_indexer(tokens)
-        for depth in range(len(self.levels) + 1):
-            context = np.roll(gram, 1)
-            if depth:
-                context[starts] = -1
-            codes = context * len(self.tokens) + known
-            yield context, gram, codes
-            if depth < len(self.levels):
-                possible = np.flatnonzero((context >= 0) & (gram >= 0))
-                gram = np.full(len(tokens), -1)
-                gram[possible] = self.levels[depth].grams.get_indexer(codes[possible])
+    """The frequent grams of each length, single tokens first."""
+
+    levels: tuple[Level, ...]
+
+    @property
+    def tokens(self) -> pd.Index:
+        return self.levels[0].grams
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, the ``rare`` tokens that it leaves to a table (``gram``, ``n``), and the size of the training texts."""
+    """The frequent part of a tree, the ``rare`` rest of each level, and the size of the training texts."""
 
     tree: Tree
-    rare: DataFrame
+    rare: tuple[DataFrame, ...]
     n_tokens: int
     n_distinct: int
 
@@ -88,53 +86,134 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes.view(np.int64), words.offsets[1:], _END), words.offsets + np.arange(len(texts) + 1)
 
 
-def _candidates(texts: pa.Array, tree: Tree) -> np.ndarray:
-    """The grams of the next level that can be frequent, as both their shorter parts are."""
-    tokens, offsets = _tokens(texts)
-    *_, (context, suffix, codes) = tree.walk(tokens, offsets[:-1])
-    return codes[(context >= 0) & (suffix >= 0)]
+def _hashed(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return draw(tokens.view(np.uint64), contexts).view(np.int64)
+
+
+def _grams(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """For each token that has a context of ``depth`` tokens: their gram, the context, the token and its text."""
+    grams = contexts = tokens
+    for _ in range(depth):
+        contexts = np.roll(grams, 1)
+        grams = _hashed(contexts, tokens)
+    texts, places = spread(np.diff(offsets))
+    whole = places >= depth - 1
+    return grams[whole], contexts[whole], tokens[whole], texts[whole]
 
 
-def _count(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Each ``gram`` with its count ``n``. A task counts a whole Arrow batch before it emits any."""
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _n_buckets(rows: DataFrame, n_tokens: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_tokens / _TOKENS_PER_BUCKET))
+
+
+def _pack(grams: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket`` that ``grams`` fall into, with the bytes of their ``columns`` in the given order."""
+    buckets = (grams.view(np.uint64) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets)
+    filled = np.flatnonzero(sizes)
+    cuts = offsets_of(sizes[filled])[1:]
+    packed = {
+        name: pa.array([part.tobytes() for part in np.split(values.take(order, axis=0), cuts)[:-1]], pa.binary())
+        for name, values in columns.items()
+    }
+    return pa.record_batch({"bucket": pa.array(filled, pa.int32()), **packed})
+
+
+def _unpack(batches: Sequence[pa.RecordBatch], name: str, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(part.as_buffer() for batch in batches for part in batch[name]), dtype)
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """Each token as a ``gram`` with its count ``n``. A task counts a whole Arrow batch before it emits any."""
+
+    def count_batches(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            grams = np.concatenate([grams_of(batch["text"][rows]) for rows in slices(batch["text"])])
+            grams = np.concatenate([_tokens(batch["text"][rows])[0] for rows in slices(batch["text"])])
             yield from pa.table(list(np.unique(grams, return_counts=True)), ["gram", "n"]).to_batches(_ROWS_PER_BATCH)
 
     return texts.mapInArrow(count_batches, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    found = counts.where(f"n >= {least}").toArrow().sort_by("gram")
-    return found["gram"].to_numpy(), found["n"].to_numpy()
-
-
-def _divergence(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The Kullback-Leibler divergence between two coins, in nats. ``observed`` is above 0."""
-    return observed * np.log(observed / expected) + (1 - observed) * np.log(
-        np.where(observed < 1, (1 - observed) / (1 - expected), 1)
+def _count_grams(texts: DataFrame, depth: int, min_count: int, n_buckets: int) -> DataFrame:
+    """Each ``gram`` of a ``context`` of ``depth`` tokens and a ``token`` whose count ``n`` reaches ``min_count``."""
+
+    def count_slices(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in slices(batch["text"], _TEXT_BYTES_PER_PACKING):
+                grams, contexts, tokens, _ = _grams(*_tokens(batch["text"][rows]), depth)
+                order = np.argsort(grams)
+                starts = _run_starts(grams[order])
+                at, counts = order[starts], np.diff(starts, append=len(grams))
+                yield _pack(grams[at], n_buckets, context=contexts[at], token=tokens[at], n=counts)
+
+    def count_bucket(batches: Batches) -> Batches:
+        contexts, tokens, counts = map(partial(_unpack, list(batches)), ("context", "token", "n"))
+        grams = _hashed(contexts, tokens)
+        order = np.argsort(grams)
+        starts = _run_starts(grams[order])
+        counts = np.add.reduceat(counts[order], starts)
+        at = order[starts[counts >= min_count]]
+        found = {"gram": grams[at], "context": contexts[at], "token": tokens[at], "n": counts[counts >= min_count]}
+        yield from pa.table(found).to_batches(_ROWS_PER_BATCH)
+
+    return (
+        texts.mapInArrow(count_slices, "bucket int, context binary, token binary, n binary")
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(count_bucket, "gram long, context long, token long, n long")
     )
 
 
-def _test_and_smooth(
-    grams: np.ndarray, context: np.ndarray, counts: np.ndarray, totals: np.ndarray, expected: np.ndarray, bar: float
-) -> Level:
-    """Make a level from grams, the ``totals`` of their contexts and the chances that shorter contexts give them.
+def _test_and_smooth(counts: DataFrame, shorter: DataFrame, bar: float) -> tuple[DataFrame, DataFrame]:
+    """A level's grams and its retained contexts, from its ``counts`` and the grams that are one token ``shorter``.
 
     A context lists the successors whose divergence, over all its occurrences, reaches the ``bar``. The others share
     its remaining count as the shorter context would. The result is smoothed towards the shorter context with one
     pseudo-count per listed successor, and so sums to 1 and rules no token out.
+
+    A context multiplies all chances by its ``backoff``, and those of listed successors also by their ``gain``. A gram
+    is ``in_context`` if its context or a suffix of that is retained; the ``shortest`` of those counts the token.
     """
-    seen = totals[context]
-    listed = seen * _divergence(counts / seen, np.minimum(expected, 1 - 1e-15)) >= bar
-    prior, listed_count, listed_chance = (
-        np.bincount(context, listed * values, len(totals)) for values in (1.0, counts, expected)
+    totals = shorter.selectExpr("gram AS context", "n AS total", "suffix AS parent")
+    suffixes = shorter.selectExpr("context AS parent", "token", "gram AS suffix", "chance AS expected", "in_context")
+    tested = join_on_values(join_on_values(counts, totals, ["context"]), suffixes, ["parent", "token"])
+    tested = stored(tested.withColumn("listed", F.expr(_DIVERGENCE) >= bar).drop("parent"))
+
+    backoff = "((total - sum(n)) / greatest(1 - sum(expected), 1e-15) + count(*)) / (total + count(*)) AS backoff"
+    retained = tested.where("listed").groupBy("context", "total", F.expr("NOT in_context AS shortest"))
+    retained = stored(retained.agg(F.expr("count(*) AS prior"), F.expr(backoff)).drop("total"))
+
+    lift = "(n / expected + prior) / (total + prior)"
+    grams = join_on_values(tested, retained, ["context"], "left").selectExpr(
+        *counts.columns,
+        "suffix",
+        f"expected * IF(listed, {lift}, ifnull(backoff, 1)) AS chance",
+        f"IF(listed, {lift} / backoff, 1) AS gain",
+        "in_context OR backoff IS NOT NULL AS in_context",
     )
-    backoff = ((totals - listed_count) / np.maximum(1 - listed_chance, 1e-15) + prior) / (totals + prior)
-    lift = np.where(listed, (counts / expected + prior[context]) / (seen + prior[context]), backoff[context])
-    return Level(pd.Index(grams), np.log10(lift), np.log10(backoff), prior > 0)
+    return grams, retained.selectExpr("context AS gram", "backoff", "shortest")
+
+
+def _weigh(grams: DataFrame, depth: int, least: int) -> DataFrame:
+    """What each gram adds to a text's score, for its last token and as the context of the next.
+
+    Grams that add nothing are listed only if they occur ``least`` times, which spares tasks asking for them.
+    """
+    weighed = grams.selectExpr(
+        "gram",
+        f"n >= {least} AS frequent",
+        f"double({depth} = 0) AS n_known",
+        f"IF({depth} = 0, log10(n + 1), 0) AS log_counts",
+        "log10(gain * ifnull(backoff, 1)) AS log_lift",
+        "double(shortest IS TRUE) AS n_in_context",
+    )
+    return stored(weighed.where("frequent OR n_known > 0 OR log_lift != 0 OR n_in_context > 0"))
+
+
+def _level(weighed: pa.Table | pa.RecordBatch) -> Level:
+    return Level(pd.Index(weighed["gram"].to_numpy()), np.column_stack([weighed[name].to_numpy() for name in _WEIGHTS]))
 
 
 def fit_suffix_tree(
@@ -142,56 +221,78 @@ def fit_suffix_tree(
 ) -> SuffixTreeModel:
     """Learn contexts of up to ``max_depth`` tokens from every ``text``, in one pass per level.
 
-    A gram is frequent if it makes up ``min_share`` of the tokens and occurs ``min_count`` times. A successor is
-    significant if listing it gains as many nats as it takes to name a token of the corpus. Null texts are empty,
-    repeated rows count each time, and without rows every token has the chance 1.
+    A successor is significant if it follows its context ``min_count`` times, and listing it gains as many nats as it
+    takes to name a token of the corpus. ``min_share`` has no bearing on scores: grams that make up this share of the
+    tokens go to every task instead of being joined. Null texts are empty, repeated rows count each time, and without
+    rows every token has the chance 1.
     """
     texts = docs.select(text_of().alias("text"))
-    vocabulary = stored(_count(texts, lambda batch: _tokens(batch)[0]))
+    vocabulary = stored(_count_tokens(texts))
     n_tokens, n_distinct = vocabulary.selectExpr("zeroifnull(sum(n))", "count(*)").first()
-    least = max(min_count, math.ceil(min_share * n_tokens))
-    tokens, totals = _frequent(vocabulary, least)
+    least, n_buckets = math.ceil(min_share * n_tokens), _n_buckets(texts, n_tokens)
 
-    tree, chances, suffixes = Tree(pd.Index(tokens), totals), (totals + 1) / (n_tokens + n_distinct + 1), None
-    while len(tree.levels) < max_depth and len(totals):
-        grams, counts = _frequent(_count(texts, partial(_candidates, tree=tree)), least)
-        context, token = np.divmod(grams, len(tokens))
-        suffixes = tree.levels[-1].grams.get_indexer(suffixes[context] * len(tokens) + token) if tree.levels else token
-        level = _test_and_smooth(grams, context, counts, totals, chances[suffixes], math.log(n_tokens))
-        tree = Tree(tree.tokens, tree.counts, (*tree.levels, level))
-        chances, totals = chances[suffixes] * 10**level.lift, counts
-    return SuffixTreeModel(tree, vocabulary.where(f"n < {least}"), n_tokens, n_distinct)
+    root = ("gram AS token", "0L AS context", "0L AS suffix", "1D AS gain", "false AS in_context")
+    grams, tables = vocabulary.selectExpr("*", *root, f"(n + 1) / {n_tokens + n_distinct + 1} AS chance"), []
+    for depth in range(max_depth if n_tokens else 0):
+        counts = _count_grams(texts, depth + 1, min_count, n_buckets)
+        longer, retained = _test_and_smooth(counts, grams, math.log(n_tokens))
+        tables.append(_weigh(join_on_values(grams, retained, ["gram"], "left"), depth, least))
+        grams = longer
+    tables.append(_weigh(grams.selectExpr("*", "1D AS backoff", "false AS shortest"), len(tables), least))
+
+    tree = Tree(tuple(_level(table.where("frequent").toArrow()) for table in tables))
+    return SuffixTreeModel(tree, tuple(table.where("NOT frequent") for table in tables), n_tokens, n_distinct)
 
 
 def _read(texts: pa.Array, tree: Tree) -> pa.StructArray:
-    """All of a text's score that the tree can tell, and the ``rare`` tokens whose counts it lacks.
+    """The number of each text's tokens, and the weights of its frequent grams."""
+    tokens, offsets = _tokens(texts)
+    sums = np.zeros((len(texts), len(_WEIGHTS)))
+    for depth, level in enumerate(tree.levels):
+        grams, _, _, owners = _grams(tokens, offsets, depth)
+        found, weights = level.sums(grams, owners)
+        sums[found] += weights
+    return records(n_tokens=np.diff(offsets), **dict(zip(_WEIGHTS, sums.T)))
+
+
+def _sum_by_digest(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("digest").agg(*(F.sum(name).alias(name) for name in weights.columns if name != "digest"))
+
 
-    The factors along a token's path multiply up to the distribution of its longest retained context.
+def _look_up(texts: DataFrame, depth: int, frequent: pd.Index, rare: DataFrame, n_buckets: int) -> DataFrame:
+    """For each ``digest``, the weights of the ``rare`` grams of one level in all ``texts`` that have it.
+
+    This is a hash join: a task holds one bucket of the table, and streams past it what the texts ask of that bucket.
     """
-    tokens, offsets = _tokens(texts)
-    steps = list(tree.walk(tokens, offsets[:-1]))
-    lift, in_context = np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
-    for level, (context, _, _), (_, gram, _) in zip(tree.levels, steps, steps[1:]):
-        reached = np.flatnonzero(context >= 0)
-        reached = reached[level.retained[context[reached]]]
-        frequent = gram[reached] >= 0
-        lift[reached[frequent]] += level.lift[gram[reached[frequent]]]
-        lift[reached[~frequent]] += level.backoff[context[reached[~frequent]]]
-        in_context[reached] = 1
-
-    known = steps[0][1]
-    rare = np.flatnonzero(known < 0)
-    rare_offsets = np.searchsorted(rare, offsets)
-    frequent_offsets = offsets - rare_offsets
-    log_counts = np.log10(tree.counts[known[known >= 0]] + 1)
-    return records(
-        n_tokens=np.diff(offsets),
-        n_frequent=np.diff(frequent_offsets),
-        log_counts=range_sums(log_counts, frequent_offsets[:-1], frequent_offsets[1:]),
-        log_lift=range_sums(lift, offsets[:-1], offsets[1:]),
-        n_in_context=range_sums(in_context, offsets[:-1], offsets[1:]),
-        rare=lists(tokens[rare], rare_offsets),
-    )
+
+    def offer(batches: Batches) -> Batches:
+        for level in map(_level, batches):
+            yield _pack(level.grams.values, n_buckets, gram=level.grams.values, value=level.weights)
+
+    def ask(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in slices(batch["text"], _TEXT_BYTES_PER_PACKING):
+                grams, _, _, owners = _grams(*_tokens(batch["text"][rows]), depth)
+                at = np.flatnonzero(frequent.get_indexer(grams) < 0)
+                yield _pack(grams[at], n_buckets, gram=grams[at], value=batch["digest"][rows].to_numpy()[owners[at]])
+
+    def answer(batches: Batches) -> Batches:
+        offered, level = [], None
+        for batch in batches:
+            if n_offered := batch["asks"].false_count:
+                offered.append(batch[:n_offered])
+            if n_offered < len(batch):
+                level = level or Level(
+                    pd.Index(_unpack(offered, "gram")), _unpack(offered, "value", np.float64).reshape(-1, len(_WEIGHTS))
+                )
+                digests, sums = level.sums(*(_unpack([batch[n_offered:]], name) for name in ("gram", "value")))
+                yield from pa.table([digests, *sums.T], ["digest", *_WEIGHTS]).to_batches(_ROWS_PER_BATCH)
+
+    packed = "bucket int, gram binary, value binary"
+    offers = rare.mapInArrow(offer, packed).withColumn("asks", F.lit(False))
+    both = offers.union(texts.mapInArrow(ask, packed).withColumn("asks", F.lit(True)))
+    buckets = both.repartitionById(n_buckets, "bucket").sortWithinPartitions("asks")
+    return stored(_sum_by_digest(buckets.mapInArrow(answer, f"digest long, {_SUMS}")))
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -201,17 +302,20 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, keep: Sequence[str] = (
     ``n_tokens``, ``n_known`` occur in the training texts and ``n_in_context`` follow a retained context. A null or
     empty text is just its end token. Each repeated row gets its own result, and other columns are ignored.
     """
-    reading = batch_udf(partial(_read, tree=model.tree), _READING)(text_of())
-    read = docs.select(F.struct(*keep).alias("kept"), reading.alias("reading")).select("kept", "reading.*")
-    read = stored(read.withColumn("number", F.monotonically_increasing_id()))
-    counted = join_on_values(read.select("number", F.explode("rare").alias("gram")), model.rare, ["gram"])
-    rare = counted.groupBy("number").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(n + 1)) AS rare_counts"))
-    base = f"log_counts + zeroifnull(rare_counts) - n_tokens * log10({model.n_tokens + model.n_distinct + 1})"
-    return read.join(rare, "number", "left").selectExpr(
+    digest = F.xxhash64(text_of()).alias("digest")
+    reading = batch_udf(partial(_read, tree=model.tree), f"n_tokens long, {_SUMS}")(text_of())
+    read = stored(docs.select(F.struct(*keep).alias("kept"), digest, reading.alias("reading")))
+
+    texts, n_buckets = docs.select(digest, text_of().alias("text")), _n_buckets(docs, model.n_tokens)
+    parts = read.selectExpr("digest", "1L AS copies", "reading.*")
+    for depth, (level, rare) in enumerate(zip(model.tree.levels, model.rare)):
+        if not rare.isEmpty():
+            parts = parts.unionByName(_look_up(texts, depth, level.grams, rare, n_buckets), allowMissingColumns=True)
+
+    base = f"log_counts - n_tokens * log10({model.n_tokens + model.n_distinct + 1})"
+    return join_on_values(read.drop("reading"), _sum_by_digest(parts), ["digest"]).selectExpr(
         "kept.*",
-        "n_tokens",
-        "n_frequent + zeroifnull(n_rare) AS n_known",
-        "n_in_context",
-        f"{base} AS base_score",
-        f"{base} + log_lift AS score",
+        *(f"bigint({name}) DIV copies AS {name}" for name in ("n_tokens", "n_known", "n_in_context")),
+        f"({base}) / copies AS base_score",
+        f"({base} + log_lift) / copies AS score",
     )

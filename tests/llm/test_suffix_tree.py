@@ -56,7 +56,8 @@ def phrases(seed):
     return " ".join(chance.choice([*stock, f"r{chance.randrange(400)}"]) for _ in range(chance.randrange(30)))
 
 
-def test_scores_are_those_of_the_longest_retained_context(spark):
+@pytest.mark.parametrize("min_share", [1e-6, 0.02, 1.0])
+def test_scores_are_those_of_the_longest_retained_context(spark, min_share):
     training = [*map(phrases, range(300)), *ODD_TEXTS]
     tree = whole_distributions(training, depth=3, least=3)
     assert all(sum(chances.values()) == pytest.approx(1) for chances in tree.values())
@@ -64,7 +65,7 @@ def test_scores_are_those_of_the_longest_retained_context(spark):
 
     texts = [*map(phrases, range(290, 320)), *ODD_TEXTS, "never seen", " ".join(map(phrases, range(5000)))]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
-    model = fit_suffix_tree(documents(spark, list(enumerate(training))))
+    model = fit_suffix_tree(documents(spark, list(enumerate(training))), min_share=min_share)
     found = score_texts(documents(spark, rows, "score", "kept", "rare"), model).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     for row in found:
