@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and documents that had nothing else. ``n_chars`` is counted anew."""
+    """Delete all lines that came earlier, and documents that had nothing else. ``n_chars`` is counted anew."""
     remaining = drop_repeated_lines(docs)
     return remaining.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else remaining
 

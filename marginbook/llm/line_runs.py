@@ -8,6 +8,9 @@ extended backwards and forwards.
 A fingerprint may be a line that a third of all documents have, so its positions are not extended in pairs. Each is
 extended by itself, in every way that makes ``min_run`` lines, and those that still agree are a match. Matches that
 overlap chain up to the whole repeated run.
+
+Unless a ``min_run`` is asked for, repeats of every length go: runs are winnowed with a window of two lines, and single
+lines are found by an exact pass over all line hashes.
 """
 
 from pyspark.sql import DataFrame
@@ -30,9 +33,16 @@ _REMAINING_TEXT = r"""
         (first, last) -> slice(lines, first + 1, last - first))), '\n'))[0])"""
 
 
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    return stored(docs.select(document_key(), F.expr(_HASHED_LINES).alias("lines")))
+
+
 def fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
     """Each selected position: ``doc``, ``fingerprint`` and the lines ``around`` it that share a window with it."""
-    hashed = stored(docs.select(document_key(), F.expr(_HASHED_LINES).alias("lines")))
+    return _winnow(_hashed_lines(docs), min_run)
+
+
+def _winnow(hashed: DataFrame, min_run: int) -> DataFrame:
     window = f"slice(lines, first, {min_run}).hash"
     least = f"first - 1 + int(array_position({window}, array_min({window})))"
     selected = f"array_distinct(transform(sequence(1, size(lines) - {min_run} + 1), first -> {least}))"
@@ -42,11 +52,8 @@ def fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
     )
 
 
-def repeated_runs(docs: DataFrame, min_run: int) -> DataFrame:
-    """For each ``doc`` that has any: the ``spans`` of lines that repeat earlier ones, and the lines ``covered``."""
-    if min_run < 1:
-        raise ValueError("a run has at least one line")
-    positions = fingerprints(docs, min_run)
+def _later_runs(hashed: DataFrame, min_run: int) -> DataFrame:
+    positions = _winnow(hashed, min_run)
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     extensions = f"transform(sequence(1, size(around) - {min_run} + 1), first -> slice(around, first, {min_run}))"
     extended = (
@@ -55,16 +62,30 @@ def repeated_runs(docs: DataFrame, min_run: int) -> DataFrame:
         .where("array_min(run.hash) = fingerprint")
         .selectExpr("doc", "run[0].number AS start", "array_max(run.number) + 1 AS end", "xxhash64(run.hash) AS lines")
     )
-    return stored(merge_spans(later_occurrences(stored(extended), "lines")))
+    return later_occurrences(stored(extended), "lines")
+
+
+def _later_lines(hashed: DataFrame) -> DataFrame:
+    lines = hashed.selectExpr("doc", "inline(lines)").selectExpr("doc", "number AS start", "number + 1 AS end", "hash")
+    return later_occurrences(lines, "hash")
+
+
+def repeated_runs(docs: DataFrame, min_run: int | None = None) -> DataFrame:
+    """For each ``doc`` that has any: the ``spans`` of lines that repeat earlier ones, and the lines ``covered``."""
+    if min_run is not None and min_run < 1:
+        raise ValueError("a run has at least one line")
+    hashed = _hashed_lines(docs)
+    later = _later_runs(hashed, min_run) if min_run else _later_runs(hashed, 2).unionByName(_later_lines(hashed))
+    return stored(merge_spans(later))
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int | None = None) -> DataFrame:
     """All rows of ``docs``, their ``text`` without repeated runs of lines, plus ``n_removed_lines`` and ``removed``.
 
-    A line goes if it lies within ``min_run`` consecutive lines that also start at an earlier place, in an earlier
-    document or the same one. Lines are compared without their outer blanks. Blank lines do not count, and go with a
-    run that encloses them. ``removed`` lists ranges of lines (``start`` from 0, exclusive ``end``) with the
-    ``source_id`` of a document that has them first.
+    A line goes if it also stands at an earlier place, in an earlier document or the same one. With a ``min_run``, it
+    must lie within so many consecutive lines that do. Lines are compared without their outer blanks. Blank lines do
+    not count, and go with a repeated run that encloses them. ``removed`` lists ranges of lines (``start`` from 0,
+    exclusive ``end``) with the ``source_id`` of a document that has some of them first.
 
     A text that loses nothing is returned as it is, even if null or empty. Repeated rows are one document and all get
     its result. Other columns pass through, unless they have the name of a result column. No rows give no rows.
@@ -77,7 +98,7 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_run: int | None = None) -> DataFrame:
     """``remove_repeated_lines`` with just the columns of ``docs``, and without the documents that it leaves blank."""
     attached = attach(docs, repeated_runs(docs, min_run)).withColumn("remains", F.expr(_REMAINING_TEXT))
     return unpack(attached.where(r"spans IS NULL OR remains RLIKE '\\S'"), text=F.col("remains"))

@@ -19,16 +19,18 @@ from marginbook.llm.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
-# What ``texts_without_repeated_lines`` returns, in DuckDB's dialect, by comparing every run of three lines.
+# What ``texts_without_repeated_lines`` returns, in DuckDB's dialect, by comparing every line and pair of lines.
 TEXTS_WITHOUT_REPEATED_LINES_SQL = """
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
-), runs AS (
-    SELECT doc_id, number AS first, lead(number, 2) OVER text AS last,
-        [bare, lead(bare) OVER text, lead(bare, 2) OVER text] AS run
+), filled AS (
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines)
     WHERE bare != ''
+), runs AS (
+    SELECT doc_id, number AS first, number AS last, [bare] AS run FROM filled
+    UNION ALL
+    SELECT doc_id, number, lead(number) OVER text, [bare, lead(bare) OVER text] FROM filled
     WINDOW text AS (PARTITION BY doc_id ORDER BY number)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number, true AS gone
@@ -54,7 +56,7 @@ def texts_without_repeated_passages(spark: SparkSession, corpus_dir: str) -> Dat
 
 
 def texts_without_repeated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document without the runs of three lines or more that came earlier, and how many lines it lost."""
+    """Every document without the lines and runs of lines that came earlier, and how many lines it lost."""
     return remove_repeated_lines(_texts(spark, corpus_dir)).select("doc_id", "text", "n_removed_lines")
 
 

@@ -31,6 +31,24 @@ def test_winnowing_finds_what_comparing_every_run_does(spark, min_run):
     assert python_steps(found) == 0
 
 
+def test_repeats_of_one_and_two_lines_go_too(spark):
+    texts = ["a\nb\nc", "a", "x\nb\n\nc\ny", "z\n a\t\nz", "v\nc\n\na\nw"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = remove_repeated_lines(docs).orderBy("doc_id").select("text", "n_removed_lines")
+    assert found.collect() == [(texts[0], 0), ("", 1), ("x\ny", 3), ("z", 2), ("v\n\nw", 2)]
+    assert python_steps(found) == 0
+    assert sorted(row.doc_id for row in drop_repeated_lines(docs).collect()) == [0, 2, 3, 4]
+
+
+def test_the_query_leaves_the_first_copy_of_every_line_and_no_other(spark, sample_dir):
+    def lines_of(docs):
+        lines = (line for row in docs.orderBy("doc_id").collect() for line in (row.text or "").split("\n"))
+        return [bare for line in lines if (bare := line.strip(" \t\r"))]
+
+    given = lines_of(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    assert lines_of(texts_without_repeated_lines(spark, sample_dir)) == list(dict.fromkeys(given))
+
+
 def test_only_a_share_of_the_lines_become_fingerprints(spark):
     docs = documents(spark, [(1, "\n".join(map(str, range(4000))))])
     assert fingerprints(docs, 7).count() == pytest.approx(4000 * 2 / (7 + 1), rel=0.1)

@@ -21,8 +21,10 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         200: f"{prose(90, 200)}\n{footer}",
         201: f"{prose(90, 201)}\n{footer}",
         202: footer,
+        203: f"{prose(90, 203)}\n{footer.splitlines()[1]}",
         300: clean[1],
         301: edited(clean[2], 2, "near"),
+        302: clean[4].replace(" ", "\n", 1),
         400: f"{prose(90, 400)} {edited(QUESTION, 4, 'leak')}",
         None: long,
     }
@@ -37,8 +39,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         after = [row.doc_id for row in kept]
         dropped.append({doc_id for doc_id in before if after.count(doc_id) < before.count(doc_id)})
         before = after
-    assert dropped == [{*junk, *range(500, 500 + len(ODD_TEXTS))}, {202}, {3, 300, 301}, {400}]
-    assert {row.doc_id: row.text for row in kept} == {**clean, 200: planted[200], 201: prose(90, 201), None: long}
+    assert dropped == [{*junk, *range(500, 500 + len(ODD_TEXTS))}, {202, 300}, {3, 301, 302}, {400}]
+    shortened = {number: prose(90, number) for number in (201, 203)}
+    assert {row.doc_id: row.text for row in kept} == {**clean, **shortened, 200: planted[200], None: long}
     assert all(row.n_chars == len(row.text) for row in kept)
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
