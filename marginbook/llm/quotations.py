@@ -14,7 +14,7 @@ from marginbook.llm.documents import text_of
 from marginbook.llm.reply_order import depth_first
 from marginbook.llm.tables import stored
 from marginbook.operators.joins import join_on_values
-from marginbook.operators.ordered import running_sums
+from marginbook.operators.ordered import greatest_before, running_sums
 
 _FENCE = r"(?md)^(?=```)"
 _MARKER = r"(?md)(?:^|\G)[ \t]*+>[ \t]*+"
@@ -68,18 +68,18 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 def _quoted_parents(numbered: DataFrame) -> DataFrame:
     """For each message (``conv_id``, ``number``) that quotes an earlier one: that ``parent``, and the ``quote_level``.
 
-    The outermost level that can be traced decides. Within it, passages that only one message wrote count first, then
-    all by their length. A passage that several wrote goes to the last of them if that is early enough, else the first.
+    The outermost level that can be traced decides. Within it, passages that only one earlier message wrote count
+    first, then all by their length. A passage that several wrote goes to the nearest earlier one of them.
     """
     passages = numbered.select("conv_id", "number", F.inline("paragraphs"))
     passages = passages.select("conv_id", "number", "level", F.inline("passages"))
-    writers = passages.where("level = 0").groupBy("conv_id", "passage")
-    writers = writers.agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    writers = {"parent": "IF(level = 0, number, NULL)", "minus_first": "IF(level = 0, -number, NULL)"}
+    # A message's quotes come before its own passages, so that it is never taken for their original.
+    traced = greatest_before(passages, ["conv_id", "passage"], ["number", F.desc("level")], writers)
     return (
-        join_on_values(passages.where("level > 0"), writers, ["conv_id", "passage"])
-        .where("first < number")
-        .groupBy("conv_id", "number", "level", F.expr("IF(last < number, last, first) AS parent"))
-        .agg(F.expr("sum(IF(first = last, weight, 0)) AS certain"), F.sum("weight").alias("weight"))
+        traced.where("level > 0 AND parent IS NOT NULL")
+        .groupBy("conv_id", "number", "level", "parent")
+        .agg(F.expr("sum(IF(parent = -minus_first, weight, 0)) AS certain"), F.sum("weight").alias("weight"))
         .groupBy("conv_id", "number")
         .agg(F.expr("max(struct(-level, certain, weight, parent, level)) AS best"))
         .selectExpr("conv_id", "number", "best.parent", "best.level AS quote_level")

@@ -39,6 +39,14 @@ def test_a_thread_is_linked_ordered_and_stripped_of_quotes(spark):
     assert chats[2].text == "<|user|>\nHello.\n<|user|>\nAnyone?\n<|unknown|>\nIs it?"
 
 
+def test_a_quote_goes_to_the_nearest_earlier_of_its_writers(spark):
+    # These turns are made up for the test.
+    asked, other = "Is the ferry late?", "Nice weather."
+    texts = [asked, other, asked, other, f"> {asked}\nNo.", f"> {asked}\n{asked}", other, f"> {asked}\nYes.", asked]
+    threaded = thread_messages(messages(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)]))
+    assert {row.turn: row.reply_to for row in threaded.collect() if row.quote_level} == {4: 2, 5: 2, 7: 5}
+
+
 def test_odd_rows_get_their_results(spark):
     long = "\n".join(f"Line {number}." for number in range(20_000))
     rows = [
