@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from marginbook.loads.fact_load import load_fact
 from marginbook.operators import sizes
+from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import configured, make_many_sources, write_tables
 
 # Small jobs end before the optimising compiler pays off.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=512m"
@@ -35,6 +37,15 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(sizes, "LARGE_FILE_BYTES", 1)
 
 
+@pytest.fixture
+def beyond_broadcast(spark, monkeypatch):
+    """Make both the library and Spark treat all but the tiniest tables as too large to broadcast."""
+    monkeypatch.setattr(sizes, "SMALL_FILE_BYTES", 4096)
+    monkeypatch.setattr(sizes, "BROADCAST_MEMORY_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["small", "large", "beyond broadcast"])
 def at_any_size(request, monkeypatch):
     """Run a test once for each way of working that the library chooses by size."""
@@ -62,3 +73,13 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def many_sources(spark, tmp_path_factory):
+    return make_many_sources(spark, tmp_path_factory.mktemp("many"))
+
+
+@pytest.fixture(scope="session")
+def many_facts(many_sources, tmp_path_factory):
+    return load_fact(many_sources, str(tmp_path_factory.mktemp("many-facts")), REPORTING_CLOCK).table

@@ -1,10 +1,11 @@
 """Making source tables, and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from hashlib import md5
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,7 @@ from marginbook.sources.catalog import SCHEMAS, TRANSACTIONS, Sources
 POSTED, ADVISED = "TransactionStatus_POSTED", "TransactionStatus_PENDING_ADVICE"
 PENDING, FAILED = "TransactionStatus_PENDING", "TransactionStatus_FAILED"
 ON_US, OFF_US = "TransactionDomains_ON_US", "TransactionDomains_OFF_US"
+MANY = 20_000
 
 
 def kind(short_name: str) -> str:
@@ -70,6 +72,27 @@ def make_sources(spark: SparkSession, folder: Path, transactions: Sequence[Mappi
     return Sources.from_folder(spark, write_tables(folder, transactions_dimension=transactions, **tables))
 
 
+def make_many_sources(spark: SparkSession, folder: Path) -> Sources:
+    """``MANY`` top-ups, twenty to a wallet, with keys that do not compress. All are made up for the tests."""
+
+    def key(*parts: object) -> str:
+        return md5(repr(parts).encode()).hexdigest()
+
+    wallets = [(key("version", n), key("wallet", n), str(n), None, None, True) for n in range(MANY // 20)]
+    rows = [
+        transaction(key(n), txndetailsid=str(n), walletdetailsid=key("wallet", n % len(wallets)), service_fees="1")
+        for n in range(MANY)
+    ]
+    return make_sources(
+        spark,
+        folder,
+        rows,
+        wallets_dimension=rows_of("wallets_dimension", *wallets),
+        clients_dimension=rows_of("clients_dimension", ("client", "1", None, None, True)),
+        employees_dimension=rows_of("employees_dimension", ("job", "1", "1", datetime.min, datetime.max, True)),
+    )
+
+
 def read_rows(folder: str | Path, table: str = TRANSACTIONS) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
@@ -121,3 +144,16 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How much Spark writes to shuffles while ``work`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
