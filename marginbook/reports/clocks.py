@@ -1,6 +1,7 @@
 """How the run's clock, which ends the open-ended processing rates, changes costs and profit."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,40 +10,66 @@ from pyspark.sql import functions as F
 from marginbook.functions.money import total
 from marginbook.functions.times import local_time
 from marginbook.functions.transactions import BANK_PAYMENT, CREATED_MONTH, SETTLED
+from marginbook.loads.fact_load import siblings_of
+from marginbook.operators.joins import matching
 from marginbook.operators.unions import stack_rows
 from marginbook.plans.clock import REPORTING_CLOCK
 from marginbook.plans.costs import COSTS
-from marginbook.plans.fact import build_fact
-from marginbook.plans.terms import processing_rate
+from marginbook.plans.fact import BOOKS, build_fact
+from marginbook.plans.terms import narrowed_to, processing_rate
 from marginbook.reports.attributes import with_transaction
 from marginbook.scratch import materialize
 from marginbook.sources.catalog import Sources
 
 RUN_CLOCKS = (datetime(2024, 5, 25), datetime(2024, 6, 15), datetime(2025, 1, 1))
 
+_RATED_RULES = tuple(rule for book in BOOKS for rule in book.rules if processing_rate in rule.lookups)
+
 
 def _by_month_and_type(rows: DataFrame, sources: Sources) -> DataFrame:
     described = with_transaction(rows, sources, f"{CREATED_MONTH} AS month", "txntype")
-    sums = (F.sum(name).alias(name) for name in rows.columns if name != "txn_key")
-    return materialize(described.groupBy("month", "txntype").agg(*sums))
+    sums = (F.sum(name).alias(name) for name in rows.columns if name not in ("txn_key", "run_clock"))
+    return materialize(described.groupBy("run_clock", "month", "txntype").agg(*sums))
 
 
-def _priced_at(sources: Sources, clock: datetime) -> DataFrame:
-    payments = processing_rate(sources.transactions.where(f"{SETTLED} AND {BANK_PAYMENT}"), sources, clock)
-    rows = stack_rows(
-        COSTS.lines(sources, clock).selectExpr("id AS txn_key", "1 AS cost_rows"),
-        payments.where("transactiontype IS NULL").selectExpr("id AS txn_key", "1 AS unrated").distinct(),
-        build_fact(sources, clock).selectExpr("txn_key", "total_profit AS profit"),
-    )
-    return _by_month_and_type(rows, sources)
+def _cost_rows(sources: Sources, clock: datetime, rated: bool) -> DataFrame:
+    book = replace(COSTS, rules=tuple(rule for rule in COSTS.rules if (rule in _RATED_RULES) == rated))
+    return book.lines(sources, clock).selectExpr("id AS txn_key", "1 AS cost_rows")
+
+
+def _within_reach_of_rates(transactions: DataFrame) -> DataFrame:
+    """All deliveries of the transactions that share a details id with a line that a processing rate enters."""
+    rated = " OR ".join(f"({rule.applies})" for rule in _RATED_RULES)
+    siblings = siblings_of(transactions.where(f"{SETTLED} AND ({rated})"), transactions)
+    return materialize(matching(transactions, siblings.select("id")))
 
 
 def profit_by_clock(sources: Sources, clocks: Sequence[datetime], usual: datetime = REPORTING_CLOCK) -> DataFrame:
-    """By clock, month and type: cost lines, payments without a rate, profit, and its change from the ``usual`` one."""
-    baseline = _by_month_and_type(build_fact(sources, usual).selectExpr("txn_key", "total_profit AS usual"), sources)
+    """By clock, month and type: cost lines, payments without a rate, profit, and its change from the ``usual`` one.
+
+    A clock acts only through the processing rates. What they can reach is priced at every clock, and the rest once.
+    """
+    reached = _within_reach_of_rates(sources.transactions)
+    priced = narrowed_to(materialize(siblings_of(reached, sources.transactions.where(SETTLED))), sources)
+
+    def priced_at(clock: datetime) -> DataFrame:
+        payments = processing_rate(sources.transactions.where(f"{SETTLED} AND {BANK_PAYMENT}"), sources, clock)
+        return stack_rows(
+            _cost_rows(sources, clock, rated=True),
+            payments.where("transactiontype IS NULL").selectExpr("id AS txn_key", "1 AS unrated").distinct(),
+            build_fact(priced, clock, reached).selectExpr("txn_key", "total_profit AS profit"),
+        ).withColumn("run_clock", F.expr(local_time(clock)))
+
+    at_any_clock = stack_rows(
+        _cost_rows(sources, usual, rated=False),
+        build_fact(sources, usual).selectExpr("txn_key", "total_profit AS usual", "total_profit AS profit"),
+        build_fact(priced, usual, reached).selectExpr("txn_key", "-total_profit AS profit"),
+    )
+    clocks = list(dict.fromkeys(clocks))
+    sums = _by_month_and_type(stack_rows(at_any_clock, *map(priced_at, clocks)), sources)
     runs = (
-        stack_rows(_priced_at(sources, clock), baseline).withColumn("run_clock", F.expr(local_time(clock)))
-        for clock in dict.fromkeys(clocks)
+        sums.where(f"run_clock IS NULL OR run_clock = {clock}").withColumn("run_clock", F.expr(clock))
+        for clock in map(local_time, clocks)
     )
     return (
         stack_rows(*runs)
