@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.hashing import fingerprint
 from marginbook.functions.money import CENTS_TOTAL, total
 from marginbook.functions.times import local_time, month_of
 from marginbook.loads.corrections import backfill_month, fact_differences, repair_late_wallets, undo_load
@@ -133,6 +134,11 @@ def profit_summary_maintenance(spark: SparkSession, source_dir: str) -> DataFram
     return refresh_summary(load_fact(sources, fact.root, REPORTING_CLOCK).table, summary).rows()
 
 
+def _digests(rows: DataFrame) -> DataFrame:
+    """A 128-bit hash of each row, by which rows are compared without shuffling their twenty columns."""
+    return rows.selectExpr(*(f"{fingerprint(rows.columns, seed)} AS digest_{seed}" for seed in (0, 1)))
+
+
 def fact_roll_back(spark: SparkSession, source_dir: str, load: int = 2) -> DataFrame:
     """Load twice, undo a load with its watermark and the summary, ask for that again, and load anew.
 
@@ -140,13 +146,15 @@ def fact_roll_back(spark: SparkSession, source_dir: str, load: int = 2) -> DataF
     """
     sources, summary = Sources.from_folder(spark, source_dir), new_folder(spark, "daily-profit")
     first = first_load(sources)
+    original = _digests(first.rows())
 
     def as_found(stage: str, changed: Snapshot) -> DataFrame:
         refresh_summary(changed, summary)
         fact = open_table(spark, first.root)
+        unchanged = join_on_values(_digests(fact.rows()), original, original.columns, "left_semi")
         return stack_rows(
             fact.rows().selectExpr("true AS stored", "txn_key", "total_profit"),
-            join_on_values(fact.rows(), first.rows(), fact.schema.names, "left_semi").selectExpr("true AS original"),
+            unchanged.selectExpr("true AS original"),
             open_table(spark, summary).rows().selectExpr("true AS summed", "profit"),
         ).select(
             F.lit(stage).alias("stage"),
