@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.money import total
 from marginbook.functions.transactions import CLIENT_ID, CREATED, SETTLED
-from marginbook.scratch import materialize_measured
+from marginbook.scratch import materialize, materialize_measured
 from marginbook.storage.table import Snapshot
 from marginbook.streaming.replay import replay
 from marginbook.streaming.runner import Landing, StreamJob, incremental_job, keep_latest, stored_result
@@ -14,6 +14,29 @@ PERIOD_DAYS = 7
 
 _PERIOD = ["clientid", "period_start"]
 _PERIODS_OF_DAY = f"explode(sequence(day - {PERIOD_DAYS - 1}, day)) AS period_start"
+_PERIODS_PER_TASK = 500_000
+
+
+def period_volumes(activity: DataFrame, tasks: int) -> DataFrame:
+    """The transactions, distinct wallets and amount of each client and period, the periods shared among ``tasks``.
+
+    A wallet counts in a period on the first day on which it is active there: when its ``pause`` since the previous
+    such day reaches back before the period. So all measures add up, and only daily totals are repeated per period.
+    """
+    previous = "lag(day) OVER (PARTITION BY clientid, walletdetailsid ORDER BY day)"
+    sums = (total("transactions", "bigint").alias("transactions"), total("amount").alias("amount"))
+    return (
+        activity.groupBy("clientid", "walletdetailsid", "day")
+        .agg(F.count("*").alias("transactions"), total("txn_amount").alias("amount"))
+        .withColumn("pause", F.expr(f"least(datediff(day, {previous}), {PERIOD_DAYS})"))
+        .groupBy("clientid", "day", "pause")
+        .agg(F.count("walletdetailsid").alias("wallets"), *sums)
+        .repartition(tasks, "clientid")
+        .selectExpr("*", _PERIODS_OF_DAY)
+        .groupBy(*_PERIOD)
+        .agg(total("IF(datediff(day, period_start) < pause, wallets, 0)", "bigint").alias("wallets"), *sums)
+        .select(*_PERIOD, "transactions", "wallets", "amount")
+    )
 
 
 def client_volume_job(landing: Landing, store: str) -> StreamJob:
@@ -32,25 +55,17 @@ def client_volume_job(landing: Landing, store: str) -> StreamJob:
     )
 
     def derive(result: Snapshot, change: Snapshot) -> Snapshot:
-        changed = change.added().union(change.removed()).where("clientid IS NOT NULL")
-        touched = changed.selectExpr("clientid", _PERIODS_OF_DAY).distinct()
-        periods, span = materialize_measured(
-            touched.join(landing.static.current("clients_dimension"), "clientid", "left_semi"),
-            first="min(period_start)",
-            last=f"max(period_start) + {PERIOD_DAYS - 1}",
-        )
-        volumes = (
-            change.rows()
-            .where(F.col("day").between(span["first"], span["last"]))
-            .join(periods, "clientid", "left_semi")
-            .selectExpr("*", _PERIODS_OF_DAY)
-            .groupBy(*_PERIOD)
-            .agg(
-                F.count("*").alias("transactions"),
-                F.count_distinct("walletdetailsid").alias("wallets"),
-                total("txn_amount").alias("amount"),
-            )
+        changed = change.added().union(change.removed()).select("clientid", "day").dropna().distinct()
+        touched, span = materialize_measured(
+            changed.join(landing.static.current("clients_dimension"), "clientid", "left_semi"),
+            first=f"min(day) - {PERIOD_DAYS - 1}",
+            last=f"max(day) + {PERIOD_DAYS - 1}",
+            periods=f"count(*) * {PERIOD_DAYS}",
         )
+        tasks = max(landing.spark.sparkContext.defaultParallelism, span["periods"] // _PERIODS_PER_TASK)
+        periods = materialize(touched.repartition(tasks, "clientid").selectExpr("clientid", _PERIODS_OF_DAY).distinct())
+        days = change.rows().where(F.col("day").between(span["first"], span["last"]))
+        volumes = period_volumes(days.join(touched, "clientid", "left_semi"), tasks)
         return result.replace_keys(volumes.join(periods, _PERIOD, "left_semi"), _PERIOD, stale=periods)
 
     return incremental_job(activity, store, keep_latest, derive)

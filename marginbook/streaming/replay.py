@@ -9,6 +9,7 @@ from marginbook.functions.times import slot_of
 from marginbook.scratch import new_folder
 from marginbook.sources.catalog import TRANSACTIONS, Sources, locate
 from marginbook.storage import files
+from marginbook.storage.table import COMPRESSION
 from marginbook.streaming.runner import Landing, StreamJob, verify_columns
 
 
@@ -40,7 +41,11 @@ def replay(
     waiting, landing = f"{store}/waiting", f"{store}/landing"
     for table in tables:
         rows = sources[table]
-        rows.withColumn("part", _part_of(rows, batches)).write.partitionBy("part").parquet(f"{waiting}/{table}")
+        part_of_row = _part_of(rows, batches)
+        # One scan per delivery, as a partitioned write would sort each task's whole input in memory.
+        for part in range(batches):
+            if not (delivered := rows.where(part_of_row == part)).isEmpty():
+                delivered.write.parquet(f"{waiting}/{table}/part={part}", compression=COMPRESSION)
         rows.limit(0).write.parquet(f"{landing}/{table}")
     job = make_job(Landing(landing, sources), store)
     for part in range(batches):
