@@ -9,11 +9,13 @@ longest retained context that it follows.
 All counts are exact and cover all training texts. The tree grows with them and stays in tables, one for the *grams* of
 each length. The factors along a token's path multiply up to the distribution of its longest retained context, so a
 text's score is a sum of *weights* over its grams. The weights of the most frequent grams go to every task, and all
-others are joined on their hash. As there is a gram of each length for every token, they are shuffled in packed arrays.
+others are joined on their hash. As there is a gram of each length for every token, they are shuffled in packed arrays,
+and a *sieve* of bounded size first holds back most of those that cannot be in a table. Sieves change no count or score.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,11 +31,15 @@ from marginbook.llm.documents import text_of
 from marginbook.llm.tables import stored
 from marginbook.llm.words import split_words
 from marginbook.operators.joins import join_on_values
+from marginbook.operators.unions import stack_rows
+from marginbook.storage.files import temporary_folder
 
 _END = 0
 _ROWS_PER_BATCH = 1 << 17
 _TEXT_BYTES_PER_PACKING = 1 << 22
 _TOKENS_PER_BUCKET = 1 << 20
+_MAX_SIEVE_WORDS = 1 << 20
+_PASSES_UNSIEVED = 3
 _WEIGHTS = ("n_known", "log_counts", "log_lift", "n_in_context")
 _SUMS = ", ".join(f"{name} double" for name in _WEIGHTS)
 
@@ -60,6 +66,34 @@ class Level:
         return owners[found[starts]], np.add.reduceat(self.weights.take(places[found], axis=0), starts)
 
 
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter, in which each gram sets two bits of one of the ``words``. Their number is a power of two."""
+
+    words: np.ndarray
+    n_grams: int
+
+    @classmethod
+    def of(cls, grams: DataFrame) -> "Sieve":
+        n_grams = grams.count()
+        words = np.zeros(min(1 << n_grams.bit_length(), _MAX_SIEVE_WORDS), np.int64)
+        bits = "bit_or(shiftleft(1L, int(gram & 63)) | shiftleft(1L, int(shiftright(gram, 6) & 63))) AS bits"
+        filled = grams.groupBy(F.expr(f"int(shiftright(gram, 12) & {len(words) - 1}) AS word")).agg(F.expr(bits))
+        with temporary_folder(grams.sparkSession) as folder:
+            filled = stored(filled, folder).toArrow()
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words, n_grams)
+
+    @property
+    def is_fine(self) -> bool:
+        """Whether it holds back at least five in six of the grams that it was not made of."""
+        return self.n_grams <= 16 * len(self.words)
+
+    def passes(self, grams: np.ndarray) -> np.ndarray:
+        words = self.words.take((grams >> 12) & (len(self.words) - 1))
+        return ((words >> (grams & 63)) & (words >> ((grams >> 6) & 63)) & 1).astype(bool)
+
+
 @dataclass(frozen=True)
 class Tree:
     """The frequent grams of each length, single tokens first."""
@@ -90,15 +124,20 @@ def _hashed(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return draw(tokens.view(np.uint64), contexts).view(np.int64)
 
 
-def _grams(tokens: np.ndarray, offsets: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """For each token that has a context of ``depth`` tokens: their gram, the context, the token and its text."""
-    grams = contexts = tokens
-    for _ in range(depth):
-        contexts = np.roll(grams, 1)
-        grams = _hashed(contexts, tokens)
+def _endings(tokens: np.ndarray, max_depth: int) -> list[np.ndarray]:
+    """For each depth from 0 on, the gram that ends at each token, also where it reaches into the text before."""
+    endings = [tokens]
+    for _ in range(max_depth):
+        endings.append(_hashed(np.roll(endings[-1], 1), tokens))
+    return endings
+
+
+def _grams(tokens: np.ndarray, offsets: np.ndarray, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 0 on, the gram and the text of each token that has a context of so many tokens."""
     texts, places = spread(np.diff(offsets))
-    whole = places >= depth - 1
-    return grams[whole], contexts[whole], tokens[whole], texts[whole]
+    for depth, grams in enumerate(_endings(tokens, max_depth)):
+        whole = places >= depth - 1 if depth > 1 else slice(None)
+        yield grams[whole], texts[whole]
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
@@ -137,13 +176,34 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count_batches, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _count_grams(texts: DataFrame, depth: int, min_count: int, n_buckets: int) -> DataFrame:
-    """Each ``gram`` of a ``context`` of ``depth`` tokens and a ``token`` whose count ``n`` reaches ``min_count``."""
+def _count_grams(
+    texts: DataFrame, depth: int, min_count: int, n_buckets: int, shorter: Sieve, folder: str
+) -> DataFrame:
+    """Each ``gram`` of a ``context`` of ``depth`` tokens and a ``token`` whose count ``n`` reaches ``min_count``.
 
-    def count_slices(batches: Batches) -> Batches:
+    No gram is more frequent than its context or its suffix, so it is counted only if both pass the sieve of the
+    ``shorter`` grams. If that is too full to hold back much, the grams are counted in several passes, each of which
+    releases its shuffle before the next begins.
+    """
+    n_passes = 1 if shorter.is_fine else _PASSES_UNSIEVED
+    n_buckets = math.ceil(n_buckets / n_passes)
+
+    def candidates(texts: pa.Array, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        tokens, offsets = _tokens(texts)
+        suffixes = _endings(tokens, depth - 1)[-1]
+        contexts, known = np.roll(suffixes, 1), shorter.passes(suffixes)
+        wanted = known & np.roll(known, 1) & (spread(np.diff(offsets))[1] >= depth - 1)
+        if n_passes > 1:
+            wanted &= (contexts ^ tokens) % n_passes == turn
+        at = np.flatnonzero(wanted)
+        return contexts[at], tokens[at]
+
+    def count_slices(batches: Batches, turn: int) -> Batches:
         for batch in batches:
             for rows in slices(batch["text"], _TEXT_BYTES_PER_PACKING):
-                grams, contexts, tokens, _ = _grams(*_tokens(batch["text"][rows]), depth)
+                some = batch["text"][rows]
+                contexts, tokens = map(np.concatenate, zip(*(candidates(some[few], turn) for few in slices(some))))
+                grams = _hashed(contexts, tokens)
                 order = np.argsort(grams)
                 starts = _run_starts(grams[order])
                 at, counts = order[starts], np.diff(starts, append=len(grams))
@@ -159,16 +219,22 @@ def _count_grams(texts: DataFrame, depth: int, min_count: int, n_buckets: int) -
         found = {"gram": grams[at], "context": contexts[at], "token": tokens[at], "n": counts[counts >= min_count]}
         yield from pa.table(found).to_batches(_ROWS_PER_BATCH)
 
-    return (
-        texts.mapInArrow(count_slices, "bucket int, context binary, token binary, n binary")
+    counted = (
+        texts.mapInArrow(partial(count_slices, turn=turn), "bucket int, context binary, token binary, n binary")
         .repartitionById(n_buckets, "bucket")
         .mapInArrow(count_bucket, "gram long, context long, token long, n long")
+        for turn in range(n_passes)
     )
+    return stack_rows(*(stored(counts, folder) for counts in counted))
 
 
-def _test_and_smooth(counts: DataFrame, shorter: DataFrame, bar: float) -> tuple[DataFrame, DataFrame]:
+def _test_and_smooth(
+    counts: DataFrame, shorter: DataFrame, contexts: DataFrame, bar: float, folder: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A level's grams and its retained contexts, from its ``counts`` and the grams that are one token ``shorter``.
 
+    Grams are taken and returned twice: with their chances, and as ``contexts`` without them, which spares a join.
+
     A context lists the successors whose divergence, over all its occurrences, reaches the ``bar``. The others share
     its remaining count as the shorter context would. The result is smoothed towards the shorter context with one
     pseudo-count per listed successor, and so sums to 1 and rules no token out.
@@ -176,14 +242,14 @@ def _test_and_smooth(counts: DataFrame, shorter: DataFrame, bar: float) -> tuple
     A context multiplies all chances by its ``backoff``, and those of listed successors also by their ``gain``. A gram
     is ``in_context`` if its context or a suffix of that is retained; the ``shortest`` of those counts the token.
     """
-    totals = shorter.selectExpr("gram AS context", "n AS total", "suffix AS parent")
+    totals = contexts.selectExpr("gram AS context", "n AS total", "suffix AS parent")
     suffixes = shorter.selectExpr("context AS parent", "token", "gram AS suffix", "chance AS expected", "in_context")
     tested = join_on_values(join_on_values(counts, totals, ["context"]), suffixes, ["parent", "token"])
-    tested = stored(tested.withColumn("listed", F.expr(_DIVERGENCE) >= bar).drop("parent"))
+    tested = stored(tested.withColumn("listed", F.expr(_DIVERGENCE) >= bar).drop("parent"), folder)
 
     backoff = "((total - sum(n)) / greatest(1 - sum(expected), 1e-15) + count(*)) / (total + count(*)) AS backoff"
     retained = tested.where("listed").groupBy("context", "total", F.expr("NOT in_context AS shortest"))
-    retained = stored(retained.agg(F.expr("count(*) AS prior"), F.expr(backoff)).drop("total"))
+    retained = stored(retained.agg(F.expr("count(*) AS prior"), F.expr(backoff)).drop("total"), folder)
 
     lift = "(n / expected + prior) / (total + prior)"
     grams = join_on_values(tested, retained, ["context"], "left").selectExpr(
@@ -193,7 +259,7 @@ def _test_and_smooth(counts: DataFrame, shorter: DataFrame, bar: float) -> tuple
         f"IF(listed, {lift} / backoff, 1) AS gain",
         "in_context OR backoff IS NOT NULL AS in_context",
     )
-    return grams, retained.selectExpr("context AS gram", "backoff", "shortest")
+    return grams, tested, retained.selectExpr("context AS gram", "backoff", "shortest")
 
 
 def _weigh(grams: DataFrame, depth: int, least: int) -> DataFrame:
@@ -233,12 +299,19 @@ def fit_suffix_tree(
 
     root = ("gram AS token", "0L AS context", "0L AS suffix", "1D AS gain", "false AS in_context")
     grams, tables = vocabulary.selectExpr("*", *root, f"(n + 1) / {n_tokens + n_distinct + 1} AS chance"), []
-    for depth in range(max_depth if n_tokens else 0):
-        counts = _count_grams(texts, depth + 1, min_count, n_buckets)
-        longer, retained = _test_and_smooth(counts, grams, math.log(n_tokens))
-        tables.append(_weigh(join_on_values(grams, retained, ["gram"], "left"), depth, least))
-        grams = longer
-    tables.append(_weigh(grams.selectExpr("*", "1D AS backoff", "false AS shortest"), len(tables), least))
+    contexts, shorter_level = grams, ExitStack()
+    with ExitStack() as levels:
+        for depth in range(max_depth if n_tokens else 0):
+            level = levels.enter_context(ExitStack())
+            folder = level.enter_context(temporary_folder(docs.sparkSession))
+            sieve = Sieve.of(contexts.where(f"n >= {min_count}"))
+            with temporary_folder(docs.sparkSession) as counted:
+                counts = _count_grams(texts, depth + 1, min_count, n_buckets, sieve, counted)
+                longer, contexts, retained = _test_and_smooth(counts, grams, contexts, math.log(n_tokens), folder)
+            tables.append(_weigh(join_on_values(grams, retained, ["gram"], "left"), depth, least))
+            shorter_level.close()
+            grams, shorter_level = longer, level
+        tables.append(_weigh(grams.selectExpr("*", "1D AS backoff", "false AS shortest"), len(tables), least))
 
     tree = Tree(tuple(_level(table.where("frequent").toArrow()) for table in tables))
     return SuffixTreeModel(tree, tuple(table.where("NOT frequent") for table in tables), n_tokens, n_distinct)
@@ -248,8 +321,7 @@ def _read(texts: pa.Array, tree: Tree) -> pa.StructArray:
     """The number of each text's tokens, and the weights of its frequent grams."""
     tokens, offsets = _tokens(texts)
     sums = np.zeros((len(texts), len(_WEIGHTS)))
-    for depth, level in enumerate(tree.levels):
-        grams, _, _, owners = _grams(tokens, offsets, depth)
+    for level, (grams, owners) in zip(tree.levels, _grams(tokens, offsets, len(tree.levels) - 1)):
         found, weights = level.sums(grams, owners)
         sums[found] += weights
     return records(n_tokens=np.diff(offsets), **dict(zip(_WEIGHTS, sums.T)))
@@ -259,22 +331,33 @@ def _sum_by_digest(weights: DataFrame) -> DataFrame:
     return weights.groupBy("digest").agg(*(F.sum(name).alias(name) for name in weights.columns if name != "digest"))
 
 
-def _look_up(texts: DataFrame, depth: int, frequent: pd.Index, rare: DataFrame, n_buckets: int) -> DataFrame:
-    """For each ``digest``, the weights of the ``rare`` grams of one level in all ``texts`` that have it.
+def _look_up(texts: DataFrame, model: SuffixTreeModel, sieves: dict[int, Sieve], n_buckets: int) -> DataFrame:
+    """For each ``digest``, the weights of the rare grams in all ``texts`` that have it, at the depths of ``sieves``.
 
     This is a hash join: a task holds one bucket of the table, and streams past it what the texts ask of that bucket.
+    Each hash is marked with its depth, as the grams of an empty text have the same one at every depth.
     """
+    frequent = {depth: model.tree.levels[depth].grams for depth in sieves}
+    rare = stack_rows(*(model.rare[depth].withColumn("gram", F.expr(f"gram ^ {depth}")) for depth in sieves))
 
     def offer(batches: Batches) -> Batches:
         for level in map(_level, batches):
             yield _pack(level.grams.values, n_buckets, gram=level.grams.values, value=level.weights)
 
+    def questions(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in slices(batch["text"]):
+            for depth, (grams, owners) in enumerate(_grams(*_tokens(batch["text"][rows]), max(sieves))):
+                if depth in sieves:
+                    at = np.flatnonzero(sieves[depth].passes(grams))
+                    at = at[frequent[depth].get_indexer(grams[at]) < 0]
+                    yield grams[at] ^ depth, batch["digest"][rows].to_numpy()[owners[at]]
+
     def ask(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch["text"], _TEXT_BYTES_PER_PACKING):
-                grams, _, _, owners = _grams(*_tokens(batch["text"][rows]), depth)
-                at = np.flatnonzero(frequent.get_indexer(grams) < 0)
-                yield _pack(grams[at], n_buckets, gram=grams[at], value=batch["digest"][rows].to_numpy()[owners[at]])
+                grams, digests = map(np.concatenate, zip(*questions(batch[rows])))
+                order = np.argsort(digests, kind="stable")
+                yield _pack(grams[order], n_buckets, gram=grams[order], value=digests[order])
 
     def answer(batches: Batches) -> Batches:
         offered, level = [], None
@@ -308,9 +391,11 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, keep: Sequence[str] = (
 
     texts, n_buckets = docs.select(digest, text_of().alias("text")), _n_buckets(docs, model.n_tokens)
     parts = read.selectExpr("digest", "1L AS copies", "reading.*")
-    for depth, (level, rare) in enumerate(zip(model.tree.levels, model.rare)):
-        if not rare.isEmpty():
-            parts = parts.unionByName(_look_up(texts, depth, level.grams, rare, n_buckets), allowMissingColumns=True)
+    sieves = {depth: Sieve.of(rare) for depth, rare in enumerate(model.rare) if not rare.isEmpty()}
+    # Levels with a fine sieve ask little and share a pass. Each of the others has the disk to itself.
+    fine = {depth: sieve for depth, sieve in sieves.items() if sieve.is_fine}
+    for together in filter(None, [fine, *({depth: sieves[depth]} for depth in sieves if depth not in fine)]):
+        parts = stack_rows(parts, _look_up(texts, model, together, n_buckets))
 
     base = f"log_counts - n_tokens * log10({model.n_tokens + model.n_distinct + 1})"
     return join_on_values(read.drop("reading"), _sum_by_digest(parts), ["digest"]).selectExpr(

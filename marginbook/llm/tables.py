@@ -1,5 +1,7 @@
 """Reading the tables of a corpus, and keeping intermediate ones in the cluster's shared folder."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marginbook.scratch import new_folder
@@ -12,14 +14,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(locate(spark, folder, table))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that outlives any executor, and read them from there.
 
     Unlike a checkpoint, the table can be read by column and its size is known to the planner. Nothing depends on the
-    shuffles behind it any more, so Spark is told to release them at once.
+    shuffles behind it any more, so Spark is told to release them at once. The table gets a new folder, in the shared
+    one or ``within`` another.
     """
     spark = rows.sparkSession
-    folder, before = new_folder(spark, "corpus"), spark.conf.get(_RELEASE_SHUFFLES)
+    folder = f"{within}/{uuid4().hex}" if within else new_folder(spark, "corpus")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(folder)

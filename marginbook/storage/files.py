@@ -1,9 +1,12 @@
 """The few file-system calls that Spark's reader and writer lack, on any Hadoop file system."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+from marginbook.scratch import new_folder
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,3 +51,15 @@ def rename(spark: SparkSession, source: str, destination: str) -> bool:
     system, target = _resolve(spark, destination)
     system.mkdirs(target.getParent())
     return system.rename(_resolve(spark, source)[1], target)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it again at the end."""
+    folder = new_folder(spark, "temporary")
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -2,9 +2,11 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
+from marginbook.llm import suffix_tree
 from marginbook.llm.queries import language_model_scores
 from marginbook.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm.support import ODD_TEXTS, documents, words_of
@@ -85,6 +87,21 @@ def test_the_tree_is_bounded_by_the_least_share(spark):
     assert 0 < max(len(tree.tokens), *(len(level.grams) for level in tree.levels)) <= 10
 
 
+def test_overfull_sieves_change_no_score(spark, monkeypatch):
+    docs = documents(spark, list(enumerate([*map(phrases, range(300)), *ODD_TEXTS])))
+    expected = sorted(score_texts(docs, fit_suffix_tree(docs, min_share=0.02)).collect())
+    monkeypatch.setattr(suffix_tree, "_MAX_SIEVE_WORDS", 1)
+    found = sorted(score_texts(docs, fit_suffix_tree(docs, min_share=0.02)).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+
+
+def test_fitting_leaves_only_the_vocabulary_and_the_weights_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
+    model = fit_suffix_tree(documents(spark, list(enumerate(map(phrases, range(50))))))
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1 + len(model.rare)
+
+
 def test_empty_tables(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0.0, 0.0)]
