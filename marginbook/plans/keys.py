@@ -74,7 +74,7 @@ def _with_party_keys(rows: DataFrame, sources: Sources) -> DataFrame:
     return look_up(rows, _jobs(sources), "walletnumber", salt="txn_key", condition=f"{CREATED} BETWEEN hired AND gone")
 
 
-def _natural_keys(transactions: DataFrame) -> DataFrame:
+def _natural_keys(transactions: DataFrame, *carried: str) -> DataFrame:
     return transactions.withColumn("clientid", F.expr(CLIENT_ID)).selectExpr(
         "id AS txn_key",
         "txndetailsid",
@@ -82,6 +82,7 @@ def _natural_keys(transactions: DataFrame) -> DataFrame:
         "walletdetailsid AS walletid",
         f"{_NAMED_CLIENT} AS clientid",
         *TIME_ROLES.values(),
+        *carried,
     )
 
 
@@ -95,15 +96,16 @@ def resolve_keys(transactions: DataFrame, sources: Sources) -> DataFrame:
     return keyed.selectExpr("txn_key", "txndetailsid", "amount", *PARTY_KEYS, *CALENDAR_KEYS)
 
 
-def resolve_client_key(transactions: DataFrame, sources: Sources) -> DataFrame:
-    """The first half of ``resolve_keys``, after which rows are still narrow.
+def resolve_client_key(transactions: DataFrame, sources: Sources, *carried: str) -> DataFrame:
+    """The first half of ``resolve_keys``, after which rows are still narrow. They keep the ``carried`` columns.
 
     Only rows that may name a client are shuffled. Times of which only the minute matters lose their seconds, and so
     compress better.
     """
     may_name = may_have_detail("clientId")
-    named = look_up(_natural_keys(transactions.where(may_name)), _clients(sources), "clientid", salt="txn_key")
-    rows = stack_rows(named, _natural_keys(transactions.where(f"({may_name}) IS NOT TRUE"))).drop("clientid")
+    named = _natural_keys(transactions.where(may_name), *carried)
+    unnamed = _natural_keys(transactions.where(f"({may_name}) IS NOT TRUE"), *carried)
+    rows = stack_rows(look_up(named, _clients(sources), "clientid", salt="txn_key"), unnamed).drop("clientid")
     minute = "{0} - make_dt_interval(0, 0, 0, extract(SECOND FROM {0}))"
     return rows.withColumns({time: F.expr(minute.format(time)) for time in (MODIFIED, COMMITTED)})
 

@@ -34,6 +34,15 @@ def network_tariff(transactions: DataFrame, sources: Sources, clock: datetime) -
     return transactions.join(broadcast_if_small(tariffs), ["txntype", "transactiondomain"], "left")
 
 
+def mark_several_tariffs(transactions: DataFrame, sources: Sources, flag: str) -> DataFrame:
+    """The transactions, with a ``flag`` that is true for those that ``network_tariff`` repeats."""
+    tariffs = sources["network_cost"]
+    counted = tariffs.groupBy(F.col("transactiontype").alias("txntype"), "transactiondomain")
+    counted = counted.agg(F.expr(f"count(*) > 1 AS {flag}"))
+    counted = F.broadcast(counted) if is_small(tariffs) else counted
+    return transactions.join(counted, ["txntype", "transactiondomain"], "left")
+
+
 def processing_rate(transactions: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
     """The processors' rates in force when the transaction was created. A rate without an end runs until ``clock``."""
     rates = sources["txn_proc_cost_table"].selectExpr(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 SETTING = "spark.checkpoint.dir"
 
+# Keys are mostly hexadecimal digests, which Snappy leaves as they are.
+COMPRESSION = "zstd"
+
 _STEPS_PER_TABLE = 5
 
 Measured = tuple[DataFrame, dict[str, Any]]
@@ -40,9 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _through_table(rows: DataFrame) -> DataFrame:
-    folder = new_folder(rows.sparkSession, "loop")
-    rows.write.parquet(folder)
+def tabulate(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table. It is smaller than a checkpoint and read by column, but is not cleaned up."""
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -64,4 +68,4 @@ def materialize_step(rows: DataFrame, step: int, **measures: str) -> Measured:
     grow exponentially, until planning took longer than the work. So every few steps the rows are written as a
     table, whose size is known.
     """
-    return _measured(materialize if step % _STEPS_PER_TABLE else _through_table, rows, measures)
+    return _measured(materialize if step % _STEPS_PER_TABLE else tabulate, rows, measures)

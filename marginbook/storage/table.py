@@ -23,13 +23,10 @@ from pyspark.sql.types import StructType
 from marginbook.operators.joins import join_on_values, matching, sieve
 from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_small
 from marginbook.operators.unions import stack_rows
-from marginbook.scratch import materialize_measured
+from marginbook.scratch import COMPRESSION, materialize_measured
 from marginbook.storage import files
 from marginbook.storage.schemas import conform
 
-# Keys are mostly hexadecimal digests, which Snappy leaves as they are.
-COMPRESSION = "zstd"
-
 _RECORD = "version.json"
 _FILE, _PART = "_file", "_part"
 _FOLDER_OF_FILE = f"regexp_extract({_FILE}, '(data/[0-9a-f]{{32}}(/taken=false)?(/{_PART}=[^/]*)?)/[^/]*$')"
@@ -73,6 +70,11 @@ class Snapshot:
         """The rows that this version added to the one before."""
         return self._read(self.added_folders)
 
+    def kept(self) -> DataFrame:
+        """The rows that this version took over from the one before."""
+        added = set(self.added_folders)
+        return self._read([name for name in self.live_folders if name not in added])
+
     def removed(self) -> DataFrame:
         """The rows that this version removed from the one before."""
         return self._read(self.removed_folders)
@@ -187,10 +189,14 @@ class Snapshot:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(*(f"{self.root}/{name}" for name in folders))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows of each folder in as few tasks as they need, so that it gets few files."""
+        return rows.withColumn(_PART, F.expr(self.layout)).hint("rebalance", _PART).drop(_PART) if self.layout else rows
+
     def _store(self, rows: DataFrame, *partitions: str) -> str:
         folder = f"data/{uuid4().hex}"
         if self.layout:
-            rows = rows.withColumn(_PART, F.expr(self.layout)).hint("rebalance", _PART)
+            rows = rows.withColumn(_PART, F.expr(self.layout))
             partitions += (_PART,)
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partitions or None, compression=COMPRESSION)
         return folder
@@ -201,13 +207,14 @@ class Snapshot:
         return [folder] if files.exists(self.spark, f"{self.root}/{folder}") else []
 
     def _write(self, rows: DataFrame) -> list[str]:
-        return self._folders_in(self._store(rows))
+        return self._folders_in(self._store(self._gathered(rows)))
 
     def _take_out(self, batch: DataFrame, key: Sequence[str], search: Search | None = None) -> tuple[list, list]:
         """Split the table into the folders of the rows that stay and those of the rows with a key of ``batch``."""
         if not self.live_folders:
             return [], []
-        if not search and is_small(self.rows()):
+        whole = not search and is_small(self.rows())
+        if whole:
             touched, keys, many = set(self.live_folders), batch.select(*key).distinct(), False
         else:
             touched, keys, size = self._folders_holding(batch, key, search)
@@ -217,13 +224,16 @@ class Snapshot:
         if not touched:
             return untouched, []
         stored, taken = self._read(sorted(touched)), keys.withColumn("taken", F.lit(True))
+        # Rows that come straight from the folders of the layout are gathered already.
+        in_place = not whole and all(f"/{_PART}=" in name for name in touched)
         if many:
             sieved = sieve(stored, keys, "_likely")
             likely = join_on_values(sieved.where("_likely"), taken, key, "left")
+            likely = self._gathered(likely) if in_place else likely
             marked = stack_rows(likely, sieved.where("NOT _likely")).drop("_likely")
         else:
             marked = join_on_values(stored, taken, key, "left")
-        folder = self._store(marked.fillna({"taken": False}), "taken")
+        folder = self._store((marked if in_place else self._gathered(marked)).fillna({"taken": False}), "taken")
         return untouched + self._folders_in(f"{folder}/taken=false"), self._folders_in(f"{folder}/taken=true")
 
     def _folders_holding(

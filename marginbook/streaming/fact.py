@@ -26,8 +26,8 @@ def fact_job(landing: Landing, store: str, clock: datetime | None = None) -> Str
     def derive(fact: Snapshot, change: Snapshot) -> Snapshot:
         affected = change.added()
         if fact.exists:
-            siblings = siblings_of(change.added().union(change.removed()), change.rows())
-            affected = materialize(siblings.unionByName(affected.where("txndetailsid IS NULL")))
+            siblings = siblings_of(change.added().union(change.removed()), change.kept())
+            affected = affected.unionByName(materialize(siblings))
         rows = build_fact(narrowed_to(affected, landing.static), clock or utc_now())
         return draft_batch(laid_out(fact, change.rows()), rows)
 

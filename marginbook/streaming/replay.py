@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.times import slot_of
-from marginbook.scratch import new_folder
+from marginbook.scratch import COMPRESSION, new_folder
 from marginbook.sources.catalog import TRANSACTIONS, Sources, locate
 from marginbook.storage import files
-from marginbook.storage.table import COMPRESSION
 from marginbook.streaming.runner import Landing, StreamJob, verify_columns
 
 

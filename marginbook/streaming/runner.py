@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField
 
+from marginbook.operators.joins import mark_repeats
 from marginbook.operators.latest import latest
+from marginbook.operators.sizes import is_small
 from marginbook.sources.catalog import SCHEMAS, TRANSACTIONS, Sources, locate
 from marginbook.storage.schemas import ContractViolation, schema_faults
 from marginbook.storage.table import Snapshot, follow, open_table
@@ -85,12 +87,21 @@ def once_per_batch(spark: SparkSession, root: str, batch_id: int, change: Callab
     return change(table).noting(batch_id=batch_id).publish()
 
 
+def _latest_rows(deliveries: DataFrame) -> DataFrame:
+    """``latest`` for whole rows. Of many deliveries, only those whose id may repeat are shuffled."""
+    if is_small(deliveries):
+        return latest(deliveries)
+    marked = mark_repeats(deliveries, _repeated="id")
+    repeated, single = (marked.where(side).drop("_repeated") for side in ("_repeated", "NOT _repeated"))
+    return latest(repeated).unionByName(single)
+
+
 def keep_latest(state: Snapshot, batch: DataFrame) -> Snapshot:
     """Remember the latest delivery of each id. An older one that arrives later changes nothing.
 
     The state has a folder per load day. Redeliveries are mostly recent, so a batch rewrites few of them.
     """
-    return replace(state, layout="date(loaddate)").merge(batch, ["id"], latest)
+    return replace(state, layout="date(loaddate)").merge(batch, ["id"], _latest_rows)
 
 
 def incremental_job(
