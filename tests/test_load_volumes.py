@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from marginbook.loads.corrections import fact_differences
 from marginbook.operators import joins
 from marginbook.plans.fact import build_fact
 from marginbook.storage.table import open_table
@@ -39,3 +40,11 @@ def test_too_many_keys_for_a_sieve_still_hold_back_the_rows_that_cannot_match(sp
     keys = spark.range(MANY - 9, 2 * MANY).union(spark.range(1))
     assert shuffled_bytes(spark, lambda: found.extend(joins.matching(rows, keys).collect())) < 70 * MANY
     assert sorted(row.id for row in found) == [0, *range(MANY - 9, MANY)]
+
+
+def test_only_transactions_that_differ_are_shuffled_with_their_keys(spark, many_facts):
+    before, found = many_facts.rows(), []
+    key = before.first().txn_key
+    after = before.withColumn("amount", F.expr(f"IF(txn_key = '{key}', 1D, amount)"))
+    assert shuffled_bytes(spark, lambda: found.extend(fact_differences(before, after).collect())) < 35 * MANY
+    assert [(row.txn_key, row.change) for row in found] == [(key, "changed")]
