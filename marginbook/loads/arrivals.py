@@ -34,7 +34,7 @@ def _load_once(table: Snapshot, sources: Sources, clock: datetime, audit: Audit
         batch = build_fact(sources, clock)
     elif arrived := [row.file for row in present.join(reflected, "file", "left_anti").collect()]:
         # Only the names of the new files are collected. As a filter they keep the scan off all others.
-        batch = rebuild_with_siblings(sources, clock, sources.transactions.where(file.isin(arrived)))
+        batch = rebuild_with_siblings(sources, clock, file.isin(arrived))
     else:
         return table
     listed_in = f"source-files/{uuid4().hex}"

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginbook.loads.corrections import fact_differences
+from marginbook.loads.fact_load import draft_batch, load_fact
 from marginbook.operators import joins
 from marginbook.plans.fact import build_fact
 from marginbook.storage.table import open_table
@@ -17,6 +18,11 @@ pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("beyond_broadcast")]
 MAY = datetime(2024, 5, 1)
 
 
+@pytest.fixture
+def empty_fact(spark, many_facts, tmp_path):
+    return draft_batch(open_table(spark, str(tmp_path)), many_facts.rows().limit(0), scheduled=False).publish()
+
+
 def test_lone_transactions_are_shuffled_only_to_their_wallet(spark, many_sources):
     assert shuffled_bytes(spark, lambda: build_fact(many_sources).collect()) < 130 * MANY
 
@@ -48,3 +54,9 @@ def test_only_transactions_that_differ_are_shuffled_with_their_keys(spark, many_
     after = before.withColumn("amount", F.expr(f"IF(txn_key = '{key}', 1D, amount)"))
     assert shuffled_bytes(spark, lambda: found.extend(fact_differences(before, after).collect())) < 35 * MANY
     assert [(row.txn_key, row.change) for row in found] == [(key, "changed")]
+
+
+def test_the_search_for_siblings_passes_lone_transactions_by(spark, many_sources, empty_fact):
+    loaded = shuffled_bytes(spark, lambda: load_fact(many_sources, empty_fact.root, MAY, revisit_siblings=True))
+    assert loaded < 160 * MANY
+    assert open_table(spark, empty_fact.root).rows().count() == MANY
