@@ -1,11 +1,11 @@
 """How much the loads of a fact shuffle and write when nothing is small enough to broadcast."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.loads.corrections import fact_differences
+from marginbook.loads.corrections import backfill_month, fact_differences
 from marginbook.loads.fact_load import draft_batch, load_fact
 from marginbook.operators import joins
 from marginbook.plans.fact import build_fact
@@ -60,3 +60,9 @@ def test_the_search_for_siblings_passes_lone_transactions_by(spark, many_sources
     loaded = shuffled_bytes(spark, lambda: load_fact(many_sources, empty_fact.root, MAY, revisit_siblings=True))
     assert loaded < 160 * MANY
     assert open_table(spark, empty_fact.root).rows().count() == MANY
+
+
+def test_a_backfill_does_not_join_its_month_to_itself(spark, many_sources, empty_fact):
+    filled = shuffled_bytes(spark, lambda: backfill_month(many_sources, empty_fact.root, MAY, date(2024, 3, 1)))
+    assert filled < 160 * MANY
+    assert open_table(spark, empty_fact.root).rows().count() == MANY
