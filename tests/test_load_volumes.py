@@ -66,3 +66,8 @@ def test_a_backfill_does_not_join_its_month_to_itself(spark, many_sources, empty
     filled = shuffled_bytes(spark, lambda: backfill_month(many_sources, empty_fact.root, MAY, date(2024, 3, 1)))
     assert filled < 160 * MANY
     assert open_table(spark, empty_fact.root).rows().count() == MANY
+
+
+def test_a_large_incremental_load_prices_lone_transactions_in_place(spark, many_sources, empty_fact):
+    assert shuffled_bytes(spark, lambda: load_fact(many_sources, empty_fact.root, MAY)) < 160 * MANY
+    assert open_table(spark, empty_fact.root).rows().count() == MANY
