@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 CENTS = "decimal(18,2)"
 CENTS_TOTAL = "decimal(28,2)"
 LINE_AMOUNT = "decimal(20,6)"
+SHORT_LINE_AMOUNT = "decimal(18,6)"
 LINE_TOTAL = "decimal(30,6)"
 
 # Fees keep twice the places of a book line until the line is complete, so that a line is rounded only once.

@@ -1,6 +1,7 @@
 """How much the loads of a fact shuffle and write when nothing is small enough to broadcast."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +72,10 @@ def test_a_backfill_does_not_join_its_month_to_itself(spark, many_sources, empty
 def test_a_large_incremental_load_prices_lone_transactions_in_place(spark, many_sources, empty_fact):
     assert shuffled_bytes(spark, lambda: load_fact(many_sources, empty_fact.root, MAY)) < 160 * MANY
     assert open_table(spark, empty_fact.root).rows().count() == MANY
+
+
+def test_a_total_of_more_than_eighteen_digits_is_kept(spark, tmp_path):
+    fees = rows_of("disbursementtransactions", ("reference-huge", "0", "12345678901234.5"), ("reference-low", "0", "2"))
+    rows = [transaction(name, "SEND_SME_PAYROLL_DEPOSIT") for name in ("huge", "low")]
+    fact = build_fact(make_sources(spark, tmp_path, rows, disbursementtransactions=fees))
+    assert dict(fact.select("txn_key", "total_profit").collect()) == {"huge": Decimal("12345678901234.5"), "low": 2}
