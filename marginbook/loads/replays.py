@@ -18,7 +18,7 @@ from marginbook.functions.times import local_time, month_of
 from marginbook.loads.corrections import backfill_month, fact_differences, repair_late_wallets, undo_load
 from marginbook.loads.fact_load import load_fact, watermark_of
 from marginbook.loads.summary import refresh_summary
-from marginbook.operators.joins import join_on_values
+from marginbook.operators.joins import join_on_values, mark_repeats
 from marginbook.operators.unions import stack_rows
 from marginbook.plans.clock import REPORTING_CLOCK, load_stamp
 from marginbook.scratch import new_folder
@@ -91,6 +91,22 @@ def _interrupt(draft: Snapshot) -> None:
     raise InterruptedError(f"stopped with {len(draft.added_folders)} folders written and none published")
 
 
+def describe_fact(rows: DataFrame) -> DataFrame:
+    """One row with the size, profit and last load of a fact. Only keys that may repeat are shuffled to be counted."""
+
+    def distinct(column: str) -> str:
+        repeats = f"repeated_{column}"
+        return f"count(IF({repeats}, NULL, {column})) + count(DISTINCT IF({repeats}, {column}, NULL))"
+
+    return mark_repeats(rows, repeated_txn_key="txn_key", repeated_id="id").select(
+        F.count("*").alias("fact_rows"),
+        F.expr(distinct("txn_key")).alias("transactions"),
+        F.expr(distinct("id")).alias("distinct_ids"),
+        total("total_profit").alias("total_profit"),
+        F.max("loaddate").alias("watermark"),
+    )
+
+
 def fact_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rehearse a crash: stop an incremental load between writing and publishing, start it again, then repeat it.
 
@@ -99,15 +115,7 @@ def fact_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     target = first_load(Sources.from_folder(spark, source_dir)).root
 
     def as_found(stage: str) -> DataFrame:
-        rows = open_table(spark, target).rows()
-        return rows.select(
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("txn_key").alias("transactions"),
-            F.count_distinct("id").alias("distinct_ids"),
-            total("total_profit").alias("total_profit"),
-            F.max("loaddate").alias("watermark"),
-        )
+        return describe_fact(open_table(spark, target).rows()).select(F.lit(stage).alias("stage"), "*")
 
     stages = [as_found("first")]
     for stage, audit in (("stopped", _interrupt), ("restarted", None), ("repeated", None)):

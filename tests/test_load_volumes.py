@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from marginbook.loads import replays
 from marginbook.loads.corrections import backfill_month, fact_differences
 from marginbook.loads.fact_load import draft_batch, load_fact
 from marginbook.operators import joins
@@ -79,3 +80,11 @@ def test_a_total_of_more_than_eighteen_digits_is_kept(spark, tmp_path):
     rows = [transaction(name, "SEND_SME_PAYROLL_DEPOSIT") for name in ("huge", "low")]
     fact = build_fact(make_sources(spark, tmp_path, rows, disbursementtransactions=fees))
     assert dict(fact.select("txn_key", "total_profit").collect()) == {"huge": Decimal("12345678901234.5"), "low": 2}
+
+
+def test_distinct_keys_are_counted_without_shuffling_the_single_ones(spark, many_facts):
+    rows, found = many_facts.rows(), []
+    again = rows.where(F.col("id") == rows.first().id)
+    rows = rows.union(again).union(again.withColumns({"id": F.lit("other"), "txn_key": F.lit(None)}))
+    assert shuffled_bytes(spark, lambda: found.extend(replays.describe_fact(rows).collect())) < 30 * MANY
+    assert [row[:3] for row in found] == [(MANY + 2, MANY, MANY + 1)]
