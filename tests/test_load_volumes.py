@@ -11,6 +11,7 @@ from marginbook.loads.corrections import backfill_month, fact_differences
 from marginbook.loads.fact_load import draft_batch, load_fact
 from marginbook.operators import joins
 from marginbook.plans.fact import build_fact
+from marginbook.storage.schemas import ContractViolation
 from marginbook.storage.table import open_table
 from marginbook.streaming.runner import keep_latest
 from tests.support import FAILED, MANY, ON_US, bag, kind, make_sources, rows_of, shuffled_bytes, transaction
@@ -88,3 +89,15 @@ def test_distinct_keys_are_counted_without_shuffling_the_single_ones(spark, many
     rows = rows.union(again).union(again.withColumns({"id": F.lit("other"), "txn_key": F.lit(None)}))
     assert shuffled_bytes(spark, lambda: found.extend(replays.describe_fact(rows).collect())) < 30 * MANY
     assert [row[:3] for row in found] == [(MANY + 2, MANY, MANY + 1)]
+
+
+def test_repeated_ids_are_refused_before_stored_rows_are_rewritten(spark, many_facts, tmp_path):
+    rows = many_facts.rows()
+    table = open_table(spark, str(tmp_path)).overwrite(rows).publish()
+
+    def offer():
+        with pytest.raises(ContractViolation, match=f"{2 * MANY} rows"):
+            draft_batch(table, rows.union(rows))
+
+    assert shuffled_bytes(spark, offer) < 40 * MANY
+    assert not list(tmp_path.glob("data/*/taken=*"))
