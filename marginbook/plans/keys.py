@@ -12,6 +12,9 @@ TIME_ROLES = {"modified": MODIFIED, "created": CREATED, "commit": COMMITTED}
 CALENDAR_KEYS = tuple(f"{part}_txn_{role}_key" for role in TIME_ROLES for part in ("date", "time"))
 PARTY_KEYS = ("wallet_key", "profile_key", "employee_key", "client_key")
 
+_MINUTE_OF = "({0} - make_dt_interval(0, 0, 0, extract(SECOND FROM {0})))"
+_FIRST_MINUTE = f"ifnull({_MINUTE_OF.format(CREATED)}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
 # Only a JSON string or number names a client. Text that looks like another JSON value is rare enough to reparse.
 _NAMED_CLIENT = r"""
     CASE WHEN clientid NOT IN ('true', 'false') AND left(clientid, 1) NOT IN ('{', '[') THEN clientid
@@ -99,15 +102,15 @@ def resolve_keys(transactions: DataFrame, sources: Sources) -> DataFrame:
 def resolve_client_key(transactions: DataFrame, sources: Sources, *carried: str) -> DataFrame:
     """The first half of ``resolve_keys``, after which rows are still narrow. They keep the ``carried`` columns.
 
-    Only rows that may name a client are shuffled. Times of which only the minute matters lose their seconds, and so
-    compress better.
+    Only rows that may name a client are shuffled. Times of which only the minute matters become whole minutes since
+    the creation, which compress far better.
     """
     may_name = may_have_detail("clientId")
     named = _natural_keys(transactions.where(may_name), *carried)
     unnamed = _natural_keys(transactions.where(f"({may_name}) IS NOT TRUE"), *carried)
     rows = stack_rows(look_up(named, _clients(sources), "clientid", salt="txn_key"), unnamed).drop("clientid")
-    minute = "{0} - make_dt_interval(0, 0, 0, extract(SECOND FROM {0}))"
-    return rows.withColumns({time: F.expr(minute.format(time)) for time in (MODIFIED, COMMITTED)})
+    delays = {time: F.expr(f"{_MINUTE_OF.format(time)} - {_FIRST_MINUTE}") for time in (MODIFIED, COMMITTED)}
+    return rows.withColumns(delays)
 
 
 def resolve_other_keys(rows: DataFrame, sources: Sources) -> DataFrame:
@@ -117,6 +120,7 @@ def resolve_other_keys(rows: DataFrame, sources: Sources) -> DataFrame:
     wallets = _with_profile_key(look_up(_wallets(sources), jobs, "walletnumber", salt="walletid"), sources)
     spanning = f"filter(jobs, job -> {CREATED} BETWEEN job.hired AND job.gone).employee_key"
     rows = look_up(rows, wallets, "walletid", salt="txn_key")
+    rows = rows.withColumns({time: F.expr(f"{_FIRST_MINUTE} + {time}") for time in (MODIFIED, COMMITTED)})
     return _with_calendar_keys(rows.selectExpr("*", f"explode_outer({spanning}) AS employee_key"), sources)
 
 

@@ -101,3 +101,12 @@ def test_repeated_ids_are_refused_before_stored_rows_are_rewritten(spark, many_f
 
     assert shuffled_bytes(spark, offer) < 40 * MANY
     assert not list(tmp_path.glob("data/*/taken=*"))
+
+
+def test_minutes_are_kept_whenever_a_transaction_was_created(spark, tmp_path):
+    created = {"unknown": None, "later": datetime(2025, 1, 1, 0, 0, 59), "ancient": datetime(1901, 1, 1, 0, 0, 1)}
+    commit = {"transaction_commitat_local": datetime(2024, 3, 31, 2, 30, 59, 999999)}
+    rows = [transaction(name, transaction_createdat_local=time, **commit) for name, time in created.items()]
+    days, minutes = rows_of("date_dimension", (7, date(2024, 3, 31))), rows_of("time_dimension", (9, "02:30:00"))
+    fact = build_fact(make_sources(spark, tmp_path, rows, date_dimension=days, time_dimension=minutes))
+    assert bag(fact.select("date_txn_commit_key", "time_txn_commit_key", "time_txn_modified_key")) == {(7, 9, None): 3}
