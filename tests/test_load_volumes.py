@@ -10,11 +10,23 @@ from marginbook.loads import replays
 from marginbook.loads.corrections import backfill_month, fact_differences
 from marginbook.loads.fact_load import draft_batch, load_fact
 from marginbook.operators import joins
+from marginbook.plain_sql import statement
 from marginbook.plans.fact import build_fact
 from marginbook.storage.schemas import ContractViolation
 from marginbook.storage.table import open_table
 from marginbook.streaming.runner import keep_latest
-from tests.support import FAILED, MANY, ON_US, bag, kind, make_sources, rows_of, shuffled_bytes, transaction
+from tests.support import (
+    FAILED,
+    MANY,
+    ON_US,
+    assert_matches_sql,
+    bag,
+    kind,
+    make_sources,
+    rows_of,
+    shuffled_bytes,
+    transaction,
+)
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("beyond_broadcast")]
 
@@ -110,3 +122,8 @@ def test_minutes_are_kept_whenever_a_transaction_was_created(spark, tmp_path):
     days, minutes = rows_of("date_dimension", (7, date(2024, 3, 31))), rows_of("time_dimension", (9, "02:30:00"))
     fact = build_fact(make_sources(spark, tmp_path, rows, date_dimension=days, time_dimension=minutes))
     assert bag(fact.select("date_txn_commit_key", "time_txn_commit_key", "time_txn_modified_key")) == {(7, 9, None): 3}
+
+
+def test_revisiting_siblings_in_large_tables_gives_what_sql_does(spark, awkward_dir):
+    loaded = replays.fact_sibling_safe_load(spark, awkward_dir)
+    assert_matches_sql(loaded, statement("fact_sibling_safe_load"), awkward_dir)
