@@ -331,10 +331,33 @@ def _sum_by_digest(weights: DataFrame) -> DataFrame:
     return weights.groupBy("digest").agg(*(F.sum(name).alias(name) for name in weights.columns if name != "digest"))
 
 
+def _add_up(digests: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the ``digests`` once, with the sum of its ``weights``."""
+    order = np.argsort(digests, kind="stable")
+    starts = _run_starts(digests[order])
+    return digests[order[starts]], np.add.reduceat(weights.take(order, axis=0), starts)
+
+
+def _unpack_weights(batches: Sequence[pa.RecordBatch]) -> np.ndarray:
+    return _unpack(batches, "value", np.float64).reshape(-1, len(_WEIGHTS))
+
+
+def _gather(batches: Batches) -> Batches:
+    """One row for each digest of a bucket, from its packed answers. Only the running sums are held."""
+    digests, sums = np.empty(0, np.int64), np.empty((0, len(_WEIGHTS)))
+    for batch in batches:
+        digests = np.concatenate([digests, _unpack([batch], "digest")])
+        digests, sums = _add_up(digests, np.concatenate([sums, _unpack_weights([batch])]))
+    yield from pa.table([digests, *sums.T], ["digest", *_WEIGHTS]).to_batches(_ROWS_PER_BATCH)
+
+
 def _look_up(texts: DataFrame, model: SuffixTreeModel, sieves: dict[int, Sieve], n_buckets: int) -> DataFrame:
     """For each ``digest``, the weights of the rare grams in all ``texts`` that have it, at the depths of ``sieves``.
 
     This is a hash join: a task holds one bucket of the table, and streams past it what the texts ask of that bucket.
+    A text gets an answer from every bucket that holds one of its grams, so the answers travel packed, as the questions
+    do, to the bucket of their digest, and only their sum becomes a row.
+
     Each hash is marked with its depth, as the grams of an empty text have the same one at every depth.
     """
     frequent = {depth: model.tree.levels[depth].grams for depth in sieves}
@@ -365,17 +388,17 @@ def _look_up(texts: DataFrame, model: SuffixTreeModel, sieves: dict[int, Sieve],
             if n_offered := batch["asks"].false_count:
                 offered.append(batch[:n_offered])
             if n_offered < len(batch):
-                level = level or Level(
-                    pd.Index(_unpack(offered, "gram")), _unpack(offered, "value", np.float64).reshape(-1, len(_WEIGHTS))
-                )
-                digests, sums = level.sums(*(_unpack([batch[n_offered:]], name) for name in ("gram", "value")))
-                yield from pa.table([digests, *sums.T], ["digest", *_WEIGHTS]).to_batches(_ROWS_PER_BATCH)
+                level = level or Level(pd.Index(_unpack(offered, "gram")), _unpack_weights(offered))
+                asked = (_unpack([batch[n_offered:]], name) for name in ("gram", "value"))
+                digests, sums = _add_up(*level.sums(*asked))
+                yield _pack(digests, n_buckets, digest=digests, value=sums)
 
     packed = "bucket int, gram binary, value binary"
     offers = rare.mapInArrow(offer, packed).withColumn("asks", F.lit(False))
     both = offers.union(texts.mapInArrow(ask, packed).withColumn("asks", F.lit(True)))
     buckets = both.repartitionById(n_buckets, "bucket").sortWithinPartitions("asks")
-    return stored(_sum_by_digest(buckets.mapInArrow(answer, f"digest long, {_SUMS}")))
+    answers = buckets.mapInArrow(answer, "bucket int, digest binary, value binary")
+    return stored(answers.repartitionById(n_buckets, "bucket").mapInArrow(_gather, f"digest long, {_SUMS}"))
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

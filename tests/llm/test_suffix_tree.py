@@ -95,6 +95,20 @@ def test_overfull_sieves_change_no_score(spark, monkeypatch):
     assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
 
 
+def test_rare_grams_give_a_text_one_row_however_many_buckets_hold_them(spark, monkeypatch):
+    texts = [*map(phrases, range(300))]
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_suffix_tree(docs, max_depth=1, min_share=1.0)
+    expected = sorted(score_texts(docs, model).collect())
+
+    made, map_in_arrow = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: made.append(map_in_arrow(*given)) or made[-1])
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BUCKET", model.n_tokens // 16)
+    found = sorted(score_texts(docs, model).collect())
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+    assert [rows.count() for rows in made if "log_lift" in rows.columns] == [len(set(texts))]
+
+
 def test_fitting_leaves_only_the_vocabulary_and_the_weights_on_disk(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("_SUCCESS"))
