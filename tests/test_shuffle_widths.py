@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from marginbook.audits.fact import control_totals
 from marginbook.loads.fact_load import build_new, load_fact, rebuild_with_siblings
 from marginbook.loads.replays import first_load
 from tests.support import MANY, bag, make_sources, shuffled_bytes, transaction
@@ -14,6 +15,9 @@ pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("beyond_broadcast")]
 
 MAY = datetime(2024, 5, 1)
 
+# Keys made up for the tests: hexadecimal digits, and text that is easily taken for them or for the bytes they spell.
+ODD_KEYS = ("", "a", "0a", "61", "ab", "AB", "aB", "00", "\x00", "\x01", "a\x01", "abc\n", " ab ", "é", "f" * 10_000)
+
 
 def test_new_rows_are_not_shuffled_to_find_themselves_among_the_siblings(spark, many_sources):
     in_pairs = many_sources.transactions.withColumn("txndetailsid", F.expr("string(int(txndetailsid) DIV 2)"))
@@ -37,3 +41,16 @@ def test_the_sibling_of_a_revisited_delivery_is_priced_but_not_rebuilt(spark, tm
     profits = table.rows().groupBy("txn_key").sum("total_profit")
     # Each details id has two cost lines of 0, so every fee on it is paired twice.
     assert dict(profits.collect()) == {"new": 2 * 11, "moved": 2 * 1111, "left": 2 * 1100}
+
+
+def test_control_totals_shuffle_short_ids(spark, many_sources, many_facts):
+    totals, found = control_totals(many_facts.rows(), many_sources), []
+    assert shuffled_bytes(spark, lambda: found.extend(totals.collect())) < 55 * MANY
+    assert [(row.source_transactions, row.missing_transactions, row.fact_rows) for row in found] == [(MANY, 0, MANY)]
+
+
+def test_control_totals_tell_all_ids_apart(spark, tmp_path):
+    sources = make_sources(spark, tmp_path, [transaction(key, txntype=key) for key in (*ODD_KEYS, None)])
+    fact = spark.createDataFrame([(key, 1.0) for key in (*ODD_KEYS[::2], None)], "txn_key string, amount double")
+    totals = control_totals(fact, sources).select("txntype", "source_transactions", "fact_rows")
+    assert bag(totals) == {(key, 1, int(key in ODD_KEYS[::2])): 1 for key in (*ODD_KEYS, None)}
