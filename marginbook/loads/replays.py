@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.hashing import fingerprint
 from marginbook.functions.money import CENTS_TOTAL, total
+from marginbook.functions.packing import packed
 from marginbook.functions.times import local_time, month_of
 from marginbook.loads.corrections import backfill_month, fact_differences, repair_late_wallets, undo_load
 from marginbook.loads.fact_load import load_fact, watermark_of
@@ -189,9 +190,11 @@ def fact_sql_by_name(spark: SparkSession, source_dir: str, name: str = "transact
     sources, target, stages = Sources.from_folder(spark, source_dir), new_folder(spark, "fact"), []
 
     def look(stage: str) -> None:
+        # With a filter, Spark aggregates the distinct keys apart from the rest, so no sums are shuffled with them.
         query = f"""
             SELECT '{stage}' AS stage, date_txn_created_key, loaddate, count(*) AS fact_rows,
-                   count(DISTINCT txn_key) AS transactions, CAST(sum(total_profit) AS {CENTS_TOTAL}) AS total_profit
+                   count(DISTINCT {packed("txn_key")}) FILTER (WHERE txn_key IS NOT NULL) AS transactions,
+                   CAST(sum(total_profit) AS {CENTS_TOTAL}) AS total_profit
             FROM {name} GROUP BY date_txn_created_key, loaddate"""
         stages.append(spark.sql(query))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from marginbook.audits.fact import control_totals
 from marginbook.loads.fact_load import build_new, load_fact, rebuild_with_siblings
-from marginbook.loads.replays import first_load
-from tests.support import MANY, bag, make_sources, shuffled_bytes, transaction
+from marginbook.loads.replays import fact_sql_by_name, first_load
+from tests.support import MANY, bag, make_many_sources, make_sources, shuffled_bytes, transaction
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("beyond_broadcast")]
 
@@ -54,3 +54,10 @@ def test_control_totals_tell_all_ids_apart(spark, tmp_path):
     fact = spark.createDataFrame([(key, 1.0) for key in (*ODD_KEYS[::2], None)], "txn_key string, amount double")
     totals = control_totals(fact, sources).select("txntype", "source_transactions", "fact_rows")
     assert bag(totals) == {(key, 1, int(key in ODD_KEYS[::2])): 1 for key in (*ODD_KEYS, None)}
+
+
+def test_transactions_under_a_name_are_counted_by_short_keys(spark, tmp_path):
+    make_many_sources(spark, tmp_path)
+    stages, found = fact_sql_by_name(spark, str(tmp_path), "counted_fact"), []
+    assert shuffled_bytes(spark, lambda: found.extend(stages.where("stage = 'second'").collect())) < 28 * MANY
+    assert [(row.fact_rows, row.transactions, row.total_profit) for row in found] == [(MANY, MANY, MANY)]
