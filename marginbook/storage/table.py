@@ -18,8 +18,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from marginbook.functions.packing import packed, unpacked
 from marginbook.operators.joins import join_on_values, matching, sieve
 from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_small
 from marginbook.operators.unions import stack_rows
@@ -190,8 +191,13 @@ class Snapshot:
         return reader.parquet(*(f"{self.root}/{name}" for name in folders))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows of each folder in as few tasks as they need, so that it gets few files."""
-        return rows.withColumn(_PART, F.expr(self.layout)).hint("rebalance", _PART).drop(_PART) if self.layout else rows
+        """The rows of each folder in as few tasks as they need, so that it gets few files. Text travels packed."""
+        if not self.layout:
+            return rows
+        texts = [column.name for column in rows.schema if column.dataType == StringType()]
+        rows = rows.withColumn(_PART, F.expr(self.layout))
+        rows = rows.withColumns({name: F.expr(packed(f"`{name}`")) for name in texts}).hint("rebalance", _PART)
+        return rows.withColumns({name: F.expr(unpacked(f"`{name}`")) for name in texts}).drop(_PART)
 
     def _store(self, rows: DataFrame, *partitions: str) -> str:
         folder = f"data/{uuid4().hex}"

@@ -1,6 +1,7 @@
 """How wide the rows are that loads and their audits shuffle, and that narrowing them loses nothing."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marginbook.audits.fact import control_totals
 from marginbook.loads.fact_load import build_new, load_fact, rebuild_with_siblings
 from marginbook.loads.replays import fact_sql_by_name, first_load
+from marginbook.storage.table import open_table
 from tests.support import MANY, bag, make_many_sources, make_sources, shuffled_bytes, transaction
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("beyond_broadcast")]
@@ -61,3 +63,17 @@ def test_transactions_under_a_name_are_counted_by_short_keys(spark, tmp_path):
     stages, found = fact_sql_by_name(spark, str(tmp_path), "counted_fact"), []
     assert shuffled_bytes(spark, lambda: found.extend(stages.where("stage = 'second'").collect())) < 28 * MANY
     assert [(row.fact_rows, row.transactions, row.total_profit) for row in found] == [(MANY, MANY, MANY)]
+
+
+def test_rows_reach_their_folders_with_short_keys(spark, many_facts, tmp_path):
+    rows, table = many_facts.rows(), replace(open_table(spark, str(tmp_path)), layout="date_txn_created_key")
+    whole = shuffled_bytes(spark, lambda: rows.repartition("date_txn_created_key").collect())
+    assert shuffled_bytes(spark, lambda: table.overwrite(rows).publish()) < 0.7 * whole
+    assert bag(open_table(spark, table.root).rows()) == bag(rows)
+
+
+def test_any_text_reaches_its_folder_unchanged(spark, tmp_path):
+    rows = spark.createDataFrame(list(enumerate((*ODD_KEYS, None))), "number int, `odd key` string")
+    table = replace(open_table(spark, str(tmp_path)), layout="number % 2")
+    assert bag(table.overwrite(rows).rows()) == bag(rows)
+    assert bag(table.overwrite(rows.select("number")).rows()) == bag(rows.select("number"))
