@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginbook.functions.packing import packed, unpacked
 from marginbook.functions.transactions import CLIENT_ID, COMMITTED, CREATED, MODIFIED, may_have_detail
 from marginbook.operators.joins import broadcast_if_small, look_up
 from marginbook.operators.unions import stack_rows
@@ -12,6 +13,9 @@ TIME_ROLES = {"modified": MODIFIED, "created": CREATED, "commit": COMMITTED}
 CALENDAR_KEYS = tuple(f"{part}_txn_{role}_key" for role in TIME_ROLES for part in ("date", "time"))
 PARTY_KEYS = ("wallet_key", "profile_key", "employee_key", "client_key")
 
+# Spreads the rows that have nothing to be joined on, whether or not their ``txn_key`` is packed.
+ROW_SALT = "string(txn_key)"
+
 _MINUTE_OF = "({0} - make_dt_interval(0, 0, 0, extract(SECOND FROM {0})))"
 _FIRST_MINUTE = f"ifnull({_MINUTE_OF.format(CREATED)}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
@@ -99,27 +103,34 @@ def resolve_keys(transactions: DataFrame, sources: Sources) -> DataFrame:
     return keyed.selectExpr("txn_key", "txndetailsid", "amount", *PARTY_KEYS, *CALENDAR_KEYS)
 
 
+def _with_packed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(key, F.expr(packed(key)))
+
+
 def resolve_client_key(transactions: DataFrame, sources: Sources, *carried: str) -> DataFrame:
     """The first half of ``resolve_keys``, after which rows are still narrow. They keep the ``carried`` columns.
 
     Only rows that may name a client are shuffled. Times of which only the minute matters become whole minutes since
-    the creation, which compress far better.
+    the creation, which compress far better. ``txn_key`` and ``client_key`` are packed until the second half.
     """
     may_name = may_have_detail("clientId")
-    named = _natural_keys(transactions.where(may_name), *carried)
-    unnamed = _natural_keys(transactions.where(f"({may_name}) IS NOT TRUE"), *carried)
-    rows = stack_rows(look_up(named, _clients(sources), "clientid", salt="txn_key"), unnamed).drop("clientid")
     delays = {time: F.expr(f"{_MINUTE_OF.format(time)} - {_FIRST_MINUTE}") for time in (MODIFIED, COMMITTED)}
-    return rows.withColumns(delays)
+    named, unnamed = (
+        _with_packed(_natural_keys(transactions.where(side), *carried), "txn_key").withColumns(delays)
+        for side in (may_name, f"({may_name}) IS NOT TRUE")
+    )
+    clients = _with_packed(_clients(sources), "client_key")
+    return stack_rows(look_up(named, clients, "clientid", salt=ROW_SALT), unnamed).drop("clientid")
 
 
 def resolve_other_keys(rows: DataFrame, sources: Sources) -> DataFrame:
     """The second half of ``resolve_keys``. Each wallet brings its profile and jobs along, so one shuffle serves all."""
     jobs = _jobs(sources).where("walletnumber IS NOT NULL AND hired <= gone").groupBy("walletnumber")
     jobs = jobs.agg(F.expr("collect_list(struct(hired, gone, employee_key)) AS jobs"))
-    wallets = _with_profile_key(look_up(_wallets(sources), jobs, "walletnumber", salt="walletid"), sources)
+    wallets = look_up(_with_packed(_wallets(sources), "wallet_key"), jobs, "walletnumber", salt="walletid")
     spanning = f"filter(jobs, job -> {CREATED} BETWEEN job.hired AND job.gone).employee_key"
-    rows = look_up(rows, wallets, "walletid", salt="txn_key")
+    rows = look_up(rows, _with_profile_key(wallets, sources), "walletid", salt=ROW_SALT)
+    rows = rows.withColumns({key: F.expr(unpacked(key)) for key in ("txn_key", "client_key", "wallet_key")})
     rows = rows.withColumns({time: F.expr(f"{_FIRST_MINUTE} + {time}") for time in (MODIFIED, COMMITTED)})
     return _with_calendar_keys(rows.selectExpr("*", f"explode_outer({spanning}) AS employee_key"), sources)
 

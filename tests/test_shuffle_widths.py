@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from marginbook.audits.fact import control_totals
 from marginbook.loads.fact_load import build_new, load_fact, rebuild_with_siblings
 from marginbook.loads.replays import fact_sql_by_name, first_load
+from marginbook.plans.fact import build_fact
 from marginbook.storage.table import open_table
-from tests.support import MANY, bag, make_many_sources, make_sources, shuffled_bytes, transaction
+from tests.support import MANY, bag, make_many_sources, make_sources, rows_of, shuffled_bytes, transaction
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("beyond_broadcast")]
 
@@ -77,3 +78,19 @@ def test_any_text_reaches_its_folder_unchanged(spark, tmp_path):
     table = replace(open_table(spark, str(tmp_path)), layout="number % 2")
     assert bag(table.overwrite(rows).rows()) == bag(rows)
     assert bag(table.overwrite(rows.select("number")).rows()) == bag(rows.select("number"))
+
+
+def test_transactions_reach_their_wallets_with_short_keys(spark, many_sources):
+    assert shuffled_bytes(spark, lambda: build_fact(many_sources).collect()) < 75 * MANY
+
+
+def test_any_text_comes_through_a_build_as_a_key(spark, tmp_path):
+    owners = {str(number): key for number, key in enumerate(ODD_KEYS)}
+    sources = make_sources(
+        spark,
+        tmp_path,
+        [transaction(key, walletdetailsid=n, clientdetails=f'{{"clientId": {n}}}') for n, key in owners.items()],
+        wallets_dimension=rows_of("wallets_dimension", *((key, n, n, None, None, True) for n, key in owners.items())),
+        clients_dimension=rows_of("clients_dimension", *((key, n, None, None, True) for n, key in owners.items())),
+    )
+    assert bag(build_fact(sources).select("txn_key", "wallet_key", "client_key")) == {(key,) * 3: 1 for key in ODD_KEYS}
