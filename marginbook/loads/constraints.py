fact_scheduled_loads: find and measure each batch once

Symptom: Every incremental run searched all transactions 13 times, then read its written batch again just to size and count it.
Evidence: Spark's event log for seven runs over 1.66M transactions shows 174.0M rows read, 289 scans and 460 stages; the batch was a lazy filter that each step evaluated anew.
Fix: Copy a small batch of a large source to a working table once. Its size tells whether anything is new, and the write supplies the size and count that the replacement needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5505 -> 4727 s, shuffle 6.53 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 46.68 -> 24.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 605 -> 605 MB; at 6 GB of input CPU 22059 -> 13874 s, shuffle 62.30 -> 57.52 GB, spill 2.33 -> 0.00 GB, read 275.59 -> 145.34 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 5296 -> 3194 s, shuffle 6.40 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 46.45 -> 24.79 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 605 -> 571 MB.

@@ -8,7 +8,7 @@ from marginbook.operators.joins import broadcast_if_fits, join_on_values, matchi
 from marginbook.operators.sizes import bytes_in_memory, fits_broadcast
 from marginbook.plans.fact import TOTALS
 from marginbook.plans.keys import CALENDAR_KEYS, TIME_ROLES
-from marginbook.scratch import materialize, materialize_measured
+from marginbook.scratch import materialize_measured
 from marginbook.sources.catalog import TRANSACTIONS
 from marginbook.storage.schemas import ContractViolation
 
@@ -53,21 +53,22 @@ def check_own_ids(batch: DataFrame) -> None:
             raise ContractViolation({"id": fault})
 
 
-def replaced_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def replaced_rows(stored: DataFrame, batch: DataFrame, size: int, count: int) -> DataFrame:
     """The stored rows that a batch replaces. It is refused if it takes the id of a row that stays.
 
     Both come from one pass over ``txn_key`` and ``id``. If the batch is too large to broadcast, each side is sieved
-    by the other, so that little more than their overlap is shuffled.
+    by the other, so that little more than their overlap is shuffled. The batch has ``count`` rows, and ``size`` is the
+    ``bytes_in_memory`` of these two columns.
     """
-    size = batch.selectExpr(bytes_in_memory(["txn_key", "id"])).first()[0]
     met = stored.drop(*(set(FACT_SCHEMA.names) - {"txn_key", "id"}))
     offers = {column: batch.select(column) for column in ("txn_key", "id")}
     if not fits_broadcast(size):
         for column, values in offers.items():
-            met = sieve(met, values, f"likely_{column}")
-        met = materialize(met.where("likely_txn_key OR likely_id").drop("likely_txn_key", "likely_id"))
+            met = sieve(met, values, f"likely_{column}", count)
+        likely = met.where("likely_txn_key OR likely_id").drop("likely_txn_key", "likely_id")
+        met, seen = materialize_measured(likely, count="count(*)")
         for column, values in offers.items():
-            offers[column] = sieve(values, met.select(column), "likely").where("likely").drop("likely")
+            offers[column] = sieve(values, met.select(column), "likely", seen["count"]).where("likely").drop("likely")
     for column, values in offers.items():
         offered = values.distinct().withColumn(f"same_{column}", F.lit(True))
         met = join_on_values(met, broadcast_if_fits(offered, size), [column], "left")

@@ -8,6 +8,7 @@ moving it; otherwise the next load would skip what was delivered in between.
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,7 +23,7 @@ from marginbook.operators.sizes import bytes_in_memory, fits_broadcast, is_large
 from marginbook.operators.unions import stack_rows
 from marginbook.plans.fact import build_fact, split_lone
 from marginbook.plans.terms import narrowed_to
-from marginbook.scratch import materialize
+from marginbook.scratch import materialize, tabulate
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 from marginbook.storage.schemas import conform
 from marginbook.storage.table import Snapshot, open_table
@@ -74,9 +75,11 @@ def has_sound_ids(table: Snapshot) -> bool:
     return table.properties.get("ids_checked_at") == table.version
 
 
-def _replaced_by_sound_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _replaced_by_sound_batch(seen: Observation, stored: DataFrame, batch: DataFrame) -> DataFrame:
     check_own_ids(batch)
-    return replaced_rows(stored, batch)
+    # A write that left no file may not have been observed.
+    size, count = (seen.get["size"], seen.get["count"]) if batch.inputFiles() else (0, 0)
+    return replaced_rows(stored, batch, size, count)
 
 
 def draft_batch(table: Snapshot, batch: DataFrame, *, whole: bool = False, scheduled: bool = True) -> Snapshot:
@@ -86,8 +89,10 @@ def draft_batch(table: Snapshot, batch: DataFrame, *, whole: bool = False, sched
     rewritten.
     """
     seen = Observation()
-    rows = conform(batch, FACT_SCHEMA).observe(seen, F.max("loaddate").alias("stamp"))
-    draft = table.overwrite(rows) if whole else table.replace_keys(rows, ["txn_key"], search=_replaced_by_sound_batch)
+    measures = ("max(loaddate) AS stamp", f"{bytes_in_memory(['txn_key', 'id'])} AS size", "count(*) AS count")
+    rows = conform(batch, FACT_SCHEMA).observe(seen, *map(F.expr, measures))
+    search = partial(_replaced_by_sound_batch, seen)
+    draft = table.overwrite(rows) if whole else table.replace_keys(rows, ["txn_key"], search=search)
     if whole or not table.live_folders:
         check_own_ids(draft.added())
     if whole or not table.exists or has_sound_ids(table):
@@ -130,10 +135,15 @@ class Selection:
     lone: DataFrame | None = None
 
 
-def select(sources: Sources, condition: Column) -> Selection:
-    """Split the transactions by a condition on their rows."""
+def _details_size(rows: DataFrame) -> int:
+    """How much memory the details ids of some transaction rows would take. It is 0 only if there are no rows."""
+    return rows.selectExpr(bytes_in_memory(["txndetailsid"])).first()[0]
+
+
+def select(sources: Sources, condition: Column, size: int | None = None) -> Selection:
+    """Split the transactions by a condition on their rows. ``size`` is that of the chosen details ids, if known."""
     rows, rest = sources.transactions, ~condition.eqNullSafe(True)
-    if is_small(rows) or fits_broadcast(rows.where(condition).selectExpr(bytes_in_memory(["txndetailsid"])).first()[0]):
+    if is_small(rows) or fits_broadcast(size or _details_size(rows.where(condition))):
         return Selection(sources, rows.where(condition), rows.where(rest))
     lone, linked = split_lone(rows.withColumn("_chosen", condition))
     parts = (linked, linked.where("_chosen"), linked.where("_chosen IS NOT TRUE"), lone.where("_chosen"))
@@ -160,9 +170,15 @@ def build_batch(
     return build_fact(priced.having(**{TRANSACTIONS: siblings}), clock, batch, lone)
 
 
-def build_new(sources: Sources, clock: datetime, is_new: Column) -> DataFrame:
-    """The fact rows of the transaction rows that satisfy ``is_new``."""
-    new = select(sources, is_new)
+def build_new(sources: Sources, clock: datetime, is_new: Column, size: int | None = None) -> DataFrame:
+    """The fact rows of the transaction rows that satisfy ``is_new``. ``size`` is as in ``select``.
+
+    A build passes over its batch many times. Unless ``select`` has stored the batch, or the source is small, it is
+    copied out first, so that these passes do not each search all transactions for it.
+    """
+    new = select(sources, is_new, size)
+    if new.lone is None and not is_small(sources.transactions):
+        new = replace(new, chosen=tabulate(new.chosen))
     return build_batch(new.sources, clock, new.chosen, new.others, new.lone)
 
 
@@ -171,12 +187,12 @@ def rebuild(sources: Sources, clock: datetime, ids: DataFrame, lone: DataFrame |
     return build_batch(sources, clock, materialize(matching(sources.transactions, ids.select("id"))), lone=lone)
 
 
-def rebuild_with_siblings(sources: Sources, clock: datetime, is_new: Column) -> DataFrame:
+def rebuild_with_siblings(sources: Sources, clock: datetime, is_new: Column, size: int | None = None) -> DataFrame:
     """``rebuild`` for every transaction whose fact rows the transaction rows that satisfy ``is_new`` can change.
 
     The new rows are rebuilt in any case. If they are many, only the earlier rows are searched and copied.
     """
-    new = select(sources, is_new)
+    new = select(sources, is_new, size)
     ids = new.chosen.select("id").union(siblings_of(new.chosen, new.others).select("id"))
     if new.lone is None:
         return rebuild(sources, clock, ids)
@@ -211,8 +227,9 @@ def load_fact(
     conform(table.rows(), FACT_SCHEMA)
     watermark = watermark_of(table)
     is_new = F.expr(f"loaddate > {local_time(watermark)}")
-    if sources.transactions.where(is_new).isEmpty():
+    size = _details_size(sources.transactions.where(is_new))
+    if not size:
         table.show_by_name()
         return Load(clock, "incremental", watermark, replace(table, added_folders=(), removed_folders=()))
-    batch = (rebuild_with_siblings if revisit_siblings else build_new)(sources, clock, is_new)
+    batch = (rebuild_with_siblings if revisit_siblings else build_new)(sources, clock, is_new, size)
     return Load(clock, "incremental", watermark, publish_audited(draft_batch(table, batch), audit))

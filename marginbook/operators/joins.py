@@ -65,18 +65,20 @@ def _bloom_filter(rows: DataFrame, digest: str, digests: DataFrame, count: int,
     return met.withColumn(flag, F.expr(f"(({bits}) & ~zeroifnull(_bits)) = 0")).drop("_digest", "_word", "_bits")
 
 
-def sieve(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def sieve(rows: DataFrame, keys: DataFrame, flag: str, count: int | None = None) -> DataFrame:
     """The ``rows``, unshuffled, with a ``flag`` that is true for all that equal a row of ``keys``, and for few others.
 
     This is a Bloom filter of bounded size, joined as a table of words. It goes ahead of an exact join, whose shuffle
     it spares most of the rows that will not match. Keys that would overfill it are first cut down to those whose hash
-    occurs in ``rows``. If very many of them match, it lets more of the other rows through.
+    occurs in ``rows``. If very many of them match, it lets more of the other rows through. A caller that knows the
+    ``count`` of the keys saves a pass over them.
     """
     if not set(keys.dtypes) <= set(rows.dtypes):
         # Equal values of different types have different hashes.
         return rows.withColumn(flag, F.lit(True))
     digest = fingerprint(f"`{name}`" for name in keys.columns)
-    digests, count = keys.selectExpr(f"{digest} AS _digest", "true AS _wanted"), keys.count()
+    digests = keys.selectExpr(f"{digest} AS _digest", "true AS _wanted")
+    count = keys.count() if count is None else count
     if count > _OVERFULL_KEYS_PER_WORD * _MAX_WORDS:
         sides = digests.union(rows.selectExpr(digest, "false")).groupBy("_digest")
         common = sides.agg(F.expr("min(_wanted) != max(_wanted) AS common")).where("common").drop("common")

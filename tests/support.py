@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 from hashlib import md5
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -157,3 +158,17 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     before = so_far()
     work()
     return so_far() - before
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark reads from tables while ``work`` runs. Those of checkpoints do not count."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
