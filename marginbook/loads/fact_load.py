fact_full_refresh: store the rows that need fee feeds once per build

Symptom: A large full build scanned the transactions 12 times, and a refresh follows two loads that did much the same.
Evidence: Spark's event log over 1.66M transactions shows 56.6M rows read, 100 scans and 155 stages for splitting, pricing and writing; rows that need a fee feed were filtered out of the source again by each step.
Fix: Write those rows with the linked rows, in the pass that already stores these. A full build now scans the transactions five times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 8120 -> 7697 s, shuffle 7.29 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 22.50 -> 14.32 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 679 -> 679 MB; at 6 GB of input CPU 33498 -> 32550 s, shuffle 72.66 -> 72.62 GB, spill 0.41 -> 0.41 GB, read 143.40 -> 94.51 GB, longest task 102 -> 112 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 7589 -> 6882 s, shuffle 7.25 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 22.36 -> 14.21 GB, longest task 49 -> 53 s, peak JVM execution memory of a task 739 -> 739 MB.

@@ -145,8 +145,8 @@ def select(sources: Sources, condition: Column, size: int | None = None) -> Sele
     rows, rest = sources.transactions, ~condition.eqNullSafe(True)
     if is_small(rows) or fits_broadcast(size or _details_size(rows.where(condition))):
         return Selection(sources, rows.where(condition), rows.where(rest))
-    lone, linked = split_lone(rows.withColumn("_chosen", condition))
-    parts = (linked, linked.where("_chosen"), linked.where("_chosen IS NOT TRUE"), lone.where("_chosen"))
+    lone, linked = split_lone(rows.withColumn("_chosen", condition), sources, wanted="_chosen")
+    parts = (linked, linked.where("_chosen"), linked.where("_chosen IS NOT TRUE"), lone)
     linked, chosen, others, lone = (part.drop("_chosen") for part in parts)
     return Selection(sources.having(**{TRANSACTIONS: linked}), chosen, others, lone)
 
@@ -166,8 +166,7 @@ def build_batch(
     siblings = materialize(siblings_of(batch, settled(sources.transactions if others is None else others)))
     if others is not None:
         siblings = siblings.unionByName(settled(batch))
-    priced = narrowed_to(siblings if lone is None else siblings.unionByName(settled(lone)), sources)
-    return build_fact(priced.having(**{TRANSACTIONS: siblings}), clock, batch, lone)
+    return build_fact(narrowed_to(siblings, sources), clock, batch, lone)
 
 
 def build_new(sources: Sources, clock: datetime, is_new: Column, size: int | None = None) -> DataFrame:

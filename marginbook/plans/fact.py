@@ -8,7 +8,8 @@ The pairings are counted, never produced: each book is first reduced to its dist
 the number of lines behind them, and those numbers are multiplied.
 
 A *lone* transaction row shares neither its id nor its details id with another. It is paired only with its own lines,
-so in large tables it is set apart and spared the shuffles that bring *linked* rows together.
+so in large tables it is set apart and spared the shuffles that bring *linked* rows together, unless it needs other
+terms than one tariff.
 """
 
 from datetime import datetime
@@ -33,7 +34,7 @@ from marginbook.plans.keys import (
     resolve_other_keys,
 )
 from marginbook.plans.revenues import REVENUES
-from marginbook.plans.rules import line_totals, lines_with_copies, price_in_place
+from marginbook.plans.rules import line_totals, lines_with_copies, mark_more_terms, price_in_place
 from marginbook.scratch import materialize, materialize_measured, tabulate
 from marginbook.sources.catalog import TRANSACTIONS, Sources
 
@@ -141,21 +142,25 @@ def _pair_before_keys(batch: DataFrame, sources: Sources, clock: datetime) -> Da
     )
 
 
-def split_lone(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Transaction rows that are certainly lone, and all others. No id or details id is on both sides."""
+def split_lone(transactions: DataFrame, sources: Sources, wanted: str = "true") -> tuple[DataFrame, DataFrame]:
+    """Transaction rows that are certainly lone and can be priced in place, and the others.
+
+    No id or details id is on both sides. The others are read many times, so one pass stores them all. Lone rows that
+    are not ``wanted`` (SQL) bear on no other row, and may be on neither side.
+    """
     marked = mark_repeats(transactions, _redelivered="id", _shared="txndetailsid")
-    is_linked = F.expr("_redelivered OR _shared OR txndetailsid IS NULL")
-    lone, linked = (marked.where(side).drop("_redelivered", "_shared") for side in (~is_linked, is_linked))
-    return lone, tabulate(linked)
+    marked = mark_more_terms(BOOKS, marked, sources, "_more_terms")
+    linked = "_redelivered OR _shared OR txndetailsid IS NULL"
+    lone = marked.where(f"({wanted}) AND NOT ({linked} OR _more_terms)")
+    others = marked.where(f"{linked} OR (({wanted}) AND _more_terms)")
+    return lone.select(*transactions.columns), tabulate(others.select(*transactions.columns))
 
 
 def _pair_with_lone(batch: DataFrame, lone: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
-    """``_pair_before_keys`` for a batch and for ``lone`` rows, which are in neither the batch nor the sources."""
-    priced, deferred = price_in_place(BOOKS, lone, sources, clock)
-    widened = sources.having(**{TRANSACTIONS: stack_rows(sources.transactions, deferred)})
-    batch = widened.transactions if batch is sources.transactions else stack_rows(batch, deferred)
+    """``_pair_before_keys`` for a batch, and for the ``lone`` rows that ``split_lone`` took from it and the sources."""
+    priced = price_in_place(BOOKS, lone, sources, clock)
     paired = resolve_client_key(priced, sources, *_MEASURES).selectExpr("*", "1L AS combinations", "true AS alone")
-    return _pair_before_keys(batch, widened, clock).unionByName(paired)
+    return _pair_before_keys(batch, sources, clock).unionByName(paired)
 
 
 def _with_totals(paired: DataFrame) -> DataFrame:
@@ -200,7 +205,7 @@ def count_pairings(sources: Sources, clock: datetime, batch: DataFrame, lone: Da
     if lone is None and is_small(batch) and is_small(sources.transactions):
         return _add_up(_with_totals(pair_with_totals(resolve_keys(batch, sources), booked_totals(sources, clock))))
     if lone is None and batch is sources.transactions:
-        lone, batch = split_lone(batch)
+        lone, batch = split_lone(batch, sources)
         sources = sources.having(**{TRANSACTIONS: batch})
     paired = _pair_before_keys(batch, sources, clock) if lone is None else _pair_with_lone(batch, lone, sources, clock)
     keyed = _with_other_keys(_with_totals(paired), sources)

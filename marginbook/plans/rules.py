@@ -45,6 +45,11 @@ class Rule:
     feed: Lookup | None = None
     fees: tuple[str, ...] = ()
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether the rule reads no other terms than the network's tariff."""
+        return not self.feed and set(self.lookups) <= {network_tariff}
+
     def totals(self, prefix: str = "") -> str:
         return (
             f"CAST({self.before_vat} AS {LINE_AMOUNT}) AS {prefix}before_vat, "
@@ -119,25 +124,25 @@ def lines_with_copies(books: Sequence[Book], sources: Sources, clock: datetime,
     return _price(books, layout, ("id", "loaddate", *columns), sources, clock)
 
 
-def price_in_place(
-    books: Sequence[Book], transactions: DataFrame, sources: Sources, clock: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """The transaction rows that need no other terms than one tariff, priced without a shuffle, and the other rows.
+def mark_more_terms(books: Sequence[Book], transactions: DataFrame, sources: Sources, flag: str) -> DataFrame:
+    """The transaction rows, with a ``flag`` that is true if they need other terms than one tariff, else false."""
+    conditions = (f"({rule.applies})" for book in books for rule in book.rules if not rule.is_plain)
+    more_terms = f"{flag} OR ({SETTLED} AND ({' OR '.join(conditions) or 'false'}))"
+    rows = mark_several_tariffs(transactions, sources, flag)
+    return rows.selectExpr(*transactions.columns, f"({more_terms}) IS TRUE AS {flag}")
+
 
-    The former have at most one line in a book. Its totals are a struct in a column named after the book's measure.
+def price_in_place(books: Sequence[Book], transactions: DataFrame, sources: Sources, clock: datetime) -> DataFrame:
+    """Transaction rows that ``mark_more_terms`` does not flag, priced without a shuffle.
+
+    They have at most one line in a book. Its totals are a struct in a column named after the book's measure.
     """
-    rules = [rule for book in books for rule in book.rules]
-    plain = [rule for rule in rules if not rule.feed and set(rule.lookups) <= {network_tariff}]
-    more_terms = " OR ".join(f"({rule.applies})" for rule in rules if rule not in plain) or "false"
-    deferred = f"_several OR ({SETTLED} AND ({more_terms}))"
-    rows = mark_several_tariffs(transactions, sources, "_several")
 
     def line(book: Book) -> str:
-        own = priced_line((rule for rule in book.rules if rule in plain), lambda rule: f"{rule.totals()}, 1L AS lines")
+        own = priced_line((rule for rule in book.rules if rule.is_plain), lambda rule: f"{rule.totals()}, 1L AS lines")
         return f"IF({SETTLED}, {own}, NULL) AS {book.measure}"
 
-    priced = network_tariff(rows.where(f"({deferred}) IS NOT TRUE"), sources, clock)
-    return priced.selectExpr(*transactions.columns, *map(line, books)), rows.where(deferred).drop("_several")
+    return network_tariff(transactions, sources, clock).selectExpr(*transactions.columns, *map(line, books))
 
 
 def _price(

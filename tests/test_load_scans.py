@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 
 from marginbook.loads.fact_load import draft_batch, laid_out, load_fact
-from marginbook.loads.replays import first_load
+from marginbook.loads.replays import fact_full_refresh, first_load
+from marginbook.plain_sql import statement
+from marginbook.plans.fact import build_fact
 from marginbook.storage.table import open_table
-from tests.support import MANY, bag, make_sources, rows_read, transaction
+from tests.support import MANY, assert_matches_sql, bag, make_sources, rows_of, rows_read, transaction
 
 pytestmark = pytest.mark.slow
 
@@ -56,3 +58,20 @@ def test_an_empty_batch_replaces_nothing(spark, many_facts, tmp_path, at_any_siz
     rows = many_facts.rows()
     table = laid_out(open_table(spark, str(tmp_path)), rows).overwrite(rows.limit(3)).publish()
     assert bag(draft_batch(table, rows.where("id = ''")).rows()) == bag(table.rows())
+
+
+def test_a_large_build_reads_the_transactions_five_times(spark, tmp_path, beyond_broadcast):
+    rows = [
+        transaction("payroll", "SEND_SME_PAYROLL_DEPOSIT"),
+        transaction("no status", "SEND_SME_PAYROLL_DEPOSIT", transactionstatus=None),
+        transaction("no type", txntype=None),
+    ]
+    fees = rows_of("disbursementtransactions", *((row["transactionreference"], "0", "2") for row in rows))
+    sources, found = make_sources(spark, tmp_path, HISTORY + rows, disbursementtransactions=fees), []
+    assert rows_read(spark, lambda: found.extend(build_fact(sources).collect())) < 6 * len(HISTORY)
+    expected = [("payroll", 2), ("no status", 0), ("no type", 0), *((row["id"], 1) for row in HISTORY)]
+    assert sorted((row.txn_key, row.total_profit) for row in found) == sorted(expected)
+
+
+def test_a_refresh_of_large_tables_with_nulls_and_copies_gives_what_sql_does(spark, awkward_dir, beyond_broadcast):
+    assert_matches_sql(fact_full_refresh(spark, awkward_dir), statement("fact_full_refresh"), awkward_dir)
