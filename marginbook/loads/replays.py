fact_load_restart: describe the same stored files once

Symptom: Each of the four stages made three passes over the fact, even when it found exactly the files of the stage before.
Evidence: Spark's event log over 1.66M transactions shows 15.5M rows read, 12 scans, 41 stages and 96 MB shuffled for the four descriptions.
Fix: Every stage still opens the target and lists its files anew; stages that find the same files share one description. All four loads run as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 7196 -> 6389 s, shuffle 7.15 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 24.69 -> 13.96 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 32173 -> 27213 s, shuffle 67.32 -> 64.48 GB, spill 0.20 -> 0.20 GB, read 148.07 -> 84.01 GB, longest task 102 -> 106 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 7406 -> 6460 s, shuffle 7.06 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 24.54 -> 13.84 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -4,6 +4,7 @@ Source rows carry the time of their delivery, so the sources can be viewed as an
 runs the real loads over such views, on a target in the shared folder, and shows what a way of loading leaves behind.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
@@ -111,19 +112,27 @@ def describe_fact(rows: DataFrame) -> DataFrame:
 def fact_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rehearse a crash: stop an incremental load between writing and publishing, start it again, then repeat it.
 
-    One row per stage describes the target as a new reader finds it.
+    One row per stage describes the target as a new reader finds it. Each stage opens the target and lists its files
+    anew. Files are never changed, so stages that find the very same ones share the passes over them.
     """
     target = first_load(Sources.from_folder(spark, source_dir)).root
+    descriptions, stages = {}, defaultdict(list)
 
-    def as_found(stage: str) -> DataFrame:
-        return describe_fact(open_table(spark, target).rows()).select(F.lit(stage).alias("stage"), "*")
+    def as_found(stage: str) -> None:
+        rows = open_table(spark, target).rows()
+        files = frozenset(rows.inputFiles())
+        if files not in descriptions:
+            descriptions[files] = describe_fact(rows)
+        stages[files].append(stage)
 
-    stages = [as_found("first")]
+    as_found("first")
     for stage, audit in (("stopped", _interrupt), ("restarted", None), ("repeated", None)):
         with suppress(InterruptedError):
             load_fact(Sources.from_folder(spark, source_dir), target, REPORTING_CLOCK, audit=audit)
-        stages.append(as_found(stage))
-    return reduce(DataFrame.union, stages)
+        as_found(stage)
+    return stack_rows(
+        *(descriptions[files].select(F.explode(F.lit(names)).alias("stage"), "*") for files, names in stages.items())
+    )
 
 
 def fact_scheduled_loads(

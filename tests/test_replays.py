@@ -1,10 +1,43 @@
 """The helpers of the replays."""
 
+from datetime import datetime
+
+import pytest
+
+from marginbook.loads import replays
 from marginbook.loads.replays import _digests
-from tests.support import bag
+from marginbook.storage.table import open_table
+from tests.support import bag, rows_read, transaction, write_tables
+
+
+@pytest.fixture
+def restart_dir(spark, tmp_path):
+    """Two transactions for the first load, one without an id, and two for the next, one of them delivered again."""
+    later = datetime(2024, 4, 10)
+    rows = [transaction("old"), transaction(None), *(transaction(name, loaddate=later) for name in ("old", "new"))]
+    return write_tables(tmp_path, transactions_dimension=rows)
 
 
 def test_rows_are_compared_by_two_numbers_that_tell_where_a_null_stands(spark):
     digests = _digests(spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("a", "")], "x string, y string"))
     assert [dtype for _, dtype in digests.dtypes] == ["bigint", "bigint"]
     assert sorted(bag(digests).values()) == [1, 1, 2]
+
+
+@pytest.mark.slow
+def test_stages_of_a_restart_that_find_the_same_files_read_them_once(spark, restart_dir):
+    stages, found = replays.fact_load_restart(spark, restart_dir), []
+    assert rows_read(spark, lambda: found.extend(stages.collect())) == 2 + 3
+    sizes = {row.stage: (row.fact_rows, row.transactions, row.distinct_ids) for row in found}
+    assert sizes == {"first": (2, 1, 2), "stopped": (2, 1, 2), "restarted": (3, 2, 3), "repeated": (3, 2, 3)}
+
+
+@pytest.mark.slow
+def test_a_restart_would_show_that_the_stopped_run_had_published(spark, restart_dir, monkeypatch):
+    def too_late(draft):
+        draft.publish()
+        raise InterruptedError
+
+    monkeypatch.setattr(replays, "_interrupt", too_late)
+    sizes = dict(replays.fact_load_restart(spark, restart_dir).select("stage", "fact_rows").collect())
+    assert sizes == {"first": 2, "stopped": 3, "restarted": 3, "repeated": 3}
